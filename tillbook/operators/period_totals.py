@@ -1,0 +1,64 @@
+"""Totals over many overlapping date ranges at once, by an equi-join on aligned blocks of days.
+
+Matching every range with every day of its store would grow with the product of the two. Instead,
+days are added up into blocks of a few fixed widths, and each range is tiled with the widest
+blocks that fit: a year needs a few dozen of them.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+PERIOD_COLUMNS = ["start_date", "end_date"]
+
+# Block widths in days, as powers of two: 1, 16, 256 and 4096.
+_WIDTH_BITS = (0, 4, 8, 12)
+
+
+def totals_over_periods(
+    daily: DataFrame,
+    periods: DataFrame,
+    on: Sequence[str],
+    aggregates: Sequence[Column],
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Aggregate `daily` rows over each period that holds their `sale_date` and matches `on`.
+
+    `periods` has distinct rows of `on`, `start_date` and `end_date`. The result has those columns,
+    `by` and the aggregates; a period without rows is left out. Each aggregate is applied twice, so
+    it must be a sum, minimum or maximum that is named like its input.
+    """
+    day = F.unix_date("sale_date")
+    holding = F.array(*(_block(bits, F.shiftright(day, bits)) for bits in _WIDTH_BITS))
+    blocks = daily.withColumn("block", F.explode(holding)).groupBy(*on, "block", *by).agg(*aggregates)
+    tiles = periods.withColumn("block", F.explode(_tiling(*map(F.unix_date, PERIOD_COLUMNS))))
+    return blocks.join(tiles, [*on, "block"]).groupBy(*on, *PERIOD_COLUMNS, *by).agg(*aggregates)
+
+
+def _block(bits: int, index: Column) -> Column:
+    """One number for a block's width and its index among the blocks of that width."""
+    return index * len(_WIDTH_BITS) + _WIDTH_BITS.index(bits)
+
+
+def _blocks(bits: int, start: Column, stop: Column) -> Column:
+    numbers = F.sequence(_block(bits, start), _block(bits, stop - 1), F.lit(len(_WIDTH_BITS)))
+    return F.when(start < stop, numbers).otherwise(F.array())
+
+
+def _tiling(first_day: Column, last_day: Column) -> Column:
+    """The blocks that lie inside the range while the next wider block around them does not."""
+
+    def inside(bits: int) -> tuple[Column, Column]:
+        return F.shiftright(first_day - 1, bits) + 1, F.shiftright(last_day + 1, bits)
+
+    tiles = [_blocks(_WIDTH_BITS[-1], *inside(_WIDTH_BITS[-1]))]
+    for bits, wider in zip(_WIDTH_BITS, _WIDTH_BITS[1:]):
+        start, stop = inside(bits)
+        covered_start, covered_stop = (F.shiftleft(edge, wider - bits) for edge in inside(wider))
+        head_stop = F.least(covered_start, stop)
+        tiles += [
+            _blocks(bits, start, head_stop),
+            _blocks(bits, F.greatest(covered_stop, head_stop), stop),
+        ]
+    return F.concat(*tiles)

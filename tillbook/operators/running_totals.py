@@ -1,0 +1,49 @@
+"""A written table of counts and sums that follows corrections to the rows behind it."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.functions.measures import or_zero
+from tillbook.operators.frames import union_all
+from tillbook.session import pin
+from tillbook.sources.warehouse import Warehouse
+
+
+@dataclass(frozen=True)
+class RunningTotals:
+    """The warehouse `table` with one row per `key` whose `count` is not zero, and exact `sums`."""
+
+    table: str
+    key: list[str]
+    count: str
+    sums: list[str]
+
+    def revise(self, output: Warehouse, before: DataFrame, after: DataFrame) -> DataFrame:
+        """Take the totals `before` out of the table and put those `after` in.
+
+        Both need to cover only the rows that changed. Only keys whose figures differ are written;
+        they are returned, with each figure as `<name>_before` and `<name>_after`.
+        """
+        figures, current = [self.count, *self.sums], output.read(self.table)
+        kinds = dict(current.dtypes)
+        shifts = (
+            union_all([before.withColumns({name: -F.col(name) for name in figures}), after])
+            .groupBy(*self.key)
+            .agg(*(F.sum(name).alias(f"{name}_shift") for name in figures))
+            .where(" OR ".join(f"{name}_shift != 0" for name in figures))
+        )
+        revised = pin(
+            shifts.join(current, self.key, "left").select(
+                *self.key,
+                *(or_zero(name).alias(f"{name}_before") for name in figures),
+                *(
+                    (or_zero(name) + F.col(f"{name}_shift")).cast(kinds[name]).alias(f"{name}_after")
+                    for name in figures
+                ),
+            )
+        )
+        rows = revised.select(*self.key, *(F.col(f"{name}_after").alias(name) for name in figures))
+        output.amend(self.table, rows.where(F.col(self.count) != 0), revised.select(*self.key))
+        return revised

@@ -1,0 +1,78 @@
+"""Written copies of store tables that follow the request stream.
+
+Requests may come late, twice or out of order, and a late one can change which lines an earlier
+delete removed. So a row's current value is not enough to go on. All accepted changes are kept in a
+journal, and each increment rebuilds just the rows it touches from their stored state and their
+whole history. Only those rows are written.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.ingest.deletes import LINE_KEY, lines_ever_under, sale_deletes
+from tillbook.ingest.merge import apply_changes, with_merge_columns
+from tillbook.ingest.requests import is_delete, is_upsert
+from tillbook.ingest.widening import new_fields
+from tillbook.model import Model
+from tillbook.operators.frames import union_all
+from tillbook.schema import ROW_KEY, SALE_CHILDREN
+from tillbook.session import concurrently, stage
+from tillbook.sources.warehouse import Warehouse
+
+JOURNAL = "journal"
+
+
+@dataclass(frozen=True)
+class Replica:
+    """Keeps `tables` current in `output`. They start as in `model`, which must not change."""
+
+    model: Model
+    output: Warehouse
+    tables: Sequence[str]
+    by_store: bool = False
+
+    def create(self) -> None:
+        copies = {table: with_merge_columns(self.model.whole(table), table) for table in self.tables}
+        self.output.write_all(copies, self.by_store)
+
+    def advance(self, changes: DataFrame, increment: int) -> dict[str, DataFrame]:
+        """Merge one increment's accepted changes, and return each table's touched keys."""
+        step = self.output.during(increment)
+        step.amend(JOURNAL, changes)
+        journal = self.output.read(JOURNAL)
+
+        keys = stage(self._touched(changes, journal), "table_name")
+        touched = {
+            table: keys.where(F.col("table_name") == table).select(*ROW_KEY) for table in self.tables
+        }
+        records = journal.where(is_upsert()).join(keys, LINE_KEY, "left_semi")
+        history = stage(union_all([records, journal.where(is_delete())]), "table_name")
+
+        busy = {row.table_name for row in keys.select("table_name").distinct().collect()}
+        stored = {
+            table: self.model.whole(table).join(touched[table], ROW_KEY, "left_semi")
+            for table in self.tables
+            if table in busy
+        }
+        merged = apply_changes(stored, history, new_fields(history))
+        writes = (partial(step.amend, table, rows, touched[table]) for table, rows in merged.items())
+        concurrently(self.model.spark, writes)
+        return touched
+
+    def before(self, increment: int) -> Model:
+        """The model as the increments before this one left it."""
+        return self.model.with_tables(self.output.during(increment).read_all(self.tables))
+
+    def current(self) -> Model:
+        return self.model.with_tables(self.output.read_all(self.tables))
+
+    def _touched(self, changes: DataFrame, journal: DataFrame) -> DataFrame:
+        """The rows that `changes` name, and all lines that were ever under a sale they delete."""
+        keys = [changes.select(*LINE_KEY)]
+        if lines := {table: self.model[table] for table in self.tables if table in SALE_CHILDREN}:
+            keys.append(lines_ever_under(sale_deletes(changes), lines, journal).select(*LINE_KEY))
+        return union_all(keys).distinct()
