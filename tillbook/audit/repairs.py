@@ -9,7 +9,7 @@ from tillbook.audit import integrity
 from tillbook.functions.columns import choose, each_of
 from tillbook.functions.measures import measure, or_zero
 from tillbook.model import Model
-from tillbook.operators.frames import join_summary, union_all
+from tillbook.operators.frames import join_summary, matching, union_all
 from tillbook.schema import ITEMS, MEASURES, PAYMENTS, PRODUCTS, SALES, SOURCE_ROW_KEY
 
 # For each check that a resend repairs: the source table to look in, and its column for the target.
@@ -38,7 +38,7 @@ def _offers(source: DataFrame) -> DataFrame:
 
 def resend_plan(source: DataFrame, findings: DataFrame) -> DataFrame:
     """The source rows that would repair any of `findings`, each once."""
-    needed = join_summary(_offers(source), findings.select(*_NEED).distinct(), _NEED, "left_semi")
+    needed = matching(_offers(source), findings, _NEED)
     return needed.select(*SOURCE_ROW_KEY, "action", "pending_before")
 
 

@@ -37,7 +37,7 @@ def clean_values(rows: DataFrame, untouched: Collection[str] = ()) -> DataFrame:
 
     def clean(column: T.StructField) -> Column:
         cleaner = _CLEANERS.get(type(column.dataType), lambda value: value.cast("string"))
-        text = cleaner(quoted(column.name))
+        text = cleaner(F.col(quoted(column.name)))
         return F.translate(text, ",", ".") if column.name in measures else text
 
     return rows.withColumns(

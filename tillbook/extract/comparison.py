@@ -11,6 +11,7 @@ from tillbook.operators.frames import union_all
 from tillbook.operators.ordering import in_order, running_min
 from tillbook.operators.sales import typed
 from tillbook.schema import NO, ROW_KEY, SALES, SOURCE_ROW_KEY, YES
+from tillbook.session import pin
 
 
 def changed_sales(source: DataFrame, headers: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def deliveries(source: DataFrame, changes: DataFrame) -> DataFrame:
     order = [F.desc("moment"), F.asc_nulls_first("row_key")]
     pending = F.when(F.col("batch_no").isNull(), YES).otherwise(NO)
     return (
-        in_order(union_all([edits, arrivals]), key, order, batch_no=running_min("carried_by"))
+        in_order(pin(union_all([edits, arrivals])), key, order, batch_no=running_min("carried_by"))
         .where(F.col("row_key").isNotNull())
         .select(*SOURCE_ROW_KEY, pending.alias("pending"), "batch_no")
     )

@@ -12,9 +12,9 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def quoted(name: str) -> Column:
-    """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """A column's name in backticks, so that dots and backticks in it mean nothing."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def choose(selector: ColumnOrName, choices: Mapping[str, ColumnOrName]) -> Column:
@@ -30,3 +30,8 @@ def choose(selector: ColumnOrName, choices: Mapping[str, ColumnOrName]) -> Colum
 def each_of(values: Iterable) -> Column:
     """Repeat a row once for each of a few constants."""
     return F.explode(F.array(*map(F.lit, values)))
+
+
+def sql_literal(text: str) -> str:
+    """Any text as a SQL literal, in a form that no quote, backslash or parser setting can upset."""
+    return f"'{text}'" if text.isidentifier() else f"CAST(X'{text.encode().hex()}' AS STRING)"

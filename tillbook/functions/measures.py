@@ -1,6 +1,6 @@
 """Money and quantities, which stores send as text and reports add up exactly."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import ColumnOrName, as_column
@@ -40,6 +40,12 @@ def sum_or_zero(value: ColumnOrName) -> Column:
     return or_zero(F.sum(value))
 
 
+def steady_sum(value: Column, window: WindowSpec | None = None) -> Column:
+    """A sum of doubles, at twelve places, that is the same in whatever order rows are added."""
+    total = F.sum(value.cast("decimal(28,12)"))
+    return (total if window is None else total.over(window)).cast("double")
+
+
 def times(summed: ColumnOrName, factor: ColumnOrName) -> Column:
     """A sum of measures times one measure, at eight places.
 

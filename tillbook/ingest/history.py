@@ -9,6 +9,7 @@ from tillbook.model import Model
 from tillbook.operators.frames import union_all
 from tillbook.operators.ordering import following, in_order, previous, row_number
 from tillbook.schema import PRODUCTS, ROW_KEY
+from tillbook.session import pin
 
 
 def price_history(model: Model, changes: DataFrame) -> DataFrame:
@@ -26,14 +27,14 @@ def price_history(model: Model, changes: DataFrame) -> DataFrame:
         "batch_no",
         "position",
     )
-    entries = union_all([stored, sent.distinct()]).withColumn("price", measure("price"))
+    entries = pin(union_all([stored, sent.distinct()]).withColumn("price", measure("price")))
 
     order = [F.asc_nulls_first("batch_no"), "position"]
     versions = in_order(entries, ROW_KEY, order, before=previous(F.struct("price"))).where(
         F.col("before").isNull() | ~F.col("before.price").eqNullSafe(F.col("price"))
     )
     numbered = in_order(
-        versions, ROW_KEY, order, version=row_number(), valid_to=following("valid_from")
+        pin(versions), ROW_KEY, order, version=row_number(), valid_to=following("valid_from")
     )
     return numbered.select(
         "tenant_id",

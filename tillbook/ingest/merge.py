@@ -1,21 +1,22 @@
-"""Merging changes into stored tables.
+"""Merging changes into a stored table.
 
 The outcome is that of applying each change in turn, by `batch_no` and then `position`. It is
 computed by aggregation, so repeated changes, their order of arrival and a key with millions of
 records make no difference.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import sql_literal
 from tillbook.functions.dates import iso_timestamp
-from tillbook.ingest.deletes import last_removals
+from tillbook.ingest.deletes import removed_lines, removed_sales
 from tillbook.ingest.requests import upserts_to
 from tillbook.ingest.widening import column_for
-from tillbook.operators.frames import join_summary
-from tillbook.schema import COLUMNS, FIELDS, ROW_KEY
+from tillbook.schema import COLUMNS, FIELDS, ROW_KEY, SALE_TABLES, SALES
+from tillbook.session import stage
 
 
 def with_merge_columns(rows: DataFrame, table: str) -> DataFrame:
@@ -23,9 +24,10 @@ def with_merge_columns(rows: DataFrame, table: str) -> DataFrame:
 
     The surrogate id is a hash of store, table and key, so updates, retries and reruns all keep it.
     """
-    identity = F.to_json(F.array("tenant_id", F.lit(table), "id"))
-    rows = rows.withColumn("row_id", F.substring(F.sha2(identity, 256), 1, 32))
-    return rows if "batch_no" in rows.columns else rows.withColumn("batch_no", F.lit(None).cast("bigint"))
+    added = {"row_id": F.expr(f"left(sha2(to_json(array(tenant_id, '{table}', id)), 256), 32)")}
+    if "batch_no" not in rows.columns:
+        added["batch_no"] = F.lit(None).cast("bigint")
+    return rows.withColumns(added)
 
 
 def merge_records(
@@ -41,61 +43,52 @@ def merge_records(
     or with `whole_rows` becomes null. `new_fields` become text columns. Every row also gets a
     `row_id`, and the `batch_no` of its last record.
     """
-    fields = {column_for(field): field for field in (*FIELDS[table], *new_fields)}
+    fields = {column_for(field): sql_literal(field) for field in (*FIELDS[table], *new_fields)}
 
-    def entry(value: Column) -> Column:
-        return F.struct("batch_no", "position", value.alias("value"))
+    def entry(value: str) -> str:
+        return f"struct(batch_no, position, {value} AS value)"
 
-    def last_entry(field: str) -> Column:
-        carried = F.lit(True) if whole_rows else F.map_contains_key("fields", field)
-        return F.max(F.when(carried, entry(F.col("fields")[field])))
+    def last_entry(column: str, field: str) -> str:
+        carried = "true" if whole_rows else f"map_contains_key(fields, {field})"
+        return f"max({entry(f'fields[{field}]')}) FILTER (WHERE {carried}) AS `{column}`"
 
-    def merged(column: str) -> Column:
-        sent = F.col("_sent")[column]
-        is_time = COLUMNS[table].get(column) == "timestamp_ntz"
-        value = iso_timestamp(sent["value"]) if is_time else sent["value"]
-        return F.when(sent.isNotNull(), value).otherwise(kept(column))
+    def kept(column: str) -> str:
+        return f"`{column}`" if column in stored.columns else "NULL"
 
-    def kept(column: str) -> Column:
-        return F.col(column) if column in stored.columns else F.lit(None)
+    def merged(column: str) -> Column:
+        sent = f"_sent.`{column}`"
+        if COLUMNS[table].get(column) == "timestamp_ntz":
+            return F.when(F.isnull(sent), F.col(column)).otherwise(iso_timestamp(f"{sent}.value"))
+        return F.expr(f"if({sent} IS NULL, {kept(column)}, {sent}.value)")
 
-    arrival = entry(F.col("received_at"))
     latest = (
         changes.where(upserts_to(table))
         .groupBy(*ROW_KEY)
         .agg(
-            F.min(arrival).alias("_first"),
-            F.max(arrival).alias("_last"),
-            F.struct(*(last_entry(field).alias(name) for name, field in fields.items())).alias("_sent"),
+            F.expr(f"min({entry('received_at')}) AS _first"),
+            F.expr(f"max({entry('received_at')}) AS _last"),
+            F.expr(f"struct({', '.join(last_entry(*pair) for pair in fields.items())}) AS _sent"),
         )
     )
     updates = {
         **{column: merged(column) for column in fields},
-        "created_at": F.coalesce("created_at", "_first.value"),
-        "modified_at": F.coalesce("_last.value", "modified_at"),
-        "batch_no": F.coalesce("_last.batch_no", kept("batch_no")),
+        "created_at": F.expr("coalesce(created_at, _first.value)"),
+        "modified_at": F.expr("coalesce(_last.value, modified_at)"),
+        "batch_no": F.expr(f"coalesce(_last.batch_no, {kept('batch_no')})"),
     }
     rows = stored.join(latest, ROW_KEY, "full").withColumns(updates)
     return with_merge_columns(rows.drop("_first", "_last", "_sent"), table)
 
 
 def apply_changes(
-    stored: Mapping[str, DataFrame],
-    changes: DataFrame,
-    new_fields: Mapping[str, Sequence[str]] | None = None,
-) -> dict[str, DataFrame]:
-    """The `stored` tables after the upserts and cascading sale deletes in `changes`.
+    stored: DataFrame, changes: DataFrame, table: str, new_fields: Sequence[str] = ()
+) -> DataFrame:
+    """The `stored` rows of `table` after the upserts and the cascading sale deletes in `changes`.
 
     `changes` is read several times, so it should come from a staged table.
     """
-    removals = last_removals(stored, changes)
-    merged = {}
-    for table, rows in stored.items():
-        records = changes.where(upserts_to(table))
-        if table in removals:
-            rows = rows.join(removals[table], ROW_KEY, "left_anti")
-            records = join_summary(records, removals[table], ROW_KEY, "left").where(
-                "removed_in IS NULL OR batch_no > removed_in"
-            )
-        merged[table] = merge_records(rows, records, table, (new_fields or {}).get(table, ()))
-    return merged
+    if table in SALE_TABLES:
+        removed = stage(removed_sales(changes) if table == SALES else removed_lines(stored, changes, table))
+        stored = stored.join(removed, ROW_KEY, "left_anti")
+        changes = changes.join(removed, ROW_KEY, "left").where("removed_in IS NULL OR batch_no > removed_in")
+    return merge_records(stored, changes, table, new_fields)

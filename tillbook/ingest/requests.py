@@ -44,7 +44,7 @@ def affects(*tables: str) -> Column:
 
 
 def parse_requests(batches: DataFrame) -> DataFrame:
-    """Add `records`, an array of maps that is null unless the request is well-formed.
+    """Add `records`, an array of maps, and their `target` table; null unless well-formed.
 
     An upsert needs a store table and an array of objects. A delete needs one object that names the
     sale by a string; that object becomes its only record.
@@ -53,9 +53,11 @@ def parse_requests(batches: DataFrame) -> DataFrame:
     as_array = F.when(is_delete(), F.concat(F.lit("["), body, F.lit("]"))).otherwise(body)
     records = unseal(F.col("_sealed"), as_array)
     names_one_sale = is_delete() & holds_string(body, KEY_FIELD) & (F.size(records) == 1)
+    target = F.when(is_delete(), SALES).otherwise(F.col("table_name"))
     return (
         batches.transform(_once, "_sealed", sealed_records(as_array))
         .transform(_once, "records", F.when(upserts_to(*STORE_TABLES) | names_one_sale, records))
+        .withColumn("target", F.when(F.col("records").isNotNull(), target))
         .drop("_sealed")
     )
 
@@ -125,13 +127,13 @@ def refused_requests(requests: DataFrame) -> DataFrame:
 
 def unpack_records(requests: DataFrame) -> DataFrame:
     """One row per record of parsed requests, with its `position` from 1, `id` and `fields`."""
-    return requests.select("*", F.posexplode("records").alias("index", "fields")).select(
+    return requests.selectExpr("*", "posexplode(records) AS (index, fields)").selectExpr(
         "tenant_id",
-        F.when(is_delete(), SALES).otherwise(F.col("table_name")).alias("table_name"),
+        "target AS table_name",
         "op",
-        F.col("fields")[KEY_FIELD].alias("id"),
+        f"fields['{KEY_FIELD}'] AS id",
         "batch_no",
-        (F.col("index") + 1).alias("position"),
+        "index + 1 AS position",
         "received_at",
         "fields",
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.schema import COLUMNS, STORE_TABLES
+from tillbook.session import tune
 
 # A young installation may not have these yet. Any other missing table is a mistake.
 _OPTIONAL_TABLES = (*STORE_TABLES, "app_users", "user_stores")
@@ -33,32 +34,44 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
 class Model:
     """Tables by name. A missing store table acts as empty, and a missing column as null.
 
-    `find` returns a table as it was found, or None. It is called on first use, so a job opens
-    only the tables that it reads. `Model(spark, frames.get)` wraps a dictionary of DataFrames.
+    `find(table, whole)` returns a table as it was found, or None; unless `whole`, it may leave out
+    undeclared columns. It is called on first use, so a job opens only the tables that it reads.
     """
 
-    def __init__(self, spark: SparkSession, find: Callable[[str], DataFrame | None]):
+    def __init__(self, spark: SparkSession, find: Callable[[str, bool], DataFrame | None]):
         self.spark = spark
         self._find = cache(find)
 
+    @classmethod
+    def of(cls, spark: SparkSession, tables: Mapping[str, DataFrame]) -> "Model":
+        """A model of DataFrames from any source."""
+        return cls(tune(spark), lambda table, _: tables.get(table))
+
     def __contains__(self, table: str) -> bool:
-        return self._find(table) is not None
+        return self._find(table, False) is not None
 
     def __getitem__(self, table: str) -> DataFrame:
         """Exactly the declared columns, so that no field a store added can clash in a join."""
-        return self.whole(table).select(*COLUMNS[table])
+        rows = self._conformed(table, whole=False)
+        return rows if rows.columns == list(COLUMNS[table]) else rows.selectExpr(*COLUMNS[table])
 
     def whole(self, table: str) -> DataFrame:
         """The declared columns and all others, for jobs that write the table back."""
-        if table in self:
-            return conform(self._find(table), table)
-        if table in _OPTIONAL_TABLES:
-            return conform(self.spark.range(0).drop("id"), table)
-        raise KeyError(f"The table {table!r} was not found")
+        return self._conformed(table, whole=True)
+
+    def _conformed(self, table: str, whole: bool) -> DataFrame:
+        rows = self._find(table, whole)
+        if rows is None and table not in _OPTIONAL_TABLES:
+            raise KeyError(f"The table {table!r} was not found")
+        return conform(self.spark.range(0).drop("id") if rows is None else rows, table)
 
     def with_tables(self, tables: Mapping[str, DataFrame]) -> "Model":
         """This model with some tables replaced."""
-        return Model(self.spark, lambda name: tables[name] if name in tables else self._find(name))
+
+        def find(table: str, whole: bool) -> DataFrame | None:
+            return tables[table] if table in tables else self._find(table, whole)
+
+        return Model(self.spark, find)
 
     def active_stores(self) -> DataFrame:
         """The `tenant_id` of each store that is switched on."""
@@ -82,7 +95,7 @@ class Model:
         gaps = []
         for table in STORE_TABLES:
             if table in self:
-                found = tidy_names(self._find(table)).columns
+                found = tidy_names(self._find(table, True)).columns
                 gaps += [f"{table}.{name}" for name in COLUMNS[table] if name not in found]
             else:
                 gaps.append(table)

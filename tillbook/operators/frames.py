@@ -11,6 +11,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Before costly work per row, share a scan of very few files among all cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -23,6 +29,11 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
+def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `rows` whose `keys` occur in `others`. Either side may have hot keys."""
+    return join_summary(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
 def with_group_summary(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Add each group's aggregates to its rows, without gathering the group as a window would.
 

@@ -1,11 +1,12 @@
 """Row numbers, running totals and neighbours within groups of any size.
 
 A window sorts each group in a single task, which fails when one store or one key holds much of a
-table. `in_order` cuts the sorted rows into ranges of even size instead, works inside each range,
-and carries one summary row per group and range across the cuts.
+table. `in_order` measures the groups first. It cuts the large ones into sorted ranges of even size,
+works inside each range, and carries one summary row per group and range across the cuts.
 """
 
-from collections.abc import Callable, Sequence
+import operator
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import ColumnOrName, as_column
 from tillbook.functions.measures import or_zero
-from tillbook.session import pin
+from tillbook.session import pin, stage
+
+MAX_WINDOW_ROWS = 50_000
 
 _RANGE = "_range"
 _PLACE = "_place"
@@ -25,16 +28,18 @@ _EARLY_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 class OrderedValue:
     """A value that depends on a row's place in its group.
 
-    `summary` aggregates one range. `carry` turns the summaries of a group's ranges into what each
-    range needs to know of the others, and `finish` combines that with the range's own rows.
+    `local` computes it from the rows at hand. Where those are only one range of the group,
+    `summary` aggregates each range, `carry` turns the summaries into what a range needs to know of
+    the others, and `combine` takes the local value and the carried one.
     """
 
+    local: Callable[[WindowSpec], Column]
     summary: Column
     carry: Callable[[Column, WindowSpec], Column]
-    finish: Callable[[Column, WindowSpec], Column]
+    combine: Callable[[Column, Column], Column]
 
 
-def _before(window: WindowSpec, order: ColumnOrName) -> WindowSpec:
+def _before(window: WindowSpec, order: ColumnOrName = _RANGE) -> WindowSpec:
     return window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
@@ -45,34 +50,40 @@ def _so_far(window: WindowSpec) -> WindowSpec:
 def row_number() -> OrderedValue:
     """The row's position in its group, from 1."""
     return OrderedValue(
+        lambda _: F.col(_PLACE) + 1,
         F.struct(F.count("*").alias("size"), F.min(_PLACE).alias("first")),
-        lambda own, ranges: or_zero(F.sum(own["size"]).over(_before(ranges, _RANGE))) - own["first"],
-        lambda offset, _: offset + F.col(_PLACE) + 1,
+        lambda own, ranges: or_zero(F.sum(own["size"]).over(_before(ranges))) - own["first"],
+        operator.add,
     )
 
 
 def running_sum(value: ColumnOrName) -> OrderedValue:
     """The sum up to and including this row."""
     return OrderedValue(
+        lambda rows: or_zero(F.sum(value).over(_so_far(rows))),
         F.sum(value),
-        lambda sums, ranges: or_zero(F.sum(sums).over(_before(ranges, _RANGE))),
-        lambda earlier, rows: earlier + or_zero(F.sum(value).over(_so_far(rows))),
+        lambda sums, ranges: or_zero(F.sum(sums).over(_before(ranges))),
+        operator.add,
     )
 
 
 def running_min(value: ColumnOrName) -> OrderedValue:
     """The least value up to and including this row."""
     return OrderedValue(
+        lambda rows: F.min(value).over(_so_far(rows)),
         F.min(value),
-        lambda minima, ranges: F.min(minima).over(_before(ranges, _RANGE)),
-        lambda earlier, rows: F.least(earlier, F.min(value).over(_so_far(rows))),
+        lambda minima, ranges: F.min(minima).over(_before(ranges)),
+        F.least,
     )
 
 
 def overall(aggregate: Callable[[ColumnOrName], Column], value: ColumnOrName) -> OrderedValue:
     """`F.sum`, `F.min` or `F.max` over the row's whole group."""
     return OrderedValue(
-        aggregate(value), lambda parts, ranges: aggregate(parts).over(ranges), lambda whole, _: whole
+        aggregate(value).over,
+        aggregate(value),
+        lambda parts, ranges: aggregate(parts).over(ranges),
+        lambda _, whole: whole,
     )
 
 
@@ -91,9 +102,10 @@ def _nearest(value: Column, direction: int) -> OrderedValue:
         return F.last(values, ignorenulls=True).over(_before(window, F.col(order) * direction))
 
     return OrderedValue(
+        lambda rows: last_seen(value, rows, _PLACE),
         F.max_by(value, F.when(value.isNotNull(), F.col(_PLACE) * direction)),
         lambda edges, ranges: last_seen(edges, ranges, _RANGE),
-        lambda outside, rows: F.coalesce(last_seen(value, rows, _PLACE), outside),
+        F.coalesce,
     )
 
 
@@ -103,22 +115,58 @@ def in_order(
     """Add `values` as columns, each computed along `order` within `group`.
 
     Group columns must not be null; without any, the whole table is one group. Rows that tie in
-    `order` stay in one range, so it should end with something that tells rows apart.
+    `order` stay in one range, so it should end with something that tells rows apart. `rows` is
+    read more than once, so pin it if it is costly.
     """
+    if not group:
+        return _in_ranges(rows, group, order, values)
+    large = rows.groupBy(*group).count().where(F.col("count") > MAX_WINDOW_ROWS)
+    if large.isEmpty():
+        return _in_windows(rows, group, order, values)
+    large = stage(large)
+    small_groups, large_groups = (rows.join(large, list(group), how) for how in ("anti", "semi"))
+    return _in_windows(small_groups, group, order, values).unionByName(
+        _in_ranges(large_groups, group, order, values)
+    )
+
+
+def _in_windows(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[ColumnOrName],
+    values: Mapping[str, OrderedValue],
+) -> DataFrame:
+    window = Window.partitionBy(*group)
+    return (
+        rows.withColumn(_PLACE, F.row_number().over(window.orderBy(*order)).cast("bigint") - 1)
+        .withColumns({name: value.local(window) for name, value in values.items()})
+        .drop(_PLACE)
+    )
+
+
+def _in_ranges(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[ColumnOrName],
+    values: Mapping[str, OrderedValue],
+) -> DataFrame:
     # The cuts come from a sample, so they are pinned before anything is derived from them.
     ranged = pin(
         rows.repartitionByRange(*group, *order)
         .sortWithinPartitions(*group, *order)
         .withColumns({_RANGE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
     )
-    ranges, range_rows = Window.partitionBy(*group or [F.lit(0)]), Window.partitionBy(*group, _RANGE)
+    # A group has at most one summary per partition, which bounds the window over them.
+    ranges, own_range = Window.partitionBy(*group), Window.partitionBy(*group, _RANGE)
     carried = (
         ranged.groupBy(*group, _RANGE)
-        .agg(*(value.summary.alias(f"_{name}") for name, value in values.items()))
-        .withColumns({f"_{name}": v.carry(F.col(f"_{name}"), ranges) for name, v in values.items()})
+        .agg(*(value.summary.alias(name) for name, value in values.items()))
+        .withColumns({name: value.carry(F.col(name), ranges) for name, value in values.items()})
     )
-    finished = (v.finish(F.col(f"_{name}"), range_rows).alias(name) for name, v in values.items())
-    return ranged.join(carried, [*group, _RANGE]).select(*rows.columns, *finished)
+    finished = {
+        name: value.combine(value.local(own_range), F.col(name)) for name, value in values.items()
+    }
+    return ranged.join(carried, [*group, _RANGE]).withColumns(finished).drop(_RANGE, _PLACE)
 
 
 def top_k(

@@ -3,6 +3,7 @@
 from datetime import date
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.audit import integrity
@@ -14,7 +15,8 @@ from tillbook.ingest.jobs import load, waiting_changes
 from tillbook.ingest.merge import apply_changes
 from tillbook.ingest.requests import affects
 from tillbook.model import Model
-from tillbook.reports.daily import DAILY_TOTALS, daily_totals
+from tillbook.operators.frames import matching
+from tillbook.reports.daily import DAILY_TOTALS, daily_totals, dated_sales, revise_daily_totals
 from tillbook.reports.kpis import store_kpis
 from tillbook.schema import NO, ROW_KEY, SALE_TABLES, SALES, STORE_TABLES
 from tillbook.session import concurrently, stage
@@ -48,24 +50,23 @@ def restate_days(model: Model, output: Warehouse, today: date) -> None:
 
     Restated are the days up to `today`, which owners have already seen, whose figures change.
     """
-    output.write(DAILY_TOTALS.table, daily_totals(model))
+    output.write(DAILY_TOTALS, daily_totals(dated_sales(model, model[SALES])))
     changes = waiting_changes(model, affects(SALES))
-    keys = changes.select(*ROW_KEY).distinct()
-    touched = {SALES: stage(model[SALES].join(keys, ROW_KEY, "left_semi"))}
-    before = daily_totals(model.with_tables(touched))
-    after = daily_totals(model.with_tables(apply_changes(touched, changes)))
-    revised = DAILY_TOTALS.revise(output, before, after)
+    before = stage(matching(model[SALES], changes, ROW_KEY))
+    after = apply_changes(before, changes, SALES)
+    revised = revise_daily_totals(output, dated_sales(model, before), dated_sales(model, after))
     output.write("restated_days", revised.where(F.col("sale_date") <= today))
 
 
 def preview_load(model: Model, output: Warehouse) -> None:
     """Write `load_preview`: the broken sales that the waiting requests would heal or bring in."""
     changes = waiting_changes(model, affects(*SALE_TABLES))
-    merged = apply_changes({table: model[table] for table in SALE_TABLES}, changes)
-    # The checks read each table several times, but only one column besides its key.
-    stagings = (
-        partial(stage, rows.select(*ROW_KEY, "deleted" if table == SALES else "sale_id"))
-        for table, rows in merged.items()
-    )
-    after = model.with_tables(dict(zip(merged, concurrently(model.spark, stagings))))
+
+    def merged(table: str) -> DataFrame:
+        # The checks read each table several times, but only one column besides its key.
+        checked = "deleted" if table == SALES else "sale_id"
+        return stage(apply_changes(model[table], changes, table).select(*ROW_KEY, checked))
+
+    tables = concurrently(model.spark, (partial(merged, table) for table in SALE_TABLES))
+    after = model.with_tables(dict(zip(SALE_TABLES, tables)))
     output.write("load_preview", integrity.compare_findings(model, after, integrity.SALE_CHECKS))

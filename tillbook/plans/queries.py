@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillbook.defaults import CURRENT_MONTH, SYNC_CUTOFF, TODAY
 from tillbook.plans import jobs
-from tillbook.reports.daily import DAY_KEY
 from tillbook.running import run_to_scratch
 
 
@@ -19,13 +18,8 @@ def source_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:
 def restated_days(spark: SparkSession, folder: str) -> DataFrame:
     """The reported days that the waiting requests change, with their figures before and after."""
     restated = run_to_scratch(jobs.restate_days, spark, folder, TODAY).read("restated_days")
-    return restated.select(
-        *DAY_KEY,
-        F.col("sale_count_before").alias("count_before"),
-        F.col("sale_count_after").alias("count_after"),
-        F.col("revenue_before").cast("double"),
-        F.col("revenue_after").cast("double"),
-    )
+    revenues = ("revenue_before", "revenue_after")
+    return restated.withColumns({name: F.col(name).cast("double") for name in revenues})
 
 
 def audit_after_ingest(spark: SparkSession, folder: str) -> DataFrame:

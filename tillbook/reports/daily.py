@@ -3,22 +3,52 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.measures import sum_or_zero
+from tillbook.functions.measures import or_zero, sum_or_zero
 from tillbook.model import Model
-from tillbook.operators.running_totals import RunningTotals
+from tillbook.operators.frames import union_all
 from tillbook.operators.sales import counted_sales, in_kpis
-from tillbook.schema import SALES
+from tillbook.schema import SALE_KEY
+from tillbook.session import pin
+from tillbook.sources.warehouse import Warehouse
 
+DAILY_TOTALS = "daily_totals"
 DAY_KEY = ["tenant_id", "sale_date"]
 
-DAILY_TOTALS = RunningTotals("daily_totals", DAY_KEY, count="sale_count", sums=["revenue"])
 
+def dated_sales(model: Model, headers: DataFrame) -> DataFrame:
+    """What each of `headers` adds to the daily totals, if it counts and its store is active."""
+    sales = counted_sales(headers, in_kpis() & F.col("sale_ts").isNotNull())
+    return model.only_active(sales.select(*SALE_KEY, "sale_date", "total"))
 
-def daily_totals(model: Model) -> DataFrame:
-    """`sale_count` and exact `revenue` for each day on which an active store has a counted sale."""
-    totals = (
-        counted_sales(model[SALES], in_kpis() & F.col("sale_ts").isNotNull())
-        .groupBy(*DAY_KEY)
-        .agg(F.count("*").alias("sale_count"), sum_or_zero("total").alias("revenue"))
+
+def daily_totals(sales: DataFrame) -> DataFrame:
+    """`sale_count` and exact `revenue` per store and day of `dated_sales`."""
+    return sales.groupBy(*DAY_KEY).agg(
+        F.count("*").alias("sale_count"), sum_or_zero("total").alias("revenue")
+    )
+
+
+def revise_daily_totals(output: Warehouse, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Take the `dated_sales` in `before` out of the written totals, and put those in `after` in.
+
+    Only days whose figures change are written, and those left without sales are removed. They are
+    returned with their counts and revenues before and after.
+    """
+    signed = union_all([before.withColumn("sign", F.lit(-1)), after.withColumn("sign", F.lit(1))])
+    count, revenue = or_zero("sale_count"), or_zero("revenue")
+    revised = pin(
+        signed.groupBy(*DAY_KEY)
+        .agg(F.sum("sign").alias("more_sales"), sum_or_zero(F.expr("sign * total")).alias("more_revenue"))
+        .where("more_sales != 0 OR more_revenue != 0")
+        .join(output.read(DAILY_TOTALS), DAY_KEY, "left")
+        .select(
+            *DAY_KEY,
+            count.alias("count_before"),
+            (count + F.col("more_sales")).alias("count_after"),
+            revenue.alias("revenue_before"),
+            (revenue + F.col("more_revenue")).cast("decimal(28,4)").alias("revenue_after"),
+        )
     )
-    return model.only_active(totals)
+    days = revised.selectExpr(*DAY_KEY, "count_after AS sale_count", "revenue_after AS revenue")
+    output.amend(DAILY_TOTALS, days.where("sale_count > 0"), replacing=days.select(*DAY_KEY))
+    return revised

@@ -11,6 +11,7 @@ from tillbook.operators.ordering import in_order, overall, row_number, running_s
 from tillbook.operators.sales import counted_sales, in_rankings, lines_of
 from tillbook.reports.rankings import NO_LABEL
 from tillbook.schema import ITEMS, PRODUCT_KEY, SALES
+from tillbook.session import pin
 
 # A product is in a class while the products before it hold under this percentage of revenue.
 CLASS_A_PCT = 80
@@ -78,7 +79,7 @@ def abc_classes(model: Model, period: Period) -> DataFrame:
     """Every product with positive revenue, ranked in its store and classed by cumulative share."""
     sold = product_sales(model, period).where("product_id IS NOT NULL AND revenue > 0").drop("units")
     ranked = in_order(
-        sold,
+        pin(sold),
         ["tenant_id"],
         [F.desc("revenue"), "product_id"],
         position=row_number(),

@@ -25,8 +25,8 @@ from tillbook.operators.sales import (
     lines_of,
     within_any,
 )
-from tillbook.schema import ITEMS, PAYMENTS, PRODUCT_KEY, SALE_KEY, SALES
-from tillbook.session import stage
+from tillbook.schema import FIELDS, ITEMS, PAYMENTS, PRODUCT_KEY, SALE_KEY, SALES
+from tillbook.session import pin, stage
 
 DEFAULT_LIMIT = 20
 CHART_ROWS = 10
@@ -38,6 +38,7 @@ UNNAMED_SELLER = "Vendedor "
 
 _PRODUCT_TYPES = ("product", "group", "section", "manufacturer", "supplier")
 _SERIES_TYPES = ("hour", "clock_hour", "day")
+_SALE_COLUMNS = ("sale_date", "sale_time", "total", "party_id", "seller_id", "terminal", "operator_id")
 
 # The twelve reports on the report page. The two older ones are `header_seller` and `clock_hour`.
 REPORT_TYPES = (*_PRODUCT_TYPES, "seller", "payment", "customer", "operator", "terminal", "hour", "day")
@@ -54,24 +55,27 @@ class _Facts:
 
 
 def _facts(model: Model, sales: DataFrame, types: Sequence[str], by: Sequence[str] = ()) -> _Facts:
-    items = lines_of(model, ITEMS, sales, *by)
+    """Facts that several of `types` need are staged, so that they are prepared only once."""
+    sales = sales.select(*SALE_KEY, *_SALE_COLUMNS)
+    if len(set(types) - set(_PRODUCT_TYPES)) > 1:
+        sales = stage(sales)
+    items = lines_of(model, ITEMS, sales, *by).select("tenant_id", *by, *FIELDS[ITEMS])
     if "seller" in types and set(types) & set(_PRODUCT_TYPES):
-        # Two kinds of report need the largest join, so it runs once.
-        items = stage(items.select(*SALE_KEY, *by, "product_id", "seller_id", "total", "quantity"))
+        items = stage(items)
     return _Facts(model, sales, items, ["tenant_id", *by])
 
 
-def _by_product(facts: _Facts, types: Sequence[str]) -> DataFrame:
+def _by_product(model: Model, items: DataFrame, grain: list[str], types: Sequence[str]) -> DataFrame:
     """All reports that follow from an item's product, in one pass over the items."""
-    sold = facts.items.groupBy(*facts.grain, "product_id").agg(
+    sold = items.groupBy(*grain, "product_id").agg(
         F.sum("total").alias("total"), F.sum("quantity").alias("qty")
     )
-    products = named_products(facts.model, [name for name in types if name != "product"])
+    products = named_products(model, [name for name in types if name != "product"])
     labels = (F.coalesce(f"{name}_name", F.lit(NO_LABEL)).alias(name) for name in types)
     return (
         sold.join(products, PRODUCT_KEY, "left")
-        .select(*facts.grain, "total", "qty", *labels)
-        .unpivot([*facts.grain, "total", "qty"], list(types), "report_type", "label")
+        .select(*grain, "total", "qty", *labels)
+        .unpivot([*grain, "total", "qty"], list(types), "report_type", "label")
     )
 
 
@@ -159,7 +163,7 @@ def _labelled(facts: _Facts, types: Sequence[str]) -> DataFrame:
         if name in types
     ]
     if of_products := [name for name in types if name in _PRODUCT_TYPES]:
-        parts.append(_by_product(facts, of_products))
+        parts.append(_by_product(facts.model, facts.items, facts.grain, of_products))
     figures = [F.col(name).cast("decimal(28,4)") for name in ("total", "qty")]
     return union_all(part.select(*facts.grain, "report_type", "label", *figures) for part in parts)
 
@@ -217,20 +221,20 @@ def period_rankings(model: Model, wanted: DataFrame, limit: int) -> DataFrame:
     report = [*on, *PERIOD_COLUMNS]
     periods = stage(wanted.select(*report).distinct())
     sales = within_any(counted_sales(model[SALES], in_rankings()), periods)
-    facts = _facts(model, sales, REPORT_TYPES, ["sale_date"])
-
-    def totals_of(some_types: list[str]) -> DataFrame:
-        # A sale has one date, so even counts of distinct sales add up over days.
-        return totals_over_periods(_labelled(facts, some_types), periods, on, _sums(), ["label"])
-
-    return with_share_of_leader(_in_report_order(totals_of, REPORT_TYPES, report, limit), report)
+    daily = _labelled(_facts(model, sales, REPORT_TYPES, ["sale_date"]), REPORT_TYPES)
+    # A sale has one date, so even counts of distinct sales add up over days.
+    totals = pin(totals_over_periods(daily, periods, on, _sums(), ["label"]))
+    ordered = _in_report_order(
+        lambda types: totals.where(F.col("report_type").isin(types)), REPORT_TYPES, report, limit
+    )
+    return with_share_of_leader(ordered, report)
 
 
-def top_products(model: Model, sold: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
-    """Each store's product ranking, from a `total` and `qty` that are known per `product_id`."""
-    label = F.coalesce("product_name", F.lit(NO_LABEL)).alias("label")
-    totals = with_names(sold, model, "product").groupBy("tenant_id", label).agg(*_sums())
-    return top_k(totals, ["tenant_id"], [F.desc("total"), "label"], limit)
+def top_products(model: Model, items: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """Each store's product ranking over typed `items` that are already known to count."""
+    labelled = _by_product(model, items, ["tenant_id"], ["product"])
+    totals = labelled.groupBy("tenant_id", "label").agg(*_sums())
+    return _in_report_order(lambda _: totals, ["product"], ["tenant_id"], limit)
 
 
 def with_share_of_leader(rankings: DataFrame, report: Sequence[str]) -> DataFrame:

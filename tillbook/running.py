@@ -1,12 +1,27 @@
-"""Running a job for its result."""
+"""Ready-made queries: functions of a session and a folder of tables that return one result."""
 
+import importlib
+import inspect
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.sources.catalog import open_model
 from tillbook.sources.warehouse import Warehouse
 
+_AREAS = ("extract", "ingest", "audit", "reports", "directory", "plans", "streaming", "insights")
+
+
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of every area's `queries` module, by name."""
+    modules = (importlib.import_module(f"tillbook.{area}.queries") for area in _AREAS)
+    return {
+        name: query
+        for module in modules
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }
+
 
 def run_to_scratch(
     job: Callable[..., None], spark: SparkSession, folder: str, *args, **kwargs

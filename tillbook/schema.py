@@ -88,6 +88,14 @@ COLUMNS = {
         }
         for table, fields in FIELDS.items()
     },
+    "lookups": {
+        "tenant_id": "string",
+        "table_name": "string",
+        "id": "string",
+        **{field: "string" for table in LOOKUP_TABLES for field in FIELDS[table]},
+        "created_at": "timestamp_ntz",
+        "modified_at": "timestamp_ntz",
+    },
     "stores": {
         "store_id": "bigint",
         "tenant_id": "string",

@@ -9,7 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
-_CONCURRENT_ACTIONS = 8
+_CONCURRENT_ACTIONS = 16
 
 
 def build_session(
@@ -20,17 +20,26 @@ def build_session(
         "spark.ui.enabled": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A stream runs the same few hundred stages in every increment.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})})
     return tune(builder.getOrCreate())
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def tune(spark: SparkSession) -> SparkSession:
     """Fill in the runtime settings that the jobs count on, unless the session sets them."""
     preferred = {
         # Split a hot join key even where the next step could have reused the join's shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     }
+    if _is_local(spark):
+        # On one machine, listing the stores' folders is quicker than scheduling a job to do it.
+        preferred["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "10000"
     for key, value in preferred.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -45,7 +54,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(_SHARED_FOLDER, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError(f"Set {_SHARED_FOLDER} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tillbook-")
     if not context.getCheckpointDir():

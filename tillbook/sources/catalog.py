@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.model import Model
-from tillbook.schema import FIELDS, LOOKUP_TABLES
+from tillbook.schema import FIELDS, LOOKUP_TABLES, ddl
 from tillbook.session import tune
 from tillbook.sources.folders import exists
 from tillbook.sources.warehouse import Warehouse
@@ -31,19 +31,20 @@ def open_model(spark: SparkSession, *folders: str) -> Model:
             raise FileNotFoundError(folder)
 
     @cache
-    def parquet(folder: str, table: str) -> DataFrame | None:
+    def parquet(folder: str, table: str, whole: bool) -> DataFrame | None:
         path = f"{folder}/{table}.parquet"
-        return spark.read.parquet(path) if exists(spark, path) else None
+        reader = spark.read if whole else spark.read.schema(ddl(table))
+        return reader.parquet(path) if exists(spark, path) else None
 
-    def find(table: str) -> DataFrame | None:
+    def find(table: str, whole: bool) -> DataFrame | None:
         for folder in folders:
             written = Warehouse(spark, folder)
             if table in written:
                 return written.read(table)
-            if (rows := parquet(folder, table)) is not None:
+            if (rows := parquet(folder, table, whole)) is not None:
                 return rows
-            if table in LOOKUP_TABLES and (lookups := parquet(folder, "lookups")) is not None:
-                return split_lookup(lookups, table)
+            if table in LOOKUP_TABLES and (rows := parquet(folder, "lookups", whole)) is not None:
+                return split_lookup(rows, table)
         return None
 
     return Model(spark, find)

@@ -61,6 +61,10 @@ class Warehouse:
         """
         return replace(self, increment=increment)
 
+    def latest(self) -> "Warehouse":
+        """The warehouse with everything that has been written, by any increment."""
+        return replace(self, increment=None)
+
     def __contains__(self, table: str) -> bool:
         return self._current(table) is not None
 
@@ -68,9 +72,8 @@ class Warehouse:
         version = self._current(table)
         if version is None:
             raise KeyError(f"{self.folder} has no finished table {table!r}")
-        names = StructType.fromJson(version.schema).names
-        rows = self._overlay(table, version, version.folders)
-        return rows.where(F.col(_CLEARS).isNull()).select(*map(quoted, names))
+        rows = self._overlay(table, version, version.folders).where(f"{_CLEARS} IS NULL")
+        return rows.selectExpr(*map(quoted, StructType.fromJson(version.schema).names))
 
     def read_all(self, tables: Collection[str]) -> dict[str, DataFrame]:
         reads = (partial(self.read, table) for table in tables)

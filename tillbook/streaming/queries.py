@@ -33,7 +33,7 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Each active store's sales and revenue per day."""
-    days = _replay(jobs.track_daily_revenue, spark, folder).read(DAILY_TOTALS.table)
+    days = _replay(jobs.track_daily_revenue, spark, folder).read(DAILY_TOTALS)
     return days.withColumn("revenue", F.col("revenue").cast("double"))
 
 
