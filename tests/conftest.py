@@ -63,6 +63,8 @@ def mixed_folder(sample_data, tmp_path_factory) -> str:
         if table not in LOOKUP_TABLES:
             awkward = arrow_table(table, rows)
             sample = pq.read_table(sample_data / "sf0.01" / f"{table}.parquet")
-            both = pa.concat_tables([sample.select(awkward.column_names).cast(awkward.schema), awkward])
+            both = pa.concat_tables(
+                [sample.select(awkward.column_names).cast(awkward.schema), awkward]
+            )
             pq.write_table(both, folder / f"{table}.parquet")
     return str(folder)

@@ -19,8 +19,39 @@ _STORE_IDS = list(range(9001, 9001 + len(TENANTS)))
 _USER_IDS = list(range(9001, 9007))
 _PHONES = ["5511900001234", "1100001234", "00001234", "552100001234", "123", ""]
 _IDS = ["1", "2", "3", "7", "007", "10", "", " 1", "x", "65535", "65536", "9" * 18, "9" * 19]
-_NAMES = [None, "", "N/D", "ALL", "TROCO", "Troco", "1", "Vendedor 2", "Ana", " ANA ", "é", "\uffff", "🛒", 'a"\\']
-_NUMBERS = [None, "", " ", "1", "1.0", " 2.5 ", "-3", "1e2", "0", "0.00005", "0.005", "12,5", "1.2.3", "1e15", "NaN"]
+_NAMES = [
+    None,
+    "",
+    "N/D",
+    "ALL",
+    "TROCO",
+    "Troco",
+    "1",
+    "Vendedor 2",
+    "Ana",
+    " ANA ",
+    "é",
+    "\uffff",
+    "🛒",
+    'a"\\',
+]
+_NUMBERS = [
+    None,
+    "",
+    " ",
+    "1",
+    "1.0",
+    " 2.5 ",
+    "-3",
+    "1e2",
+    "0",
+    "0.00005",
+    "0.005",
+    "12,5",
+    "1.2.3",
+    "1e15",
+    "NaN",
+]
 _FLAGS = ["S", "N", "N", None, None, "", "s"]
 _MOMENTS = [
     None,
@@ -34,14 +65,43 @@ _MOMENTS = [
     datetime(2026, 3, 16),
 ]
 _TEXT_VALUES = {
-    "sale_time": [None, "", "00:00:00", "09:15:00", "10:00:00.25", "23:59:59", "24:00:00", "9:15:00", "09:15:00\n"],
-    "sale_ts": [None, "2026-03-01", "2026-03-15T12:00:00.5", "2026-03-08T02:30", "2026-02-30", "2026-03-01T10:00:00Z"],
+    "sale_time": [
+        None,
+        "",
+        "00:00:00",
+        "09:15:00",
+        "10:00:00.25",
+        "23:59:59",
+        "24:00:00",
+        "9:15:00",
+        "09:15:00\n",
+    ],
+    "sale_ts": [
+        None,
+        "2026-03-01",
+        "2026-03-15T12:00:00.5",
+        "2026-03-08T02:30",
+        "2026-02-30",
+        "2026-03-01T10:00:00Z",
+    ],
     "tax_id": [None, "123.456.789-01", "12345678901", "000.000.000-00", "12345678000199", "123"],
     **dict.fromkeys(("deleted", "normal", "active"), _FLAGS),
     **dict.fromkeys(("total", "quantity", "amount", "price", "cost", "commission"), _NUMBERS),
 }
 _PADDED = [None, "\t N\0 \n", "\u00a0S\u3000", " 1,5 ", "1.234,56", "  ", "a  b", 'é"\\']
-_EXTRA_FIELDS = ["notes", "Notes", "NAME", "a.b`c d", "", "row_id", "batch_no", "id", "created_at", "cost", "position"]
+_EXTRA_FIELDS = [
+    "notes",
+    "Notes",
+    "NAME",
+    "a.b`c d",
+    "",
+    "row_id",
+    "batch_no",
+    "id",
+    "created_at",
+    "cost",
+    "position",
+]
 _BROKEN_BODIES = [
     None, "", "[]", " [ ] ", "[{}]", "null", "{}", "[null]", "[[]]", '[{"id_original": "1"}, 7]',
     '[{"id_original": "1"}', '[{"id_original": "1"}] x', '[{"id_original": "1"},]',
@@ -60,7 +120,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         **tables,
         "lookups": [*lookups, {"table_name": "stock_moves", "id": "1", "name": "TROCO"}],
         **_directory(draw),
-        "sync_batches": _repeating(draw, [_sync_request(draw, number) for number in range(-20, 700)]),
+        "sync_batches": _repeating(
+            draw, [_sync_request(draw, number) for number in range(-20, 700)]
+        ),
         "source_rows": _source_rows(draw),
         "admin_requests": _repeating(draw, [_admin_request(draw, number) for number in range(250)]),
         "web_requests": _repeating(draw, [_web_request(draw, number) for number in range(600)]),
@@ -84,7 +146,10 @@ def _stored_rows(draw: random.Random, table: str) -> list[dict]:
         {
             "tenant_id": tenant,
             "id": key,
-            **{field: draw.choice(_MOMENTS) if field == "sale_ts" else _text(draw, field) for field in FIELDS[table]},
+            **{
+                field: draw.choice(_MOMENTS) if field == "sale_ts" else _text(draw, field)
+                for field in FIELDS[table]
+            },
             "created_at": START - timedelta(minutes=draw.choice([200, 140, 139])),
             "modified_at": START - timedelta(minutes=100),
         }
@@ -98,7 +163,12 @@ def _directory(draw: random.Random) -> dict[str, list[dict]]:
     states = [True, True, True, False, None]
     return {
         "stores": [
-            {"store_id": number, "tenant_id": tenant, "name": draw.choice(_NAMES[:3]), "active": active}
+            {
+                "store_id": number,
+                "tenant_id": tenant,
+                "name": draw.choice(_NAMES[:3]),
+                "active": active,
+            }
             for number, tenant, active in zip(_STORE_IDS, TENANTS, states)
         ],
         "app_users": [
@@ -121,9 +191,14 @@ def _sync_request(draw: random.Random, number: int) -> dict:
     def record() -> dict:
         fields = [field for field in FIELDS.get(table, ()) if draw.random() < 0.6]
         fields += draw.sample(_EXTRA_FIELDS, draw.choice([0, 0, 1]))
-        return {**{field: _text(draw, field) for field in fields}, "id_original": draw.choice([None, "4", *_IDS[:7]])}
+        return {
+            **{field: _text(draw, field) for field in fields},
+            "id_original": draw.choice([None, "4", *_IDS[:7]]),
+        }
 
-    content = {"id_original": draw.choice(_IDS[:4])} if op == "delete" else [record() for _ in range(draw.randint(1, 4))]
+    content = {"id_original": draw.choice(_IDS[:4])} if op == "delete" else [
+        record() for _ in range(draw.randint(1, 4))
+    ]
     return {
         "batch_no": number,
         "received_at": START + timedelta(minutes=10 * (number // 2) + draw.choice([0, 0, -30])),
@@ -149,7 +224,10 @@ def _source_rows(draw: random.Random) -> list[dict]:
             "pending": draw.choice(["S", "S", "S", "N", None, "S ", ""]),
             "changed_at": START + timedelta(minutes=10 * draw.randrange(350)),
             "id": None if table == PAYMENTS else draw.choice(values["bigint"]),
-            **{field: draw.choice(values[COLUMNS["source_rows"][field]]) for field in FIELDS.get(table, ())},
+            **{
+                field: draw.choice(values[COLUMNS["source_rows"][field]])
+                for field in FIELDS.get(table, ())
+            },
         }
         for tenant in TENANTS[1:]
         for table in (*STORE_TABLES, "stock_moves")
@@ -162,7 +240,9 @@ def _admin_request(draw: random.Random, number: int) -> dict:
     phones = [None, "+55 (11) 90000-1234", "1-2-3", "none", f"77 {number // 40}"]
     return {
         "request_id": number,
-        "action": draw.choice(["create_store", "set_status", *["create_user", "unlink_user"] * 2, "other"]),
+        "action": draw.choice(
+            ["create_store", "set_status", *["create_user", "unlink_user"] * 2, "other"]
+        ),
         "tax_id": draw.choice([None, *tax_ids]),
         "name": draw.choice(_NAMES),
         "phone": draw.choice(phones),
@@ -172,8 +252,25 @@ def _admin_request(draw: random.Random, number: int) -> dict:
 
 
 def _web_request(draw: random.Random, number: int) -> dict:
-    dates = [None, "", "2026-02-30", "2026-1-1", "0001-01-01", "2026-01-01", "2026-03-08", "9999-12-31"]
-    periods = [None, "Today", "yesterday", "last_90_days", "last_month", "year_to_date", "last_year"]
+    dates = [
+        None,
+        "",
+        "2026-02-30",
+        "2026-1-1",
+        "0001-01-01",
+        "2026-01-01",
+        "2026-03-08",
+        "9999-12-31",
+    ]
+    periods = [
+        None,
+        "Today",
+        "yesterday",
+        "last_90_days",
+        "last_month",
+        "year_to_date",
+        "last_year",
+    ]
     return {
         "request_id": number,
         "requested_at": draw.choice(_MOMENTS[3:]),
@@ -184,5 +281,15 @@ def _web_request(draw: random.Random, number: int) -> dict:
         "period": draw.choice(periods + ["custom"] * 5),
         "start_date": draw.choice(dates),
         "end_date": draw.choice(dates),
-        "phone": draw.choice([None, "1234", "0000-1234", "90000-1234", "(11) 0000-1234", "19 00001234", "90 00001234"]),
+        "phone": draw.choice(
+            [
+                None,
+                "1234",
+                "0000-1234",
+                "90000-1234",
+                "(11) 0000-1234",
+                "19 00001234",
+                "90 00001234",
+            ]
+        ),
     }

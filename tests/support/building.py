@@ -23,7 +23,9 @@ STORES = [
 
 _DEFAULTS = {
     "tenant_id": STORE,
-    **dict.fromkeys(("created_at", "modified_at", "changed_at", "received_at", "requested_at"), START),
+    **dict.fromkeys(
+        ("created_at", "modified_at", "changed_at", "received_at", "requested_at"), START
+    ),
 }
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -52,7 +54,7 @@ def frame(spark: SparkSession, table: str, given: Iterable[dict]) -> DataFrame:
 
 
 def model_of(spark: SparkSession, **tables: Iterable[dict]) -> Model:
-    """A model of the given tables, with two active stores and a closed one unless told otherwise."""
+    """A model of the given tables; by default with two active stores and a closed one."""
     tables = {"stores": STORES, **tables}
     return Model.of(spark, {name: frame(spark, name, given) for name, given in tables.items()})
 
@@ -60,7 +62,15 @@ def model_of(spark: SparkSession, **tables: Iterable[dict]) -> Model:
 def request(number: int, table: str, body: str | None, op: str = "upsert", **others) -> dict:
     """A sync request that arrives `number` minutes after the start."""
     arrival = START + timedelta(minutes=number)
-    return {"batch_no": number, "received_at": arrival, "tenant_id": STORE, "table_name": table, "op": op, "body": body, **others}
+    return {
+        "batch_no": number,
+        "received_at": arrival,
+        "tenant_id": STORE,
+        "table_name": table,
+        "op": op,
+        "body": body,
+        **others,
+    }
 
 
 def upsert(number: int, table: str, *records: dict, **others) -> dict:

@@ -8,6 +8,9 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tillbook import Warehouse
+from tillbook.ingest.widening import column_for
+
 
 def bag(rows: DataFrame, *columns: str) -> Counter:
     """The rows, or some of their columns, as a multiset of tuples."""
@@ -22,6 +25,20 @@ def by_key(rows: DataFrame, key: str, *columns: str) -> dict:
     return indexed
 
 
+def assert_same_tables(output: Warehouse, expected: dict[str, dict[tuple, dict]]) -> None:
+    """The written store tables hold exactly the `expected` rows, with all their fields."""
+
+    def filled(pairs) -> frozenset:
+        return frozenset(pair for pair in pairs if pair[1] is not None)
+
+    for table, written in output.read_all(expected).items():
+        found = written.drop("row_id", "batch_no").collect()
+        wanted = [zip(map(column_for, row), row.values()) for row in expected[table].values()]
+        assert Counter(filled(row.asDict().items()) for row in found) == Counter(
+            map(filled, wanted)
+        )
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run a statement in DuckDB, with a view for each table in `folder`."""
     with duckdb.connect() as database:

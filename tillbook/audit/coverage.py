@@ -9,6 +9,7 @@ from tillbook.model import Model
 from tillbook.operators.frames import union_all
 from tillbook.operators.ordering import in_order, previous
 from tillbook.schema import ROW_KEY, SALES, STORE_TABLES
+from tillbook.session import pin
 
 # Sale numbers are first compared in blocks of 65,536, which bounds each window.
 _BLOCK_BITS = 16
@@ -40,8 +41,8 @@ def sale_id_gaps(model: Model) -> DataFrame:
     """
     number = F.col("number")
     block = Window.partitionBy("tenant_id", F.shiftright(number, _BLOCK_BITS)).orderBy(number)
-    is_inner = (number - F.lag(number).over(block) <= 1, F.lead(number).over(block) - number <= 1)
-    follows_on, is_followed = (test.eqNullSafe(True) for test in is_inner)
+    follows_on = (number - F.lag(number).over(block) <= 1).eqNullSafe(True)
+    is_followed = (F.lead(number).over(block) - number <= 1).eqNullSafe(True)
     run_ends = (
         model[SALES]
         .select("tenant_id", numeric_id("id").alias("number"))
@@ -49,15 +50,14 @@ def sale_id_gaps(model: Model) -> DataFrame:
         .withColumns({"follows_on": follows_on, "is_followed": is_followed})
         .where("NOT (follows_on AND is_followed)")
     )
-    ordered = in_order(
-        model.only_active(run_ends), ["tenant_id"], [number, "follows_on"], before=previous(number)
-    )
+    run_ends = pin(model.only_active(run_ends))
     return (
-        ordered.where(~F.col("follows_on") & (number - F.col("before") > 1))
-        .select(
+        in_order(run_ends, ["tenant_id"], ["number", "follows_on"], before=previous(number))
+        .where("NOT follows_on AND number - before > 1")
+        .selectExpr(
             "tenant_id",
-            (F.col("before") + 1).alias("first_missing"),
-            (number - 1).alias("last_missing"),
-            (number - F.col("before") - 1).alias("missing_count"),
+            "before + 1 AS first_missing",
+            "number - 1 AS last_missing",
+            "number - before - 1 AS missing_count",
         )
     )

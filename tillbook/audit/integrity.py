@@ -38,7 +38,7 @@ class Check:
 
 
 def _pointing(rows: DataFrame, column: str) -> DataFrame:
-    return rows.select("tenant_id", F.col("id").alias("subject_id"), F.col(column).alias("target_id"))
+    return rows.selectExpr("tenant_id", "id AS subject_id", f"{column} AS target_id")
 
 
 def _dangling(table: str, column: str, parent: str, model: Model) -> DataFrame:
@@ -101,25 +101,31 @@ SALE_CHECKS = (ORPHAN_ITEMS, EMPTY_SALES, UNPAID_SALES, DELETED_RESIDUE)
 CHECKS = (UNKNOWN_PRODUCTS, UNKNOWN_METHODS, *SALE_CHECKS)
 
 
-def findings(model: Model, checks: Sequence[Check] = CHECKS, cap: int | None = None) -> DataFrame:
-    """What `checks` find in active stores: everything, or the first `cap` per store and check."""
-    found = model.only_active(
-        union_all(check.find(model).withColumn("kind", F.lit(check.kind)) for check in checks)
+def detect(model: Model, checks: Sequence[Check] = CHECKS) -> DataFrame:
+    """Everything that `checks` find in active stores, with its `kind` and `action`."""
+    found = union_all(
+        check.find(model).withColumns({"kind": F.lit(check.kind), "action": F.lit(check.action)})
+        for check in checks
     )
+    return model.only_active(found)
+
+
+def describe(found: DataFrame) -> DataFrame:
+    """Add a `message` for people to what `detect` found."""
+    messages = {
+        check.kind: F.format_string(check.message, "subject_id", "target_id") for check in CHECKS
+    }
+    message = choose("kind", messages).alias("message")
+    return found.select("tenant_id", "subject_id", "kind", "action", "target_id", message)
+
+
+def findings(model: Model, checks: Sequence[Check] = CHECKS, cap: int | None = None) -> DataFrame:
+    """The described findings of `checks`: all of them, or the first `cap` per store and check."""
+    found = detect(model, checks)
     if cap is not None:
         order = [F.asc_nulls_last("target_id"), "subject_id"]
         found = top_k(found, ["tenant_id", "kind"], order, cap)
-    messages = {
-        check.kind: F.format_string(check.message, "subject_id", "target_id") for check in checks
-    }
-    return found.select(
-        "tenant_id",
-        "subject_id",
-        "kind",
-        choose("kind", {check.kind: F.lit(check.action) for check in checks}).alias("action"),
-        "target_id",
-        choose("kind", messages).alias("message"),
-    )
+    return describe(found)
 
 
 def summarize(model: Model, found: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
@@ -144,10 +150,10 @@ def summarize(model: Model, found: DataFrame, cap: int = DEFAULT_CAP) -> DataFra
 
 
 def compare_findings(before: Model, after: Model, checks: Sequence[Check] = CHECKS) -> DataFrame:
-    """Per active store and kind: findings that a change `healed`, `introduced` or left `remaining`."""
+    """Per active store and kind: the findings `healed`, `introduced` and `remaining`."""
     key, outcomes = ["tenant_id", "kind"], ["healed", "introduced", "remaining"]
     sides = union_all(
-        findings(model, checks).withColumn("is_after", F.lit(is_after))
+        detect(model, checks).withColumn("is_after", F.lit(is_after))
         for model, is_after in ((before, False), (after, True))
     )
     was, still_is = F.col("was"), F.col("still_is")

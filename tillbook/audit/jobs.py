@@ -4,7 +4,7 @@ from tillbook.audit import coverage, integrity, measures, money, repairs
 from tillbook.extract.jobs import current_source, write_flag
 from tillbook.model import Model
 from tillbook.operators.sales import without_sales
-from tillbook.schema import SALE_KEY, YES
+from tillbook.schema import YES
 from tillbook.session import pin, stage
 from tillbook.sources.warehouse import Warehouse
 
@@ -20,7 +20,7 @@ def audit(model: Model, output: Warehouse, cap: int = integrity.DEFAULT_CAP) ->
 def plan_resends(model: Model, output: Warehouse) -> None:
     """Flag the source rows that would repair a finding; list `resends` and `beyond_repair`."""
     source = current_source(model, output)
-    found = stage(integrity.findings(model, repairs.RESENDABLE_CHECKS))
+    found = stage(integrity.detect(model, repairs.RESENDABLE_CHECKS))
     output.write_all(
         {
             "resends": repairs.resend_plan(source, found),
@@ -35,8 +35,8 @@ def purge_cancelled_sales(model: Model, output: Warehouse) -> None:
 
     The list comes from the input, which never changes, so a rerun after a stop completes the purge.
     """
-    residue = integrity.findings(model, [integrity.DELETED_RESIDUE])
-    purged = output.publish("purged_sales", residue.select("tenant_id", "target_id").toDF(*SALE_KEY))
+    residue = integrity.detect(model, [integrity.DELETED_RESIDUE])
+    purged = output.publish("purged_sales", residue.selectExpr("tenant_id", "target_id AS sale_id"))
     output.write_all(without_sales(model, purged), by_store=True)
 
 

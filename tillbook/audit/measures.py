@@ -18,12 +18,11 @@ def _flag(column: str) -> str:
 
 def typed_tables(model: Model) -> dict[str, DataFrame]:
     """The tables that have measures, with numbers for them and a `<measure>_parse_error` flag."""
-    return {
-        table: typed(
-            model.whole(table).withColumns({_flag(name): is_malformed(name) for name in names}), table
-        )
-        for table, names in MEASURES.items()
-    }
+    tables = {}
+    for table, names in MEASURES.items():
+        flags = {_flag(name): is_malformed(name) for name in names}
+        tables[table] = typed(model.whole(table).withColumns(flags), table)
+    return tables
 
 
 def malformed_values(model: Model) -> DataFrame:
@@ -38,7 +37,7 @@ def malformed_values(model: Model) -> DataFrame:
 
 
 def measure_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per store and measure of `typed_tables`: valid, missing and malformed values, and their sum."""
+    """Per store and measure of `typed_tables`: valid, missing and malformed values, and a sum."""
     values = union_all(
         rows.select(
             "tenant_id",

@@ -63,11 +63,9 @@ def resent_payments(model: Model, same_delivery: timedelta = SAME_DELIVERY) -> D
     def is_late(moment: str) -> Column:
         return F.col(moment) > F.col("first.created_at") + F.lit(same_delivery)
 
-    repeated = (
-        payments.groupBy(*alike)
-        .agg(F.min(F.struct("created_at", "id")).alias("first"), F.max("created_at").alias("last_at"))
-        .where(is_late("last_at"))
-    )
+    first = F.min(F.struct("created_at", "id")).alias("first")
+    groups = payments.groupBy(*alike).agg(first, F.max("created_at").alias("last_at"))
+    repeated = groups.where(is_late("last_at"))
     resent = join_summary(payments, repeated, alike).where(is_late("created_at"))
     return model.only_active(resent).select(
         "tenant_id",

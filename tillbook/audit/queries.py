@@ -18,7 +18,7 @@ def audit_report(spark: SparkSession, folder: str) -> DataFrame:
 def audit_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each active store's integrity status, with the full count of each check."""
     model = open_model(spark, folder)
-    return integrity.summarize(model, integrity.findings(model))
+    return integrity.summarize(model, integrity.detect(model))
 
 
 def audit_unknown_products(spark: SparkSession, folder: str) -> DataFrame:

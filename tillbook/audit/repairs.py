@@ -45,7 +45,7 @@ def resend_plan(source: DataFrame, findings: DataFrame) -> DataFrame:
 def beyond_repair(source: DataFrame, findings: DataFrame) -> DataFrame:
     """The findings for which the store's database has no row either."""
     offered = _offers(source).select(*_NEED).distinct()
-    return join_summary(findings, offered, _NEED, "left_anti").select(*findings.columns)
+    return integrity.describe(join_summary(findings, offered, _NEED, "left_anti"))
 
 
 def removal_summary(before: Model, after: Mapping[str, DataFrame]) -> DataFrame:

@@ -91,3 +91,9 @@ def match_phones(typed: DataFrame, users: DataFrame) -> DataFrame:
         or_zero("matches").alias("match_count"),
         "user_id",
     )
+
+
+def match_logins(model: Model) -> DataFrame:
+    """`match_phones` for each logged call of the login page."""
+    logins = model["web_requests"].where(F.col("page") == "login").select("request_id", "phone")
+    return match_phones(logins.distinct(), model["app_users"])

@@ -72,6 +72,4 @@ def stores_by_user(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_phones(spark: SparkSession, folder: str) -> DataFrame:
     """The user behind the phone number typed at each login."""
-    model = open_model(spark, folder)
-    logins = model["web_requests"].where(F.col("page") == "login").select("request_id", "phone")
-    return listings.match_phones(logins.distinct(), model["app_users"])
+    return listings.match_logins(open_model(spark, folder))

@@ -51,18 +51,15 @@ def sendable_rows(source: DataFrame, cutoff: date) -> DataFrame:
 def maintain_flags(source: DataFrame, cutoff: date) -> DataFrame:
     """Expire pending rows that fail the cutoff, then make rows that were never flagged pending.
 
-    The flag as it was found is kept in `pending_before`. A table without one was never flagged.
+    A table without a flag column was never flagged.
     """
     flag = (
         F.when(is_flagged() & ~F.col("passes_cutoff"), NO)
         .when(in_store_table() & F.col("pending").isNull(), YES)
         .otherwise(F.col("pending"))
     )
-    return (
-        with_cutoff(conform(source, "source_rows"), cutoff)
-        .withColumns({"pending_before": F.col("pending"), "pending": flag})
-        .drop("passes_cutoff")
-    )
+    source = conform(source, "source_rows")
+    return with_cutoff(source, cutoff).withColumn("pending", flag).to(source.schema)
 
 
 def summarize_backlog(source: DataFrame, cutoff: date, batch_size: int = BATCH_SIZE) -> DataFrame:
@@ -89,5 +86,5 @@ def with_flags(source: DataFrame, flags: DataFrame) -> DataFrame:
     """
     key = SOURCE_ROW_KEY + [name for name in ["changed_at"] if name in flags.columns]
     new_flags = flags.select(*key, F.col("pending").alias("_flag"))
-    flagged = source.join(new_flags, key, "left").withColumn("pending", F.coalesce("_flag", "pending"))
-    return flagged.to(source.schema)
+    joined = source.join(new_flags, key, "left")
+    return joined.withColumn("pending", F.coalesce("_flag", "pending")).to(source.schema)

@@ -17,8 +17,9 @@ def json_records(source: DataFrame, stores: DataFrame) -> DataFrame:
     Nulls are written out, since to the server an absent field means that it did not change.
     """
     senders = stores.where("active").select("tenant_id", F.col("tax_id").alias("store_tax_id"))
+    with_nulls = {"ignoreNullFields": "false"}
     records = {
-        table: F.to_json(F.struct(KEY_FIELD, *fields, "store_tax_id"), {"ignoreNullFields": "false"})
+        table: F.to_json(F.struct(KEY_FIELD, *fields, "store_tax_id"), with_nulls)
         for table, fields in FIELDS.items()
     }
     stamped = clean_rows(source).join(senders, "tenant_id")

@@ -46,6 +46,6 @@ def clean_values(rows: DataFrame, untouched: Collection[str] = ()) -> DataFrame:
 
 
 def clean_rows(source: DataFrame) -> DataFrame:
-    """Source rows with every field as clean text, `row_key` in hex and their key as `id_original`."""
+    """Source rows with all fields as clean text, `row_key` in hex and the key as `id_original`."""
     keyed = tidy_names(source).withColumn("id_original", source_key())
     return clean_values(keyed, ("tenant_id", "table_name", "pending", "changed_at", "id_original"))

@@ -40,7 +40,7 @@ def outbox_of(output: Warehouse) -> Outbox:
 def deliver_pending(
     source: DataFrame, stores: DataFrame, outbox: Outbox, cutoff: date, batch_size: int
 ) -> DataFrame:
-    """Write active stores' sendable rows as JSON batches, and return the keys found in the files."""
+    """Write active stores' sendable rows as JSON batches; return the keys found in the files."""
     records = batches.json_records(backlog.sendable_rows(source, cutoff), stores)
     return batches.batched_rows(outbox.deliver(batches.pack_batches(records, batch_size)))
 
@@ -59,8 +59,7 @@ def extract(
 
 def maintain_backlog(model: Model, output: Warehouse, cutoff: date) -> None:
     """Expire pending rows from before the cutoff, then flag rows that never had a flag."""
-    source = current_source(model, output)
-    output.write(SOURCE_ROWS, backlog.maintain_flags(source, cutoff).to(source.schema))
+    output.write(SOURCE_ROWS, backlog.maintain_flags(current_source(model, output), cutoff))
 
 
 def report_backlog(
@@ -89,5 +88,7 @@ def acknowledge(model: Model, output: Warehouse) -> None:
 def import_database(output: Warehouse, connection: Connection) -> None:
     """Copy the pending rows of the source database, and list `unreadable_tables`."""
     scan = scan_pending(output.spark, connection)
-    failures = output.spark.createDataFrame(sorted(scan.failures.items()), "table_name string, error string")
+    failures = output.spark.createDataFrame(
+        sorted(scan.failures.items()), "table_name string, error string"
+    )
     output.write_all({SOURCE_ROWS: scan.rows, "unreadable_tables": failures})

@@ -34,11 +34,11 @@ def store_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 def backlog_maintenance(spark: SparkSession, folder: str) -> DataFrame:
     """Each source row's flag as found, and as written by the start-up maintenance."""
-    written = run_to_scratch(jobs.maintain_backlog, spark, folder, SYNC_CUTOFF).read(jobs.SOURCE_ROWS)
-    found = open_model(spark, folder)[jobs.SOURCE_ROWS]
+    output = run_to_scratch(jobs.maintain_backlog, spark, folder, SYNC_CUTOFF)
+    found = open_model(spark, folder)[jobs.SOURCE_ROWS].where(backlog.in_store_table())
     return (
-        written.where(backlog.in_store_table())
-        .join(found.select(*SOURCE_ROW_KEY, F.col("pending").alias("pending_before")), SOURCE_ROW_KEY)
+        found.selectExpr(*SOURCE_ROW_KEY, "pending AS pending_before")
+        .join(output.read(jobs.SOURCE_ROWS), SOURCE_ROW_KEY)
         .select(*_readable_key(), "pending_before", "pending")
     )
 

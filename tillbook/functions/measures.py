@@ -10,7 +10,10 @@ _MANTISSA = r"(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)"
 # Spark's cast alone would accept control characters and the digits of other scripts, and would
 # take minutes over an exponent in the millions.
 _CASTABLE = rf"\A *[+-]?{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,4}})? *\z"
-_EXTREME_ZERO = rf"\A *[+-]?(?:(?=[0.]++[eE]){_MANTISSA}[eE]\+?|{_MANTISSA}[eE]-0*+[0-9]{{4}})[0-9]+ *\z"
+# What is zero at four places although its exponent is beyond the cast: `0e99`, `5e-99999`.
+_ZERO_MANTISSA = rf"(?=[0.]++[eE]){_MANTISSA}[eE]\+?[0-9]+"
+_TINY = rf"{_MANTISSA}[eE]-0*+[0-9]{{5,}}"
+_EXTREME_ZERO = rf"\A *[+-]?(?:{_ZERO_MANTISSA}|{_TINY}) *\z"
 
 
 def measure(text: ColumnOrName) -> Column:

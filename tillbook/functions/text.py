@@ -1,5 +1,7 @@
 """Text and identifiers."""
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,9 @@ from tillbook.functions.columns import ColumnOrName, as_column
 # The look-behind keeps the search linear when a long run of white space lies inside the text.
 _OUTER_WHITE_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
 
+_ACCENTED = "".join(filter(unicodedata.decomposition, map(chr, range(ord("À"), ord("ß")))))
+_UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
+
 
 def digits(text: ColumnOrName) -> Column:
     """Only the digits 0-9, which is how phones and tax ids are compared."""
@@ -29,6 +34,11 @@ def squeeze_spaces(text: ColumnOrName) -> Column:
     return F.regexp_replace(F.trim(text), " {2,}", " ")
 
 
+def plain_capitals(text: ColumnOrName) -> Column:
+    """Upper case without the accents of Latin-1, which covers Portuguese."""
+    return F.translate(F.upper(text), _ACCENTED, _UNACCENTED)
+
+
 def hex_text(value: ColumnOrName) -> Column:
     """Bytes as lower-case hex."""
     return F.lower(F.hex(value))

@@ -10,12 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import sql_literal
+from tillbook.functions.columns import quoted, sql_literal
 from tillbook.functions.dates import iso_timestamp
-from tillbook.ingest.deletes import removed_lines, removed_sales
+from tillbook.ingest.deletes import last_removals
 from tillbook.ingest.requests import upserts_to
 from tillbook.ingest.widening import column_for
-from tillbook.schema import COLUMNS, FIELDS, ROW_KEY, SALE_TABLES, SALES
+from tillbook.schema import COLUMNS, FIELDS, ROW_KEY, SALE_TABLES
 from tillbook.session import stage
 
 
@@ -53,7 +53,7 @@ def merge_records(
         return f"max({entry(f'fields[{field}]')}) FILTER (WHERE {carried}) AS `{column}`"
 
     def kept(column: str) -> str:
-        return f"`{column}`" if column in stored.columns else "NULL"
+        return quoted(column) if column in stored.columns else "NULL"
 
     def merged(column: str) -> Column:
         sent = f"_sent.`{column}`"
@@ -70,7 +70,10 @@ def merge_records(
             F.expr(f"struct({', '.join(last_entry(*pair) for pair in fields.items())}) AS _sent"),
         )
     )
+    # Columns that earlier runs added, which a whole row replaces even if no record carries them.
+    outdated = [name for name in stored.columns if whole_rows and name not in COLUMNS[table]]
     updates = {
+        **{column: F.expr(f"if(_last IS NULL, {kept(column)}, NULL)") for column in outdated},
         **{column: merged(column) for column in fields},
         "created_at": F.expr("coalesce(created_at, _first.value)"),
         "modified_at": F.expr("coalesce(_last.value, modified_at)"),
@@ -88,7 +91,8 @@ def apply_changes(
     `changes` is read several times, so it should come from a staged table.
     """
     if table in SALE_TABLES:
-        removed = stage(removed_sales(changes) if table == SALES else removed_lines(stored, changes, table))
+        removed = stage(last_removals(stored, changes, table))
         stored = stored.join(removed, ROW_KEY, "left_anti")
-        changes = changes.join(removed, ROW_KEY, "left").where("removed_in IS NULL OR batch_no > removed_in")
+        since_removal = "removed_in IS NULL OR batch_no > removed_in"
+        changes = changes.join(removed, ROW_KEY, "left").where(since_removal)
     return merge_records(stored, changes, table, new_fields)

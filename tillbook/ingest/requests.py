@@ -101,7 +101,7 @@ def without_accepted_bodies(requests: DataFrame) -> DataFrame:
 
 
 def request_counts(requests: DataFrame) -> DataFrame:
-    """Screened requests without their bodies, with how many records, and keyless ones, they bring."""
+    """Screened requests with their numbers of records and of keyless ones, in place of bodies."""
     loaded = F.when(F.col("status") == LOADED, F.col("records")).otherwise(F.array())
     keyless = F.filter(loaded, lambda record: record[KEY_FIELD].isNull())
     return requests.select(
@@ -149,7 +149,7 @@ def keyless_records(requests: DataFrame) -> DataFrame:
     return (
         unpack_records(requests.where(is_accepted()))
         .where(F.col("id").isNull())
-        .select("batch_no", "position", "tenant_id", "table_name", F.to_json("fields").alias("record"))
+        .selectExpr("batch_no", "position", "tenant_id", "table_name", "to_json(fields) AS record")
         .distinct()
         .withColumn("reason", F.lit("no_key"))
     )

@@ -48,7 +48,10 @@ def unusual_days(model: Model, period: Period, threshold: float = THRESHOLD) ->
         "cancellations": _cancellation_scores(days),
         "payment_mix": _payment_mix_scores(model, sales.where(in_kpis())),
     }
-    figures = [F.round(F.col(name).cast("double"), 4).alias(name) for name in ("observed", "expected", "score")]
+    figures = [
+        F.round(F.col(name).cast("double"), 4).alias(name)
+        for name in ("observed", "expected", "score")
+    ]
     scored = union_all(
         rows.select(*DAY_KEY, F.lit(signal).alias("signal"), "detail", *figures)
         for signal, rows in signals.items()
@@ -74,17 +77,18 @@ def _revenue_scores(days: DataFrame, period: Period) -> DataFrame:
     gap = root_revenue() - F.col("usual")
     # A quiet store's usual gap is near zero, so the noise is never less than that of one sale.
     noise = F.greatest(_MAD_TO_SIGMA * F.percentile(F.abs(gap), 0.5).over(store), F.sqrt("ticket"))
+    detail = F.when(gap > 0, "high").when(F.isnull("sales"), "silent").otherwise("low")
     return (
         calendar.join(days, DAY_KEY, "left")
-        .withColumns({"usual": F.percentile(root_revenue(), 0.5).over(nearby), "weeks": F.count("*").over(nearby)})
+        .withColumn("usual", F.percentile(root_revenue(), 0.5).over(nearby))
+        .withColumn("weeks", F.count("*").over(nearby))
         .where(F.col("weeks") >= _MIN_WEEKS)
-        .withColumns(
-            {
-                "detail": F.when(gap > 0, "high").when(F.isnull("sales"), "silent").otherwise("low"),
-                "observed": or_zero("revenue"),
-                "expected": F.pow("usual", 2),
-                "score": ratio(F.abs(gap), noise),
-            }
+        .select(
+            *DAY_KEY,
+            detail.alias("detail"),
+            or_zero("revenue").alias("observed"),
+            F.pow("usual", 2).alias("expected"),
+            ratio(F.abs(gap), noise).alias("score"),
         )
     )
 
@@ -95,14 +99,19 @@ def _deviance(observed: Column, expected: Column) -> Column:
 
 
 def _cancellation_scores(days: DataFrame) -> DataFrame:
-    store, sales, cancelled = Window.partitionBy("tenant_id"), F.col("sales"), F.col("cancelled")
-    on_other_days = (F.sum(cancelled).over(store) - cancelled + 0.5) / (F.sum(sales).over(store) - sales + 1)
-    usual = F.col("expected")
-    surprise = _deviance(cancelled, sales * usual) + _deviance(sales - cancelled, sales * (1 - usual))
+    sales, cancelled, usual = F.col("sales"), F.col("cancelled"), F.col("expected")
+
+    def on_other_days(count: Column) -> Column:
+        return F.sum(count).over(Window.partitionBy("tenant_id")) - count
+
+    too_many = _deviance(cancelled, sales * usual)
+    too_few_kept = _deviance(sales - cancelled, sales * (1 - usual))
     return (
-        days.withColumns({"detail": F.lit("high"), "observed": cancelled / sales, "expected": on_other_days})
+        days.withColumn("observed", cancelled / sales)
+        .withColumn("expected", (on_other_days(cancelled) + 0.5) / (on_other_days(sales) + 1))
         .where("observed > expected")
-        .withColumn("score", F.sqrt(F.greatest(surprise, F.lit(0.0))))
+        .withColumn("detail", F.lit("high"))
+        .withColumn("score", F.sqrt(F.greatest(too_many + too_few_kept, F.lit(0.0))))
     )
 
 
@@ -114,10 +123,11 @@ def _payment_mix_scores(model: Model, sales: DataFrame) -> DataFrame:
         .where(F.col("method") != CHANGE_METHOD)
     )
     paid, rows = F.col("paid"), counts
-    for key, totals in (
-        (DAY_KEY, [F.sum(paid).alias("on_day")]),
-        (["tenant_id", "method"], [F.sum(paid).alias("by_method")]),
-        (["tenant_id"], [F.sum(paid).alias("in_store"), F.count_distinct("method").alias("methods")]),
+    methods = F.count_distinct("method").alias("methods")
+    for key, *totals in (
+        (DAY_KEY, F.sum(paid).alias("on_day")),
+        (["tenant_id", "method"], F.sum(paid).alias("by_method")),
+        (["tenant_id"], F.sum(paid).alias("in_store"), methods),
     ):
         rows = join_summary(rows, counts.groupBy(*key).agg(*totals), key)
 

@@ -4,13 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import each_of
+from tillbook.functions.dates import Period
 from tillbook.functions.measures import measure, or_zero, steady_sum
-from tillbook.insights.matching import name_words, stems
+from tillbook.functions.text import plain_capitals
 from tillbook.model import Model
 from tillbook.operators.frames import spread
 from tillbook.operators.names import named_products
 from tillbook.operators.ordering import top_k
-from tillbook.schema import PRODUCT_KEY
+from tillbook.reports.kpis import store_kpis
+from tillbook.schema import PRODUCT_KEY, PRODUCTS, ROW_KEY
 from tillbook.session import stage
 
 _FOLDS = 5
@@ -18,14 +20,14 @@ _FOLDS = 5
 _STEPS_PER_UNIT = 1000
 # An effect that rests on few products is drawn toward zero, as if this many more showed none.
 _PRIOR_PRODUCTS = 2
-# Short enough that a word and its usual abbreviation have the same stem.
-_STEM_LETTERS = 5
+# A number, or the first five letters of a word, which its usual abbreviation shares.
+_STEM = r"[0-9]+|(?<!\p{L})\p{L}{1,5}"
 # A high power lets one telling word outvote many vague ones, such as brands and pack sizes.
 _VOTE_SHARPNESS = 4
 
 
 def _name_stems() -> Column:
-    return stems(name_words("product_name"), F.lit(_STEM_LETTERS))
+    return F.regexp_extract_all(plain_capitals("product_name"), F.lit(_STEM), 0)
 
 
 def estimate_costs(model: Model) -> DataFrame:
@@ -69,44 +71,75 @@ def estimate_costs(model: Model) -> DataFrame:
     )
 
 
+def corrected_margins(model: Model, estimates: DataFrame, period: Period) -> DataFrame:
+    """Each active store's cost and margin as reported, and with its missing costs estimated.
+
+    The KPIs take a missing cost for zero, which flatters the margin. Here, products without a
+    positive cost take theirs from `estimates`, as `estimate_costs` gives them.
+    """
+    stand_ins = estimates.where("known_cost IS NULL").selectExpr(
+        "tenant_id", "product_id AS id", "string(estimated_cost) AS estimate"
+    )
+    filled = model[PRODUCTS].join(stand_ins, ROW_KEY, "left")
+    completed = model.with_tables(
+        {PRODUCTS: filled.withColumn("cost", F.coalesce("estimate", "cost"))}
+    )
+    corrected = store_kpis(completed, period).selectExpr(
+        "tenant_id", "cogs AS corrected_cogs", "margin_pct AS corrected_margin_pct"
+    )
+    reported = store_kpis(model, period).select("tenant_id", "revenue", "cogs", "margin_pct")
+    return reported.join(corrected, "tenant_id")
+
+
 def _clues() -> Column:
-    """A name's word stems, its first one and two as such, and a blank clue that all names share."""
-    openings = (F.concat(F.lit("^"), F.array_join(F.slice("stems", 1, size), " ")) for size in (1, 2))
+    """A name's stems, its first one and two as such, and a blank clue that all names share."""
+    openings = (F.concat_ws(" ", F.lit("^"), F.slice("stems", 1, size)) for size in (1, 2))
     return F.array_union("stems", F.array(F.lit(""), *openings))
 
 
+def _evidence(clues: DataFrame) -> DataFrame:
+    """For each clue: how many grouped products have it, and its `first` and `second` group.
+
+    Taking one product out can at most swap those two, so no other group is needed.
+    """
+    counts = clues.where("known_group IS NOT NULL").groupBy("clue", "known_group").count()
+    leaders = (
+        top_k(counts, ["clue"], [F.desc("count"), "known_group"], 2)
+        .withColumn("leader", F.struct(F.col("known_group").alias("group"), "count"))
+        .groupBy("clue")
+        .agg(
+            F.expr("max(leader) FILTER (WHERE position = 1) AS first"),
+            F.expr("max(leader) FILTER (WHERE position = 2) AS second"),
+        )
+    )
+    return leaders.join(counts.groupBy("clue").agg(F.sum("count").alias("seen")), "clue")
+
+
 def suggest_groups(model: Model) -> DataFrame:
     """A `predicted_group` for each named product, beside its `known_group` if any.
 
-    Each clue in a name votes for the group that most other products with that clue are in, and the
-    more of them agree, the more the vote weighs. A product's own group is taken out of every count.
+    Each clue in a name votes for the group that most other products with that clue are in. The
+    more of them agree, the more the vote weighs. A product's own group is left out of all counts.
     """
+    known = F.nullif("group_name", F.lit("")).alias("known_group")
     products = stage(
         model.only_active(named_products(model, ["group"]))
         .where(F.col("product_name") != "")
-        .select(*PRODUCT_KEY, F.nullif("group_name", F.lit("")).alias("known_group"), _name_stems().alias("stems"))
+        .select(*PRODUCT_KEY, known, _name_stems().alias("stems"))
     )
     clues = spread(products).select(*PRODUCT_KEY, "known_group", F.explode(_clues()).alias("clue"))
-    counts = clues.where("known_group IS NOT NULL").groupBy("clue", "known_group").count()
-    # Taking one product out can only swap a clue's first group with its second.
-    leaders = (
-        top_k(counts, ["clue"], [F.desc("count"), "known_group"], 2)
-        .groupBy("clue")
-        .agg(F.collect_list(F.struct("known_group", "count")).alias("leaders"))
-    )
-    evidence = stage(leaders.join(counts.groupBy("clue").agg(F.sum("count").alias("seen")), "clue"))
 
     def without_own(leader: Column) -> Column:
-        group = leader["known_group"]
-        others = leader["count"] - group.eqNullSafe(F.col("known_group")).cast("int")
-        return F.struct((-others).alias("rank"), group.alias("group"), others.alias("others"))
+        others = leader["count"] - leader["group"].eqNullSafe(F.col("known_group")).cast("int")
+        vote = F.struct((-others).alias("rank"), leader["group"].alias("group"))
+        return F.when(others > 0, vote)
 
     seen_in_others = F.col("seen") - F.col("known_group").isNotNull().cast("int")
-    weight = F.pow(F.col("vote.others") / (seen_in_others + 1), _VOTE_SHARPNESS)
+    weight = F.pow(-F.col("vote.rank") / (seen_in_others + 1), _VOTE_SHARPNESS)
     predictions = (
-        clues.join(evidence, "clue")
-        .withColumn("vote", F.array_min(F.transform("leaders", without_own)))
-        .where("vote.others > 0")
+        clues.join(stage(_evidence(clues)), "clue")
+        .withColumn("vote", F.least(without_own(F.col("first")), without_own(F.col("second"))))
+        .where("vote IS NOT NULL")
         .groupBy(*PRODUCT_KEY, "vote.group")
         .agg(steady_sum(weight).alias("score"))
         .groupBy(*PRODUCT_KEY)

@@ -66,7 +66,7 @@ def frequent_sets(
 
 
 def _longer_stems(growing: DataFrame) -> DataFrame:
-    """Move each product of `rest` in turn onto the `stem`, keeping those after it as the new rest."""
+    """Move each product of `rest` in turn onto the `stem`; those after it are the new rest."""
     return (
         growing.selectExpr("*", "posexplode(rest) AS (index, product_id)")
         .where("index + 1 < size(rest)")

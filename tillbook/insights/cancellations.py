@@ -61,13 +61,12 @@ def _with_track_records(sales: DataFrame, base_rate: float) -> DataFrame:
     past, is_past = sales.where("is_past"), F.col("is_past")
     hits = or_zero("hits") - (is_past & F.col("cancelled")).cast("int") + _PRIOR_SALES * base_rate
     tries = or_zero("tries") - is_past.cast("int") + _PRIOR_SALES
+    above_average = F.log(hits / (tries - hits)) - _logit(base_rate)
+    odds = F.when(F.isnull("tries"), 0.0).otherwise(above_average)
+    counts = [F.count_if("cancelled").alias("hits"), F.count("*").alias("tries")]
     for name, key in _TRACK_RECORDS.items():
-        record = past.groupBy(*key).agg(F.count_if("cancelled").alias("hits"), F.count("*").alias("tries"))
-        sales = (
-            sales.join(stage(record), key, "left")
-            .withColumn(name, F.when(F.isnull("tries"), 0.0).otherwise(F.log(hits / (tries - hits)) - _logit(base_rate)))
-            .drop("hits", "tries")
-        )
+        records = stage(past.groupBy(*key).agg(*counts))
+        sales = sales.join(records, key, "left").withColumn(name, odds).drop("hits", "tries")
     return sales
 
 
@@ -82,6 +81,7 @@ def _fit(past: DataFrame) -> tuple[float, dict[str, float]]:
         .count()
         .withColumn("features", array_to_vector(F.col("cell")))
     )
-    fitted = LogisticRegression(weightCol="count", regParam=1e-4, standardization=False).fit(examples)
+    regression = LogisticRegression(weightCol="count", regParam=1e-4, standardization=False)
+    fitted = regression.fit(examples)
     weights = (round(float(weight), 4) for weight in fitted.coefficients.toArray())
     return round(fitted.intercept, 4), dict(zip(_FEATURES, weights))

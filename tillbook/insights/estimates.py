@@ -56,7 +56,10 @@ def ticket_quantiles(model: Model) -> DataFrame:
     return model.only_active(
         counted_sales(model[SALES], in_kpis())
         .groupBy("tenant_id")
-        .agg(F.count("total").alias("sale_count"), *_quantiles(F.col("total").cast("double"), (50, 90, 99)))
+        .agg(
+            F.count("total").alias("sale_count"),
+            *_quantiles(F.col("total").cast("double"), (50, 90, 99)),
+        )
         .where("sale_count > 0")
     )
 

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import Period
 from tillbook.functions.measures import or_zero, ratio, steady_sum
 from tillbook.model import Model
-from tillbook.reports.daily import DAY_KEY, daily_totals, dated_sales
+from tillbook.operators.sales import counted_sales, in_kpis
+from tillbook.reports.daily import DAY_KEY, daily_totals
 from tillbook.schema import SALES
+from tillbook.session import pin
 
 HORIZON_DAYS = 14
 _HALF_LIFE_DAYS = 21
@@ -31,8 +33,8 @@ def forecast_revenue(model: Model, history: Period, horizon_days: int = HORIZON_
     """
     last_day, day = history.end + timedelta(horizon_days), F.col("sale_date")
     known = day <= history.end
-    sales = model[SALES].where(Period(history.start, last_day).holds("sale_ts"))
-    daily = daily_totals(dated_sales(model, sales))
+    sales = counted_sales(model[SALES], in_kpis(), Period(history.start, last_day))
+    daily = pin(model.only_active(daily_totals(sales)))
     calendar = (
         daily.where(known)
         .groupBy("tenant_id")
@@ -41,7 +43,9 @@ def forecast_revenue(model: Model, history: Period, horizon_days: int = HORIZON_
     )
 
     # A store has one row per day here, so the calendar bounds these windows.
-    store, weekday = Window.partitionBy("tenant_id"), Window.partitionBy("tenant_id", F.dayofweek(day))
+    store = Window.partitionBy("tenant_id")
+    weekday = Window.partitionBy("tenant_id", F.dayofweek(day))
+    age = F.datediff(F.lit(history.end), day)
     root, weight = F.col("root"), F.col("weight")
     usual = steady_sum(root, store) / F.count(root).over(store)
     # One ordinary day is added to each weekday, which steadies the rhythm of a young store.
@@ -50,7 +54,7 @@ def forecast_revenue(model: Model, history: Period, horizon_days: int = HORIZON_
     return (
         calendar.join(daily, DAY_KEY, "left")
         .withColumn("root", F.when(known, root_revenue()))
-        .withColumn("weight", F.when(known, F.pow(2, F.datediff(day, F.lit(history.end)) / _HALF_LIFE_DAYS)))
+        .withColumn("weight", F.when(known, F.pow(0.5, age / _HALF_LIFE_DAYS)))
         .withColumn("rhythm", ratio(on_weekday, usual))
         .withColumn("forecast", F.round(F.pow(level * F.col("rhythm"), 2), 2))
         .where(~known)

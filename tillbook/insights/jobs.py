@@ -32,27 +32,40 @@ def publish_estimates(model: Model, output: Warehouse) -> None:
 
 
 def profile_customers(model: Model, output: Warehouse, today: date) -> None:
-    """Write duplicate customers, customer segments, and the products that are bought together."""
-    output.write("duplicate_parties", linkage.duplicate_parties(model))
+    """Write customer segments, and the sets of products that are bought together."""
     output.write("customer_segments", segments.segment_customers(model, today))
     output.write("frequent_sets", baskets.frequent_sets(model))
 
 
-def complete_catalogue(model: Model, output: Warehouse) -> None:
-    """Write an estimated cost and a suggested group for each product."""
-    output.write("estimated_costs", assortment.estimate_costs(model))
+def merge_customers(
+    model: Model, output: Warehouse, period: Period, limit: int = DEFAULT_LIMIT
+) -> None:
+    """Write the customers that were registered twice, and a ranking that counts them as one."""
+    duplicates = output.publish("duplicate_parties", linkage.duplicate_parties(model))
+    ranking = linkage.merged_customer_ranking(model, duplicates, period, limit)
+    output.write("merged_customer_ranking", with_doubles(ranking))
+
+
+def complete_catalogue(model: Model, output: Warehouse, period: Period) -> None:
+    """Write each product's suggested group and estimated cost, and the margins with those costs."""
     output.write("suggested_groups", assortment.suggest_groups(model))
+    costs = output.publish("estimated_costs", assortment.estimate_costs(model))
+    output.write("corrected_margins", assortment.corrected_margins(model, costs, period))
 
 
-def combine_owners(model: Model, output: Warehouse, period: Period, limit: int = DEFAULT_LIMIT) -> None:
+def combine_owners(
+    model: Model, output: Warehouse, period: Period, limit: int = DEFAULT_LIMIT
+) -> None:
     """Write business groups, the goods that their stores share, and one product ranking each."""
     output.write("owner_groups", linkage.owner_groups(model))
     matches = output.publish("product_matches", matching.match_products(model))
-    output.write("owner_ranking", with_doubles(matching.owner_ranking(model, matches, period, limit)))
+    ranking = matching.owner_ranking(model, matches, period, limit)
+    output.write("owner_ranking", with_doubles(ranking))
 
 
 def publish_outlook(model: Model, output: Warehouse, period: Period) -> None:
     """Learn from one period: write its unusual days, and forecasts and risks for what follows."""
     output.write("unusual_days", anomalies.unusual_days(model, period))
     output.write("revenue_forecast", forecast.forecast_revenue(model, period))
-    output.write("cancellation_risk", cancellations.cancellation_risk(model, period.end + timedelta(1)))
+    next_day = period.end + timedelta(days=1)
+    output.write("cancellation_risk", cancellations.cancellation_risk(model, next_day))

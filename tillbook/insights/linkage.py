@@ -5,16 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.dates import Period
+from tillbook.functions.measures import sum_or_zero
 from tillbook.functions.text import digits, squeeze_spaces
 from tillbook.model import Model
 from tillbook.operators.components import tied_together
 from tillbook.operators.frames import join_summary, with_group_summary
+from tillbook.operators.names import with_names
+from tillbook.operators.ordering import top_k
+from tillbook.operators.sales import counted_sales, in_rankings
+from tillbook.reports.kpis import sales_totals
+from tillbook.reports.rankings import DEFAULT_LIMIT
+from tillbook.schema import SALES
 
 # A person's tax id has 11 digits and a company's 14. One repeated digit is a placeholder.
 _REAL_TAX_ID = r"\A(?!(.)\1*\z)(?:.{11}|.{14})\z"
 
 
-def _with_root(nodes: DataFrame, ties: DataFrame, node: str, tie: str, scope: Sequence[str] = ()) -> DataFrame:
+def _with_root(
+    nodes: DataFrame, ties: DataFrame, node: str, tie: str, scope: Sequence[str] = ()
+) -> DataFrame:
     roots = tied_together(ties, node, tie, scope)
     return nodes.join(roots, [*scope, node], "left").withColumn("root", F.coalesce("root", node))
 
@@ -37,7 +47,8 @@ def owner_groups(model: Model) -> DataFrame:
             F.count_distinct("user_id").alias("user_count"),
         )
     )
-    return join_summary(owners, sizes, ["group_id"]).select(*owners.columns, "store_count", "user_count")
+    sized = join_summary(owners, sizes, ["group_id"])
+    return sized.select(*owners.columns, "store_count", "user_count")
 
 
 def duplicate_parties(model: Model) -> DataFrame:
@@ -54,6 +65,35 @@ def duplicate_parties(model: Model) -> DataFrame:
     )
     parties = model.only_active(model["parties"]).withColumnRenamed("id", "party_id")
     ties = parties.select("tenant_id", "party_id", F.explode(F.array_compact(marks)).alias("mark"))
-    grouped = _with_root(parties.select("tenant_id", "party_id"), ties, "party_id", "mark", ["tenant_id"])
+    grouped = _with_root(parties, ties, "party_id", "mark", ["tenant_id"])
     sized = with_group_summary(grouped, ["tenant_id", "root"], F.count("*").alias("group_size"))
     return sized.select("tenant_id", "party_id", F.col("root").alias("master_id"), "group_size")
+
+
+def merged_customer_ranking(
+    model: Model, duplicates: DataFrame, period: Period, limit: int = DEFAULT_LIMIT
+) -> DataFrame:
+    """Each store's top known customers, with those in one group of `duplicates` counted as one.
+
+    `label` is the master's name, and `registrations` tells under how many ids the customer bought.
+    """
+    totals = (
+        sales_totals(counted_sales(model[SALES], in_rankings(), period), ["party_id"])
+        .join(duplicates, ["tenant_id", "party_id"])
+        .groupBy("tenant_id", F.col("master_id").alias("party_id"))
+        .agg(
+            sum_or_zero("revenue").alias("total"),
+            F.sum("sale_count").alias("qty"),
+            F.count("*").alias("registrations"),
+        )
+    )
+    ranked = top_k(totals, ["tenant_id"], [F.desc("total"), "party_id"], limit)
+    return with_names(ranked, model, "party").selectExpr(
+        "tenant_id",
+        "party_id AS master_id",
+        "party_name AS label",
+        "position",
+        "total",
+        "qty",
+        "registrations",
+    )

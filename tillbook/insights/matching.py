@@ -1,12 +1,11 @@
 """The same goods under different ids and names across the stores of one owner."""
 
-import unicodedata
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import Period
 from tillbook.functions.measures import sum_or_zero
+from tillbook.functions.text import plain_capitals
 from tillbook.insights.linkage import store_owners
 from tillbook.model import Model
 from tillbook.operators.frames import join_summary, with_group_summary
@@ -16,21 +15,18 @@ from tillbook.reports.rankings import DEFAULT_LIMIT
 from tillbook.schema import PRODUCT_KEY, PRODUCTS
 from tillbook.session import stage
 
-_ACCENTED = "".join(c for c in map(chr, range(0xC0, 0xE0)) if unicodedata.decomposition(c))
-_UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
 # A number, or a run of letters with the point that marks it as cut short.
-_WORD = r"[0-9]+(?:[.,][0-9]+)?|\p{L}+\.?"
+_WORD = r"[0-9]+(?:,[0-9]+)?|\p{L}+\.?"
 _NAME_KEY = ["owner_id", "words"]
 
 
-def name_words(name: str) -> Column:
-    """The words of a name in capitals, without accents or punctuation. `1,5L` gives `1,5`, `L`."""
-    plain = F.translate(F.upper(name), _ACCENTED, _UNACCENTED)
-    one_decimal_mark = F.regexp_replace(plain, r"(?<=[0-9])\.(?=[0-9])", ",")
+def _words(name: str) -> Column:
+    """The words of a name in capitals, without accents or punctuation. `1.5l` gives `1,5`, `L`."""
+    one_decimal_mark = F.regexp_replace(plain_capitals(name), r"(?<=[0-9])\.(?=[0-9])", ",")
     return F.regexp_extract_all(one_decimal_mark, F.lit(_WORD), 0)
 
 
-def stems(words: Column, length: Column) -> Column:
+def _stems(words: Column, length: Column) -> Column:
     """Words cut to `length` letters and without their points. Numbers stay whole."""
     return F.transform(
         words,
@@ -51,7 +47,7 @@ def _expansions(names: DataFrame) -> DataFrame:
     cut_words = F.filter("words", lambda word: word.endswith("."))
     names = names.withColumn("cut", F.array_min(F.transform(cut_words, F.length)) - 1)
     short, key = names.where("cut IS NOT NULL"), ["owner_id", "cut", "stems"]
-    own_stems = stems(F.col("words"), F.col("cut")).alias("stems")
+    own_stems = _stems(F.col("words"), F.col("cut")).alias("stems")
 
     cuts = short.groupBy("owner_id").agg(F.collect_set("cut").alias("cuts"))
     unambiguous = (
@@ -76,12 +72,13 @@ def match_products(model: Model) -> DataFrame:
     """Each product of an active store with the `common_name` that its owner's stores share for it.
 
     Case, accents, spacing and punctuation never matter; pack sizes and all other words do.
-    `store_count` tells how many of the owner's stores list it. Products without a name are left out.
+    `store_count` tells how many of the owner's stores list it. Nameless products are left out.
     """
     products = stage(
-        model.only_active(model[PRODUCTS])
-        .join(store_owners(model), "tenant_id")
-        .select("owner_id", "tenant_id", F.col("id").alias("product_id"), "name", name_words("name").alias("words"))
+        model[PRODUCTS]
+        .join(model.only_active(store_owners(model)), "tenant_id")
+        .selectExpr("owner_id", "tenant_id", "id AS product_id", "name")
+        .withColumn("words", _words("name"))
     ).where(F.size("words") > 0)
     expansions = _expansions(products.select(*_NAME_KEY).distinct())
     matched = join_summary(products, expansions, _NAME_KEY, "left").withColumns(

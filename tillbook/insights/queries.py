@@ -48,6 +48,13 @@ def duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
     return linkage.duplicate_parties(open_model(spark, folder))
 
 
+def rank_merged_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store's top customers, counting those registered more than once as one."""
+    model = open_model(spark, folder)
+    duplicates = linkage.duplicate_parties(model)
+    return with_doubles(linkage.merged_customer_ranking(model, duplicates, REPORT_PERIOD))
+
+
 def match_products_across_stores(spark: SparkSession, folder: str) -> DataFrame:
     """Each product with the name under which all its owner's stores know it."""
     return matching.match_products(open_model(spark, folder))
@@ -56,7 +63,8 @@ def match_products_across_stores(spark: SparkSession, folder: str) -> DataFrame:
 def rank_products_by_owner(spark: SparkSession, folder: str) -> DataFrame:
     """Each business group's top products, over all its stores."""
     model = open_model(spark, folder)
-    return with_doubles(matching.owner_ranking(model, matching.match_products(model), REPORT_PERIOD))
+    matches = matching.match_products(model)
+    return with_doubles(matching.owner_ranking(model, matches, REPORT_PERIOD))
 
 
 def frequent_baskets(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,6 +82,12 @@ def estimate_missing_costs(spark: SparkSession, folder: str) -> DataFrame:
     return assortment.estimate_costs(open_model(spark, folder))
 
 
+def margins_with_estimated_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store's margin as reported, and with learned costs in place of the missing ones."""
+    model = open_model(spark, folder)
+    return assortment.corrected_margins(model, assortment.estimate_costs(model), REPORT_PERIOD)
+
+
 def classify_ungrouped_products(spark: SparkSession, folder: str) -> DataFrame:
     """Each named product's group, as learned from other products."""
     return assortment.suggest_groups(open_model(spark, folder))

@@ -1,25 +1,28 @@
 """Customer segments by recency, frequency and spending, with k-means over all active stores."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.measures import sum_or_zero
 from tillbook.model import Model
 from tillbook.operators.sales import counted_sales, in_kpis
 from tillbook.schema import SALES
-from tillbook.session import pin
+from tillbook.session import concurrently, pin
 
 SEGMENTS = 5
 
 _CUSTOMER = ["tenant_id", "party_id"]
 _TRAITS = ["recency_days", "sale_count", "spent"]
-_SEED = 7
-_MIN_TASKS = 8
-_CUSTOMERS_PER_TASK = 1_000_000
+# K-means can settle in a poor optimum, so it starts from each of these seeds and the best fit wins.
+_SEEDS = (1, 2, 3, 4)
+# Customers are counted on a grid this fine, so the fit costs about the same for any number of them.
+_CELLS_PER_DEVIATION = 25
+_FIT_TASKS = 8
 
 
 def customer_traits(model: Model, today: date) -> DataFrame:
@@ -44,18 +47,35 @@ def segment_customers(model: Model, today: date, segments: int = SEGMENTS) -> Da
     customers = pin(customer_traits(model, today))
     logs = [F.log1p(F.greatest(trait, F.lit(0))) for trait in _TRAITS]
     moments = (F.struct(F.round(F.avg(log), 9), F.round(F.stddev_pop(log), 9)) for log in logs)
-    count, *scales = customers.agg(F.count("*"), *moments).first()
-    if not count:
-        return customers.withColumn("segment", F.lit(0))
-
-    point = F.array(*((log - mean) / (spread or 1) for log, (mean, spread) in zip(logs, scales)))
-    points = customers.withColumn("features", array_to_vector(point))
-    # The seeded start samples by position, so the layout must follow from the data alone.
-    tasks = max(_MIN_TASKS, count // _CUSTOMERS_PER_TASK)
-    laid_out = points.repartition(tasks, *_CUSTOMER).sortWithinPartitions(*_CUSTOMER)
-    fitted = KMeans(k=segments, seed=_SEED, maxIter=50, tol=0.01).fit(laid_out)
-
-    spending = [centre[_TRAITS.index("spent")] for centre in fitted.clusterCenters()]
-    by_spending = sorted(range(len(spending)), key=spending.__getitem__, reverse=True)
-    segment = F.array_position(F.lit(by_spending), F.col("prediction")) - 1
-    return fitted.transform(points).select(*_CUSTOMER, *_TRAITS, segment.cast("int").alias("segment"))
+    scales = customers.agg(*moments).first()
+    point = [(log - (mean or 0)) / (spread or 1) for log, (mean, spread) in zip(logs, scales)]
+
+    def distance(centre: list[float]) -> Column:
+        return sum((axis - position) ** 2 for axis, position in zip(point, centre))
+
+    distances = F.array(*map(distance, _centres(customers, point, segments)))
+    nearest = F.array_position(distances, F.array_min(distances)) - 1
+    return customers.withColumn("segment", nearest.cast("int"))
+
+
+def _centres(customers: DataFrame, point: list[Column], segments: int) -> list[list[float]]:
+    """The segments' centres, from the one that spends most to the one that spends least."""
+    cell = F.array(*(F.round(axis * _CELLS_PER_DEVIATION) / _CELLS_PER_DEVIATION for axis in point))
+    # A seeded start samples by position, so the layout must follow from the data alone.
+    cells = pin(
+        customers.groupBy(cell.alias("cell"))
+        .count()
+        .repartition(_FIT_TASKS, "cell")
+        .sortWithinPartitions("cell")
+        .withColumn("features", array_to_vector(F.col("cell")))
+    )
+    segments = min(segments, cells.count())
+    if segments < 2:
+        return [[0.0] * len(point)]
+    kmeans = partial(KMeans, k=segments, weightCol="count", initMode="random", maxIter=50, tol=0.01)
+    fits = concurrently(
+        cells.sparkSession, [partial(kmeans(seed=seed).fit, cells) for seed in _SEEDS]
+    )
+    best = min(fits, key=lambda fit: round(fit.summary.trainingCost, 3))
+    centres = (centre.round(6).tolist() for centre in best.clusterCenters())
+    return sorted(centres, key=lambda centre: -centre[_TRAITS.index("spent")])

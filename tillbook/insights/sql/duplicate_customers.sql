@@ -1,17 +1 @@
-WITH RECURSIVE parties AS (
-    SELECT tenant_id, id, regexp_replace(tax_id, '\D', '', 'g') AS digits,
-           nullif(regexp_replace(trim(lower(COLUMNS(['name', 'city'])), ' '), ' +', ' ', 'g'), '')
-    FROM lookups SEMI JOIN active_stores USING (tenant_id) WHERE table_name = 'parties'
-),
-ties AS (
-    SELECT tenant_id, a.id, b.id AS twin FROM parties a JOIN parties b USING (tenant_id, digits)
-    WHERE len(digits) IN (11, 14) AND replace(digits, digits[1], '') <> ''
-    UNION
-    SELECT tenant_id, a.id, b.id FROM parties a JOIN parties b USING (tenant_id, name, city)
-),
-reach(tenant_id, party_id, id) AS (
-    SELECT tenant_id, id, id FROM parties
-    UNION
-    SELECT tenant_id, party_id, twin FROM reach JOIN ties USING (tenant_id, id)
-)
-SELECT tenant_id, party_id, min(id) AS master_id, count(*) AS group_size FROM reach GROUP BY ALL
+SELECT tenant_id, party_id, master_id, group_size FROM party_groups

@@ -7,12 +7,10 @@ with an empty `normal` counts in KPIs but not in rankings.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import quoted
 from tillbook.functions.dates import Period
 from tillbook.functions.measures import measure
 from tillbook.model import Model
-from tillbook.operators.frames import join_summary
-from tillbook.schema import MEASURES, NO, ROW_KEY, SALE_CHILDREN, SALE_KEY, SALES, YES
+from tillbook.schema import MEASURES, NO, ROW_KEY, SALE_KEY, SALE_TABLES, SALES, YES
 
 # The payment method under which change given back to the customer is booked.
 CHANGE_METHOD = "TROCO"
@@ -52,15 +50,6 @@ def counted_sales(headers: DataFrame, rule: Column, period: Period | None = None
     )
 
 
-def within_any(sales: DataFrame, periods: DataFrame) -> DataFrame:
-    """Keep the sales from the first to the last day that a period of their store asks about."""
-    spans = periods.groupBy("tenant_id").agg(
-        F.min("start_date").alias("_first"), F.max("end_date").alias("_last")
-    )
-    asked = F.col("sale_date").between(F.col("_first"), F.col("_last"))
-    return join_summary(sales, spans, ["tenant_id"]).where(asked).drop("_first", "_last")
-
-
 def lines_of(model: Model, table: str, sales: DataFrame, *sale_columns: str) -> DataFrame:
     """The typed items or payments of `sales`, with `sale_columns` of their sale."""
     return typed(model[table].join(sales.select(*SALE_KEY, *sale_columns), SALE_KEY), table)
@@ -68,10 +57,9 @@ def lines_of(model: Model, table: str, sales: DataFrame, *sale_columns: str) ->
 
 def without_sales(model: Model, removed: DataFrame) -> dict[str, DataFrame]:
     """Sales, items and payments without the sales that `removed` names, stored or not."""
-    removed = removed.select(*SALE_KEY)
-    keys = {SALES: ROW_KEY, **dict.fromkeys(SALE_CHILDREN, SALE_KEY)}
-    kept = {}
-    for table, key in keys.items():
-        rows = model.whole(table)
-        kept[table] = rows.join(removed.toDF(*key), key, "left_anti").select(*map(quoted, rows.columns))
-    return kept
+
+    def kept(table: str) -> DataFrame:
+        rows, key = model.whole(table), ROW_KEY if table == SALES else SALE_KEY
+        return rows.join(removed.select(*SALE_KEY).toDF(*key), key, "left_anti").to(rows.schema)
+
+    return {table: kept(table) for table in SALE_TABLES}

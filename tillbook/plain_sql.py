@@ -9,10 +9,14 @@ from collections.abc import Callable
 from pathlib import Path
 
 
+def shared_views() -> str:
+    """The WITH clause that defines the shared views."""
+    return Path(__file__).with_name("shared_views.sql").read_text(encoding="utf-8")
+
+
 def plain_sql(query: Callable) -> str | None:
     """One self-contained statement for a ready-made query; None if its result is an estimate."""
     statement = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     if not statement.exists():
         return None
-    views = Path(__file__).with_name("shared_views.sql").read_text(encoding="utf-8")
-    return f"{views}\nSELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
+    return f"{shared_views()}\nSELECT * FROM (\n{statement.read_text(encoding='utf-8')})"

@@ -22,7 +22,7 @@ def dated_sales(model: Model, headers: DataFrame) -> DataFrame:
 
 
 def daily_totals(sales: DataFrame) -> DataFrame:
-    """`sale_count` and exact `revenue` per store and day of `dated_sales`."""
+    """`sale_count` and exact `revenue` of counted sales, per store and day."""
     return sales.groupBy(*DAY_KEY).agg(
         F.count("*").alias("sale_count"), sum_or_zero("total").alias("revenue")
     )
@@ -38,7 +38,10 @@ def revise_daily_totals(output: Warehouse, before: DataFrame, after: DataFrame)
     count, revenue = or_zero("sale_count"), or_zero("revenue")
     revised = pin(
         signed.groupBy(*DAY_KEY)
-        .agg(F.sum("sign").alias("more_sales"), sum_or_zero(F.expr("sign * total")).alias("more_revenue"))
+        .agg(
+            F.sum("sign").alias("more_sales"),
+            sum_or_zero(F.expr("sign * total")).alias("more_revenue"),
+        )
         .where("more_sales != 0 OR more_revenue != 0")
         .join(output.read(DAILY_TOTALS), DAY_KEY, "left")
         .select(

@@ -41,8 +41,8 @@ def typed_sales(model: Model) -> DataFrame:
 def sold_items(model: Model, period: Period) -> DataFrame:
     """Every item of a counted sale with its date, product, seller and cost. Unknown costs are 0."""
     items = lines_of(model, ITEMS, _counted(model, period), "sale_date")
-    detailed = with_names(items.join(named_products(model, []), PRODUCT_KEY, "left"), model, "seller")
-    return detailed.select(
+    with_products = items.join(named_products(model, []), PRODUCT_KEY, "left")
+    return with_names(with_products, model, "seller").select(
         "tenant_id",
         F.col("id").alias("item_id"),
         "sale_id",

@@ -20,9 +20,9 @@ from tillbook.functions.measures import (
     times,
 )
 from tillbook.model import Model
-from tillbook.operators.frames import union_all
-from tillbook.operators.period_totals import PERIOD_COLUMNS, totals_over_periods
-from tillbook.operators.sales import counted_sales, in_kpis, is_live, lines_of, within_any
+from tillbook.operators.frames import join_summary, union_all
+from tillbook.operators.periods import PERIOD_COLUMNS, TiledPeriods
+from tillbook.operators.sales import counted_sales, in_kpis, is_live, lines_of
 from tillbook.schema import ITEMS, PRODUCT_KEY, PRODUCTS, SALES
 
 
@@ -88,7 +88,8 @@ def _with_kpis(totals: DataFrame, kept: Sequence[str], items: str = "lines") ->
 
 def _store_totals(model: Model, counted: Column, period: Period) -> DataFrame:
     parts = _parts(model, counted_sales(model[SALES], counted, period))
-    return model.active_stores().join(parts.groupBy("tenant_id").agg(*_combined()), "tenant_id", "left")
+    totals = parts.groupBy("tenant_id").agg(*_combined())
+    return model.active_stores().join(totals, "tenant_id", "left")
 
 
 def store_kpis(model: Model, period: Period) -> DataFrame:
@@ -103,15 +104,14 @@ def store_kpis_by_units(model: Model, period: Period) -> DataFrame:
 
 
 def period_kpis(model: Model, periods: DataFrame) -> DataFrame:
-    """The KPIs of each distinct `tenant_id`, `start_date` and `end_date` in `periods`.
+    """Add to each row of `periods` the KPIs of its `tenant_id`, `start_date` and `end_date`.
 
     The sales are read once, however many periods overlap.
     """
-    key = ["tenant_id", *PERIOD_COLUMNS]
-    periods = periods.select(*key).distinct()
-    daily = _parts(model, within_any(counted_sales(model[SALES], in_kpis()), periods), ["sale_date"])
-    totals = totals_over_periods(daily, periods, ["tenant_id"], _combined())
-    return _with_kpis(periods.join(totals, key, "left"), key)
+    tiled = TiledPeriods(periods, ["tenant_id"])
+    sales = tiled.assign(counted_sales(model[SALES], in_kpis()))
+    totals = tiled.combine(_parts(model, sales, ["block"]), _combined())
+    return _with_kpis(join_summary(periods, totals, tiled.key, "left"), periods.columns)
 
 
 def named_period_kpis(model: Model, today: date) -> DataFrame:
@@ -119,8 +119,7 @@ def named_period_kpis(model: Model, today: date) -> DataFrame:
     bounds = named_periods(F.lit(today))
     named = F.array(*(span.withField("period", F.lit(name)) for name, span in bounds.items()))
     periods = model.active_stores().select("tenant_id", F.inline(named))
-    kpis = periods.join(period_kpis(model, periods), ["tenant_id", *PERIOD_COLUMNS])
-    return kpis.select("tenant_id", "period", *PERIOD_COLUMNS, *kpi_columns())
+    return period_kpis(model, periods.select("tenant_id", "period", *PERIOD_COLUMNS))
 
 
 def portfolio_kpis(model: Model, period: Period) -> DataFrame:

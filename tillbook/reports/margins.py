@@ -77,9 +77,9 @@ def commissions(model: Model) -> DataFrame:
 
 def abc_classes(model: Model, period: Period) -> DataFrame:
     """Every product with positive revenue, ranked in its store and classed by cumulative share."""
-    sold = product_sales(model, period).where("product_id IS NOT NULL AND revenue > 0").drop("units")
+    sold = product_sales(model, period).where("product_id IS NOT NULL AND revenue > 0")
     ranked = in_order(
-        pin(sold),
+        pin(sold.drop("units")),
         ["tenant_id"],
         [F.desc("revenue"), "product_id"],
         position=row_number(),

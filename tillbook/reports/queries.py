@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillbook.defaults import REPORT_PERIOD, TODAY
-from tillbook.operators.period_totals import PERIOD_COLUMNS
+from tillbook.operators.periods import PERIOD_COLUMNS
 from tillbook.operators.sales import in_rankings, is_live
 from tillbook.reports import flat_tables, jobs, kpis, margins, pages, rankings
 from tillbook.running import run_to_scratch
@@ -35,7 +35,8 @@ def user_portfolio_kpis(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_periods(spark: SparkSession, folder: str) -> DataFrame:
     """The first and last day that each dashboard or report call asks about."""
     log = open_model(spark, folder)["web_requests"]
-    return pages.with_periods(log, pages.DASHBOARD, pages.REPORT).select("request_id", *PERIOD_COLUMNS)
+    calls = pages.with_periods(log, pages.DASHBOARD, pages.REPORT)
+    return calls.select("request_id", *PERIOD_COLUMNS)
 
 
 def dashboard_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,6 +61,13 @@ def chart_series(spark: SparkSession, folder: str) -> DataFrame:
     return rankings.chart_series(rankings.store_rankings(model, REPORT_PERIOD, types))
 
 
+def share_of_leader(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store's product page: its top fifty, with bar lengths and Brazilian money text."""
+    model = open_model(spark, folder)
+    rows = rankings.store_rankings(model, REPORT_PERIOD, ["product"], pages.PAGE_LIMIT)
+    return rankings.with_doubles(rankings.with_bars(rows)).drop("report_type")
+
+
 def _ranking(
     spark: SparkSession, folder: str, report_type: str, counted: Callable[[], Column] = in_rankings
 ) -> DataFrame:

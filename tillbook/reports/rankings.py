@@ -17,14 +17,8 @@ from tillbook.model import Model
 from tillbook.operators.frames import union_all
 from tillbook.operators.names import named_products, with_names
 from tillbook.operators.ordering import top_k
-from tillbook.operators.period_totals import PERIOD_COLUMNS, totals_over_periods
-from tillbook.operators.sales import (
-    CHANGE_METHOD,
-    counted_sales,
-    in_rankings,
-    lines_of,
-    within_any,
-)
+from tillbook.operators.periods import TiledPeriods
+from tillbook.operators.sales import CHANGE_METHOD, counted_sales, in_rankings, lines_of
 from tillbook.schema import FIELDS, ITEMS, PAYMENTS, PRODUCT_KEY, SALE_KEY, SALES
 from tillbook.session import pin, stage
 
@@ -37,11 +31,14 @@ WALK_IN = "CONSUMIDOR"
 UNNAMED_SELLER = "Vendedor "
 
 _PRODUCT_TYPES = ("product", "group", "section", "manufacturer", "supplier")
+_RANKED_TYPES = (*_PRODUCT_TYPES, "seller", "payment", "customer", "operator", "terminal")
 _SERIES_TYPES = ("hour", "clock_hour", "day")
-_SALE_COLUMNS = ("sale_date", "sale_time", "total", "party_id", "seller_id", "terminal", "operator_id")
 
-# The twelve reports on the report page. The two older ones are `header_seller` and `clock_hour`.
-REPORT_TYPES = (*_PRODUCT_TYPES, "seller", "payment", "customer", "operator", "terminal", "hour", "day")
+# The twelve reports on the report page, and two older ones.
+REPORT_TYPES = (*_RANKED_TYPES, "hour", "day")
+KNOWN_TYPES = (*REPORT_TYPES, "header_seller", "clock_hour")
+
+_SALE_COLUMNS = ("sale_date", "sale_time", "party_id", "seller_id", "terminal", "operator_id")
 
 
 @dataclass(frozen=True)
@@ -56,7 +53,7 @@ class _Facts:
 
 def _facts(model: Model, sales: DataFrame, types: Sequence[str], by: Sequence[str] = ()) -> _Facts:
     """Facts that several of `types` need are staged, so that they are prepared only once."""
-    sales = sales.select(*SALE_KEY, *_SALE_COLUMNS)
+    sales = sales.select(*SALE_KEY, *_SALE_COLUMNS, *by, "total")
     if len(set(types) - set(_PRODUCT_TYPES)) > 1:
         sales = stage(sales)
     items = lines_of(model, ITEMS, sales, *by).select("tenant_id", *by, *FIELDS[ITEMS])
@@ -65,7 +62,9 @@ def _facts(model: Model, sales: DataFrame, types: Sequence[str], by: Sequence[st
     return _Facts(model, sales, items, ["tenant_id", *by])
 
 
-def _by_product(model: Model, items: DataFrame, grain: list[str], types: Sequence[str]) -> DataFrame:
+def _by_product(
+    model: Model, items: DataFrame, grain: list[str], types: Sequence[str]
+) -> DataFrame:
     """All reports that follow from an item's product, in one pass over the items."""
     sold = items.groupBy(*grain, "product_id").agg(
         F.sum("total").alias("total"), F.sum("quantity").alias("qty")
@@ -149,9 +148,8 @@ _OTHER_REPORTS = {
 
 
 def _checked(types: Sequence[str]) -> list[str]:
-    known = [*_PRODUCT_TYPES, *_OTHER_REPORTS]
-    if not types or not set(types) <= set(known):
-        raise ValueError(f"Report types must be among {known}, not {list(types)}")
+    if not types or not set(types) <= set(KNOWN_TYPES):
+        raise ValueError(f"Report types must be among {KNOWN_TYPES}, not {list(types)}")
     return list(dict.fromkeys(types))
 
 
@@ -217,17 +215,17 @@ def period_rankings(model: Model, wanted: DataFrame, limit: int) -> DataFrame:
 
     Each also has `share_pct`. The facts are read once, however many periods overlap.
     """
-    on = ["tenant_id", "report_type"]
-    report = [*on, *PERIOD_COLUMNS]
-    periods = stage(wanted.select(*report).distinct())
-    sales = within_any(counted_sales(model[SALES], in_rankings()), periods)
-    daily = _labelled(_facts(model, sales, REPORT_TYPES, ["sale_date"]), REPORT_TYPES)
-    # A sale has one date, so even counts of distinct sales add up over days.
-    totals = pin(totals_over_periods(daily, periods, on, _sums(), ["label"]))
-    ordered = _in_report_order(
-        lambda types: totals.where(F.col("report_type").isin(types)), REPORT_TYPES, report, limit
-    )
-    return with_share_of_leader(ordered, report)
+    periods = TiledPeriods(wanted, ["tenant_id", "report_type"])
+    sales = periods.assign(counted_sales(model[SALES], in_rankings()))
+    by_block = _labelled(_facts(model, sales, REPORT_TYPES, ["block"]), REPORT_TYPES)
+    # A sale lies in only one block of a period, so even counts of distinct sales add up.
+    totals = pin(periods.combine(by_block, _sums(), ["label"]))
+
+    def totals_of(types: list[str]) -> DataFrame:
+        return totals.where(F.col("report_type").isin(types))
+
+    reports = _in_report_order(totals_of, REPORT_TYPES, periods.key, limit)
+    return with_share_of_leader(reports, periods.key)
 
 
 def top_products(model: Model, items: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
@@ -246,6 +244,12 @@ def with_share_of_leader(rankings: DataFrame, report: Sequence[str]) -> DataFram
     return rankings.withColumn("share_pct", percent("total", leader))
 
 
+def with_bars(rankings: DataFrame) -> DataFrame:
+    """Add what a page shows beside each row of `store_rankings`: its bar and its money text."""
+    shares = with_share_of_leader(rankings, ["tenant_id", "report_type"])
+    return shares.withColumn("total_text", money_text("total"))
+
+
 def with_doubles(rankings: DataFrame) -> DataFrame:
     """Round the exact figures for display, once nothing depends on them any more."""
     return rankings.withColumns({name: F.col(name).cast("double") for name in ("total", "qty")})

@@ -9,6 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
+_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _CONCURRENT_ACTIONS = 16
 
 
@@ -20,6 +21,7 @@ def build_session(
         "spark.ui.enabled": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
         # A stream runs the same few hundred stages in every increment.
         "spark.sql.codegen.cache.maxEntries": "2000",
     }

@@ -114,15 +114,23 @@ class Warehouse:
             combined = self._overlay(table, version, amendments)
             self._commit(table, combined, replace(version, folders=[whole]))
 
+    def compact(self, table: str) -> None:
+        """Rewrite an amended table as one folder, which any Parquet reader can use as it is."""
+        rows, version = self.read(table), self._current(table)
+        replace(self, increment=version.increment).write(table, rows, version.by_store)
+
     def _path(self, table: str, number: int) -> str:
         return folders.numbered_folder(f"{self.folder}/{table}", number)
 
+    def _sees(self, version: _Version) -> bool:
+        return None in (self.increment, version.increment) or version.increment < self.increment
+
     def _current(self, table: str) -> _Version | None:
         for number in folders.numbered_folders(self.spark, f"{self.folder}/{table}"):
             path = f"{self._path(table, number)}/{_VERSION_FILE}"
             if folders.exists(self.spark, path):
                 version = _Version(**json.loads(folders.read_text(self.spark, path)))
-                if None in (self.increment, version.increment) or version.increment < self.increment:
+                if self._sees(version):
                     return version
         return None
 

@@ -1,4 +1,4 @@
-"""What the request stream tells about the agents. Each function takes a stream or a table."""
+"""What the sync requests tell about the agents that send them."""
 
 from datetime import timedelta
 
@@ -16,13 +16,11 @@ HOUR_KEY = ["sender", "hour_start"]
 _ARRIVALS = {SALES: "header_at", ITEMS: "items_at", PAYMENTS: "payments_at"}
 
 
-def hourly_activity(batches: DataFrame, stores: DataFrame) -> DataFrame:
-    """Requests, refusals, deletes and records per sender and clock hour."""
-    status = F.col("status")
+def hourly_activity(requests: DataFrame) -> DataFrame:
+    """Requests, refusals, deletes and records per sender and clock hour, from `request_counts`."""
+    status, sender = F.col("status"), F.coalesce("tenant_id", F.lit("unknown")).alias("sender")
     return (
-        sync.request_counts(sync.screen_requests(batches, stores))
-        .dropDuplicates(["batch_no"])
-        .groupBy(F.coalesce("tenant_id", F.lit("unknown")).alias("sender"), F.window("received_at", "1 hour"))
+        requests.groupBy(sender, F.window("received_at", "1 hour"))
         .agg(
             F.count("*").alias("request_count"),
             F.count_if(status.isin(sync.DENIED, sync.MALFORMED)).alias("refused_count"),
@@ -34,26 +32,38 @@ def hourly_activity(batches: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
+def add_up_hours(hours: DataFrame) -> DataFrame:
+    """Combine rows of `hourly_activity` that cover different requests of one sender and hour."""
+    counts = (F.sum(name).alias(name) for name in hours.drop(*HOUR_KEY).columns)
+    return hours.groupBy(*HOUR_KEY).agg(*counts)
+
+
 def first_arrivals(batches: DataFrame, stores: DataFrame) -> DataFrame:
-    """For each sale that a record mentions, when its header, items and payments first arrived."""
+    """For each sale that a record mentions, when its header, items and payments first arrived.
+
+    `batches` may be a stream: a minimum is the same whatever comes late or twice.
+    """
     upserts = sync.screen_requests(batches.where(sync.upserts_to(*SALE_TABLES)), stores)
-    table = F.col("table_name")
+    table, moment = F.col("table_name"), F.col("received_at")
     sale_id = F.when(table == SALES, F.col("id")).otherwise(F.col("fields")["sale_id"])
+    firsts = (F.min(F.when(table == part, moment)).alias(name) for part, name in _ARRIVALS.items())
     return (
         sync.accepted_changes(upserts)
         .withColumn("sale_id", sale_id)
         .where(F.col("sale_id").isNotNull())
         .groupBy(*SALE_KEY)
-        .agg(*(F.min(F.when(table == part, F.col("received_at"))).alias(name) for part, name in _ARRIVALS.items()))
+        .agg(*firsts)
     )
 
 
-def watch_list(arrivals: DataFrame, stored_sales: DataFrame, slow: timedelta = SLOW_SALE) -> DataFrame:
+def watch_list(
+    arrivals: DataFrame, stored_sales: DataFrame, slow: timedelta = SLOW_SALE
+) -> DataFrame:
     """New sales that are `incomplete`, or `slow` because their parts arrived far apart."""
     moments = list(_ARRIVALS.values())
-    status = F.when(F.exists(F.array(*moments), lambda moment: moment.isNull()), "incomplete").when(
-        F.greatest(*moments) > F.least(*moments) + F.lit(slow), "slow"
-    )
+    lacks_a_part = F.exists(F.array(*moments), F.isnull)
+    far_apart = F.greatest(*moments) > F.least(*moments) + F.lit(slow)
+    status = F.when(lacks_a_part, "incomplete").when(far_apart, "slow")
     return (
         arrivals.select(*SALE_KEY, status.alias("status"), *moments)
         .where(F.col("status").isNotNull())
