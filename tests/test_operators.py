@@ -9,9 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.comparing import bag, by_key
-from tillbook.operators import ordering
+from tillbook import open_model
+from tillbook.defaults import REPORT_PERIOD
+from tillbook.operators import frames, ordering, sales
 from tillbook.operators.components import tied_together
 from tillbook.operators.periods import TiledPeriods
+from tillbook.schema import ITEMS, SALES
 
 
 def along_order(members: list[tuple]) -> list[tuple]:
@@ -92,19 +95,31 @@ def test_components_follow_long_chains_and_stay_in_scope(spark):
     assert bag(roots) == Counter(expected)
 
 
+@pytest.mark.parametrize("most_stores", [0, 100], ids=["too many to broadcast", "broadcast"])
+def test_ruling_lines_out_early_loses_none(spark, mixed_folder, monkeypatch, most_stores):
+    monkeypatch.setattr(frames, "SMALL_BYTES", 0)
+    monkeypatch.setattr(sales, "MAX_BROADCAST_STORES", most_stores)
+    model = open_model(spark, mixed_folder)
+    counted = sales.counted_sales(model[SALES], sales.is_live(), REPORT_PERIOD)
+
+    narrowed = sales.lines_of(model, ITEMS, counted)
+
+    assert bag(narrowed) == bag(sales.lines_of(model, ITEMS, counted, all_dates=True))
+
+
 def test_every_day_of_a_period_is_counted_once(spark):
     draw = random.Random(7)
     days = [date(1970, 1, 1) + timedelta(offset) for offset in range(-4200, 8300)]
     periods = {("a", date.min, date.max), ("a", days[9], days[8]), ("idle", days[0], days[-1])}
     for length in (0, 1, 15, 16, 17, 40, 255, 300, 5000):
         periods |= {("a", start, start + timedelta(length)) for start in draw.sample(days, 20)}
-    sales = spark.createDataFrame([("a", day) for day in days], "tenant_id string, sale_date date")
+    dated = spark.createDataFrame([("a", day) for day in days], "tenant_id string, sale_date date")
     wanted = spark.createDataFrame(
         list(periods), "tenant_id string, start_date date, end_date date"
     )
 
     tiled = TiledPeriods(wanted, ["tenant_id"])
-    counts = tiled.combine(tiled.assign(sales), [F.count("*")])
+    counts = tiled.combine(tiled.assign(dated), [F.count("*")])
 
     expected = [(*period, sum(period[1] <= day <= period[2] for day in days)) for period in periods]
     assert bag(counts) == Counter(row for row in expected if row[0] == "a" and row[-1])

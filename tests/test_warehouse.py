@@ -1,36 +1,62 @@
 """Written tables, and finding them again."""
 
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support.building import STORES, frame
+from tests.support.building import STORES, frame, model_of
 from tests.support.comparing import bag, by_key
 from tests.support.stopping import stop_before_finishing
-from tillbook import open_model
+from tillbook import Warehouse, open_model
 from tillbook.session import scratch_folder, shared_folder
 from tillbook.sources import warehouse
+from tillbook.sources.layouts import Layout
 
 
 def table(spark, *rows, schema="tenant_id string, value int"):
     return spark.createDataFrame(rows, schema)
 
 
-def test_store_ids_come_back_from_folder_names_unchanged(spark, output):
+@pytest.fixture(params=[Layout.FOLDER_PER_STORE, Layout.FOLDER_PER_GROUP])
+def laid_out(request, output):
+    return replace(output, store_layout=request.param)
+
+
+def test_store_ids_come_back_from_folder_names_unchanged(spark, laid_out):
     rows = [("007", 1), ("7", 2), ("", 3), ("a/b=c", 4)]
 
-    assert bag(output.publish("figures", table(spark, *rows), by_store=True)) == Counter(rows)
+    assert bag(laid_out.publish("figures", table(spark, *rows), by_store=True)) == Counter(rows)
 
 
-def test_an_empty_table_keeps_its_columns(spark, output):
-    empty = output.publish("figures", table(spark), by_store=True)
+def test_an_empty_table_keeps_its_columns(spark, laid_out):
+    empty = laid_out.publish("figures", table(spark), by_store=True)
 
     assert empty.isEmpty()
     assert empty.dtypes == [("tenant_id", "string"), ("value", "int")]
 
 
+def test_one_store_is_read_without_the_files_of_others(spark, laid_out):
+    laid_out.write("figures", table(spark, ("a", 1), ("b", 2)), by_store=True)
+    laid_out.amend("figures", table(spark, ("a", 3)), table(spark, ("a", 0)).drop("value"))
+    for path in Path(laid_out.folder).rglob("*.parquet"):
+        if 2 in pq.ParquetFile(path).read()["value"].to_pylist():
+            # Damage made up for the test: reading this file would fail.
+            path.write_text("unreadable")
+
+    assert laid_out.read("figures", store="a").collect() == [("a", 3)]
+
+
+def test_very_many_stores_share_folders(spark):
+    many = [{"store_id": number, "tenant_id": str(number)} for number in range(2000)]
+
+    assert Warehouse.for_model(model_of(spark)).store_layout is Layout.FOLDER_PER_STORE
+    assert Warehouse.for_model(model_of(spark, stores=many)).store_layout is Layout.FOLDER_PER_GROUP
+
+
 def test_an_unfinished_write_is_never_read(spark, output):
     output.write("figures", table(spark, ("a", 1)))
     with stop_before_finishing("figures"):

@@ -150,6 +150,8 @@ def _argument(name: str, given: argparse.Namespace, spark: SparkSession) -> obje
     match name:
         case "model":
             return open_model(spark, *filter(None, [given.requests, *given.tables]))
+        case "output" if "tables" in given:
+            return Warehouse.for_model(_argument("model", given, spark), given.output)
         case "output":
             return Warehouse(spark, given.output)
         case "period":

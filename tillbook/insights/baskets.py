@@ -33,8 +33,9 @@ def frequent_sets(
 
     `lift` tells how much more often the products are bought together than chance would have it.
     """
+    sales = model.only_active(counted_sales(model[SALES], in_kpis()))
     contents = stage(
-        lines_of(model, ITEMS, model.only_active(counted_sales(model[SALES], in_kpis())))
+        lines_of(model, ITEMS, sales, all_dates=True)
         .where("product_id IS NOT NULL")
         .select(*SALE_KEY, "product_id")
         .distinct()

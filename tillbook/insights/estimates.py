@@ -91,7 +91,7 @@ def best_sellers(model: Model, share: Decimal = LEADING_SHARE) -> DataFrame:
     Lines must be counted per product to look up their names. That leaves so few rows that a
     sketch would save nothing, so `line_count` is exact.
     """
-    items = lines_of(model, ITEMS, counted_sales(model[SALES], in_kpis()))
+    items = lines_of(model, ITEMS, counted_sales(model[SALES], in_kpis()), all_dates=True)
     names = pin(
         with_names(model.only_active(items.groupBy(*PRODUCT_KEY).count()), model, "product")
         .where(F.col("product_name") != "")

@@ -5,16 +5,23 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 
+SMALL_BYTES = 32 * 2**20
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def is_small(scan: DataFrame) -> bool:
+    """Whether Spark expects so few bytes that setting up a job costs more than reading them."""
+    return scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < SMALL_BYTES
+
+
 def spread(scan: DataFrame) -> DataFrame:
-    """Before costly work per row, share a scan of very few files among all cores."""
+    """Before costly work per row, share a scan that would be only a task or two among all cores."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    return scan.repartition(cores) if is_small(scan) else scan
 
 
 def join_summary(

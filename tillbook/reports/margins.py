@@ -57,9 +57,9 @@ def commissions(model: Model) -> DataFrame:
         F.col("name").alias("seller_name"),
         measure("commission").alias("rate"),
     )
+    sales = counted_sales(model[SALES], in_rankings() & F.col("sale_ts").isNotNull())
     return (
-        lines_of(model, ITEMS, counted_sales(model[SALES], in_rankings()), "sale_date")
-        .where(F.col("sale_date").isNotNull())
+        lines_of(model, ITEMS, sales, "sale_date", all_dates=True)
         .groupBy("tenant_id", "seller_id", F.trunc("sale_date", "month").alias("month"))
         .agg(F.count_distinct("sale_id").alias("sale_count"), sum_or_zero("total").alias("amount"))
         .join(sellers, ["tenant_id", "seller_id"])

@@ -5,7 +5,7 @@ up by id before any name is looked up, which keeps best sellers and walk-in sale
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,15 +50,29 @@ class _Facts:
     items: DataFrame
     grain: list[str]
 
+    def needed_by(self, *types: str) -> "_Facts":
+        return replace(self, sales=_needed(self.sales, types), items=_needed(self.items, types))
+
+
+def _needed(rows: DataFrame, types: Sequence[str]) -> DataFrame:
+    """Rows may tell in `asked_for`, one bit per report type, that only some reports need them."""
+    if "asked_for" not in rows.columns:
+        return rows
+    return rows.where(F.col("asked_for").bitwiseAND(sum(map(_type_bit, types))) != 0)
+
+
+def _type_bit(name: str) -> int:
+    return 1 << KNOWN_TYPES.index(name)
+
 
 def _facts(model: Model, sales: DataFrame, types: Sequence[str], by: Sequence[str] = ()) -> _Facts:
     """Facts that several of `types` need are staged, so that they are prepared only once."""
     sales = sales.select(*SALE_KEY, *_SALE_COLUMNS, *by, "total")
     if len(set(types) - set(_PRODUCT_TYPES)) > 1:
         sales = stage(sales)
-    items = lines_of(model, ITEMS, sales, *by).select("tenant_id", *by, *FIELDS[ITEMS])
+    items = lines_of(model, ITEMS, _needed(sales, [*_PRODUCT_TYPES, "seller"]), *by)
     if "seller" in types and set(types) & set(_PRODUCT_TYPES):
-        items = stage(items)
+        items = stage(items.select("tenant_id", *by, *FIELDS[ITEMS]))
     return _Facts(model, sales, items, ["tenant_id", *by])
 
 
@@ -156,12 +170,13 @@ def _checked(types: Sequence[str]) -> list[str]:
 def _labelled(facts: _Facts, types: Sequence[str]) -> DataFrame:
     """Partial totals by `report_type` and `label`; a label may still have several rows."""
     parts = [
-        report(facts).withColumn("report_type", F.lit(name))
+        report(facts.needed_by(name)).withColumn("report_type", F.lit(name))
         for name, report in _OTHER_REPORTS.items()
         if name in types
     ]
     if of_products := [name for name in types if name in _PRODUCT_TYPES]:
-        parts.append(_by_product(facts.model, facts.items, facts.grain, of_products))
+        items = facts.needed_by(*of_products).items
+        parts.append(_by_product(facts.model, items, facts.grain, of_products))
     figures = [F.col(name).cast("decimal(28,4)") for name in ("total", "qty")]
     return union_all(part.select(*facts.grain, "report_type", "label", *figures) for part in parts)
 
@@ -216,8 +231,11 @@ def period_rankings(model: Model, wanted: DataFrame, limit: int) -> DataFrame:
     Each also has `share_pct`. The facts are read once, however many periods overlap.
     """
     periods = TiledPeriods(wanted, ["tenant_id", "report_type"])
-    sales = periods.assign(counted_sales(model[SALES], in_rankings()))
-    by_block = _labelled(_facts(model, sales, REPORT_TYPES, ["block"]), REPORT_TYPES)
+    own_bit = choose("report_type", {name: F.lit(_type_bit(name)) for name in REPORT_TYPES})
+    asked_for = F.bit_or(own_bit).alias("asked_for")
+    sales = periods.assign(counted_sales(model[SALES], in_rankings()), asked_for)
+    facts = _facts(model, sales, REPORT_TYPES, ["block", "asked_for"])
+    by_block = _labelled(facts, REPORT_TYPES).where(own_bit.bitwiseAND(F.col("asked_for")) != 0)
     # A sale lies in only one block of a period, so even counts of distinct sales add up.
     totals = pin(periods.combine(by_block, _sums(), ["label"]))
 

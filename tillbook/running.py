@@ -27,6 +27,7 @@ def run_to_scratch(
     job: Callable[..., None], spark: SparkSession, folder: str, *args, **kwargs
 ) -> Warehouse:
     """Run `job` over the tables in `folder`, and return the fresh warehouse that it wrote."""
-    output = Warehouse.scratch(spark)
-    job(open_model(spark, folder), output, *args, **kwargs)
+    model = open_model(spark, folder)
+    output = Warehouse.for_model(model)
+    job(model, output, *args, **kwargs)
     return output

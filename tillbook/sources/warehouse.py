@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.functions.columns import quoted
+from tillbook.model import Model
 from tillbook.operators.frames import union_all
 from tillbook.session import concurrently, scratch_folder
 from tillbook.sources import folders
+from tillbook.sources.layouts import Layout
 
 MAX_AMENDMENTS = 8
 
@@ -35,7 +37,7 @@ class _Version:
     """The folders that make up a table: one with all its rows, then any amendments."""
 
     schema: dict
-    by_store: bool
+    layout: str
     folders: list[int] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
     increment: int | None = None
@@ -47,12 +49,14 @@ class Warehouse:
 
     spark: SparkSession
     folder: str
+    store_layout: Layout = Layout.FOLDER_PER_STORE
     increment: int | None = None
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse under the cluster's shared folder."""
-        return cls(spark, scratch_folder(spark, "output"))
+    def for_model(cls, model: Model, folder: str | None = None) -> "Warehouse":
+        """A warehouse laid out for the model's number of stores; by default a fresh scratch one."""
+        layout = Layout.for_stores(model["stores"].count() if "stores" in model else 0)
+        return cls(model.spark, folder or scratch_folder(model.spark, "output"), layout)
 
     def during(self, increment: int) -> "Warehouse":
         """The warehouse as a stream's increment sees it: with only earlier increments applied.
@@ -68,11 +72,12 @@ class Warehouse:
     def __contains__(self, table: str) -> bool:
         return self._current(table) is not None
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, store: str | None = None) -> DataFrame:
+        """The whole table, or the rows of the one `store` with this `tenant_id`."""
         version = self._current(table)
         if version is None:
             raise KeyError(f"{self.folder} has no finished table {table!r}")
-        rows = self._overlay(table, version, version.folders).where(f"{_CLEARS} IS NULL")
+        rows = self._overlay(table, version, version.folders, store).where(f"{_CLEARS} IS NULL")
         return rows.selectExpr(*map(quoted, StructType.fromJson(version.schema).names))
 
     def read_all(self, tables: Collection[str]) -> dict[str, DataFrame]:
@@ -80,8 +85,9 @@ class Warehouse:
         return dict(zip(tables, concurrently(self.spark, reads)))
 
     def write(self, table: str, rows: DataFrame, by_store: bool = False) -> None:
-        """Replace the whole table. With `by_store`, each store gets a folder of its own."""
-        self._commit(table, rows, _Version(rows.schema.jsonValue(), by_store))
+        """Replace the whole table. With `by_store`, its stores are kept apart."""
+        layout = self.store_layout if by_store else Layout.PLAIN
+        self._commit(table, rows, _Version(rows.schema.jsonValue(), layout))
 
     def write_all(self, tables: Mapping[str, DataFrame], by_store: bool = False) -> None:
         writes = (partial(self.write, table, rows, by_store) for table, rows in tables.items())
@@ -99,7 +105,8 @@ class Warehouse:
         """
         version = self._current(table)
         if version is None:
-            return self.write(table, rows)
+            self.write(table, rows)
+            return
         known = StructType.fromJson(version.schema)
         added = [column for column in rows.schema if column.name not in known.names]
         version = replace(version, schema=StructType(known.fields + added).jsonValue())
@@ -117,7 +124,7 @@ class Warehouse:
     def compact(self, table: str) -> None:
         """Rewrite an amended table as one folder, which any Parquet reader can use as it is."""
         rows, version = self.read(table), self._current(table)
-        replace(self, increment=version.increment).write(table, rows, version.by_store)
+        self.during(version.increment)._commit(table, rows, replace(version, folders=[]))
 
     def _path(self, table: str, number: int) -> str:
         return folders.numbered_folder(f"{self.folder}/{table}", number)
@@ -137,24 +144,19 @@ class Warehouse:
     def _commit(self, table: str, rows: DataFrame, onto: _Version) -> _Version:
         number = folders.next_number(self.spark, f"{self.folder}/{table}")
         path = self._path(table, number)
-        if onto.by_store:
-            # Rebalancing gives a small store one file, and spreads a large one over many tasks.
-            rows.hint("rebalance", "tenant_id").write.partitionBy("tenant_id").parquet(path)
-        else:
-            rows.write.parquet(path)
+        Layout(onto.layout).writer(rows).parquet(path)
         version = replace(onto, folders=[*onto.folders, number], increment=self.increment)
         folders.create_text(self.spark, f"{path}/{_VERSION_FILE}", json.dumps(asdict(version)))
         return version
 
-    def _overlay(self, table: str, version: _Version, numbers: list[int]) -> DataFrame:
+    def _overlay(
+        self, table: str, version: _Version, numbers: list[int], store: str | None = None
+    ) -> DataFrame:
         """The rows of these folders, without those whose key a later folder clears."""
         schema = StructType.fromJson(version.schema).add(_CLEARS, "boolean")
 
         def scan(number: int) -> DataFrame:
-            rows = self.spark.read.schema(schema).parquet(self._path(table, number))
-            if version.by_store:
-                # A folder name cannot tell the empty id from null, and store ids are never null.
-                rows = rows.withColumn("tenant_id", F.coalesce("tenant_id", F.lit("")))
+            rows = Layout(version.layout).scan(self.spark, self._path(table, number), schema, store)
             return rows.withColumn("_folder", F.lit(number))
 
         first, *later = map(scan, numbers)

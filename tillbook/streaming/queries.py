@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.defaults import CURRENT_MONTH
 from tillbook.reports.daily import DAILY_TOTALS
 from tillbook.reports.rankings import with_doubles
+from tillbook.running import run_to_scratch
 from tillbook.schema import ITEMS, PAYMENTS, ROW_KEY, SALE_KEY, SALE_TABLES, SALES
 from tillbook.sources.catalog import open_model
 from tillbook.sources.warehouse import Warehouse
@@ -16,9 +17,8 @@ from tillbook.streaming.feed import Feed
 
 
 def _replay(job: Callable[..., None], spark: SparkSession, folder: str, *args) -> Warehouse:
-    model, output = open_model(spark, folder), Warehouse.scratch(spark)
-    job(model, output, Feed.replaying(model["sync_batches"]), *args)
-    return output
+    feed = Feed.replaying(open_model(spark, folder)["sync_batches"])
+    return run_to_scratch(job, spark, folder, feed, *args)
 
 
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,6 +55,7 @@ def stream_sync_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_agent_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each store's periods of activity, with the start of the silence before each."""
-    output = Warehouse.scratch(spark)
-    jobs.watch_agent_sessions(output, Feed.replaying(open_model(spark, folder)["sync_batches"]))
+    model = open_model(spark, folder)
+    output = Warehouse.for_model(model)
+    jobs.watch_agent_sessions(output, Feed.replaying(model["sync_batches"]))
     return output.read("agent_sessions")
