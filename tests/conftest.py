@@ -17,6 +17,7 @@ def spark():
         "tillbook-tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # 02:30 on 2026-03-08 does not exist in this zone, which exposes any use of it.

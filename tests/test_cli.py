@@ -1,9 +1,13 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from tillbook import cli
 
+JANUARY = "--start 2026-01-01 --end 2026-01-31"
+
 
 def test_one_job_reads_what_another_wrote(spark, output, sample_data, tmp_path):
     given, purged = str(sample_data / "sf0.001"), str(tmp_path / "purged")
@@ -20,7 +24,7 @@ def test_one_job_reads_what_another_wrote(spark, output, sample_data, tmp_path):
 
 def test_dates_types_and_limit_reach_the_job(spark, output, sample_data):
     folders = ["--tables", str(sample_data / "sf0.001"), "--output", output.folder]
-    options = "--start 2026-01-01 --end 2026-01-31 --types terminal --limit 1".split()
+    options = f"{JANUARY} --types terminal --limit 1".split()
 
     cli.main(["rankings", *folders, *options])
 
@@ -28,11 +32,47 @@ def test_dates_types_and_limit_reach_the_job(spark, output, sample_data):
     assert set(written.select("report_type", "position").collect()) == {("terminal", 1)}
 
 
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        ("report-backlog --cutoff 2026-01-01 --batch-size 10", "backlog"),
+        ("reconcile", "unbalanced_sales resent_payments sale_id_gaps high_water_marks"),
+        (f"kpis {JANUARY}", "kpis portfolio_kpis"),
+        (
+            f"analyst-tables {JANUARY}",
+            "tenders product_hierarchy category_margins commissions abc_classes",
+        ),
+        ("directory-listings", "users_by_store stores_by_user"),
+        ("answer-logins", "login_matches"),
+        ("estimates", "distinct_customers ticket_quantiles sync_lag best_sellers"),
+        ("profile-customers --today 2026-03-15", "customer_segments frequent_sets"),
+        (f"merge-customers {JANUARY}", "duplicate_parties merged_customer_ranking"),
+        (f"complete-catalogue {JANUARY}", "suggested_groups estimated_costs corrected_margins"),
+        (f"combine-owners {JANUARY}", "owner_groups product_matches owner_ranking"),
+        (f"outlook {JANUARY}", "unusual_days revenue_forecast cancellation_risk"),
+    ],
+)
+def test_a_job_writes_the_tables_it_promises(spark, output, sample_data, job, tables):
+    cli.main([*job.split(), "--tables", str(sample_data / "sf0.001"), "--output", output.folder])
+
+    assert {path.name for path in Path(output.folder).iterdir()} == set(tables.split())
+    assert all(table in output for table in tables.split())
+
+
+def test_a_missing_table_ends_the_job_with_one_line(spark, output, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["audit", "--tables", str(tmp_path), "--output", output.folder])
+
+    assert capsys.readouterr().err == "tillbook: The table 'stores' was not found\n"
+
+
 @pytest.mark.parametrize(
     "arguments",
     [
         "load --tables data --output data/",
         "extract --tables data --output out",
+        "audit --tables data --output out --cap 0",
+        "kpis --tables data --output out --start 2026-01-02 --end 2026-01-01",
         "period-kpis --tables data --output out --today 2026-02-30",
         "rankings --tables data --output out --start 2026-01-01 --end 2026-01-02 --types family",
     ],

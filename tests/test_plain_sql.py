@@ -1,5 +1,7 @@
 """Every exact query gives the same rows as its restatement in plain SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support.comparing import assert_matches_sql
@@ -9,9 +11,23 @@ from tillbook.running import ready_made_queries
 EXACT = {name: query for name, query in ready_made_queries().items() if plain_sql(query)}
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, mixed_folder):
+    """The selected queries, a few running at a time, since one alone leaves most cores idle."""
+    tests = (test for test in request.session.items if test.module is request.module)
+    selected = [test.callspec.params["query"] for test in tests]
+
+    def run(query):
+        return query(spark, mixed_folder).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(run, query) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", EXACT.values(), ids=EXACT)
-def test_query_matches_plain_sql(spark, mixed_folder, query):
-    result = query(spark, mixed_folder).toArrow()
+def test_query_matches_plain_sql(results, mixed_folder, query):
+    result = results[query].result()
 
     assert result.num_rows > 0
     assert_matches_sql(result, plain_sql(query), mixed_folder)

@@ -12,8 +12,10 @@ from tests.support.building import STORES, frame, model_of
 from tests.support.comparing import bag, by_key
 from tests.support.stopping import stop_before_finishing
 from tillbook import Warehouse, open_model
-from tillbook.session import scratch_folder, shared_folder
+from tillbook.model import MissingTableError
+from tillbook.session import concurrently, scratch_folder, shared_folder, stage, temporary_stages
 from tillbook.sources import warehouse
+from tillbook.sources.folders import exists
 from tillbook.sources.layouts import Layout
 
 
@@ -120,10 +122,19 @@ def test_the_first_folder_with_a_table_supplies_it(spark, output, sample_data):
 def test_missing_folders_and_logs_are_errors(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         open_model(spark, str(tmp_path / "absent"))
-    with pytest.raises(KeyError, match="sync_batches"):
+    with pytest.raises(MissingTableError, match="sync_batches"):
         open_model(spark, str(tmp_path))["sync_batches"]
 
 
+def test_only_the_stages_of_a_block_are_removed_after_it(spark):
+    earlier = stage(spark.range(1))
+    with temporary_stages(spark):
+        (inside,) = concurrently(spark, [lambda: stage(spark.range(1))])
+
+    assert exists(spark, earlier.inputFiles()[0])
+    assert not exists(spark, inside.inputFiles()[0])
+
+
 def cluster_session(settings: dict):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=id)
     return SimpleNamespace(sparkContext=context, conf=settings)

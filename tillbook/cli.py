@@ -16,12 +16,13 @@ from tillbook.extract import jobs as extract
 from tillbook.functions.dates import Period
 from tillbook.ingest import jobs as ingest
 from tillbook.insights import jobs as insights
+from tillbook.model import MissingTableError
 from tillbook.plans import jobs as plans
 from tillbook.reports import jobs as reports
 from tillbook.reports.rankings import KNOWN_TYPES
 from tillbook.running import ready_made_queries
 from tillbook.schema import STORE_TABLES
-from tillbook.session import build_session
+from tillbook.session import build_session, temporary_stages
 from tillbook.sources.catalog import open_model
 from tillbook.sources.database import Connection
 from tillbook.sources.warehouse import Warehouse
@@ -93,6 +94,13 @@ JOBS: dict[str, Callable[..., None]] = {
     "query": run_query,
 }
 
+
+def positive_number(text: str) -> int:
+    if int(text) < 1:
+        raise ValueError(text)
+    return int(text)
+
+
 _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "required": True}
 _FOLDER = {"metavar": "FOLDER", "required": True}
 
@@ -110,7 +118,10 @@ _OPTIONS = {
     "feed": {
         "--inbox": {**_FOLDER, "help": "where Parquet files of sync requests arrive"},
         "--progress": {**_FOLDER, "help": "where this job remembers how far it got"},
-        "--files-per-increment": {"type": int, "help": "default: all that have arrived"},
+        "--files-per-increment": {
+            "type": positive_number,
+            "help": "default: all that have arrived",
+        },
         "--interval": {"help": "such as '1 minute'; default: stop once caught up"},
     },
     "connection": {
@@ -124,9 +135,9 @@ _OPTIONS = {
     "table": {"--table": {"required": True, "choices": STORE_TABLES}},
     "names": {"--names": {"required": True, "nargs": "+", "metavar": "TABLE"}},
     "whole_rows": {"--whole-rows": {"action": "store_true", "help": "absent fields become null"}},
-    "batch_size": {"--batch-size": {"type": int, "help": "records per batch"}},
-    "cap": {"--cap": {"type": int, "help": "findings per store and check"}},
-    "limit": {"--limit": {"type": int, "help": "rows per ranking"}},
+    "batch_size": {"--batch-size": {"type": positive_number, "help": "records per batch"}},
+    "cap": {"--cap": {"type": positive_number, "help": "findings per store and check"}},
+    "limit": {"--limit": {"type": positive_number, "help": "rows per ranking"}},
     "types": {"--types": {"nargs": "+", "choices": KNOWN_TYPES}},
     "stores": {"--stores": {"nargs": "+", "metavar": "TENANT_ID", "help": "rewrite only these"}},
 }
@@ -172,6 +183,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     given = parser.parse_args(arguments)
     if given.output.rstrip("/") in (folder.rstrip("/") for folder in getattr(given, "tables", [])):
         parser.error("--output must not be among --tables, or a rerun would read its own results")
+    if "start" in given and given.start > given.end:
+        parser.error("--start must not be after --end")
+
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark, job = build_session(f"tillbook {given.job}"), JOBS[given.job]
-    job(**{name: _argument(name, given, spark) for name in inspect.signature(job).parameters})
+    try:
+        with temporary_stages(spark):
+            job(*(_argument(name, given, spark) for name in inspect.signature(job).parameters))
+    except (FileNotFoundError, MissingTableError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")

@@ -55,10 +55,11 @@ def estimate_costs(model: Model) -> DataFrame:
     residual, seen = F.round(log_ratio - F.col("fitted")).cast("int"), F.count("*")
     rows = products.select("*", each_of(range(_FOLDS)).alias("fold"), F.lit(0.0).alias("fitted"))
     for feature in ([], ["group_name"], ["tenant_id"], ["first_word"]):
+        trust = seen / (seen + _PRIOR_PRODUCTS) if feature else 1
         effects = stage(
             rows.where("fold != own_fold AND known_cost IS NOT NULL")
             .groupBy("fold", *feature)
-            .agg((F.median(residual) * seen / (seen + _PRIOR_PRODUCTS)).alias("effect"))
+            .agg((F.median(residual) * trust).alias("effect"))
         )
         rows = (
             rows.join(effects, ["fold", *feature], "left")

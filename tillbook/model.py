@@ -13,6 +13,10 @@ from tillbook.session import tune
 _OPTIONAL_TABLES = (*STORE_TABLES, "app_users", "user_stores")
 
 
+class MissingTableError(LookupError):
+    """A table that a job cannot do without was not found."""
+
+
 def tidy_names(rows: DataFrame) -> DataFrame:
     """Lower-case and trim column names, which store databases report padded and in capitals."""
     names = [name.strip().lower() for name in rows.columns]
@@ -62,7 +66,7 @@ class Model:
     def _conformed(self, table: str, whole: bool) -> DataFrame:
         rows = self._find(table, whole)
         if rows is None and table not in _OPTIONAL_TABLES:
-            raise KeyError(f"The table {table!r} was not found")
+            raise MissingTableError(f"The table {table!r} was not found")
         return conform(self.spark.range(0).drop("id") if rows is None else rows, table)
 
     def with_tables(self, tables: Mapping[str, DataFrame]) -> "Model":

@@ -2,16 +2,22 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.sources.folders import locate
+
 _SHARED_FOLDER = "spark.checkpoint.dir"
 _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _CONCURRENT_ACTIONS = 16
 
+_own_stages: ContextVar[list[str]] = ContextVar("own_stages")
+
 
 def build_session(
     app_name: str = "tillbook", settings: Mapping[str, str] | None = None
@@ -84,11 +90,27 @@ def stage(rows: DataFrame, *partition_by: str, spark: SparkSession | None = None
     spark = spark or rows.sparkSession
     path = scratch_folder(spark, "stage")
     rows.write.partitionBy(*partition_by).parquet(path)
+    _own_stages.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the scratch tables that `stage` made in it, and nothing else."""
+    made = []
+    outer = _own_stages.set(made)
+    try:
+        yield
+    finally:
+        _own_stages.reset(outer)
+        for file_system, location in (locate(spark, path) for path in made):
+            file_system.delete(location, True)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Run independent Spark actions side by side, so that small ones leave no executor idle."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        # One wrapper per action, since each thread needs its own copy of the job's properties.
+        inheriting = (inheritable_thread_target(spark)(action) for action in actions)
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
         return [action.result() for action in running]

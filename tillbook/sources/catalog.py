@@ -28,7 +28,7 @@ def open_model(spark: SparkSession, *folders: str) -> Model:
     tune(spark)
     for folder in folders:
         if not exists(spark, folder):
-            raise FileNotFoundError(folder)
+            raise FileNotFoundError(f"The folder {folder} does not exist")
 
     @cache
     def parquet(folder: str, table: str, whole: bool) -> DataFrame | None:

@@ -2,22 +2,24 @@
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of `path`, and the path as that file system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def numbered_folders(spark: SparkSession, parent: str) -> list[int]:
     """The numbers of the folders that `numbered_folder` named under `parent`, highest first."""
-    file_system, location = _locate(spark, parent)
+    file_system, location = locate(spark, parent)
     if not file_system.exists(location):
         return []
     names = (entry.getPath().getName() for entry in file_system.listStatus(location))
@@ -34,7 +36,7 @@ def next_number(spark: SparkSession, parent: str) -> int:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -44,11 +46,11 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see whole or not at all."""
-    file_system, draft = _locate(spark, f"{path}.draft")
+    file_system, draft = locate(spark, f"{path}.draft")
     stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not file_system.rename(draft, _locate(spark, path)[1]):
+    if not file_system.rename(draft, locate(spark, path)[1]):
         raise OSError(f"Could not create {path}")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.functions.columns import quoted
-from tillbook.model import Model
+from tillbook.model import MissingTableError, Model
 from tillbook.operators.frames import union_all
 from tillbook.session import concurrently, scratch_folder
 from tillbook.sources import folders
@@ -76,7 +76,7 @@ class Warehouse:
         """The whole table, or the rows of the one `store` with this `tenant_id`."""
         version = self._current(table)
         if version is None:
-            raise KeyError(f"{self.folder} has no finished table {table!r}")
+            raise MissingTableError(f"{self.folder} has no finished table {table!r}")
         rows = self._overlay(table, version, version.folders, store).where(f"{_CLEARS} IS NULL")
         return rows.selectExpr(*map(quoted, StructType.fromJson(version.schema).names))
 
