@@ -299,7 +299,8 @@ def test_products_match_within_an_owner_unless_they_differ_or_are_ambiguous(spar
         (OTHER_STORE, "REFR. LIMÃO 1,5L", "REFRIGERANTE LIMAO 1,5 L", 2),
         (OTHER_STORE, "REFR. LIMÃO 2L", "REFR. LIMAO 2 L", 1),
         (OTHER_STORE, "REFR. LIMA 1,5L", "REFR. LIMA 1,5 L", 1),
-        (STORE, "DESODORANTE", "DESODORANTE", 1),
+        (STORE, "DESODORANTE", "DESODORANTE", 2),
+        (OTHER_STORE, "Desodorante " + "OFERTA DA SEMANA! " * 3 + "OFE", "DESODORANTE", 2),
         (STORE, "DESODORIZADOR", "DESODORIZADOR", 1),
         (OTHER_STORE, "DESOD.", "DESOD.", 1),
         ("tenant_9", "REFR. LIMÃO 1,5L", "REFR. LIMAO 1,5 L", 1),

@@ -6,9 +6,10 @@ from datetime import date
 import pytest
 
 from tests.support.building import OTHER_STORE, STORE, model_of, rows
-from tests.support.comparing import by_key
+from tests.support.comparing import bag, by_key
 from tests.support.worked_example import PERIOD, TABLES
-from tillbook import Period
+from tillbook import Period, open_model
+from tillbook.defaults import REPORT_PERIOD
 from tillbook.operators.sales import is_live
 from tillbook.reports import jobs, kpis, rankings
 from tillbook.schema import SALES
@@ -62,6 +63,15 @@ def test_the_older_rankings(model):
     }
 
 
+def test_every_split_of_the_sales_adds_up_to_the_same_figures(spark, mixed_folder):
+    splits = ["hour", "day", "terminal", "operator", "customer"]
+
+    reports = rankings.store_rankings(open_model(spark, mixed_folder), REPORT_PERIOD, splits, None)
+
+    sums = reports.groupBy("tenant_id", "report_type").sum("total", "qty")
+    assert set(bag(sums.drop("report_type")).values()) == {len(splits)}
+
+
 def test_an_unknown_report_type_is_refused(model, output):
     with pytest.raises(ValueError, match="family"):
         jobs.publish_rankings(model, output, PERIOD, ["product", "family"])

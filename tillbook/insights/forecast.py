@@ -29,7 +29,8 @@ def forecast_revenue(model: Model, history: Period, horizon_days: int = HORIZON_
     """A `forecast` for each day after `history`, beside the `actual` revenue as far as it is known.
 
     Covers the active stores that sold during `history`, and learns from no later sale. Days before
-    a store's first sale don't count; idle days after it count as 0.
+    a store's first sale don't count; idle days after it count as 0. A forecast is the typical day,
+    not the mean one, so for a store with many idle days the forecasts add up to too little.
     """
     last_day, day = history.end + timedelta(horizon_days), F.col("sale_date")
     known = day <= history.end

@@ -17,12 +17,15 @@ from tillbook.session import stage
 
 # A number, or a run of letters with the point that marks it as cut short.
 _WORD = r"[0-9]+(?:,[0-9]+)?|\p{L}+\.?"
+# A slogan that is repeated until the name field is full, the last time perhaps cut short.
+_FILLER = r"(?s) (.{12,80}?)\1++.{0,80}\z"
 _NAME_KEY = ["owner_id", "words"]
 
 
 def _words(name: str) -> Column:
     """The words of a name in capitals, without accents or punctuation. `1.5l` gives `1,5`, `L`."""
-    one_decimal_mark = F.regexp_replace(plain_capitals(name), r"(?<=[0-9])\.(?=[0-9])", ",")
+    plain = F.regexp_replace(plain_capitals(name), _FILLER, "")
+    one_decimal_mark = F.regexp_replace(plain, r"(?<=[0-9])\.(?=[0-9])", ",")
     return F.regexp_extract_all(one_decimal_mark, F.lit(_WORD), 0)
 
 
@@ -71,7 +74,7 @@ def _expansions(names: DataFrame) -> DataFrame:
 def match_products(model: Model) -> DataFrame:
     """Each product of an active store with the `common_name` that its owner's stores share for it.
 
-    Case, accents, spacing and punctuation never matter; pack sizes and all other words do.
+    Case, accents, spacing, punctuation and filler never matter; pack sizes and all other words do.
     `store_count` tells how many of the owner's stores list it. Nameless products are left out.
     """
     products = stage(

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 
 SMALL_BYTES = 32 * 2**20
+_MIN_TASK_BYTES = 256 * 2**10
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -13,15 +14,20 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def _estimated_bytes(scan: DataFrame) -> int:
+    return scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def is_small(scan: DataFrame) -> bool:
     """Whether Spark expects so few bytes that setting up a job costs more than reading them."""
-    return scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < SMALL_BYTES
+    return _estimated_bytes(scan) < SMALL_BYTES
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Before costly work per row, share a scan that would be only a task or two among all cores."""
+    """Before costly work per row, share a small scan, which gets a task or two, among the cores."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if is_small(scan) else scan
+    tasks = min(cores, _estimated_bytes(scan) // _MIN_TASK_BYTES)
+    return scan.repartition(tasks) if tasks > 1 and is_small(scan) else scan
 
 
 def join_summary(

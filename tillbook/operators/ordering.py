@@ -119,7 +119,7 @@ def in_order(
     read more than once, so pin it if it is costly.
     """
     if not group:
-        return _in_ranges(rows, group, order, values)
+        return _in_ranges(rows.withColumn("_all", F.lit(0)), ["_all"], order, values).drop("_all")
     large = rows.groupBy(*group).count().where(F.col("count") > MAX_WINDOW_ROWS)
     if large.isEmpty():
         return _in_windows(rows, group, order, values)
