@@ -101,7 +101,9 @@ def test_quantiles_are_values_of_nearly_the_right_rank(model, mixed_folder):
     assert not totals and not lags
 
 
-def test_frequent_sets_equal_counting_every_subset(spark):
+@pytest.mark.parametrize("long_basket", [2, 100], ids=["some set aside", "none set aside"])
+def test_frequent_sets_equal_counting_every_subset(spark, monkeypatch, long_basket):
+    monkeypatch.setattr(baskets, "LONG_BASKET", long_basket)
     draw = random.Random(11)
     contents = [draw.choices("abcdefgh", range(8, 0, -1), k=draw.randint(1, 8)) for _ in range(120)]
     contents.append([*"abcdefgh", *map(str, range(20))])

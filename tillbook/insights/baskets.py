@@ -3,6 +3,9 @@
 Every store has its own threshold and its own product ids, which MLlib's FP-growth cannot express.
 Sets are grown one product at a time instead, for all stores at once, and only from sets that
 proved frequent. Baskets stay spread over the cluster; tasks exchange partial counts.
+
+While sets grow, a row holds one `stem`, a sorted set of products in some basket, and the `rest`,
+that basket's later products that may still extend it.
 """
 
 from decimal import Decimal
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillbook.model import Model
 from tillbook.operators.frames import join_summary, union_all
+from tillbook.operators.ordering import top_k
 from tillbook.operators.sales import counted_sales, in_kpis, lines_of
 from tillbook.schema import ITEMS, PRODUCT_KEY, SALE_KEY, SALES
 from tillbook.session import stage
@@ -19,6 +23,7 @@ from tillbook.session import stage
 MIN_BASKETS = 5
 MIN_SHARE = Decimal("0.005")
 MAX_SET_SIZE = 4
+LONG_BASKET = 32
 
 _STEM = ["tenant_id", "stem"]
 
@@ -46,26 +51,69 @@ def frequent_sets(
         .withColumn("needed", F.greatest(F.lit(min_baskets), F.ceil(F.col("baskets") * min_share)))
     )
 
-    def frequent(occurrences: DataFrame) -> DataFrame:
-        counts = occurrences.groupBy(*occurrences.columns).agg(F.count("*").alias("basket_count"))
+    def frequent(counts: DataFrame) -> DataFrame:
         return stage(counts.join(stores, "tenant_id").where("basket_count >= needed"))
 
-    singles = frequent(contents.select(*PRODUCT_KEY))
+    singles = frequent(contents.groupBy(*PRODUCT_KEY).agg(F.count("*").alias("basket_count")))
     # At most (mean basket size / min_share) products of a store can be frequent. That bounds what
     # is kept of a basket, however many lines its sale has.
-    growing = (
+    baskets = stage(
         contents.join(singles, PRODUCT_KEY, "left_semi")
         .groupBy(*SALE_KEY)
         .agg(F.sort_array(F.collect_list("product_id")).alias("rest"))
-        .select("tenant_id", F.array().cast("array<string>").alias("stem"), "rest")
+        .where("size(rest) > 1")
+        .withColumn("stem", F.array().cast("array<string>"))
     )
-    levels = []
-    for _ in range(max_size - 1):
-        growing = _longer_stems(_pruned(growing, levels[-1]) if levels else growing)
-        levels.append(frequent(growing.select(*_STEM, F.explode("rest").alias("product_id"))))
+    growing, pair_counts = _pairs(baskets, stores)
+    levels = [frequent(pair_counts)]
+    for _ in range(2, max_size):
+        growing = _longer_stems(_pruned(growing, levels[-1]))
+        levels.append(frequent(_set_counts(growing)))
     return _with_lift(union_all(levels), singles)
 
 
+def _set_counts(growing: DataFrame) -> DataFrame:
+    """The number of baskets with each `stem` and one more `product_id` from its `rest`."""
+    sets = growing.select(*_STEM, F.explode("rest").alias("product_id"))
+    return sets.groupBy(*sets.columns).agg(F.count("*").alias("basket_count"))
+
+
+def _pairs(baskets: DataFrame, stores: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The baskets by stems of one product, and the exact count of each pair that may be frequent.
+
+    The pairs within a store's longest baskets are never listed. Fewer are set aside than a pair
+    needs, so the other baskets propose every frequent pair, and the long ones only confirm them.
+    """
+    long = baskets.where(F.size("rest") > LONG_BASKET)
+    aside = stage(
+        top_k(long, ["tenant_id"], [F.size("rest").desc(), "sale_id"], limit=None)
+        .join(stores, "tenant_id")
+        .where("position < needed")
+        .select(*SALE_KEY, "position", F.explode("rest").alias("product_id"))
+    )
+    ordinary = _longer_stems(baskets.join(aside, SALE_KEY, "left_anti"))
+    set_aside = aside.groupBy("tenant_id").agg(F.max("position").alias("aside"))
+    proposed = stage(
+        _set_counts(ordinary)
+        .join(stage(stores.join(set_aside, "tenant_id", "left")), "tenant_id")
+        .where("basket_count + coalesce(aside, 0) >= needed")
+        .select(*_STEM, "product_id", "basket_count")
+    )
+    confirming = (
+        proposed.join(aside.selectExpr(*SALE_KEY, "array(product_id) AS stem"), _STEM)
+        .join(aside, [*SALE_KEY, "product_id"], "left_semi")
+        .groupBy(*_STEM, "sale_id")
+        .agg(F.sort_array(F.collect_list("product_id")).alias("rest"))
+        .drop("sale_id")
+    )
+    counts = (
+        union_all([proposed, _set_counts(confirming)])
+        .groupBy(*_STEM, "product_id")
+        .agg(F.sum("basket_count").alias("basket_count"))
+    )
+    return union_all([ordinary, confirming]), counts
+
+
 def _longer_stems(growing: DataFrame) -> DataFrame:
     """Move each product of `rest` in turn onto the `stem`; those after it are the new rest."""
     return (
