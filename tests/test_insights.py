@@ -297,7 +297,7 @@ def test_products_match_within_an_owner_unless_they_differ_or_are_ambiguous(spar
     stranger = {"store_id": 9, "tenant_id": "tenant_9", "active": True}
     named = [
         (STORE, "Refrigerante Limão 1,5L", "REFRIGERANTE LIMAO 1,5 L", 2),
-        (OTHER_STORE, "REFRIGERANTE  LIMAO 1.5 l", "REFRIGERANTE LIMAO 1,5 L", 2),
+        (OTHER_STORE, "REFRIGERANTE  LIMAO".ljust(60) + "1.5 l", "REFRIGERANTE LIMAO 1,5 L", 2),
         (OTHER_STORE, "REFR. LIMÃO 1,5L", "REFRIGERANTE LIMAO 1,5 L", 2),
         (OTHER_STORE, "REFR. LIMÃO 2L", "REFR. LIMAO 2 L", 1),
         (OTHER_STORE, "REFR. LIMA 1,5L", "REFR. LIMA 1,5 L", 1),

@@ -18,7 +18,7 @@ from tillbook.session import stage
 # A number, or a run of letters with the point that marks it as cut short.
 _WORD = r"[0-9]+(?:,[0-9]+)?|\p{L}+\.?"
 # A slogan that is repeated until the name field is full, the last time perhaps cut short.
-_FILLER = r"(?s) (.{12,80}?)\1++.{0,80}\z"
+_FILLER = r"(?s) (\p{L}.{11,79}?)\1++.{0,80}\z"
 _NAME_KEY = ["owner_id", "words"]
 
 
