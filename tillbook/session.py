@@ -44,6 +44,8 @@ def tune(spark: SparkSession) -> SparkSession:
     preferred = {
         # Split a hot join key even where the next step could have reused the join's shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # A table of one megabyte can still mean a thousand store folders, too many for one task.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     }
     if _is_local(spark):
         # On one machine, listing the stores' folders is quicker than scheduling a job to do it.
