@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillbook import Warehouse
-from tillbook.ingest.widening import column_for
+from tillbook.ingest.widening import field_of
+from tillbook.schema import MERGE_COLUMNS
 
 
 def bag(rows: DataFrame, *columns: str) -> Counter:
@@ -32,11 +33,10 @@ def assert_same_tables(output: Warehouse, expected: dict[str, dict[tuple, dict]]
         return frozenset(pair for pair in pairs if pair[1] is not None)
 
     for table, written in output.read_all(expected).items():
-        found = written.drop("row_id", "batch_no").collect()
-        wanted = [zip(map(column_for, row), row.values()) for row in expected[table].values()]
-        assert Counter(filled(row.asDict().items()) for row in found) == Counter(
-            map(filled, wanted)
-        )
+        stored = written.drop(*MERGE_COLUMNS)
+        fields = list(map(field_of, stored.columns))
+        found = Counter(filled(zip(fields, row)) for row in stored.collect())
+        assert found == Counter(filled(row.items()) for row in expected[table].values())
 
 
 def run_sql(statement: str, folder: str) -> pa.Table:

@@ -1,62 +1,73 @@
 """Written tables, and finding them again."""
 
 from collections import Counter
-from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support.building import STORES, frame, model_of
+from tests.support.building import STORES, frame, model_of, upsert
 from tests.support.comparing import bag, by_key
 from tests.support.stopping import stop_before_finishing
-from tillbook import Warehouse, open_model
+from tillbook import open_model
+from tillbook.ingest.jobs import answer_requests
 from tillbook.model import MissingTableError
+from tillbook.reports.jobs import publish_typed_sales
+from tillbook.schema import PRODUCTS
 from tillbook.session import concurrently, scratch_folder, shared_folder, stage, temporary_stages
-from tillbook.sources import warehouse
-from tillbook.sources.folders import exists
-from tillbook.sources.layouts import Layout
+from tillbook.sources.folders import exists, matching_paths
+from tillbook.sources.layouts import BY_STORE, PLAIN
 
 
 def table(spark, *rows, schema="tenant_id string, value int"):
     return spark.createDataFrame(rows, schema)
 
 
-@pytest.fixture(params=[Layout.FOLDER_PER_STORE, Layout.FOLDER_PER_GROUP])
-def laid_out(request, output):
-    return replace(output, store_layout=request.param)
+def rewrite(output, store: str, *rows, **shape) -> None:
+    keys = table(output.spark, (store, 0)).drop("value")
+    output.rewrite("figures", table(output.spark, *rows, **shape), keys)
 
 
-def test_store_ids_come_back_from_folder_names_unchanged(spark, laid_out):
-    rows = [("007", 1), ("7", 2), ("", 3), ("a/b=c", 4)]
+def test_store_ids_come_back_from_folder_names_unchanged(spark, output):
+    stores = ["007", "7", "", "a/b=c", "100% [é]*"]
+    output.write("figures", table(spark, *((store, 1) for store in stores)), BY_STORE)
+    assert bag(output.read("figures")) == Counter((store, 1) for store in stores)
 
-    assert bag(laid_out.publish("figures", table(spark, *rows), by_store=True)) == Counter(rows)
+    for store in stores:
+        rewrite(output, store, (store, 2))
 
+    assert bag(output.read("figures")) == Counter((store, 2) for store in stores)
 
-def test_an_empty_table_keeps_its_columns(spark, laid_out):
-    empty = laid_out.publish("figures", table(spark), by_store=True)
+
+def test_an_empty_table_keeps_its_columns(spark, output):
+    empty = output.publish("figures", table(spark), BY_STORE)
 
     assert empty.isEmpty()
     assert empty.dtypes == [("tenant_id", "string"), ("value", "int")]
 
 
-def test_one_store_is_read_without_the_files_of_others(spark, laid_out):
-    laid_out.write("figures", table(spark, ("a", 1), ("b", 2)), by_store=True)
-    laid_out.amend("figures", table(spark, ("a", 3)), table(spark, ("a", 0)).drop("value"))
-    for path in Path(laid_out.folder).rglob("*.parquet"):
+def test_one_store_is_read_and_rewritten_without_the_files_of_others(spark, output):
+    output.write("figures", table(spark, ("a", 1), ("b", 2)), BY_STORE)
+    for path in Path(output.folder).rglob("*.parquet"):
         if 2 in pq.ParquetFile(path).read()["value"].to_pylist():
             # Damage made up for the test: reading this file would fail.
             path.write_text("unreadable")
 
-    assert laid_out.read("figures", store="a").collect() == [("a", 3)]
+    rewrite(output, "a", ("a", 3))
+
+    assert output.read("figures", {("a",)}).collect() == [("a", 3)]
+
 
+def test_each_of_very_many_stores_has_its_own_folder(spark, output):
+    stores = [{"store_id": n, "tenant_id": f"tenant_{n}", "active": True} for n in range(1001)]
+    sales = [{"tenant_id": store["tenant_id"], "id": str(store["store_id"])} for store in stores]
 
-def test_very_many_stores_share_folders(spark):
-    many = [{"store_id": number, "tenant_id": str(number)} for number in range(2000)]
+    publish_typed_sales(model_of(spark, stores=stores, sale_headers=sales), output)
 
-    assert Warehouse.for_model(model_of(spark)).store_layout is Layout.FOLDER_PER_STORE
-    assert Warehouse.for_model(model_of(spark, stores=many)).store_layout is Layout.FOLDER_PER_GROUP
+    (folder,) = output.paths("typed_sales")
+    assert len(list(Path(folder).glob("tenant_id=*"))) == 1001
+    assert bag(spark.read.parquet(f"{folder}/tenant_id=tenant_77"), "id") == {("77",): 1}
 
 
 def test_an_unfinished_write_is_never_read(spark, output):
@@ -65,48 +76,51 @@ def test_an_unfinished_write_is_never_read(spark, output):
         output.write("figures", table(spark, ("a", 2)))
 
     assert by_key(output.read("figures"), "tenant_id", "value") == {"a": 1}
-    assert by_key(
-        output.publish("figures", table(spark, ("a", 3))), "tenant_id", "value"
-    ) == {"a": 3}
+    assert output.publish("figures", table(spark, ("a", 3))).collect() == [("a", 3)]
 
 
-def test_amendments_replace_remove_and_widen_even_once_combined(spark, output, monkeypatch):
-    monkeypatch.setattr(warehouse, "MAX_AMENDMENTS", 2)
+@pytest.mark.parametrize("layout", [PLAIN, BY_STORE], ids=["plain", "by store"])
+def test_rewrites_replace_remove_and_widen_and_leave_plain_parquet(spark, output, layout):
     wider = "tenant_id string, value int, `a.b` string"
+    output.write("figures", table(spark, ("a", 1), ("b", 1), ("c", 1)), layout)
 
-    def amend(store: str, *rows, **shape) -> None:
-        output.amend(
-            "figures", table(spark, *rows, **shape), table(spark, (store, 0)).drop("value")
-        )
-
-    output.write("figures", table(spark, ("a", 1), ("b", 1), ("c", 1)), by_store=True)
-    amend("a", ("a", 2))
-    amend("b")
-    amend("a", ("a", 3, "new"), ("a", 4, None), schema=wider)
-    amend("d", ("d", 5))
+    rewrite(output, "a", ("a", 2))
+    rewrite(output, "b")
+    rewrite(output, "a", ("a", 3, "new"), ("a", 4, None), schema=wider)
+    rewrite(output, "d", ("d", 5))
 
     expected = Counter([("a", 3, "new"), ("a", 4, None), ("c", 1, None), ("d", 5, None)])
     assert bag(output.read("figures")) == expected
-    output.compact("figures")
-    newest = max(Path(output.folder, "figures").iterdir())
-    assert bag(spark.read.parquet(str(newest)), "tenant_id", "value", "`a.b`") == expected
+    plain = spark.read.options(basePath=f"{output.folder}/figures", mergeSchema=True)
+    assert bag(plain.parquet(*output.paths("figures")), "tenant_id", "value", "`a.b`") == expected
+
+
+def test_a_rewrite_refuses_rows_that_would_replace_another_partition(spark, output):
+    output.write("figures", table(spark, ("a", 1), ("b", 1)), BY_STORE)
+
+    with pytest.raises(ValueError, match="do not cover"):
+        rewrite(output, "a", ("b", 2))
+
+    assert by_key(output.read("figures"), "tenant_id", "value") == {"a": 1, "b": 1}
 
 
 def test_a_replayed_increment_counts_once(spark, output):
-    for increment in (0, 1, 1):
-        output.during(increment).amend("figures", table(spark, ("a", increment)))
+    output.write("figures", table(spark, ("a", 0)))
+    for step in map(output.during, (0, 1, 1)):
+        rewrite(step, "a", ("a", step.read("figures").first().value + 1))
+
+    assert output.read("figures").collect() == [("a", 2)]
+    assert output.during(1).read("figures").collect() == [("a", 1)]
 
-    assert bag(output.read("figures")) == Counter([("a", 0), ("a", 1)])
-    assert bag(output.during(1).read("figures")) == Counter([("a", 0)])
 
+def test_a_job_leaves_no_scratch_tables_behind(spark, output):
+    def stages() -> list[str]:
+        return sorted(matching_paths(spark, shared_folder(spark), "tillbook/stage-*"))
 
-def test_compacting_does_not_hide_an_increment_from_its_replay(spark, output):
-    output.during(0).amend("figures", table(spark, ("a", 0)))
-    output.during(1).amend("figures", table(spark, ("a", 1)))
-    output.compact("figures")
-    output.during(1).amend("figures", table(spark, ("a", 1)))
+    before = stages()
+    answer_requests(model_of(spark, sync_batches=[upsert(1, PRODUCTS)]), output=output)
 
-    assert bag(output.read("figures")) == Counter([("a", 0), ("a", 1)])
+    assert stages() == before
 
 
 def test_the_first_folder_with_a_table_supplies_it(spark, output, sample_data):

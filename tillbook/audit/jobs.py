@@ -5,18 +5,21 @@ from tillbook.extract.jobs import current_source, write_flag
 from tillbook.model import Model
 from tillbook.operators.sales import without_sales
 from tillbook.schema import YES
-from tillbook.session import pin, stage
+from tillbook.session import pin, removes_its_stages, stage
+from tillbook.sources.layouts import BY_STORE
 from tillbook.sources.warehouse import Warehouse
 
 
+@removes_its_stages
 def audit(model: Model, output: Warehouse, cap: int = integrity.DEFAULT_CAP) -> None:
     """Write each active store's first `findings` of every check, and its `audit_status`."""
     found = pin(integrity.findings(model, cap=cap))
-    output.write("findings", found, by_store=True)
+    output.write("findings", found, BY_STORE)
     status = integrity.summarize(model, found, cap)
     output.write("audit_status", status.select("tenant_id", "status", "reported_findings"))
 
 
+@removes_its_stages
 def plan_resends(model: Model, output: Warehouse) -> None:
     """Flag the source rows that would repair a finding; list `resends` and `beyond_repair`."""
     source = current_source(model, output)
@@ -30,6 +33,7 @@ def plan_resends(model: Model, output: Warehouse) -> None:
     write_flag(output, source, output.read("resends"), YES)
 
 
+@removes_its_stages
 def purge_cancelled_sales(model: Model, output: Warehouse) -> None:
     """Remove cancelled sales that still have items, with their lines, and list `purged_sales`.
 
@@ -37,9 +41,10 @@ def purge_cancelled_sales(model: Model, output: Warehouse) -> None:
     """
     residue = integrity.detect(model, [integrity.DELETED_RESIDUE])
     purged = output.publish("purged_sales", residue.selectExpr("tenant_id", "target_id AS sale_id"))
-    output.write_all(without_sales(model, purged), by_store=True)
+    output.write_all(without_sales(model, purged), BY_STORE)
 
 
+@removes_its_stages
 def type_measures(model: Model, output: Warehouse) -> None:
     """Write the tables with typed measures under `typed/`, `malformed_values` and their profile."""
     tables = measures.typed_tables(model)
@@ -49,6 +54,7 @@ def type_measures(model: Model, output: Warehouse) -> None:
     output.write("measure_profile", measures.measure_profile(read_back))
 
 
+@removes_its_stages
 def reconcile(model: Model, output: Warehouse) -> None:
     """Write unbalanced sales, resent payments, gaps in sale numbers and high-water marks."""
     output.write_all(

@@ -22,7 +22,7 @@ from tillbook.reports import jobs as reports
 from tillbook.reports.rankings import KNOWN_TYPES
 from tillbook.running import ready_made_queries
 from tillbook.schema import STORE_TABLES
-from tillbook.session import build_session, temporary_stages
+from tillbook.session import build_session, removes_its_stages
 from tillbook.sources.catalog import open_model
 from tillbook.sources.database import Connection
 from tillbook.sources.warehouse import Warehouse
@@ -30,12 +30,7 @@ from tillbook.streaming import jobs as streaming
 from tillbook.streaming.feed import Feed
 
 
-def compact(output: Warehouse, names: Sequence[str]) -> None:
-    """Rewrite tables that a stream has amended, each as one plain folder. Stop the stream first."""
-    for name in names:
-        output.compact(name)
-
-
+@removes_its_stages
 def run_query(output: Warehouse, query: str, folder: str) -> None:
     """Run one ready-made query, and write its result under the query's name."""
     output.write(query, ready_made_queries()[query](output.spark, folder))
@@ -84,7 +79,6 @@ JOBS: dict[str, Callable[..., None]] = {
     "stream-incomplete-sales": streaming.watch_incomplete_sales,
     "stream-sync-activity": streaming.watch_sync_activity,
     "stream-agent-sessions": streaming.watch_agent_sessions,
-    "compact": compact,
     "estimates": insights.publish_estimates,
     "profile-customers": insights.profile_customers,
     "merge-customers": insights.merge_customers,
@@ -133,7 +127,6 @@ _OPTIONS = {
     "cutoff": {"--cutoff": {**_DATE, "help": "sales before this day are not sent"}},
     "today": {"--today": {**_DATE, "help": "the day that counts as today"}},
     "table": {"--table": {"required": True, "choices": STORE_TABLES}},
-    "names": {"--names": {"required": True, "nargs": "+", "metavar": "TABLE"}},
     "whole_rows": {"--whole-rows": {"action": "store_true", "help": "absent fields become null"}},
     "batch_size": {"--batch-size": {"type": positive_number, "help": "records per batch"}},
     "cap": {"--cap": {"type": positive_number, "help": "findings per store and check"}},
@@ -161,8 +154,6 @@ def _argument(name: str, given: argparse.Namespace, spark: SparkSession) -> obje
     match name:
         case "model":
             return open_model(spark, *filter(None, [given.requests, *given.tables]))
-        case "output" if "tables" in given:
-            return Warehouse.for_model(_argument("model", given, spark), given.output)
         case "output":
             return Warehouse(spark, given.output)
         case "period":
@@ -189,7 +180,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark, job = build_session(f"tillbook {given.job}"), JOBS[given.job]
     try:
-        with temporary_stages(spark):
-            job(*(_argument(name, given, spark) for name in inspect.signature(job).parameters))
+        job(*(_argument(name, given, spark) for name in inspect.signature(job).parameters))
     except (FileNotFoundError, MissingTableError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")

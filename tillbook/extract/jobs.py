@@ -14,6 +14,7 @@ from tillbook.ingest.jobs import waiting_changes
 from tillbook.ingest.requests import is_upsert
 from tillbook.model import Model
 from tillbook.schema import NO, SALES, SOURCE_ROW_KEY, YES
+from tillbook.session import removes_its_stages
 from tillbook.sources.database import Connection, scan_pending
 from tillbook.sources.outbox import Outbox
 from tillbook.sources.warehouse import Warehouse
@@ -45,6 +46,7 @@ def deliver_pending(
     return batches.batched_rows(outbox.deliver(batches.pack_batches(records, batch_size)))
 
 
+@removes_its_stages
 def extract(
     model: Model, output: Warehouse, cutoff: date, batch_size: int = backlog.BATCH_SIZE
 ) -> None:
@@ -57,11 +59,13 @@ def extract(
     write_flag(output, source, sent, NO)
 
 
+@removes_its_stages
 def maintain_backlog(model: Model, output: Warehouse, cutoff: date) -> None:
     """Expire pending rows from before the cutoff, then flag rows that never had a flag."""
     output.write(SOURCE_ROWS, backlog.maintain_flags(current_source(model, output), cutoff))
 
 
+@removes_its_stages
 def report_backlog(
     model: Model, output: Warehouse, cutoff: date, batch_size: int = backlog.BATCH_SIZE
 ) -> None:
@@ -70,6 +74,7 @@ def report_backlog(
     output.write("backlog", backlog.summarize_backlog(source, cutoff, batch_size))
 
 
+@removes_its_stages
 def flag_changed_sales(model: Model, output: Warehouse) -> None:
     """List in `changed_sales` the source sales that differ from the server's, and flag them."""
     source = current_source(model, output)
@@ -77,6 +82,7 @@ def flag_changed_sales(model: Model, output: Warehouse) -> None:
     write_flag(output, source, changed, YES)
 
 
+@removes_its_stages
 def acknowledge(model: Model, output: Warehouse) -> None:
     """Clear the flag on rows whose latest version reached the server, as listed in `deliveries`."""
     source = current_source(model, output)

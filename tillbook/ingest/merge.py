@@ -1,98 +1,135 @@
-"""Merging changes into a stored table.
+"""Merging changes into stored tables.
 
 The outcome is that of applying each change in turn, by `batch_no` and then `position`. It is
 computed by aggregation, so repeated changes, their order of arrival and a key with millions of
-records make no difference.
+records make no difference. Each row remembers which batch set which field, so a request that comes
+late or again, in a later run, never undoes a higher one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import quoted, sql_literal
 from tillbook.functions.dates import iso_timestamp
 from tillbook.ingest.deletes import last_removals
-from tillbook.ingest.requests import upserts_to
-from tillbook.ingest.widening import column_for
-from tillbook.schema import COLUMNS, FIELDS, ROW_KEY, SALE_TABLES
+from tillbook.ingest.requests import KEY_FIELD, is_upsert, upserts_to
+from tillbook.schema import COLUMNS, FIELDS, MERGE_COLUMNS, ROW_KEY, SALE_TABLES, TABLE_ROW_KEY
 from tillbook.session import stage
 
 
 def with_merge_columns(rows: DataFrame, table: str) -> DataFrame:
-    """Add `row_id`, and an empty `batch_no` unless an earlier merge left one.
+    """Add those of the merge's own columns that no earlier merge left."""
+    empty = {name: f"CAST(NULL AS {kind})" for name, kind in MERGE_COLUMNS.items()}
+    initial = (empty | {"row_id": _row_id(table)}).items()
+    return rows.selectExpr("*", *(f"{sql} AS {n}" for n, sql in initial if n not in rows.columns))
 
-    The surrogate id is a hash of store, table and key, so updates, retries and reruns all keep it.
+
+def _row_id(table: str) -> str:
+    """The surrogate id is a hash of store, table and key, so retries and reruns all agree on it."""
+    return f"left(sha2(concat_ws('/', length(tenant_id), tenant_id, '{table}', id), 256), 32)"
+
+
+def of_table(rows: DataFrame, table: str) -> DataFrame:
+    """The rows whose `table_name` is `table`, without that column."""
+    return rows.where(F.col("table_name") == table).drop("table_name")
+
+
+def net_records(changes: DataFrame, removed: DataFrame | None = None) -> DataFrame:
+    """One row per upserted key: what its records since it was last `removed` come to.
+
+    `fields` maps each field to its last entry; `first` and `last` are the entries of the key's
+    first and last record. Fields are aggregated as rows, so there may be any number of them.
     """
-    added = {"row_id": F.expr(f"left(sha2(to_json(array(tenant_id, '{table}', id)), 256), 32)")}
-    if "batch_no" not in rows.columns:
-        added["batch_no"] = F.lit(None).cast("bigint")
-    return rows.withColumns(added)
+    records = changes.where(is_upsert())
+    if removed is not None:
+        since_removal = "removed_in IS NULL OR batch_no > removed_in"
+        records = records.join(removed, TABLE_ROW_KEY, "left").where(since_removal)
+    entry, of_key = "struct(batch_no, position, received_at, value)", f"field = '{KEY_FIELD}'"
+    return (
+        records.selectExpr("*", "explode(fields) AS (field, value)")
+        .groupBy(*TABLE_ROW_KEY, "field")
+        .agg(F.expr(f"min(if({of_key}, {entry}, NULL)) AS first"), F.expr(f"max({entry}) AS last"))
+        .groupBy(*TABLE_ROW_KEY)
+        .agg(
+            F.expr("map_from_entries(sort_array(collect_list(struct(field, last)))) AS fields"),
+            F.expr("min(first) AS first"),
+            F.expr(f"max(last) FILTER (WHERE {of_key}) AS last"),
+        )
+    )
 
 
 def merge_records(
     stored: DataFrame,
-    changes: DataFrame,
+    records: DataFrame,
     table: str,
-    new_fields: Sequence[str] = (),
+    new_columns: Mapping[str, str] | None = None,
+    removed: DataFrame | None = None,
     whole_rows: bool = False,
 ) -> DataFrame:
-    """Insert or update the rows of `stored` that the upserts to `table` name.
+    """The `stored` rows of `table` without the `removed` ones, and with its `net_records` applied.
 
-    A field that a record carries overwrites, even with null. An absent field keeps its value,
-    or with `whole_rows` becomes null. `new_fields` become text columns. Every row also gets a
-    `row_id`, and the `batch_no` of its last record.
+    A field that a record carries overwrites, even with null. An absent field keeps its value, or
+    with `whole_rows` becomes null. `new_columns` names the text column of each undeclared field.
+    Stage `records` and `removed`: where they are small, no stored row is shuffled.
     """
-    fields = {column_for(field): sql_literal(field) for field in (*FIELDS[table], *new_fields)}
-
-    def entry(value: str) -> str:
-        return f"struct(batch_no, position, {value} AS value)"
-
-    def last_entry(column: str, field: str) -> str:
-        carried = "true" if whole_rows else f"map_contains_key(fields, {field})"
-        return f"max({entry(f'fields[{field}]')}) FILTER (WHERE {carried}) AS `{column}`"
-
-    def kept(column: str) -> str:
-        return quoted(column) if column in stored.columns else "NULL"
-
-    def merged(column: str) -> Column:
-        sent = f"_sent.`{column}`"
-        if COLUMNS[table].get(column) == "timestamp_ntz":
-            return F.when(F.isnull(sent), F.col(column)).otherwise(iso_timestamp(f"{sent}.value"))
-        return F.expr(f"if({sent} IS NULL, {kept(column)}, {sent}.value)")
-
-    latest = (
-        changes.where(upserts_to(table))
-        .groupBy(*ROW_KEY)
-        .agg(
-            F.expr(f"min({entry('received_at')}) AS _first"),
-            F.expr(f"max({entry('received_at')}) AS _last"),
-            F.expr(f"struct({', '.join(last_entry(*pair) for pair in fields.items())}) AS _sent"),
+    stored, new_columns = with_merge_columns(stored, table), new_columns or {}
+    if removed is not None and table in SALE_TABLES:
+        gone = of_table(removed, table).selectExpr(*ROW_KEY, "removed_in").toDF("_at", "_id", "_in")
+        hit = F.expr("tenant_id = _at AND id = _id AND (batch_no IS NULL OR batch_no < _in)")
+        stored = stored.join(gone, hit, "left_anti")
+    lacking = [name for name in new_columns.values() if name not in set(stored.columns)]
+    stored = stored.selectExpr("*", *(f"string(NULL) AS {quoted(name)}" for name in lacking))
+
+    sent = of_table(records, table).selectExpr(*ROW_KEY, "struct(fields, first, last) AS _sent")
+    untouched, touched = (stored.join(sent, ROW_KEY, how) for how in ("left_anti", "left_semi"))
+    columns = {field: field for field in FIELDS[table]} | dict(new_columns)
+    merged = _updated(sent.join(touched, ROW_KEY, "left"), table, columns, whole_rows)
+    return untouched.unionByName(merged)
+
+
+def _updated(rows: DataFrame, table: str, columns: Mapping[str, str], whole_rows: bool) -> DataFrame:
+    """Apply to each row those entries of `_sent` that are newer than what it holds."""
+    last = "_sent.last.batch_no"
+    replaced_in = f"greatest(replaced_in, {last})" if whole_rows else "replaced_in"
+    is_fresh = "(e.batch_no <= greatest(field_batches[f], replaced_in)) IS NOT TRUE"
+    if whole_rows:
+        is_fresh += f" AND e.batch_no = {last} AND e.position = _sent.last.position"
+    fields = {column: sql_literal(field) for field, column in columns.items()}
+
+    def value(column: str) -> str:
+        field, kept = fields.get(column), quoted(column)
+        if whole_rows:
+            set_later = f"field_batches[{field or sql_literal(column)}] >= {last}"
+            kept = f"if(replaced_in >= {last} OR {set_later}, {kept}, NULL)"
+        sent = "_moment" if COLUMNS[table].get(column) == "timestamp_ntz" else f"_fresh[{field}].value"
+        return f"if(_fresh[{field}] IS NULL, {kept}, {sent})" if field else kept
+
+    own = {
+        **{name: name for name in ROW_KEY},
+        "created_at": "coalesce(created_at, _sent.first.received_at)",
+        "modified_at": f"if({last} <= batch_no, modified_at, _sent.last.received_at)",
+        "row_id": f"coalesce(row_id, {_row_id(table)})",
+        "batch_no": f"greatest(batch_no, {last})",
+        "field_batches": "map_zip_with(coalesce(field_batches, map()), _fresh,"
+        " (f, before, e) -> coalesce(e.batch_no, before))",
+        "replaced_in": replaced_in,
+    }
+    return (
+        rows.selectExpr("*", f"map_filter(_sent.fields, (f, e) -> {is_fresh}) AS _fresh")
+        .withColumn("_moment", iso_timestamp(F.expr("_fresh['sale_ts'].value")))
+        .selectExpr(
+            *(f"{own.get(n) or value(n)} AS {quoted(n)}" for n in rows.columns if n != "_sent")
         )
     )
-    # Columns that earlier runs added, which a whole row replaces even if no record carries them.
-    outdated = [name for name in stored.columns if whole_rows and name not in COLUMNS[table]]
-    updates = {
-        **{column: F.expr(f"if(_last IS NULL, {kept(column)}, NULL)") for column in outdated},
-        **{column: merged(column) for column in fields},
-        "created_at": F.expr("coalesce(created_at, _first.value)"),
-        "modified_at": F.expr("coalesce(_last.value, modified_at)"),
-        "batch_no": F.expr(f"coalesce(_last.batch_no, {kept('batch_no')})"),
-    }
-    rows = stored.join(latest, ROW_KEY, "full").withColumns(updates)
-    return with_merge_columns(rows.drop("_first", "_last", "_sent"), table)
 
 
-def apply_changes(
-    stored: DataFrame, changes: DataFrame, table: str, new_fields: Sequence[str] = ()
-) -> DataFrame:
-    """The `stored` rows of `table` after the upserts and the cascading sale deletes in `changes`.
+def apply_changes(stored: DataFrame, changes: DataFrame, table: str) -> DataFrame:
+    """The declared fields of one table after the upserts and cascading sale deletes in `changes`.
 
     `changes` is read several times, so it should come from a staged table.
     """
-    if table in SALE_TABLES:
-        removed = stage(last_removals(stored, changes, table))
-        stored = stored.join(removed, ROW_KEY, "left_anti")
-        since_removal = "removed_in IS NULL OR batch_no > removed_in"
-        changes = changes.join(removed, ROW_KEY, "left").where(since_removal)
-    return merge_records(stored, changes, table, new_fields)
+    removed = stage(last_removals({table: stored}, changes)) if table in SALE_TABLES else None
+    records = stage(net_records(changes.where(upserts_to(table)), removed))
+    return merge_records(stored, records, table, removed=removed)

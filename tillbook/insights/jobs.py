@@ -16,9 +16,11 @@ from tillbook.insights import (
 )
 from tillbook.model import Model
 from tillbook.reports.rankings import DEFAULT_LIMIT, with_doubles
+from tillbook.session import removes_its_stages
 from tillbook.sources.warehouse import Warehouse
 
 
+@removes_its_stages
 def publish_estimates(model: Model, output: Warehouse) -> None:
     """Write customer counts, ticket quantiles, the sync lag and the best sellers of all stores."""
     output.write_all(
@@ -31,12 +33,14 @@ def publish_estimates(model: Model, output: Warehouse) -> None:
     )
 
 
+@removes_its_stages
 def profile_customers(model: Model, output: Warehouse, today: date) -> None:
     """Write customer segments, and the sets of products that are bought together."""
     output.write("customer_segments", segments.segment_customers(model, today))
     output.write("frequent_sets", baskets.frequent_sets(model))
 
 
+@removes_its_stages
 def merge_customers(
     model: Model, output: Warehouse, period: Period, limit: int = DEFAULT_LIMIT
 ) -> None:
@@ -46,6 +50,7 @@ def merge_customers(
     output.write("merged_customer_ranking", with_doubles(ranking))
 
 
+@removes_its_stages
 def complete_catalogue(model: Model, output: Warehouse, period: Period) -> None:
     """Write each product's suggested group and estimated cost, and the margins with those costs."""
     output.write("suggested_groups", assortment.suggest_groups(model))
@@ -53,6 +58,7 @@ def complete_catalogue(model: Model, output: Warehouse, period: Period) -> None:
     output.write("corrected_margins", assortment.corrected_margins(model, costs, period))
 
 
+@removes_its_stages
 def combine_owners(
     model: Model, output: Warehouse, period: Period, limit: int = DEFAULT_LIMIT
 ) -> None:
@@ -63,6 +69,7 @@ def combine_owners(
     output.write("owner_ranking", with_doubles(ranking))
 
 
+@removes_its_stages
 def publish_outlook(model: Model, output: Warehouse, period: Period) -> None:
     """Learn from one period: write its unusual days, and forecasts and risks for what follows."""
     output.write("unusual_days", anomalies.unusual_days(model, period))

@@ -6,11 +6,11 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.schema import COLUMNS, STORE_TABLES
+from tillbook.schema import COLUMNS, REMOVED_ROWS, STORE_TABLES
 from tillbook.session import tune
 
 # A young installation may not have these yet. Any other missing table is a mistake.
-_OPTIONAL_TABLES = (*STORE_TABLES, "app_users", "user_stores")
+_OPTIONAL_TABLES = (*STORE_TABLES, REMOVED_ROWS, "app_users", "user_stores")
 
 
 class MissingTableError(LookupError):
@@ -25,7 +25,9 @@ def tidy_names(rows: DataFrame) -> DataFrame:
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """Give `rows` every declared column of `table`, null where absent. Other columns stay."""
-    rows = tidy_names(rows)
+    lacking = COLUMNS[table].keys() - set(rows.columns)
+    if untidy := [name for name in rows.columns if name.strip().lower() in lacking]:
+        rows = rows.withColumnsRenamed({name: name.strip().lower() for name in untidy})
     found = dict(rows.dtypes)
     repairs = {
         name: (F.col(name) if name in found else F.lit(None)).cast(kind)

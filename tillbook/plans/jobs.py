@@ -16,13 +16,15 @@ from tillbook.ingest.merge import apply_changes
 from tillbook.ingest.requests import affects
 from tillbook.model import Model
 from tillbook.operators.frames import matching
-from tillbook.reports.daily import DAILY_TOTALS, daily_totals, dated_sales, revise_daily_totals
+from tillbook.reports import daily
+from tillbook.reports.daily import DAILY_TOTALS, dated_sales
 from tillbook.reports.kpis import store_kpis
 from tillbook.schema import NO, ROW_KEY, SALE_TABLES, SALES, STORE_TABLES
-from tillbook.session import concurrently, stage
+from tillbook.session import concurrently, removes_its_stages, stage
 from tillbook.sources.warehouse import Warehouse
 
 
+@removes_its_stages
 def sync_and_report(
     model: Model, output: Warehouse, cutoff: date, period: Period, batch_size: int = BATCH_SIZE
 ) -> None:
@@ -45,19 +47,22 @@ def sync_and_report(
     )
 
 
+@removes_its_stages
 def restate_days(model: Model, output: Warehouse, today: date) -> None:
     """Write `daily_totals`, bring them up to date with the waiting requests, list `restated_days`.
 
     Restated are the days up to `today`, which owners have already seen, whose figures change.
     """
-    output.write(DAILY_TOTALS, daily_totals(dated_sales(model, model[SALES])))
+    reported = output.publish(DAILY_TOTALS, daily.daily_totals(dated_sales(model, model[SALES])))
     changes = waiting_changes(model, affects(SALES))
     before = stage(matching(model[SALES], changes, ROW_KEY))
-    after = apply_changes(before, changes, SALES)
-    revised = revise_daily_totals(output, dated_sales(model, before), dated_sales(model, after))
-    output.write("restated_days", revised.where(F.col("sale_date") <= today))
+    sides = (dated_sales(model, sales) for sales in (before, apply_changes(before, changes, SALES)))
+    revised = output.publish(DAILY_TOTALS, daily.revised_daily_totals(reported, *sides))
+    changed = daily.changed_days(reported, revised)
+    output.write("restated_days", changed.where(F.col("sale_date") <= today))
 
 
+@removes_its_stages
 def preview_load(model: Model, output: Warehouse) -> None:
     """Write `load_preview`: the broken sales that the waiting requests would heal or bring in."""
     changes = waiting_changes(model, affects(*SALE_TABLES))

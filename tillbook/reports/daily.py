@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.measures import or_zero, sum_or_zero
+from tillbook.functions.measures import sum_or_zero
 from tillbook.model import Model
 from tillbook.operators.frames import union_all
 from tillbook.operators.sales import counted_sales, in_kpis
 from tillbook.schema import SALE_KEY
-from tillbook.session import pin
-from tillbook.sources.warehouse import Warehouse
 
 DAILY_TOTALS = "daily_totals"
 DAY_KEY = ["tenant_id", "sale_date"]
@@ -28,30 +26,32 @@ def daily_totals(sales: DataFrame) -> DataFrame:
     )
 
 
-def revise_daily_totals(output: Warehouse, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Take the `dated_sales` in `before` out of the written totals, and put those in `after` in.
+def revised_daily_totals(totals: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """`totals` with the `dated_sales` in `before` taken out, and those in `after` put in.
 
-    Only days whose figures change are written, and those left without sales are removed. They are
-    returned with their counts and revenues before and after.
+    A day that is left without sales has no row.
     """
-    signed = union_all([before.withColumn("sign", F.lit(-1)), after.withColumn("sign", F.lit(1))])
-    count, revenue = or_zero("sale_count"), or_zero("revenue")
-    revised = pin(
-        signed.groupBy(*DAY_KEY)
-        .agg(
-            F.sum("sign").alias("more_sales"),
-            sum_or_zero(F.expr("sign * total")).alias("more_revenue"),
-        )
-        .where("more_sales != 0 OR more_revenue != 0")
-        .join(output.read(DAILY_TOTALS), DAY_KEY, "left")
-        .select(
-            *DAY_KEY,
-            count.alias("count_before"),
-            (count + F.col("more_sales")).alias("count_after"),
-            revenue.alias("revenue_before"),
-            (revenue + F.col("more_revenue")).cast("decimal(28,4)").alias("revenue_after"),
-        )
+    taken_out = before.selectExpr(*DAY_KEY, "-1L AS sale_count", "-total AS revenue")
+    put_in = after.selectExpr(*DAY_KEY, "1L AS sale_count", "total AS revenue")
+    revenue = sum_or_zero("revenue").cast("decimal(28,4)")
+    return (
+        union_all([totals, taken_out, put_in])
+        .groupBy(*DAY_KEY)
+        .agg(F.sum("sale_count").alias("sale_count"), revenue.alias("revenue"))
+        .where("sale_count > 0")
+    )
+
+
+def changed_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The days on which two tables of daily totals differ, with the figures of both."""
+    sides = (
+        totals.selectExpr(*DAY_KEY, f"sale_count AS count_{side}", f"revenue AS revenue_{side}")
+        for side, totals in (("before", before), ("after", after))
+    )
+    figures = ("count_before", "count_after", "revenue_before", "revenue_after")
+    return (
+        union_all(sides)
+        .groupBy(*DAY_KEY)
+        .agg(*(sum_or_zero(name).alias(name) for name in figures))
+        .where("count_before != count_after OR revenue_before != revenue_after")
     )
-    days = revised.selectExpr(*DAY_KEY, "count_after AS sale_count", "revenue_after AS revenue")
-    output.amend(DAILY_TOTALS, days.where("sale_count > 0"), replacing=days.select(*DAY_KEY))
-    return revised

@@ -4,6 +4,7 @@ SALES = "sale_headers"
 ITEMS = "sale_items"
 PAYMENTS = "sale_payments"
 PRODUCTS = "products"
+REMOVED_ROWS = "removed_rows"
 
 # The twelve tables of a store and their fields, each table before those that point to it.
 FIELDS = {
@@ -57,10 +58,20 @@ MEASURES = {
 
 # Ids repeat across stores, so every key starts with the store.
 ROW_KEY = ["tenant_id", "id"]
+TABLE_ROW_KEY = ["table_name", *ROW_KEY]
 SALE_KEY = ["tenant_id", "sale_id"]
 PRODUCT_KEY = ["tenant_id", "product_id"]
 SOURCE_ROW_KEY = ["tenant_id", "table_name", "row_key"]
 
+# What a merge adds to each row: a surrogate id, its last batch, the last batch to set each field,
+# and the last to replace the whole row.
+MERGE_COLUMNS = {
+    "row_id": "string",
+    "batch_no": "bigint",
+    "field_batches": "map<string,bigint>",
+    "replaced_in": "bigint",
+}
+
 YES = "S"
 NO = "N"
 
@@ -128,6 +139,12 @@ COLUMNS = {
         "op": "string",
         "body": "string",
     },
+    REMOVED_ROWS: {
+        "table_name": "string",
+        "tenant_id": "string",
+        "id": "string",
+        "removed_in": "bigint",
+    },
     "admin_requests": {
         "request_id": "bigint",
         "received_at": "timestamp_ntz",

@@ -1,11 +1,13 @@
 """Session settings, the shared scratch folder, and running independent actions side by side."""
 
+import inspect
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import wraps
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -109,6 +111,18 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
             file_system.delete(location, True)
 
 
+def removes_its_stages(job: Callable[..., None]) -> Callable[..., None]:
+    """Let a job that writes to an `output` leave no scratch tables behind."""
+    signature = inspect.signature(job)
+
+    @wraps(job)
+    def tidy_job(*args, **kwargs) -> None:
+        with temporary_stages(signature.bind(*args, **kwargs).arguments["output"].spark):
+            job(*args, **kwargs)
+
+    return tidy_job
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Run independent Spark actions side by side, so that small ones leave no executor idle."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:

@@ -1,10 +1,10 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-import re
-
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+WRITE_NUMBER = "write_no"
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of `path`, and the path as that file system takes it."""
@@ -17,17 +17,27 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def matching_paths(spark: SparkSession, parent: str, pattern: str) -> list[str]:
+    """The paths under `parent` that match a glob pattern, relative to it."""
+    file_system, location = locate(spark, f"{parent}/{pattern}")
+    found = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(
+        file_system.globStatus(location)
+    )
+    # Joined in the JVM, since each call from Python costs more than listing an entry.
+    listing = getattr(spark._jvm, "scala.collection.mutable.ArraySeq").make(found).mkString("\n")
+    depth = pattern.count("/") + 1
+    return ["/".join(path.split("/")[-depth:]) for path in listing.split("\n") if path]
+
+
 def numbered_folders(spark: SparkSession, parent: str) -> list[int]:
-    """The numbers of the folders that `numbered_folder` named under `parent`, highest first."""
-    file_system, location = locate(spark, parent)
-    if not file_system.exists(location):
-        return []
-    names = (entry.getPath().getName() for entry in file_system.listStatus(location))
-    return sorted((int(name[1:]) for name in names if re.fullmatch("v[0-9]+", name)), reverse=True)
+    """The numbers of the folders under `parent` that have a `numbered_name`, highest first."""
+    names = matching_paths(spark, parent, f"{WRITE_NUMBER}=*")
+    return sorted((int(name.partition("=")[2]) for name in names), reverse=True)
 
 
-def numbered_folder(parent: str, number: int) -> str:
-    return f"{parent}/v{number:06d}"
+def numbered_name(number: int) -> str:
+    """Named like a partition, so that one scan can read folders of several writes."""
+    return f"{WRITE_NUMBER}={number:06d}"
 
 
 def next_number(spark: SparkSession, parent: str) -> int:

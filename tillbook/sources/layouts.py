@@ -1,54 +1,18 @@
-"""How a written table keeps its stores apart, so that one store can be read alone."""
+"""The ways in which tables are cut into folders, the same at every size.
 
-from enum import Enum
+A layout gives each partition column with the SQL that computes it from a row's key.
+"""
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from collections.abc import Mapping
 
-# Beyond this many stores, a folder for each would mean millions of tiny files.
-MAX_STORE_FOLDERS = 1000
-STORE_GROUP = "store_group"
+Layout = Mapping[str, str]
 
+PLAIN: Layout = {}
+BY_STORE: Layout = {"tenant_id": "tenant_id"}
 
-def _group_of(tenant_id: Column) -> Column:
-    return F.pmod(F.xxhash64(tenant_id), MAX_STORE_FOLDERS).cast("int")
-
-
-class Layout(str, Enum):
-    PLAIN = "plain"
-    FOLDER_PER_STORE = "folder per store"
-    FOLDER_PER_GROUP = "folder per group of stores"
-
-    @classmethod
-    def for_stores(cls, count: int) -> "Layout":
-        return cls.FOLDER_PER_STORE if count <= MAX_STORE_FOLDERS else cls.FOLDER_PER_GROUP
-
-    def writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Rebalancing gives a small folder one file, and spreads a large one over many tasks."""
-        if self is Layout.FOLDER_PER_STORE:
-            return rows.hint("rebalance", "tenant_id").write.partitionBy("tenant_id")
-        if self is Layout.FOLDER_PER_GROUP:
-            return (
-                rows.withColumn(STORE_GROUP, _group_of(F.col("tenant_id")))
-                .hint("rebalance", STORE_GROUP)
-                .sortWithinPartitions(STORE_GROUP, "tenant_id")
-                .write.partitionBy(STORE_GROUP)
-            )
-        return rows.write
-
-    def scan(
-        self, spark: SparkSession, path: str, schema: StructType, store: str | None = None
-    ) -> DataFrame:
-        """The rows under `path`; with `store`, only that store's, from only its folder."""
-        if self is Layout.FOLDER_PER_GROUP:
-            schema = StructType([*schema, StructField(STORE_GROUP, IntegerType())])
-        rows = spark.read.schema(schema).parquet(path)
-        if self is Layout.FOLDER_PER_STORE:
-            # A folder name cannot tell the empty id from null, and store ids are never null.
-            rows = rows.withColumn("tenant_id", F.coalesce("tenant_id", F.lit("")))
-        if self is Layout.FOLDER_PER_GROUP:
-            if store is not None:
-                rows = rows.where(F.col(STORE_GROUP) == _group_of(F.lit(store)))
-            rows = rows.drop(STORE_GROUP)
-        return rows if store is None else rows.where(F.col("tenant_id") == store)
+# Stores number their rows in order, so most changes to a large store fall in its newest range.
+BY_STORE_AND_ID: Layout = {
+    **BY_STORE,
+    "id_range": "if(length(id) < 16, zeroifnull(try_cast(id AS BIGINT)) DIV 1000000, 0)",
+}
+BY_BATCH: Layout = {"batch_range": "batch_no DIV 10000000"}

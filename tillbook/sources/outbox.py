@@ -24,7 +24,7 @@ class Outbox:
     def deliver(self, batches: DataFrame) -> DataFrame:
         """Write `batches`, numbered from 1, as a new delivery, and return it as read back."""
         number = folders.next_number(self.spark, self.folder)
-        path = folders.numbered_folder(self.folder, number)
+        path = f"{self.folder}/{folders.numbered_name(number)}"
         stamps = {
             "batch_no": F.col("batch_no") + number * _NUMBERS_PER_DELIVERY,
             "received_at": F.localtimestamp(),
@@ -36,6 +36,6 @@ class Outbox:
     def delivered(self) -> DataFrame:
         """The batches of all deliveries that were written to their end."""
         numbers = folders.numbered_folders(self.spark, self.folder)
-        paths = [folders.numbered_folder(self.folder, number) for number in numbers]
+        paths = [f"{self.folder}/{folders.numbered_name(number)}" for number in numbers]
         finished = [path for path in paths if folders.exists(self.spark, f"{path}/{_FINISHED}")]
         return self.spark.read.json(finished, _SCHEMA)

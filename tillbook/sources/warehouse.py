@@ -1,46 +1,54 @@
 """A folder of Parquet tables that jobs write to.
 
 Parquet cannot be changed in place, and a job may stop at any moment. So every write goes to a new
-numbered folder, and counts only once its small version file exists:
+numbered folder, and counts only once it is marked finished:
 
-    <folder>/<table>/v000001/tenant_id=<store>/part-*.parquet
-    <folder>/<table>/v000001/_version.json
+    <folder>/<table>/write_no=000001/tenant_id=<store>/part-*.parquet
+    <folder>/<table>/write_no=000001/_finished.json
 
-Readers take the newest finished version. Nothing is ever overwritten or deleted.
+A write holds either the whole table or some of its partitions, each of them whole. In that case its
+mark lists where the other partitions lie. All files are plain Parquet that holds only the table's
+rows. Nothing is ever overwritten or deleted.
 """
 
 import json
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.functions.columns import quoted
-from tillbook.model import MissingTableError, Model
+from tillbook.model import MissingTableError
 from tillbook.operators.frames import union_all
 from tillbook.session import concurrently, scratch_folder
 from tillbook.sources import folders
-from tillbook.sources.layouts import Layout
+from tillbook.sources.layouts import PLAIN, Layout
 
-MAX_AMENDMENTS = 8
+# The values of a layout's columns, or of the first of them, as text.
+Partition = tuple[str, ...]
 
-_VERSION_FILE = "_version.json"
-# Marks a row that holds only a key, and hides that key's rows in all earlier folders.
-_CLEARS = "_clears"
+_FINISHED = "_finished.json"
+_NAME_OF_EMPTY = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
-class _Version:
-    """The folders that make up a table: one with all its rows, then any amendments."""
+class _Mark:
+    """What a finished write says of its table. `folders` are relative to the table's own."""
 
     schema: dict
-    layout: str
-    folders: list[int] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
-    increment: int | None = None
+    layout: Layout
+    folders: list[str]
+    increment: int | None
+
+
+def partitions_of(rows: DataFrame, layout: Layout) -> set[Partition]:
+    """The partitions that `rows` belong to: one entry per folder, however many rows there are."""
+    values = (f"coalesce(string({sql}), '') AS {name}" for name, sql in layout.items())
+    return set(map(tuple, rows.selectExpr(*values).distinct().collect())) if layout else {()}
 
 
 @dataclass(frozen=True)
@@ -49,121 +57,131 @@ class Warehouse:
 
     spark: SparkSession
     folder: str
-    store_layout: Layout = Layout.FOLDER_PER_STORE
     increment: int | None = None
 
     @classmethod
-    def for_model(cls, model: Model, folder: str | None = None) -> "Warehouse":
-        """A warehouse laid out for the model's number of stores; by default a fresh scratch one."""
-        layout = Layout.for_stores(model["stores"].count() if "stores" in model else 0)
-        return cls(model.spark, folder or scratch_folder(model.spark, "output"), layout)
+    def scratch(cls, spark: SparkSession) -> "Warehouse":
+        """An empty warehouse under the shared folder."""
+        return cls(spark, scratch_folder(spark, "output"))
 
-    def during(self, increment: int) -> "Warehouse":
+    def during(self, increment: int | None) -> "Warehouse":
         """The warehouse as a stream's increment sees it: with only earlier increments applied.
 
         An increment that is replayed after a stop starts from the same tables as its first try.
+        None sees everything that has been written.
         """
         return replace(self, increment=increment)
 
-    def latest(self) -> "Warehouse":
-        """The warehouse with everything that has been written, by any increment."""
-        return replace(self, increment=None)
-
     def __contains__(self, table: str) -> bool:
-        return self._current(table) is not None
+        return self._mark(table) is not None
 
-    def read(self, table: str, store: str | None = None) -> DataFrame:
-        """The whole table, or the rows of the one `store` with this `tenant_id`."""
-        version = self._current(table)
-        if version is None:
-            raise MissingTableError(f"{self.folder} has no finished table {table!r}")
-        rows = self._overlay(table, version, version.folders, store).where(f"{_CLEARS} IS NULL")
-        return rows.selectExpr(*map(quoted, StructType.fromJson(version.schema).names))
+    def columns(self, table: str) -> list[str]:
+        return StructType.fromJson(self._finished(table).schema).names
+
+    def paths(self, table: str) -> list[str]:
+        """The folders that hold the table's rows and nothing else, for any Parquet reader."""
+        return [f"{self.folder}/{table}/{name}" for name in self._finished(table).folders]
+
+    def read(self, table: str, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The whole table, or only some `partitions`, whose folders alone are opened."""
+        mark = self._finished(table)
+        names = mark.folders
+        if partitions is not None:
+            names = [name for name in self._partitions(table, mark) if _is_in(name, partitions)]
+        return self._scan(table, mark, names)
 
     def read_all(self, tables: Collection[str]) -> dict[str, DataFrame]:
         reads = (partial(self.read, table) for table in tables)
         return dict(zip(tables, concurrently(self.spark, reads)))
 
-    def write(self, table: str, rows: DataFrame, by_store: bool = False) -> None:
-        """Replace the whole table. With `by_store`, its stores are kept apart."""
-        layout = self.store_layout if by_store else Layout.PLAIN
-        self._commit(table, rows, _Version(rows.schema.jsonValue(), layout))
+    def write(self, table: str, rows: DataFrame, layout: Layout = PLAIN) -> None:
+        """Replace the whole table."""
+        own = self._write(table, rows, layout)
+        self._finish(table, rows, layout, [own], own)
 
-    def write_all(self, tables: Mapping[str, DataFrame], by_store: bool = False) -> None:
-        writes = (partial(self.write, table, rows, by_store) for table, rows in tables.items())
+    def write_all(self, tables: Mapping[str, DataFrame], layout: Layout = PLAIN) -> None:
+        writes = (partial(self.write, table, rows, layout) for table, rows in tables.items())
         concurrently(self.spark, writes)
 
-    def publish(self, table: str, rows: DataFrame, by_store: bool = False) -> DataFrame:
+    def publish(self, table: str, rows: DataFrame, layout: Layout = PLAIN) -> DataFrame:
         """Replace the whole table, and return it as read back."""
-        self.write(table, rows, by_store)
+        self.write(table, rows, layout)
         return self.read(table)
 
-    def amend(self, table: str, rows: DataFrame, replacing: DataFrame | None = None) -> None:
-        """Add `rows` in place of the table's rows that match a row of `replacing`.
+    def rewrite(self, table: str, rows: DataFrame, keys: DataFrame, layout: Layout = PLAIN) -> None:
+        """Put `rows` in place of those that match a row of `keys`, which covers all of `rows`.
 
-        Only the change is written. `rows` may bring new columns, which are null in older rows.
+        The partitions that `keys` fall in are written anew, and no others are read or written.
+        `rows` may bring new columns, which are null in older rows. A table keeps the `layout`
+        that it was first written with.
         """
-        version = self._current(table)
-        if version is None:
-            self.write(table, rows)
+        if (mark := self._mark(table)) is None:
+            self.write(table, rows, layout)
             return
-        known = StructType.fromJson(version.schema)
-        added = [column for column in rows.schema if column.name not in known.names]
-        version = replace(version, schema=StructType(known.fields + added).jsonValue())
-        if replacing is not None:
-            if version.key not in ([], replacing.columns):
-                raise ValueError(f"{table} is amended by {version.key}, not {replacing.columns}")
-            version = replace(version, key=replacing.columns)
-            rows = union_all([rows, replacing.withColumn(_CLEARS, F.lit(True))])
-        version = self._commit(table, rows, version)
-        whole, *amendments = version.folders
-        if len(amendments) > MAX_AMENDMENTS:
-            combined = self._overlay(table, version, amendments)
-            self._commit(table, combined, replace(version, folders=[whole]))
-
-    def compact(self, table: str) -> None:
-        """Rewrite an amended table as one folder, which any Parquet reader can use as it is."""
-        rows, version = self.read(table), self._current(table)
-        self.during(version.increment)._commit(table, rows, replace(version, folders=[]))
-
-    def _path(self, table: str, number: int) -> str:
-        return folders.numbered_folder(f"{self.folder}/{table}", number)
-
-    def _sees(self, version: _Version) -> bool:
-        return None in (self.increment, version.increment) or version.increment < self.increment
-
-    def _current(self, table: str) -> _Version | None:
-        for number in folders.numbered_folders(self.spark, f"{self.folder}/{table}"):
-            path = f"{self._path(table, number)}/{_VERSION_FILE}"
+        if not (touched := partitions_of(keys, mark.layout)):
+            return
+        names = self._partitions(table, mark)
+        outdated = {name for name in names if _is_in(name, touched)}
+        earlier = self._scan(table, mark, outdated)
+        staying = earlier.join(keys, keys.columns, "left_anti")
+        rows = union_all([staying.selectExpr(*map(quoted, earlier.columns)), rows])
+
+        own = self._write(table, rows, mark.layout)
+        written = self._partitions(table, replace(mark, folders=[own]))
+        if not all(_is_in(name, touched) for name in written):
+            raise ValueError(f"The keys do not cover all rows that were given for {table}")
+        self._finish(table, rows, mark.layout, sorted({*names, *written} - outdated), own)
+
+    def _mark(self, table: str) -> _Mark | None:
+        parent = f"{self.folder}/{table}"
+        for number in folders.numbered_folders(self.spark, parent):
+            path = f"{parent}/{folders.numbered_name(number)}/{_FINISHED}"
             if folders.exists(self.spark, path):
-                version = _Version(**json.loads(folders.read_text(self.spark, path)))
-                if self._sees(version):
-                    return version
+                mark = _Mark(**json.loads(folders.read_text(self.spark, path)))
+                if None in (self.increment, mark.increment) or mark.increment < self.increment:
+                    return mark
         return None
 
-    def _commit(self, table: str, rows: DataFrame, onto: _Version) -> _Version:
-        number = folders.next_number(self.spark, f"{self.folder}/{table}")
-        path = self._path(table, number)
-        Layout(onto.layout).writer(rows).parquet(path)
-        version = replace(onto, folders=[*onto.folders, number], increment=self.increment)
-        folders.create_text(self.spark, f"{path}/{_VERSION_FILE}", json.dumps(asdict(version)))
-        return version
-
-    def _overlay(
-        self, table: str, version: _Version, numbers: list[int], store: str | None = None
-    ) -> DataFrame:
-        """The rows of these folders, without those whose key a later folder clears."""
-        schema = StructType.fromJson(version.schema).add(_CLEARS, "boolean")
-
-        def scan(number: int) -> DataFrame:
-            rows = Layout(version.layout).scan(self.spark, self._path(table, number), schema, store)
-            return rows.withColumn("_folder", F.lit(number))
-
-        first, *later = map(scan, numbers)
-        rows = union_all([first, *later]).alias("rows")
-        if later and version.key:
-            cleared = union_all(later).where(F.col(_CLEARS)).alias("cleared")
-            same_key = [F.col(f"rows.{name}") == F.col(f"cleared.{name}") for name in version.key]
-            older = F.col("rows._folder") < F.col("cleared._folder")
-            rows = rows.join(cleared, [*same_key, older], "left_anti")
-        return rows.drop("_folder")
+    def _finished(self, table: str) -> _Mark:
+        if (mark := self._mark(table)) is None:
+            raise MissingTableError(f"{self.folder} has no finished table {table!r}")
+        return mark
+
+    def _partitions(self, table: str, mark: _Mark) -> list[str]:
+        """The folder of each partition. A write of the whole table names only their parent."""
+        if not mark.layout or len(mark.folders) != 1 or "/" in mark.folders[0]:
+            return mark.folders
+        pattern = "/".join([*mark.folders, *(f"{name}=*" for name in mark.layout)])
+        return folders.matching_paths(self.spark, f"{self.folder}/{table}", pattern)
+
+    def _scan(self, table: str, mark: _Mark, names: Collection[str]) -> DataFrame:
+        schema, parent = StructType.fromJson(mark.schema), f"{self.folder}/{table}"
+        reader = self.spark.read.schema(schema).option("basePath", parent)
+        # A folder name cannot tell the empty id from null, and store ids are never null.
+        return reader.parquet(*(f"{parent}/{name}" for name in names)).selectExpr(
+            *(
+                f"coalesce({name}, '') AS {name}" if name in mark.layout else quoted(name)
+                for name in schema.names
+            )
+        )
+
+    def _write(self, table: str, rows: DataFrame, layout: Layout) -> str:
+        name = folders.numbered_name(folders.next_number(self.spark, f"{self.folder}/{table}"))
+        if layout:
+            # Rebalancing gives a small folder one file, and spreads a large one over many tasks.
+            placed = rows.withColumns({column: F.expr(sql) for column, sql in layout.items()})
+            rows = placed.hint("rebalance", *layout)
+        rows.write.partitionBy(*layout).parquet(f"{self.folder}/{table}/{name}")
+        return name
+
+    def _finish(
+        self, table: str, rows: DataFrame, layout: Layout, names: list[str], own: str
+    ) -> None:
+        mark = json.dumps(asdict(_Mark(rows.schema.jsonValue(), layout, names, self.increment)))
+        folders.create_text(self.spark, f"{self.folder}/{table}/{own}/{_FINISHED}", mark)
+
+
+def _is_in(folder: str, partitions: Collection[Partition]) -> bool:
+    names = (part.partition("=")[2] for part in folder.split("/")[1:])
+    values = tuple("" if name == _NAME_OF_EMPTY else unquote(name) for name in names)
+    return any(values[:length] in partitions for length in range(len(values) + 1))

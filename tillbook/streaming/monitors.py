@@ -38,19 +38,20 @@ def add_up_hours(hours: DataFrame) -> DataFrame:
     return hours.groupBy(*HOUR_KEY).agg(*counts)
 
 
-def first_arrivals(batches: DataFrame, stores: DataFrame) -> DataFrame:
+def first_arrivals(batches: DataFrame) -> DataFrame:
     """For each sale that a record mentions, when its header, items and payments first arrived.
 
-    `batches` may be a stream: a minimum is the same whatever comes late or twice.
+    `batches` may be a stream: a minimum is the same whatever comes late or twice. Every sender
+    counts here, since a join to the stores within a stream could not split a large store's rows.
     """
-    upserts = sync.screen_requests(batches.where(sync.upserts_to(*SALE_TABLES)), stores)
+    upserts = sync.parse_requests(batches.where(sync.upserts_to(*SALE_TABLES)))
     table, moment = F.col("table_name"), F.col("received_at")
     sale_id = F.when(table == SALES, F.col("id")).otherwise(F.col("fields")["sale_id"])
     firsts = (F.min(F.when(table == part, moment)).alias(name) for part, name in _ARRIVALS.items())
     return (
-        sync.accepted_changes(upserts)
+        sync.unpack_records(upserts)
         .withColumn("sale_id", sale_id)
-        .where(F.col("sale_id").isNotNull())
+        .dropna(subset=["id", *SALE_KEY])
         .groupBy(*SALE_KEY)
         .agg(*firsts)
     )
