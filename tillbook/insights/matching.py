@@ -1,109 +1,98 @@
-"""The same goods under different ids and names across the stores of one owner."""
+"""The same goods under different ids and names across the stores of one owner.
+
+Names are never compared in pairs. Spellings, units and word order fold into one key, and a name
+finds those that it abbreviates by looking up its own words.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import choose
 from tillbook.functions.dates import Period
 from tillbook.functions.measures import sum_or_zero
-from tillbook.functions.text import plain_capitals
+from tillbook.functions.text import plain_capitals, squeeze_spaces
 from tillbook.insights.linkage import store_owners
 from tillbook.model import Model
-from tillbook.operators.frames import join_summary, with_group_summary
+from tillbook.operators.frames import join_summary
+from tillbook.operators.names import named_products
 from tillbook.operators.ordering import top_k
 from tillbook.reports.margins import product_sales
-from tillbook.reports.rankings import DEFAULT_LIMIT
-from tillbook.schema import PRODUCT_KEY, PRODUCTS
+from tillbook.reports.rankings import DEFAULT_LIMIT, NO_LABEL
+from tillbook.schema import PRODUCT_KEY
 from tillbook.session import stage
 
-# A number, or a run of letters with the point that marks it as cut short.
-_WORD = r"[0-9]+(?:,[0-9]+)?|\p{L}+\.?"
-# A slogan that is repeated until the name field is full, the last time perhaps cut short.
-_FILLER = r"(?s) (\p{L}.{11,79}?)\1++.{0,80}\z"
-_NAME_KEY = ["owner_id", "words"]
-
-
-def _words(name: str) -> Column:
-    """The words of a name in capitals, without accents or punctuation. `1.5l` gives `1,5`, `L`."""
-    plain = F.regexp_replace(plain_capitals(name), _FILLER, "")
-    one_decimal_mark = F.regexp_replace(plain, r"(?<=[0-9])\.(?=[0-9])", ",")
-    return F.regexp_extract_all(one_decimal_mark, F.lit(_WORD), 0)
-
-
-def _stems(words: Column, length: Column) -> Column:
-    """Words cut to `length` letters and without their points. Numbers stay whole."""
-    return F.transform(
-        words,
-        lambda word: F.when(word.rlike("^[0-9]"), word).otherwise(F.left(_letters(word), length)),
-    )
-
-
-def _letters(word: Column) -> Column:
-    return F.rtrim(word, F.lit("."))
-
-
-def _expansions(names: DataFrame) -> DataFrame:
-    """For each abbreviated name, the `full` name of the same owner that it stands for.
-
-    Names are compared by their words cut as short as the shortest abbreviation, which is one
-    lookup per name. An abbreviation that could stand for several full names is left alone.
-    """
-    cut_words = F.filter("words", lambda word: word.endswith("."))
-    names = names.withColumn("cut", F.array_min(F.transform(cut_words, F.length)) - 1)
-    short, key = names.where("cut IS NOT NULL"), ["owner_id", "cut", "stems"]
-    own_stems = _stems(F.col("words"), F.col("cut")).alias("stems")
-
-    cuts = short.groupBy("owner_id").agg(F.collect_set("cut").alias("cuts"))
-    unambiguous = (
-        join_summary(names.where("cut IS NULL"), cuts, ["owner_id"])
-        .withColumn("cut", F.explode("cuts"))
-        .groupBy("owner_id", "cut", own_stems)
-        .agg(F.min("words").alias("full"), F.count("*").alias("candidates"))
-        .where("candidates = 1")
-    )
-
-    def agree(word: Column, full_word: Column) -> Column:
-        return (word == full_word) | (word.endswith(".") & full_word.startswith(_letters(word)))
-
-    return (
-        join_summary(short.select("*", own_stems), unambiguous, key)
-        .where(~F.array_contains(F.zip_with("words", "full", agree), False))
-        .select(*_NAME_KEY, "full")
-    )
+# The ways of writing each unit, and the larger units in terms of the smaller.
+_UNITS = {
+    "L": "L|LTS?|LITROS?",
+    "ML": "ML",
+    "KG": "KGS?|KILOS?|QUILOS?",
+    "G": "G|GRS?|GRAMAS?",
+    "UN": "UN|UND|UNID|UNIDADES?",
+}
+_THOUSANDFOLD = {"L": "ML", "KG": "G"}
+_CONNECTIVES = ("DE", "DA", "DO", "DAS", "DOS")
+# Letters that sound alike inside a Portuguese word. Words of fewer letters differ too little.
+_ALIKE = (("PH", "F"), ("CH", "X"), ("Y", "I"), ("W", "V"), ("G(?=[EI])", "J"), ("QU|[CKZ]", "S"))
+_MIN_RESPELLED = 6
+_MIN_ABBREVIATION = 3
+
+# A number with its unit, or a run of letters with the point that marks it as cut short.
+_WORD = rf"[0-9]+(?:,[0-9]+)?(?: (?:{'|'.join(_UNITS)})(?= ))?|\p{{L}}+\.?"
+# A slogan that is repeated to fill the name field, with what stands before and after it.
+_FILLED = r"(?s)\A(.*? )(\p{L}.{11,79}?)\2++(.*)\z"
+_NAME_KEY = ["owner_id", "sizes", "terms"]
+_EVIDENCE = ("group", "manufacturer")
 
 
 def match_products(model: Model) -> DataFrame:
     """Each product of an active store with the `common_name` that its owner's stores share for it.
 
-    Case, accents, spacing, punctuation and filler never matter; pack sizes and all other words do.
-    `store_count` tells how many of the owner's stores list it. Nameless products are left out.
+    Case, accents, spacing, punctuation, filler, word order, units and spellings that sound alike
+    never matter; pack sizes and all other words do. An abbreviated name joins the one full name
+    that it can stand for. `store_count` tells how many of the owner's stores list the goods. A
+    product whose name has no words matches nothing, and its `common_name` is null.
     """
-    products = stage(
-        model[PRODUCTS]
-        .join(model.only_active(store_owners(model)), "tenant_id")
-        .selectExpr("owner_id", "tenant_id", "id AS product_id", "name")
-        .withColumn("words", _words("name"))
-    ).where(F.size("words") > 0)
-    expansions = _expansions(products.select(*_NAME_KEY).distinct())
-    matched = join_summary(products, expansions, _NAME_KEY, "left").withColumns(
-        {
-            "common_name": F.array_join(F.coalesce("full", "words"), " "),
-            "was_abbreviated": F.col("full").isNotNull(),
-        }
+    products = stage(_parsed(model))
+    names = stage(
+        products.where("size(words) > 0")
+        .groupBy(*_NAME_KEY)
+        .agg(
+            F.min(F.array_join("words", " ")).alias("written"),
+            F.max("pointed").alias("pointed"),
+            *(F.min(role).alias(role) for role in _EVIDENCE),
+        )
     )
-    stores = F.count_distinct("tenant_id").alias("store_count")
-    return with_group_summary(matched, ["owner_id", "common_name"], stores).select(
-        "owner_id", *PRODUCT_KEY, "name", "common_name", "was_abbreviated", "store_count"
+    resolved = join_summary(names, _expansions(names), _NAME_KEY, "left").select(
+        *_NAME_KEY,
+        "written",
+        F.col("full").isNotNull().alias("was_abbreviated"),
+        F.coalesce("full", _sound("terms")).alias("sound"),
+    )
+    matched = stage(join_summary(products, resolved, _NAME_KEY, "left"))
+    key = ["owner_id", "sizes", "sound"]
+    goods = matched.groupBy(*key).agg(
+        F.min(F.when(~F.col("was_abbreviated"), F.col("written"))).alias("common_name"),
+        F.count_distinct("tenant_id").alias("store_count"),
+    )
+    return (
+        join_summary(matched, goods, key, "left")
+        .fillna({"was_abbreviated": False, "store_count": 1})
+        .select("owner_id", *PRODUCT_KEY, "name", "common_name", "was_abbreviated", "store_count")
     )
 
 
 def owner_ranking(
-    model: Model, matches: DataFrame, period: Period, limit: int = DEFAULT_LIMIT
+    model: Model, matches: DataFrame, period: Period, limit: int | None = DEFAULT_LIMIT
 ) -> DataFrame:
-    """One product ranking per business group, over the goods that `match_products` recognised."""
+    """One product ranking per business group, over the goods that `match_products` recognised.
+
+    Unknown and nameless products count under one label, so the ranking adds up to all sales.
+    """
     totals = (
         product_sales(model, period)
-        .join(matches, PRODUCT_KEY)
-        .groupBy("owner_id", F.col("common_name").alias("label"))
+        .join(matches.select(*PRODUCT_KEY, "common_name"), PRODUCT_KEY, "left")
+        .join(store_owners(model), "tenant_id")
+        .groupBy("owner_id", F.coalesce("common_name", F.lit(NO_LABEL)).alias("label"))
         .agg(
             sum_or_zero("revenue").alias("total"),
             sum_or_zero("units").alias("qty"),
@@ -112,3 +101,126 @@ def owner_ranking(
     )
     ranked = top_k(totals, ["owner_id"], [F.desc("total"), "label"], limit)
     return ranked.select("owner_id", "label", "position", "total", "qty", "selling_stores")
+
+
+def _parsed(model: Model) -> DataFrame:
+    """Products with their `words`, and those sorted into `sizes` and `terms`, some `pointed`."""
+
+    def is_size(word: Column) -> Column:
+        return word.rlike("^[0-9]")
+
+    def bare(words: Column) -> Column:
+        return F.sort_array(F.transform(words, lambda word: F.rtrim(word, F.lit("."))))
+
+    terms = F.filter("words", lambda word: ~is_size(word) & ~word.isin(*_CONNECTIVES))
+    evidence = {
+        role: F.nullif(plain_capitals(squeeze_spaces(f"{role}_name")), F.lit("")) for role in _EVIDENCE
+    }
+    return (
+        named_products(model, _EVIDENCE)
+        .join(model.only_active(store_owners(model)), "tenant_id")
+        .withColumn("words", _words("product_name"))
+        .select(
+            "owner_id",
+            *PRODUCT_KEY,
+            F.col("product_name").alias("name"),
+            "words",
+            F.when(
+                F.size("words") > 0, F.sort_array(F.transform(F.filter("words", is_size), _amount))
+            ).alias("sizes"),
+            bare(terms).alias("terms"),
+            bare(F.filter("words", lambda word: word.endswith("."))).alias("pointed"),
+            *(name.alias(role) for role, name in evidence.items()),
+        )
+    )
+
+
+def _without_filler(name: Column) -> Column:
+    """Drop a slogan's repeats, and what follows them only if that is the slogan cut short."""
+    head, slogan, tail = (F.regexp_extract(name, _FILLED, part) for part in (1, 2, 3))
+    sized = F.when(slogan.rlike("[0-9]"), slogan)
+    rest = F.when(~slogan.startswith(F.rtrim(tail)), tail)
+    return F.when(name.rlike(_FILLED), F.concat_ws("", head, sized, rest)).otherwise(name)
+
+
+def _words(name: str) -> Column:
+    """The words of a name in capitals, without accents or punctuation. `1.5lt` gives `1,5 L`."""
+    text = _without_filler(F.concat(plain_capitals(name), F.lit(" ")))
+    text = F.regexp_replace(text, r"(?<=[0-9])\.(?=[0-9])", ",")
+    for unit, spellings in _UNITS.items():
+        text = F.regexp_replace(text, rf"(?<=[0-9])\s*(?:{spellings})(?!\p{{L}})", f" {unit} ")
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+
+
+def _amount(size: Column) -> Column:
+    """A number in its smallest unit, so that `1,5 L` equals `1500 ML`."""
+    number, unit = (F.split_part(size, F.lit(" "), F.lit(part)) for part in (1, 2))
+    smaller = choose(unit, {large: F.lit(small) for large, small in _THOUSANDFOLD.items()})
+    factor = F.when(smaller.isNull(), 1).otherwise(1000)
+    amount = F.translate(number, ",", ".").try_cast("decimal(24,4)") * factor
+    return F.coalesce(F.concat(amount.cast("string"), F.coalesce(smaller, unit)), size)
+
+
+def _sound(terms: str) -> Column:
+    """Terms with the letters that sound alike made one, so that MUCARELA equals MUSSARELA."""
+
+    def folded(term: Column) -> Column:
+        rest = F.substr(term, F.lit(2))
+        for letters, sound in (*_ALIKE, (r"(.)\1++", "$1")):
+            rest = F.regexp_replace(rest, letters, sound)
+        is_long = F.length(term) >= _MIN_RESPELLED
+        return F.when(is_long, F.lower(F.concat(F.left(term, F.lit(1)), rest))).otherwise(term)
+
+    return F.sort_array(F.transform(terms, folded))
+
+
+def _expansions(names: DataFrame) -> DataFrame:
+    """For each abbreviated name, the sound of the one `full` name of its owner that it stands for.
+
+    Names are blocked by pack size and the stems of their terms. Each is cut to the few patterns of
+    term lengths in its block, and offered under the resulting terms.
+    """
+    block = ["owner_id", "sizes", "stems"]
+    lengths = F.transform("terms", F.length)
+    shortest = F.array_min(F.transform("pointed", F.length))
+    stems = F.transform("terms", lambda term: F.left(term, F.col("stem_length")))
+    patterns = (
+        names.withColumn("stem_length", F.least(shortest, F.lit(_MIN_ABBREVIATION)))
+        .withColumn("stems", stems)
+        .select(*block, lengths.alias("lengths"))
+        .distinct()
+    )
+    offers = (
+        names.withColumn("stem_length", F.explode(F.sequence(F.lit(1), F.lit(_MIN_ABBREVIATION))))
+        .withColumn("stems", stems)
+        .transform(join_summary, patterns, block)
+        .select(
+            "owner_id",
+            "sizes",
+            F.zip_with("terms", "lengths", F.left).alias("terms"),
+            F.struct("terms", *_EVIDENCE).alias("longer"),
+        )
+        .where("terms != longer.terms")
+    )
+    # Without a point, SAL might not be short for SALSICHA: group or manufacturer must bear it out,
+    # or at least not speak against it if there are further words.
+    same_group, same_maker = (F.col(role) == F.col(f"longer.{role}") for role in _EVIDENCE)
+    is_likely = F.coalesce(F.greatest(same_group, same_maker), F.size("terms") > 1)
+
+    def may_stand_for(term: Column, full: Column) -> Column:
+        # Whole words mostly end in a vowel, so LIMA is not taken to be short for LIMAO.
+        looks_cut = F.length(full) - F.length(term) >= F.when(term.rlike("[AEIOU]$"), 5).otherwise(2)
+        return (term == full) | F.array_contains("pointed", term) | (looks_cut & is_likely)
+
+    links = stage(
+        names.join(offers, _NAME_KEY)
+        .where(F.array_min(F.zip_with("terms", "longer.terms", may_stand_for)))
+        .select(*_NAME_KEY, F.col("longer.terms").alias("longer"))
+    )
+    abbreviated = links.selectExpr("owner_id", "sizes", "terms AS longer").distinct()
+    return (
+        links.join(abbreviated, abbreviated.columns, "left_anti")
+        .groupBy(*_NAME_KEY)
+        .agg(F.min(_sound("longer")).alias("full"), F.max(_sound("longer")).alias("rival"))
+        .where("full = rival")
+    )
