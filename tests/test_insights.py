@@ -258,10 +258,10 @@ def test_segments_are_tight_and_do_not_depend_on_row_order(model):
 
 def test_planted_days_are_flagged_and_no_others(spark):
     draw, first = random.Random(13), datetime(2026, 1, 5)
-    silent, booming, cancelling, on_credit = 30, 38, 46, 52
-    sales, payments = [], []
+    silent, booming, cancelling, on_credit, late_boom, far_off = 30, 38, 46, 52, 79, 3700
+    sales, payments = [("stray", first + timedelta(far_off), "9", "N")], []
     for day in (day for day in range(84) if day % 7 != 6 and day != silent):
-        for number in range(160 if day == booming else draw.randint(38, 42)):
+        for number in range(160 if day in (booming, late_boom) else draw.randint(38, 42)):
             key, cancelled = f"{day}-{number}", number < (15 if day == cancelling else day % 3)
             method = "credit" if number < (
                 25 if day == on_credit else 2
@@ -274,13 +274,15 @@ def test_planted_days_are_flagged_and_no_others(spark):
         sale_payments=rows("id sale_id method_id", *payments),
     )
 
-    flagged = anomalies.unusual_days(model, Period(first.date(), first.date() + timedelta(83)))
+    flagged = anomalies.unusual_days(model)
 
     assert {
         ((row.sale_date - first.date()).days, row.signal, row.detail) for row in flagged.collect()
     } == {
         (silent, "revenue", "silent"),
         (booming, "revenue", "high"),
+        (late_boom, "revenue", "high"),
+        (far_off, "stray_date", "late"),
         (cancelling, "cancellations", "high"),
         (on_credit, "payment_mix", "CREDIT"),
     }
@@ -327,8 +329,52 @@ def test_products_match_within_an_owner_unless_they_differ_or_are_ambiguous(spar
     matches = matching.match_products(model)
 
     expected = {str(number): product[2:] for number, product in enumerate(named)}
-    assert by_key(matches, "product_id", "common_name", "store_count") == expected
+    nameless = {"nameless": (None, 1)}
+    assert by_key(matches, "product_id", "common_name", "store_count") == expected | nameless
     leader = matching.owner_ranking(model, matches, FORECAST_HISTORY, limit=1)
     assert by_key(leader, "label", "total", "selling_stores") == {
         "REFRIGERANTE LIMAO 1,5 L": (6, 2)
     }
+
+
+def test_spellings_match_but_sizes_flavours_and_other_goods_do_not(spark):
+    slogan = "OFERTA DA SEMANA! " * 2
+    goods = [
+        ["Refrigerante Limão 2L", "REFRIG LIMAO 2L", "Refrigerante de limão 2 Lt", "LIMAO REF 2000ml"],
+        ["Refrigerante Limão 1L"],
+        ["Refrigerante Laranja 2L", "R. LARANJA 2 litros"],
+        ["Queijo Muçarela", "Mussarela queijo", "QUEIJO MUZZARELLA"],
+        [f"Arroz {slogan}1kg", "Arroz 1000 gr"],
+        [f"Arroz {slogan}5kg"],
+        ["Sal 1kg"],
+        ["Salsicha 1kg"],
+        ["Maçã"],
+        ["Massa"],
+    ]
+    # With lookups: a shared group bears an abbreviation out, and differing groups speak against it.
+    grouped = [("DETERG", "1"), ("Detergente", "1"), ("Cha verde", "2"), ("Charuto verde", "3")]
+    products = [(name, None) for names in goods for name in names] + grouped
+    model = model_of(
+        spark,
+        products=rows("id name group_id", *((name, name, group) for name, group in products)),
+        product_groups=rows("id name", ("1", "Limpeza"), ("2", "Bebidas"), ("3", "Tabaco")),
+    )
+
+    found = matching.match_products(model).groupBy("common_name").agg(F.collect_list("name"))
+
+    expected = [*goods, ["DETERG", "Detergente"], ["Cha verde"], ["Charuto verde"]]
+    assert sorted(sorted(names) for _, names in found.collect()) == sorted(map(sorted, expected))
+
+
+def test_an_owners_ranking_adds_up_to_all_its_items(spark):
+    lines = [("1", "tea", "1"), ("2", "nameless", "2"), ("3", "unknown", "4"), ("4", None, "8")]
+    model = model_of(
+        spark,
+        products=rows("id name", ("tea", "Tea"), ("nameless", None)),
+        sale_headers=[{"id": "A", "sale_ts": datetime(2026, 1, 1)}],
+        sale_items=rows("id product_id total", *lines, sale_id="A"),
+    )
+
+    ranking = matching.owner_ranking(model, matching.match_products(model), FORECAST_HISTORY, None)
+
+    assert by_key(ranking, "label", "total") == {"TEA": 1, "N/D": 14}

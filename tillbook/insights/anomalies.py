@@ -23,28 +23,36 @@ THRESHOLD = 3.0
 # A weekday's revenue is set against the same weekday up to this many weeks before and after.
 _WEEKS_AROUND = 6
 _MIN_WEEKS = 4
+_LONG_PAUSE_DAYS = 60
+_MIN_SEASON_DAYS = 14
 # The median absolute deviation of a normal distribution is its standard deviation over this.
 _MAD_TO_SIGMA = 1.4826
 
 
-def unusual_days(model: Model, period: Period, threshold: float = THRESHOLD) -> DataFrame:
+def unusual_days(
+    model: Model, period: Period | None = None, threshold: float = THRESHOLD
+) -> DataFrame:
     """One row per active store, day and `signal` whose `score` reaches `threshold`.
 
     - `revenue`: far above or below the store's usual for that weekday, silent days included.
     - `cancellations`: a larger share of the day's sales than chance explains.
     - `payment_mix`: payments spread over the methods unlike on other days. `detail` names the
       method that gained most, and `observed` and `expected` are its shares.
+    - `stray_date`: a few sales months away from the store's trading, as from a wrong clock.
+      `observed` is their number, and the score grows with the distance.
+
+    Without a `period`, all dates are read.
     """
-    sales = model.only_active(counted_sales(model[SALES], F.lit(True), period))
-    days = stage(
-        sales.groupBy(*DAY_KEY).agg(
-            F.count("*").alias("sales"),
-            F.count_if(is_cancelled()).alias("cancelled"),
-            F.sum(F.when(in_kpis(), F.col("total"))).alias("revenue"),
-        )
+    sales = model.only_active(counted_sales(model[SALES], F.col("sale_ts").isNotNull(), period))
+    days = sales.groupBy(*DAY_KEY).agg(
+        F.count("*").alias("sales"),
+        F.count_if(is_cancelled()).alias("cancelled"),
+        F.sum(F.when(in_kpis(), F.col("total"))).alias("revenue"),
     )
+    days = stage(_in_seasons(days))
     signals = {
-        "revenue": _revenue_scores(days, period),
+        "revenue": _revenue_scores(days.where("NOT is_stray")),
+        "stray_date": _stray_scores(days),
         "cancellations": _cancellation_scores(days),
         "payment_mix": _payment_mix_scores(model, sales.where(in_kpis())),
     }
@@ -59,27 +67,60 @@ def unusual_days(model: Model, period: Period, threshold: float = THRESHOLD) ->
     return scored.where(F.col("score") >= threshold)
 
 
-def _revenue_scores(days: DataFrame, period: Period) -> DataFrame:
+def _in_seasons(days: DataFrame) -> DataFrame:
+    """Number each store's `season`s between long pauses. A short one beside a real one is stray."""
+    store = Window.partitionBy("tenant_id")
+    by_date = store.orderBy("sale_date")
+    pause = F.datediff("sale_date", F.lag("sale_date").over(by_date))
+    length = F.col("season_days")
+    return (
+        days.withColumn("season", F.count_if(pause > _LONG_PAUSE_DAYS).over(by_date))
+        .withColumn("season_days", F.count("*").over(Window.partitionBy("tenant_id", "season")))
+        .withColumn(
+            "is_stray", (length < _MIN_SEASON_DAYS) & (F.max(length).over(store) >= _MIN_SEASON_DAYS)
+        )
+    )
+
+
+def _stray_scores(days: DataFrame) -> DataFrame:
+    store, trading = Window.partitionBy("tenant_id"), F.when(~F.col("is_stray"), F.col("sale_date"))
+    since = F.datediff("sale_date", F.max(trading).over(store.orderBy("sale_date")))
+    until = F.datediff(F.min(trading).over(store.orderBy(F.desc("sale_date"))), "sale_date")
+    figures = {
+        "detail": F.when(since.isNull(), "early").when(until.isNull(), "late").otherwise("between"),
+        "observed": F.col("sales"),
+        "expected": F.lit(0),
+        "score": THRESHOLD + F.log2(F.least(since, until) / _LONG_PAUSE_DAYS),
+    }
+    return days.withColumns(figures).where("is_stray")
+
+
+def _revenue_scores(days: DataFrame) -> DataFrame:
+    """A season is watched beyond its last sale, up to the last day that the typical store has."""
+    last_days = days.groupBy("tenant_id").agg(F.max("sale_date").alias("day"))
+    today = F.lit(last_days.agg(F.percentile_approx("day", 0.5)).first()[0]).cast("date")
+    last = F.max("sale_date")
+    watched_until = F.greatest(last, F.least(last + _LONG_PAUSE_DAYS, today))
     store = Window.partitionBy("tenant_id")
     nearby = (
-        Window.partitionBy("tenant_id", F.dayofweek("sale_date"))
+        Window.partitionBy("tenant_id", "season", F.dayofweek("sale_date"))
         .orderBy("sale_date")
         .rowsBetween(-_WEEKS_AROUND, _WEEKS_AROUND)
     )
     calendar = (
-        days.groupBy("tenant_id")
+        days.groupBy("tenant_id", "season")
         .agg(
-            F.sequence(F.min("sale_date"), F.lit(period.end)).alias("days"),
+            F.sequence(F.min("sale_date"), watched_until).alias("days"),
             ratio(F.sum(F.abs("revenue")), F.sum("sales")).alias("ticket"),
         )
-        .select("tenant_id", "ticket", F.explode("days").alias("sale_date"))
+        .select("tenant_id", "season", "ticket", F.explode("days").alias("sale_date"))
     )
     gap = root_revenue() - F.col("usual")
     # A quiet store's usual gap is near zero, so the noise is never less than that of one sale.
     noise = F.greatest(_MAD_TO_SIGMA * F.percentile(F.abs(gap), 0.5).over(store), F.sqrt("ticket"))
     detail = F.when(gap > 0, "high").when(F.isnull("sales"), "silent").otherwise("low")
     return (
-        calendar.join(days, DAY_KEY, "left")
+        calendar.join(days.drop("season"), DAY_KEY, "left")
         .withColumn("usual", F.percentile(root_revenue(), 0.5).over(nearby))
         .withColumn("weeks", F.count("*").over(nearby))
         .where(F.col("weeks") >= _MIN_WEEKS)

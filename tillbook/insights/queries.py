@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.defaults import FORECAST_HISTORY, REPORT_PERIOD, RISK_SCORED_FROM, TODAY, TRADING_DAYS
+from tillbook.defaults import FORECAST_HISTORY, REPORT_PERIOD, RISK_SCORED_FROM, TODAY
 from tillbook.insights import (
     anomalies,
     assortment,
@@ -104,5 +104,5 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unusual_store_days(spark: SparkSession, folder: str) -> DataFrame:
-    """The days on which a store's revenue, cancellations or payment mix stand out."""
-    return anomalies.unusual_days(open_model(spark, folder), TRADING_DAYS)
+    """The days on which a store's revenue, cancellations, payment mix or date stand out."""
+    return anomalies.unusual_days(open_model(spark, folder))
