@@ -12,6 +12,10 @@ from tillbook.functions.measures import is_missing
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _HOUR_MINUTE = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
 _SECOND = r":[0-5][0-9](?:\.[0-9]+)?"
+_ISO_MOMENT = (
+    r"\A(?!0000)([0-9]{4})(-?)([0-9]{2})\2([0-9]{2})"
+    r"(?:T([01][0-9]|2[0-3])(?::?([0-5][0-9])(?::?([0-5][0-9])(?:[.,]([0-9]+))?)?)?)?\z"
+)
 
 _ROLLING_DAYS = (7, 15, 30, 90, 180)
 
@@ -34,10 +38,11 @@ def iso_date(text: ColumnOrName) -> Column:
 
 
 def iso_timestamp(text: ColumnOrName) -> Column:
-    """An ISO 8601 date or date-time without zone; anything else is null."""
+    """An ISO 8601 calendar date or date-time without zone, in either format; all else is null."""
     text = as_column(text)
-    readable = text.rlike(rf"\A{_DATE}(?:T{_HOUR_MINUTE}(?:{_SECOND})?)?\z")
-    return F.when(readable, text.try_cast("timestamp_ntz"))
+    parts = F.regexp_replace(text, _ISO_MOMENT, "$1-$3-$4 $5:$6:$7.$8")
+    zeros_added = F.regexp_replace(parts, "(?<=[ :.])(?![0-9])", "0")
+    return F.when(text.rlike(_ISO_MOMENT), zeros_added.try_cast("timestamp_ntz"))
 
 
 def iso_text(moment: ColumnOrName) -> Column:
