@@ -1,49 +1,46 @@
 """Packing source rows into the JSON batches that the server loads."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.extract.backlog import BATCH_SIZE
 from tillbook.extract.cleaning import clean_rows
 from tillbook.functions.columns import choose
 from tillbook.ingest.requests import KEY_FIELD, UPSERT
-from tillbook.operators.ordering import in_order, row_number
-from tillbook.schema import FIELDS, SOURCE_ROW_KEY, STORE_TABLES
+from tillbook.operators.ordering import in_order, running_sum
+from tillbook.schema import FIELDS, STORE_TABLES
+from tillbook.session import stage
 
+# A store's table is packed in lanes of about this many rows, each by one task.
+LANE_ROWS = 100_000
+# Any lane could get all rows, so more lanes would use up the batch numbers. They grow instead.
+_MAX_LANES = 4096
 
-def json_records(source: DataFrame, stores: DataFrame) -> DataFrame:
-    """Each source row of an active store as a JSON `record` of its own table's cleaned fields.
-
-    Nulls are written out, since to the server an absent field means that it did not change.
-    """
-    senders = stores.where("active").select("tenant_id", F.col("tax_id").alias("store_tax_id"))
-    with_nulls = {"ignoreNullFields": "false"}
-    records = {
-        table: F.to_json(F.struct(KEY_FIELD, *fields, "store_tax_id"), with_nulls)
-        for table, fields in FIELDS.items()
-    }
-    stamped = clean_rows(source).join(senders, "tenant_id")
-    return stamped.select(*SOURCE_ROW_KEY, choose("table_name", records).alias("record"))
+_STORE_TABLE = ["tenant_id", "table_name"]
 
 
-def pack_batches(records: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Upsert requests of at most `batch_size` records, each of one store and table.
+def pack_batches(source: DataFrame, stores: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Active stores' `source` rows as upserts of at most `batch_size` records of one table each.
 
-    Within a store, `batch_no` rises from lookups and products over sales to items and payments,
-    and within a table by `row_key`. So of two rows with one key, the higher address is loaded
-    last. `row_keys` tells which source rows a batch holds.
+    Within a store, `batch_no` rises from lookups and products over sales to items and payments.
+    Of two rows with one key, the one at the higher address is loaded last. `row_keys` tells which
+    source rows a batch holds. The numbers come from counts, so the records are shuffled only once.
     """
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
-    load_order = F.array_position(F.lit(list(STORE_TABLES)), F.col("table_name"))
-    numbered = in_order(records, [], ["tenant_id", load_order, "row_key"], number=row_number())
+    lane = [*_STORE_TABLE, "lane"]
+    place = F.row_number().over(Window.partitionBy(*lane).orderBy("row_key")) - 1
     return (
-        numbered.groupBy("tenant_id", "table_name", F.expr(f"(number - 1) DIV {batch_size}"))
-        .agg(F.sort_array(F.collect_list(F.struct("number", "row_key", "record"))).alias("rows"))
+        clean_rows(source)
+        .join(_numbering(source, stores, batch_size), _STORE_TABLE)
+        .withColumn("lane", F.pmod(F.xxhash64(KEY_FIELD), "numbering.lanes"))
+        .select(*lane, "numbering.*", "row_key", _json_record().alias("record"))
+        .withColumn("place", place)
+        .groupBy(*lane, F.expr(f"first + place DIV {batch_size} * lanes + lane AS batch_no"))
+        .agg(F.sort_array(F.collect_list(F.struct("row_key", "record"))).alias("rows"))
         .select(
-            F.col("rows")[0]["number"].alias("batch_no"),
-            "tenant_id",
-            "table_name",
+            "batch_no",
+            *_STORE_TABLE,
             F.lit(UPSERT).alias("op"),
             F.concat(F.lit("["), F.array_join("rows.record", ","), F.lit("]")).alias("body"),
             F.col("rows.row_key").alias("row_keys"),
@@ -51,6 +48,28 @@ def pack_batches(records: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     )
 
 
+def _numbering(source: DataFrame, stores: DataFrame, batch_size: int) -> DataFrame:
+    """For each active store's table: its lanes, and the first of enough batch numbers for them."""
+    senders = stores.where("active").selectExpr("tenant_id", "tax_id AS store_tax_id")
+    sizes = source.groupBy(*_STORE_TABLE).count().join(senders, "tenant_id")
+    lanes = f"least(ceil(count / {LANE_ROWS}), {_MAX_LANES}) AS lanes"
+    sizes = sizes.selectExpr("*", lanes, f"lanes * ceil(count / {batch_size}) AS room")
+    load_order = F.array_position(F.lit(list(STORE_TABLES)), F.col("table_name"))
+    ranged = in_order(sizes, [], ["tenant_id", load_order], end=running_sum("room"))
+    numbering = "struct(lanes, end - room + 1 AS first) AS numbering"
+    return stage(ranged.selectExpr(*_STORE_TABLE, "store_tax_id", numbering))
+
+
+def _json_record() -> Column:
+    """A row's own fields, with its nulls: to the server, an absent field did not change."""
+    with_nulls = {"ignoreNullFields": "false"}
+    records = {
+        table: F.to_json(F.struct(KEY_FIELD, *fields, "store_tax_id"), with_nulls)
+        for table, fields in FIELDS.items()
+    }
+    return choose("table_name", records)
+
+
 def batched_rows(batches: DataFrame) -> DataFrame:
     """The key of each source row that `batches` hold."""
     keys = batches.select("tenant_id", "table_name", F.explode("row_keys").alias("row_key"))

@@ -42,8 +42,8 @@ def deliver_pending(
     source: DataFrame, stores: DataFrame, outbox: Outbox, cutoff: date, batch_size: int
 ) -> DataFrame:
     """Write active stores' sendable rows as JSON batches; return the keys found in the files."""
-    records = batches.json_records(backlog.sendable_rows(source, cutoff), stores)
-    return batches.batched_rows(outbox.deliver(batches.pack_batches(records, batch_size)))
+    packed = batches.pack_batches(backlog.sendable_rows(source, cutoff), stores, batch_size)
+    return batches.batched_rows(outbox.deliver(packed))
 
 
 @removes_its_stages
