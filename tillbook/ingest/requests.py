@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.json_text import holds_string, sealed_records, unseal
 from tillbook.schema import COLUMNS, SALES, STORE_TABLES
+from tillbook.session import stage
 
 UPSERT = "upsert"
 DELETE = "delete"
@@ -160,7 +161,11 @@ def field_values(batches: DataFrame) -> DataFrame:
 
     An absent field has no row, and a null one has a null `value`.
     """
-    records = unpack_records(parse_requests(batches.where(upserts_to(*STORE_TABLES)).distinct()))
+    upserts = batches.where(upserts_to(*STORE_TABLES))
+    # Staged, the repeated numbers show how few they are, and only their bodies are shuffled.
+    repeated = stage(upserts.groupBy("batch_no").count().where("count > 1"))
+    single, copies = (upserts.join(repeated, "batch_no", how) for how in ("left_anti", "left_semi"))
+    records = unpack_records(parse_requests(single.unionByName(copies.distinct())))
     return records.select("*", F.explode("fields").alias("field", "value")).select(
         "batch_no", "position", "field", "tenant_id", "table_name", "value"
     )
