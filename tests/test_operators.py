@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support.comparing import bag, by_key
 from tillbook import open_model
 from tillbook.defaults import REPORT_PERIOD
-from tillbook.operators import frames, ordering, sales
+from tillbook.operators import ordering, sales
 from tillbook.operators.components import tied_together
 from tillbook.operators.periods import TiledPeriods
 from tillbook.schema import ITEMS, SALES
@@ -95,9 +95,8 @@ def test_components_follow_long_chains_and_stay_in_scope(spark):
     assert bag(roots) == Counter(expected)
 
 
-@pytest.mark.parametrize("most_stores", [0, 100], ids=["too many to broadcast", "broadcast"])
+@pytest.mark.parametrize("most_stores", [2, 100], ids=["too many to broadcast", "broadcast"])
 def test_ruling_lines_out_early_loses_none(spark, mixed_folder, monkeypatch, most_stores):
-    monkeypatch.setattr(frames, "SMALL_BYTES", 0)
     monkeypatch.setattr(sales, "MAX_BROADCAST_STORES", most_stores)
     model = open_model(spark, mixed_folder)
     counted = sales.counted_sales(model[SALES], sales.is_live(), REPORT_PERIOD)
@@ -119,7 +118,7 @@ def test_every_day_of_a_period_is_counted_once(spark):
     )
 
     tiled = TiledPeriods(wanted, ["tenant_id"])
-    counts = tiled.combine(tiled.assign(dated), [F.count("*")])
+    counts = tiled.combine(dated.withColumn("days", F.lit(1)), [F.sum("days").alias("days")])
 
     expected = [(*period, sum(period[1] <= day <= period[2] for day in days)) for period in periods]
     assert bag(counts) == Counter(row for row in expected if row[0] == "a" and row[-1])

@@ -5,7 +5,8 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 
-SMALL_BYTES = 32 * 2**20
+# Spark gives a scan no task for less than this.
+_MIN_SPLIT_BYTES = 4 * 2**20
 _MIN_TASK_BYTES = 256 * 2**10
 
 
@@ -14,20 +15,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def _estimated_bytes(scan: DataFrame) -> int:
-    return scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
-def is_small(scan: DataFrame) -> bool:
-    """Whether Spark expects so few bytes that setting up a job costs more than reading them."""
-    return _estimated_bytes(scan) < SMALL_BYTES
-
-
 def spread(scan: DataFrame) -> DataFrame:
-    """Before costly work per row, share a small scan, which gets a task or two, among the cores."""
+    """Before costly work per row, share a scan among the cores if it would leave most idle."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, _estimated_bytes(scan) // _MIN_TASK_BYTES)
-    return scan.repartition(tasks) if tasks > 1 and is_small(scan) else scan
+    size = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    return scan.repartition(tasks) if tasks > 1 and size < cores * _MIN_SPLIT_BYTES else scan
 
 
 def join_summary(

@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import Period
 from tillbook.functions.measures import measure
 from tillbook.model import Model
-from tillbook.operators.frames import is_small
 from tillbook.schema import MEASURES, NO, ROW_KEY, SALE_KEY, SALE_TABLES, SALES, YES
-from tillbook.session import pin
 
 # The payment method under which change given back to the customer is booked.
 CHANGE_METHOD = "TROCO"
@@ -61,9 +59,7 @@ def lines_of(
 
     Say `all_dates` if `sales` span the whole history, so that no pass is spent on ruling lines out.
     """
-    lines = model[table]
-    if not all_dates and not is_small(lines):
-        lines = _within_id_ranges(lines, sales)
+    lines = model[table] if all_dates else _within_id_ranges(model[table], sales)
     return typed(lines.join(sales.select(*SALE_KEY, *sale_columns), SALE_KEY), table)
 
 
@@ -71,16 +67,14 @@ def _within_id_ranges(lines: DataFrame, sales: DataFrame) -> DataFrame:
     """Drop, before any shuffle, lines whose sale number is outside those of their store's `sales`.
 
     Lines have no date, but stores number their sales in order. So this leaves little more than the
-    period's own lines, and it can never drop one that would have matched.
+    period's own lines, and it can never drop one that would have matched. The limit bounds the
+    broadcast; the lines of any further stores just go on to the join.
     """
     number = F.col("sale_id").try_cast("bigint")
-    ranges = pin(
-        sales.groupBy("tenant_id").agg(F.min(number).alias("low"), F.max(number).alias("high"))
-    )
-    if ranges.count() > MAX_BROADCAST_STORES:
-        return lines
+    ranges = sales.groupBy("tenant_id").agg(F.min(number).alias("low"), F.max(number).alias("high"))
+    bounded = F.broadcast(ranges.limit(MAX_BROADCAST_STORES))
     possible = F.coalesce(number.between(F.col("low"), F.col("high")), F.lit(True))
-    return lines.join(F.broadcast(ranges), "tenant_id").where(possible).select(*lines.columns)
+    return lines.join(bounded, "tenant_id", "left").where(possible).select(*lines.columns)
 
 
 def without_sales(model: Model, removed: DataFrame) -> dict[str, DataFrame]:

@@ -21,7 +21,7 @@ from tillbook.functions.measures import (
 )
 from tillbook.model import Model
 from tillbook.operators.frames import join_summary, union_all
-from tillbook.operators.periods import PERIOD_COLUMNS, TiledPeriods
+from tillbook.operators.periods import PERIOD_COLUMNS, TiledPeriods, span_of
 from tillbook.operators.sales import counted_sales, in_kpis, is_live, lines_of
 from tillbook.schema import ITEMS, PRODUCT_KEY, PRODUCTS, SALES
 
@@ -103,23 +103,28 @@ def store_kpis_by_units(model: Model, period: Period) -> DataFrame:
     return _with_kpis(_store_totals(model, is_live(), period), ["tenant_id"], items="units")
 
 
+def _daily_parts(model: Model, span: Period) -> DataFrame:
+    return _parts(model, counted_sales(model[SALES], in_kpis(), span), ["sale_date"])
+
+
 def period_kpis(model: Model, periods: DataFrame) -> DataFrame:
     """Add to each row of `periods` the KPIs of its `tenant_id`, `start_date` and `end_date`.
 
-    The sales are read once, however many periods overlap.
+    Each sale and item is added up once, into its day, however many periods overlap.
     """
     tiled = TiledPeriods(periods, ["tenant_id"])
-    sales = tiled.assign(counted_sales(model[SALES], in_kpis()))
-    totals = tiled.combine(_parts(model, sales, ["block"]), _combined())
+    totals = tiled.combine(_daily_parts(model, tiled.span), _combined())
     return _with_kpis(join_summary(periods, totals, tiled.key, "left"), periods.columns)
 
 
 def named_period_kpis(model: Model, today: date) -> DataFrame:
-    """The KPIs of every active store for each named period."""
-    bounds = named_periods(F.lit(today))
-    named = F.array(*(span.withField("period", F.lit(name)) for name, span in bounds.items()))
-    periods = model.active_stores().select("tenant_id", F.inline(named))
-    return period_kpis(model, periods.select("tenant_id", "period", *PERIOD_COLUMNS))
+    """The KPIs of every active store for each named period, from its totals per day."""
+    bounds, key = named_periods(F.lit(today)), ["tenant_id", "period", *PERIOD_COLUMNS]
+    named = F.inline(F.array(*(span.withField("period", F.lit(n)) for n, span in bounds.items())))
+    days = _daily_parts(model, span_of(model.spark.sql("SELECT 1").select(named)))
+    held = days.select("*", named).where("sale_date BETWEEN start_date AND end_date")
+    totals = held.groupBy(*key).agg(*_combined())
+    return _with_kpis(model.active_stores().select("*", named).join(totals, key, "left"), key)
 
 
 def portfolio_kpis(model: Model, period: Period) -> DataFrame:

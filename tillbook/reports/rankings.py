@@ -67,7 +67,7 @@ def _type_bit(name: str) -> int:
 
 def _facts(model: Model, sales: DataFrame, types: Sequence[str], by: Sequence[str] = ()) -> _Facts:
     """Facts that several of `types` need are staged, so that they are prepared only once."""
-    sales = sales.select(*SALE_KEY, *_SALE_COLUMNS, *by, "total")
+    sales = sales.select(*SALE_KEY, *dict.fromkeys([*_SALE_COLUMNS, *by]), "total")
     if len(set(types) - set(_PRODUCT_TYPES)) > 1:
         sales = stage(sales)
     items = lines_of(model, ITEMS, _needed(sales, [*_PRODUCT_TYPES, "seller"]), *by)
@@ -233,11 +233,12 @@ def period_rankings(model: Model, wanted: DataFrame, limit: int) -> DataFrame:
     periods = TiledPeriods(wanted, ["tenant_id", "report_type"])
     own_bit = choose("report_type", {name: F.lit(_type_bit(name)) for name in REPORT_TYPES})
     asked_for = F.bit_or(own_bit).alias("asked_for")
-    sales = periods.assign(counted_sales(model[SALES], in_rankings()), asked_for)
-    facts = _facts(model, sales, REPORT_TYPES, ["block", "asked_for"])
-    by_block = _labelled(facts, REPORT_TYPES).where(own_bit.bitwiseAND(F.col("asked_for")) != 0)
-    # A sale lies in only one block of a period, so even counts of distinct sales add up.
-    totals = pin(periods.combine(by_block, _sums(), ["label"]))
+    sales = counted_sales(model[SALES], in_rankings(), periods.span)
+    sales = sales.join(stage(periods.days_in_use(sales, asked_for)), ["tenant_id", "sale_date"])
+    facts = _facts(model, sales, REPORT_TYPES, ["sale_date", "asked_for"])
+    by_day = _labelled(facts, REPORT_TYPES).where(own_bit.bitwiseAND(F.col("asked_for")) != 0)
+    # A sale lies on only one day, so even counts of distinct sales add up.
+    totals = pin(periods.combine(by_day, _sums(), ["label"]))
 
     def totals_of(types: list[str]) -> DataFrame:
         return totals.where(F.col("report_type").isin(types))
