@@ -18,6 +18,7 @@ from tillbook.llm.tables import settle
 from tillbook.operators.ordering import top_k
 
 _DIMENSIONS_AT_ONCE = 16
+_LEADERS_PER_PLACE = 8
 _EXACT_IN_DOUBLES = 2.0**52
 _LARGEST_SQUARED_NORM = 2.0**62
 _ROUNDING_MARGIN = 1e-9
@@ -123,9 +124,10 @@ def _survivors(
     for remaining_norm in query_norms[1:]:
         scores += query[:_DIMENSIONS_AT_ONCE] @ stored[:_DIMENSIONS_AT_ONCE]
         query, stored, norms = query[_DIMENSIONS_AT_ONCE:], stored[_DIMENSIONS_AT_ONCE:], norms[1:]
-        if np.count_nonzero(hopeful) > k:
-            leaders = np.argpartition(np.where(hopeful, scores, -np.inf), -k)[-k:]
-            to_beat = (scores[leaders] + query @ stored[:, leaders]).min()
+        if (tried := min(np.count_nonzero(hopeful), _LEADERS_PER_PLACE * k)) > k:
+            # The leaders so far are scored in full, and the k-th of them must be beaten.
+            leaders = np.argpartition(np.where(hopeful, scores, -np.inf), -tried)[-tried:]
+            to_beat = np.sort(scores[leaders] + query @ stored[:, leaders])[-k]
             hopeful = hopeful & (scores + remaining_norm * norms[0] >= to_beat - margin)
         # Copying the survivors together pays once they are a minority.
         if 4 * np.count_nonzero(hopeful) < len(hopeful):
