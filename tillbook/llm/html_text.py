@@ -66,7 +66,7 @@ def labelled_blocks(pages: Iterable[str] | None = None) -> list[tuple[Features,
 
 
 def train_tree(table: Sequence[tuple[Features, bool]], max_depth: int = 7) -> Split | bool:
-    """Grow a tree by the splits of least Gini impurity. A tie, or no rows at all, means content."""
+    """Grow a tree by the splits of least entropy. A tie, or no rows at all, means content."""
     labels = np.array([label for _, label in table], bool)
     values = np.array([features for features, _ in table], float)
     return _grown(values.reshape(len(table), len(Features._fields)), labels, max_depth)
@@ -120,14 +120,15 @@ def _features(blocks: list[Block]) -> list[Features]:
 
 
 def _grown(values: np.ndarray, labels: np.ndarray, depth: int) -> Split | bool:
-    def impurity(some: np.ndarray) -> float:
-        return some.sum() * (~some).sum() / len(some)
+    def entropy(some: np.ndarray) -> float:
+        counts = np.unique(some, return_counts=True)[1]
+        return counts @ np.log(len(some) / counts)
 
     majority = bool(2 * labels.sum() >= len(labels))
     if depth == 0 or labels.all() or not labels.any():
         return majority
     splits = [
-        (impurity(labels[column <= cut]) + impurity(labels[column > cut]), feature, cut)
+        (entropy(labels[column <= cut]) + entropy(labels[column > cut]), feature, cut)
         for feature, column in enumerate(values.T)
         for cut in np.convolve(np.unique(column), [0.5, 0.5])[1:-1]
     ]
