@@ -120,7 +120,7 @@ def _responses(filters: np.ndarray, chunks: np.ndarray) -> np.ndarray:
 
 
 def _described(network: ByteNetwork, pooled: np.ndarray) -> np.ndarray:
-    return np.maximum(np.einsum("cf,fh->ch", pooled, network.hidden) + network.hidden_bias, 0)
+    return np.tanh(np.einsum("cf,fh->ch", pooled, network.hidden) + network.hidden_bias)
 
 
 def _judged(network: ByteNetwork, means: np.ndarray) -> np.ndarray:
@@ -152,7 +152,7 @@ def _gradient(network: ByteNetwork, texts: Sequence[np.ndarray], labels: np.ndar
     means = np.add.reduceat(described, np.cumsum(counts) - counts) / counts[:, None]
 
     errors = (_judged(network, means) - labels) / len(labels)
-    by_unit = np.repeat(errors / counts, counts)[:, None] * network.output * (described > 0)
+    by_unit = np.repeat(errors / counts, counts)[:, None] * network.output * (1 - described**2)
     by_filter = np.einsum("ch,fh->cf", by_unit, network.hidden)
     # Max-pooling hands a filter's gradient only to the bytes under its strongest response.
     peaks, filters = (responses == pooled).argmax(axis=0), np.zeros(network.filters.shape)
@@ -169,7 +169,7 @@ def _fit(texts: Sequence[np.ndarray], labels: np.ndarray, steps: int, seed: int)
     initial = (
         random.normal(0, 0.1, (_FILTER_WIDTH, 256, _FILTERS)),
         random.normal(0, _FILTERS**-0.5, (_FILTERS, _HIDDEN_UNITS)),
-        np.full(_HIDDEN_UNITS, 0.5),
+        np.zeros(_HIDDEN_UNITS),
         np.zeros(_HIDDEN_UNITS),
         np.full(1, 2.0),
     )
