@@ -94,5 +94,15 @@ def test_cut_texts_stay_valid_and_keep_their_columns(spark):
     assert bag(kept) == bag(with_clashing_columns(table(spark, expected)))
 
 
+def test_a_short_passage_is_cut_once_it_has_over_fifty_words(spark):
+    fifty = " ".join(f"a{number:03d}" for number in range(50))
+    longer = " ".join(f"b{number:03d}" for number in range(51))
+    texts = [f"{edge}{passage}{edge}" for passage in (fifty, longer) for edge in "<>"]
+
+    kept = drop_repeated_passages(table(spark, enumerate(texts)))
+
+    assert sorted(kept.collect()) == list(enumerate([*texts[:2], "<<", ">>"]))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert cut(spark, []) == []

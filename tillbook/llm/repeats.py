@@ -14,10 +14,11 @@ Hashes only decide where a window is sorted. Whether it repeats is decided on it
 """
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import (
@@ -34,7 +35,9 @@ from tillbook.llm.tables import free_name, settle, text_key, utf8
 from tillbook.operators.frames import union_all
 
 PASSAGE_BYTES = 400
+PASSAGE_WORDS = 51
 
+_MAX_PIECES = 2048
 _FIRST_DEPTH = 8
 _NARROWING = 16
 _SORTED_BYTES, _CUT_BYTES = 2**16, 2**22
@@ -43,7 +46,10 @@ _PIECES = f"{_PLACE}, piece binary"
 
 
 def with_repeats_cut(
-    documents: DataFrame, length: int = PASSAGE_BYTES, max_pieces: int = 2048, column: str = "cut"
+    documents: DataFrame,
+    length: int = PASSAGE_BYTES,
+    max_pieces: int = _MAX_PIECES,
+    column: str = "cut",
 ) -> DataFrame:
     """Set `column` to what is left of each `text` without the strings that occur twice.
 
@@ -55,39 +61,58 @@ def with_repeats_cut(
     the other bytes. Every row stays with all its other columns; `doc_id` may be null or repeat.
     A bucket of more than about `max_pieces` pieces is split, which does not change the result.
     """
-    if length < 1:
-        raise ValueError("length must be at least 1")
+
+    def cut_text(text: pa.Scalar, found: pa.Scalar) -> tuple[list, bytes | None]:
+        runs = _maximal_runs(found)
+        return runs, b"".join(_outside(text.as_py(), runs)) if runs else None
 
     @F.arrow_udf("struct<spans: array<struct<start: int, stop: int>>, kept: binary>")
     def cut_spans(texts: pa.Array, found: pa.Array) -> pa.Array:
         kind = pa.struct([("spans", found.type), ("kept", texts.type)])
-        return pa.array([_cut(*row) for row in zip(texts, found)], kind)
+        return pa.array(list(map(cut_text, texts, found)), kind)
 
-    key, found = free_name(documents, f"{column}_key"), free_name(documents, f"{column}_spans")
-    repeats = _repeated_spans(documents, length, max_pieces).toDF(key, found)
-    joined = documents.withColumn(key, text_key()).join(repeats, key, "left")
+    found = free_name(documents, f"{column}_spans")
     # Only the texts that lose something are handed to Python.
     touched, text = F.col(found).isNotNull(), utf8("text")
     cut = cut_spans(F.when(touched, text), found)
     cut = F.when(touched, cut).otherwise(cut.withField("kept", text))
-    return joined.withColumn(column, cut).drop(key, found)
+    return _with_spans(documents, length, max_pieces, found).withColumn(column, cut).drop(found)
 
 
-def drop_repeated_passages(documents: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
-    """The rows with the spans of `with_repeats_cut` taken out of their `text`.
+def drop_repeated_passages(
+    documents: DataFrame,
+    min_bytes: int = PASSAGE_BYTES,
+    min_words: int = PASSAGE_WORDS,
+    length: int = PASSAGE_BYTES // 2,
+) -> DataFrame:
+    """The rows with every repeated passage of `min_bytes` or of `min_words` cut from their `text`.
 
-    A character that a span splits goes with it. A row is dropped if cutting leaves only white
-    space. Rows that lose nothing stay as they are, null and empty texts too.
+    A passage is a span that `with_repeats_cut` finds at this `length`. A character that it splits
+    goes with it. A row is dropped if cutting leaves only white space. Rows that lose nothing stay
+    as they are, null and empty texts too, and so do all other columns.
     """
-    name = free_name(documents, "cut")
-    cut = F.col(name)
-    untouched = F.size(cut["spans"]) == 0
-    remainder = _as_text(F.when(~untouched, cut["kept"]), cut["spans"])
+
+    def is_passage(span: bytes) -> bool:
+        return len(span) >= min_bytes or len(span.split()) >= min_words
+
+    def remainder(text: bytes | None, found: pa.Scalar) -> str | None:
+        runs = [run for run in _maximal_runs(found) if is_passage(text[slice(*run)])]
+        # Each part is decoded alone, so that halves of two characters never form a third.
+        return text and "".join(part.decode(errors="ignore") for part in _outside(text, runs))
+
+    @F.arrow_udf("string")
+    def remainders(texts: pa.Array, found: pa.Array) -> pa.Array:
+        return pa.array(list(map(remainder, texts.to_pylist(), found)), pa.string())
+
+    found = free_name(documents, "spans")
+    touched = F.col(found).isNotNull()
+    # Marked so that the filter on its result is not pushed below it, which would run it twice.
+    cut = remainders.asNondeterministic()(F.when(touched, utf8("text")), found)
     return (
-        with_repeats_cut(documents, length, column=name)
-        .withColumn("text", F.when(untouched, F.col("text")).otherwise(remainder))
-        .where(untouched | F.col("text").rlike(r"\S"))
-        .drop(name)
+        _with_spans(documents, length, _MAX_PIECES, found)
+        .withColumn("text", F.coalesce(cut, "text"))
+        .where(~touched | F.col("text").rlike(r"\S"))
+        .drop(found)
     )
 
 
@@ -120,6 +145,15 @@ def shared_suffixes(data: np.ndarray, offsets: np.ndarray, length: int) -> np.nd
         order = np.argsort(keys, kind="stable")
 
 
+def _with_spans(documents: DataFrame, length: int, max_pieces: int, column: str) -> DataFrame:
+    """Add each text's repeated spans as `column`, null if it has none."""
+    if length < 1:
+        raise ValueError("length must be at least 1")
+    key = free_name(documents, f"{column}_key")
+    repeats = _repeated_spans(documents, length, max_pieces).toDF(key, column)
+    return documents.withColumn(key, text_key()).join(repeats, key, "left").drop(key)
+
+
 def _repeated_spans(documents: DataFrame, length: int, max_pieces: int) -> DataFrame:
     """The key of each text that repeats something, with spans that may overlap."""
     texts = documents.select(text_key().alias("key"), utf8("text").alias("text"))
@@ -285,33 +319,15 @@ def _repeats_in(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
     )
 
 
-def _cut(text: pa.Scalar, found: pa.Scalar) -> tuple[list[tuple[int, int]], bytes | None]:
-    """Merge one text's spans into maximal runs, and take them out."""
+def _maximal_runs(found: pa.Scalar) -> list[tuple[int, int]]:
+    """Merge those of one text's spans that overlap or touch."""
     if not found.is_valid:
-        return [], None
+        return []
     starts, stops = (np.sort(bounds.to_numpy()) for bounds in found.values.flatten())
     opens = np.append(True, starts[1:] > stops[:-1])
-    starts, stops, text = starts[opens].tolist(), stops[np.roll(opens, -1)].tolist(), text.as_py()
-    kept = b"".join(text[a:b] for a, b in zip([0, *stops], [*starts, len(text)]))
-    return list(zip(starts, stops)), kept
-
+    return list(zip(starts[opens].tolist(), stops[np.roll(opens, -1)].tolist()))
 
-def _as_text(kept: Column, removed: Column) -> Column:
-    """Decode each kept stretch alone, so that halves of two characters never form a third."""
 
-    def decode(data: bytes | None, gaps: list[dict]) -> str | None:
-        if data is None:
-            return None
-        seams, gone = [0], 0
-        for gap in gaps:
-            seams.append(gap["start"] - gone)
-            gone += gap["stop"] - gap["start"]
-        parts = zip(seams, [*seams[1:], len(data)])
-        return "".join(data[a:b].decode(errors="ignore") for a, b in parts)
-
-    @F.arrow_udf("string")
-    def decode_kept(texts: pa.Array, gaps: pa.Array) -> pa.Array:
-        return pa.array(map(decode, texts.to_pylist(), gaps.to_pylist()), pa.string())
-
-    # Marked so that the filter on its result is not pushed below it, which would run it twice.
-    return decode_kept.asNondeterministic()(kept, removed)
+def _outside(text: bytes, runs: list[tuple[int, int]]) -> Iterator[bytes]:
+    bounds = [0, *chain.from_iterable(runs), len(text)]
+    return (text[first:end] for first, end in zip(bounds[::2], bounds[1::2]))
