@@ -27,7 +27,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut all passages of 400 bytes that occur twice, and drop the rows that this empties.
+    """Cut all repeated passages of over 50 words or 400 bytes, and drop the rows left empty.
 
     `n_chars` is counted anew, and is null for a null text.
     """
