@@ -28,7 +28,8 @@ def test_tiles_and_pruning_lose_nothing(spark, largest, dimensions):
     stored = list(enumerate(vectors.tolist()))
     asked = stored[::7]
 
-    found = top_inner_products(table(spark, asked, VECTOR), table(spark, stored, VECTOR), 5, 20, 110)
+    sides = table(spark, asked, VECTOR), table(spark, stored, VECTOR)
+    found = top_inner_products(*sides, 5, query_block_rows=20, candidate_block_rows=110)
 
     assert sorted(found.collect()) == brute_force(asked, stored, 5)
 

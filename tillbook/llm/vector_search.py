@@ -17,7 +17,7 @@ from tillbook.llm.arrays import expand
 from tillbook.llm.tables import settle
 from tillbook.operators.ordering import top_k
 
-_DIMENSIONS_AT_ONCE = 16
+_FEWEST_DIMENSIONS, _MOST_DIMENSIONS = 8, 32
 _LEADERS_PER_PLACE = 8
 _EXACT_IN_DOUBLES = 2.0**52
 _LARGEST_SQUARED_NORM = 2.0**62
@@ -85,10 +85,19 @@ def _by_dimension(rows: pa.Table) -> np.ndarray:
     return matrix
 
 
+def _block_starts(dimensions: int) -> np.ndarray:
+    """Blocks of dimensions shrink towards the end, where the bounds rule out the most."""
+    starts, at = [], 0
+    while at < dimensions:
+        starts.append(at)
+        at += min(max((dimensions - at) // 2, _FEWEST_DIMENSIONS), _MOST_DIMENSIONS)
+    return np.array(starts, int)
+
+
 def _remaining_norms(matrix: np.ndarray) -> np.ndarray:
     """For each block of dimensions, every vector's norm over that block and all later ones."""
     mass = np.square(matrix, dtype=np.float64)
-    return np.sqrt(np.cumsum(mass[::-1], axis=0)[::-_DIMENSIONS_AT_ONCE])
+    return np.sqrt(np.cumsum(mass[::-1], axis=0)[::-1][_block_starts(len(matrix))])
 
 
 def _search(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
@@ -121,9 +130,9 @@ def _survivors(
     """The columns of `stored` that no bound rules out of the best `k`, with their exact scores."""
     alive, scores = np.arange(len(hopeful)), np.zeros(len(hopeful), stored.dtype)
     margin = _ROUNDING_MARGIN * query_norms.max(initial=0) * norms[:1].max(initial=0)
-    for remaining_norm in query_norms[1:]:
-        scores += query[:_DIMENSIONS_AT_ONCE] @ stored[:_DIMENSIONS_AT_ONCE]
-        query, stored, norms = query[_DIMENSIONS_AT_ONCE:], stored[_DIMENSIONS_AT_ONCE:], norms[1:]
+    for step, remaining_norm in zip(np.diff(_block_starts(len(query))), query_norms[1:]):
+        scores += query[:step] @ stored[:step]
+        query, stored, norms = query[step:], stored[step:], norms[1:]
         if (tried := min(np.count_nonzero(hopeful), _LEADERS_PER_PLACE * k)) > k:
             # The leaders so far are scored in full, and the k-th of them must be beaten.
             leaders = np.argpartition(np.where(hopeful, scores, -np.inf), -tried)[-tried:]
