@@ -47,4 +47,5 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 def sample_rows(folder: Path, name: str, *columns: str) -> list[tuple]:
     """Some columns of a sample table, as plain tuples."""
-    return list(zip(*pq.read_table(folder / f"{name}.parquet").select(columns).to_pydict().values()))
+    sample = pq.read_table(folder / f"{name}.parquet").select(columns)
+    return list(zip(*sample.to_pydict().values()))

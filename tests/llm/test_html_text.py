@@ -26,7 +26,7 @@ def extracted(spark, *pages: str | None) -> list[str]:
 
 def test_layouts_that_the_tree_has_not_seen(spark):
     layouts = [
-        f"<header>{CHATTER}</header><main><article>{STORY}</article><aside>{CHATTER}</aside></main>",
+        f"<header>{CHATTER}</header><main><article>{STORY}</article><aside>{CHATTER}</aside>",
         f"<div class='x1'>{CHATTER}</div><article>{STORY}<form>{CHATTER}</form></article>{CHATTER}",
         f"<article>{STORY}<section class='readerComments'><article>{CHATTER}</article></section>",
         f"<div id=nav>{LINKS}</div><div id=content>{STORY}</div><div id=sidebar>{CHATTER}</div>",
@@ -52,7 +52,10 @@ def test_held_out_blocks_are_classified_well():
 @pytest.mark.parametrize(
     ("markup", "blocks"),
     [
-        ("<P>a<B>b</B> \t c<BR/>d<p>&lt;e&gt;&nbsp;&#233;&#xE9;&amp;amp;", ["ab c d", "<e> éé&amp;"]),
+        (
+            "<P>a<B>b</B> \t c<BR/>d<p>&lt;e&gt;&nbsp;&#233;&#xE9;&amp;amp;",
+            ["ab c d", "<e> éé&amp;"],
+        ),
         ("<script>if (a<b) x='</p>'</SCRIPT >a<style>p{}</style><!-- <p>no -->b", ["ab"]),
         ("<p title='a > b'>1 < 2 and 3 > 2</i></div>", ["1 < 2 and 3 > 2"]),
         ("<div hidden><div>no</div>no</div><p style='display: none'>no<p>yes<svg/>!", ["yes!"]),

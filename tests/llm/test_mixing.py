@@ -21,7 +21,7 @@ def numbered_words(doc_id: int, size: int) -> str:
 @pytest.mark.parametrize("size", [1, 2, 3, 16, 17, 1000])
 def test_indexes_are_permuted(size):
     def mapped(seed: int) -> list[int]:
-        return permuted(np.arange(size + 1), np.full(size + 1, size), np.full(size + 1, seed)).tolist()
+        return permuted(*np.broadcast_arrays(np.arange(size + 1), size, seed)).tolist()
 
     assert sorted(mapped(-5)) == list(range(size + 1)) and mapped(-5)[-1] == size
     assert size < 16 or sorted(mapped(1)) != mapped(1) != mapped(2)

@@ -1,5 +1,6 @@
 """SimHash classes and the Hamming search, against comparing every two fingerprints."""
 
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -65,7 +66,8 @@ def test_crowded_buckets_and_unequal_thresholds_lose_no_link(spark, distance, pa
 
     groups = hamming.hamming_groups(rows, distance, partitions, tile_rows=30).collect()
 
-    assert lowest_reachable(prints, groups) == lowest_reachable(prints, near_pairs(prints, distance))
+    expected = lowest_reachable(prints, near_pairs(prints, distance))
+    assert lowest_reachable(prints, groups) == expected
 
 
 def test_thresholds_are_the_cheapest_that_miss_nothing():
@@ -99,7 +101,8 @@ def test_null_and_repeated_ids_keep_their_rows_and_one_row_of_each_class_stays(s
 
     classes, kept = near_duplicate_classes(documents), drop_near_duplicates(documents)
 
-    expected = {(5, 4): 1, (4, 4): 1, (None, 4): 1, (6, 6): 3, (7, 7): 1, (8, 7): 1, (None, None): 2}
+    expected = Counter([(5, 4), (4, 4), (None, 4), (7, 7), (8, 7)]) + Counter([(6, 6)] * 3)
+    expected[None, None] = 2
     assert bag(classes, "doc_id", "component_id") == expected
     assert kept.columns == documents.columns
     assert bag(kept, "doc_id", "key") == {(doc_id, "own"): 1 for doc_id in (4, 6, 7, None)}

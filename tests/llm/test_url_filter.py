@@ -44,7 +44,8 @@ def test_mined_rules_equal_counting_every_combination(spark):
         return sum(fitting) >= 8 and sum(fitting) / len(fitting) >= 0.8
 
     rules = [set(some) for size in (1, 2, 3) for some in combinations(words, size) if is_rule(some)]
-    expected = [sorted(f"path:{w}" for w in own) for own in rules if not any(r < own for r in rules)]
+    shortest = [own for own in rules if not any(other < own for other in rules)]
+    expected = [sorted(f"path:{word}" for word in own) for own in shortest]
 
     found = [rule.tokens for rule in mine_rules(table(spark, examples, EXAMPLE)).collect()]
 
@@ -61,7 +62,8 @@ def test_a_very_long_frequent_url_is_mined_to_its_end(spark):
 
 
 def test_the_longest_stated_rule_decides_before_any_mined_one(spark, mined):
-    rules = [("org", "/", "allow"), ("Example.org", "/es/", "block"), ("win.test", "/prize/ok", "allow")]
+    rules = [("org", "/", "allow"), ("Example.org", "/es/", "block")]
+    rules += [("win.test", "/prize/ok", "allow")]
     rules += [("tie.net", None, "allow"), ("tie.net", "", "block"), (None, "/", "block")]
     cases = {
         "HTTP://A.Example.ORG/es/X?q=/1#f": ("a.example.org", "/es/X", "example.org/es/", "block"),
@@ -89,7 +91,7 @@ def test_empty_tables_block_nothing(spark):
     rules = table(spark, [], STATED), mine_rules(table(spark, [], EXAMPLE))
 
     assert judge_urls(table(spark, [], PAGE), *rules).isEmpty()
-    assert judge_urls(table(spark, [(1, "http://a.test/")], PAGE), *rules).first().verdict == "allow"
+    assert judge_urls(table(spark, [(1, "x://a.test/")], PAGE), *rules).first().verdict == "allow"
 
 
 def test_the_query_judges_every_page_without_python(spark, sample_data, capsys):

@@ -20,7 +20,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import bounded_slices, equal_pairs, expand, flat_bytes, spans, window_hashes
+from tillbook.llm.arrays import (
+    bounded_slices,
+    equal_pairs,
+    expand,
+    flat_bytes,
+    spans,
+    window_hashes,
+)
 from tillbook.llm.tables import free_name, settle
 
 _MATCHES = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32())]))

@@ -100,8 +100,8 @@ def is_content(tree: Split | bool, features: Features) -> bool:
 
 def _features(blocks: list[Block]) -> list[Features]:
     furniture = [block.setting.apart or block.setting.framing for block in blocks]
-    prose = (block for block, aside in zip(blocks, furniture) if not aside and block.link_density < 1)
-    marked = max((block.setting.depth for block in prose), default=0)
+    others = (block for block, is_furniture in zip(blocks, furniture) if not is_furniture)
+    marked = max((block.setting.depth for block in others if block.link_density < 1), default=0)
     padded = [_PAGE_EDGE, *blocks, _PAGE_EDGE]
     return [
         Features(

@@ -1,9 +1,10 @@
 """Writing and reading WARC 1.1 archives through a table of record chunks.
 
-A record is the rows that share a record_id: chunk_no counts from 0, is_last marks the end, warc_head
-and http_head hold its header lines, and data holds a bounded part of its payload. Writer and reader
-stream these rows and keep a running SHA-1, so neither ever holds a whole record. Each record is one
-gzip member. Files are opened through PyArrow, so they may lie in HDFS, S3, GCS or a shared mount.
+A record is the rows that share a record_id: chunk_no counts from 0, is_last marks the end,
+warc_head and http_head hold its header lines, and data holds a bounded part of its payload. Writer
+and reader stream these rows and keep a running SHA-1, so neither ever holds a whole record. Each
+record is one gzip member. Files are opened through PyArrow, so they may lie in HDFS, S3, GCS or a
+shared mount.
 """
 
 import base64
@@ -105,11 +106,12 @@ def page_records(
 def chunk_records(records: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Cut each record's payload into rows of at most `chunk_bytes`; an empty one gives one row."""
     last = F.expr(f"int(greatest(octet_length(payload) - 1, 0) DIV {chunk_bytes})")
+    start = F.col("chunk_no") * chunk_bytes + 1
     return (
         records.withColumn("last", last)
         .withColumn("chunk_no", F.explode(F.sequence(F.lit(0), "last")))
         .withColumn("is_last", F.col("chunk_no") == F.col("last"))
-        .withColumn("data", F.substring("payload", F.col("chunk_no") * chunk_bytes + 1, chunk_bytes))
+        .withColumn("data", F.substring("payload", start, chunk_bytes))
         .select(*_CHUNK_COLUMNS)
     )
 
