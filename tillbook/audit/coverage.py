@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import each_of
 from tillbook.functions.text import numeric_id
 from tillbook.model import Model
-from tillbook.operators.frames import union_all
 from tillbook.operators.ordering import in_order, previous
-from tillbook.schema import ROW_KEY, SALES, STORE_TABLES
+from tillbook.schema import SALES, STORE_TABLES
 from tillbook.session import pin
 
 # Sale numbers are first compared in blocks of 65,536, which bounds each window.
@@ -18,9 +17,7 @@ _BLOCK_BITS = 16
 def high_water_marks(model: Model) -> DataFrame:
     """Per active store and table: the greatest id as text and as a number, and the row count."""
     key = ["tenant_id", "table_name"]
-    ids = union_all(
-        model[table].select(*ROW_KEY, F.lit(table).alias("table_name")) for table in STORE_TABLES
-    )
+    ids = model.row_keys()
     marks = ids.groupBy(*key).agg(
         F.max("id").alias("max_id"),
         F.max(numeric_id("id")).alias("max_numeric_id"),

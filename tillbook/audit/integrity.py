@@ -5,7 +5,6 @@ Checks cover all dates and ignore the `normal` flag. A null id points to nothing
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,86 +27,129 @@ _TARGET = ["tenant_id", "target_id"]
 
 @dataclass(frozen=True)
 class Check:
-    """`find` gives `tenant_id`, the faulty row's `subject_id` and the `target_id` to act on."""
+    """A kind of finding, with the action that repairs it."""
 
     name: str
     kind: str
     action: str
     message: str
-    find: Callable[[Model], DataFrame]
 
 
-def _pointing(rows: DataFrame, column: str) -> DataFrame:
-    return rows.selectExpr("tenant_id", "id AS subject_id", f"{column} AS target_id")
+@dataclass(frozen=True)
+class LinkCheck(Check):
+    """Finds the rows of `table` whose `column` names no row of `parent`."""
 
+    table: str
+    column: str
+    parent: str
 
-def _dangling(table: str, column: str, parent: str, model: Model) -> DataFrame:
-    parents = _pointing(model[parent], "id").select(*_TARGET)
-    return _pointing(model[table], column).join(parents, _TARGET, "left_anti")
 
+@dataclass(frozen=True)
+class SaleCheck(Check):
+    """Finds the sales that pass `rule` and have, or lack, lines in `table`."""
 
-def _sales(rule: Callable[[], Column], join: str, child: str, model: Model) -> DataFrame:
-    # Reduced to one row per sale first, since Spark cannot split a hot key on this side.
-    named = _pointing(model[child], "sale_id").select(*_TARGET).distinct()
-    return _pointing(model[SALES].where(rule()), "id").join(named, _TARGET, join)
+    rule: Callable[[], Column]
+    table: str
+    has_lines: bool
 
 
 # Kinds and actions are the codes that agents know. In a message, %1$s is the subject's id and
 # %2$s the target's.
-UNKNOWN_PRODUCTS = Check(
+UNKNOWN_PRODUCTS = LinkCheck(
     "unknown_products",
     "PRODUTO_INEXISTENTE",
     "REENVIAR_PRODUTO",
     "Item %1$s sells product %2$s, which the server does not have",
-    partial(_dangling, ITEMS, "product_id", PRODUCTS),
+    ITEMS,
+    "product_id",
+    parent=PRODUCTS,
 )
-UNKNOWN_METHODS = Check(
+UNKNOWN_METHODS = LinkCheck(
     "unknown_methods",
     "PAGAMENTO_INVALIDO",
     "REENVIAR_FORMAPAG",
     "Payment %1$s uses method %2$s, which the server does not have",
-    partial(_dangling, PAYMENTS, "method_id", "payment_methods"),
+    PAYMENTS,
+    "method_id",
+    parent="payment_methods",
 )
-ORPHAN_ITEMS = Check(
+ORPHAN_ITEMS = LinkCheck(
     "orphan_items",
     "ITEM_SEM_VENDA",
     "CHECK_VENDA_ELIMINADA",
     "Item %1$s belongs to sale %2$s, which the server does not have",
-    partial(_dangling, ITEMS, "sale_id", SALES),
+    ITEMS,
+    "sale_id",
+    parent=SALES,
 )
-EMPTY_SALES = Check(
+EMPTY_SALES = SaleCheck(
     "empty_sales",
     "VENDA_SEM_ITENS",
     "REENVIAR_ITENS_VENDA",
     "Sale %1$s has no items",
-    partial(_sales, is_live, "left_anti", ITEMS),
+    is_live,
+    ITEMS,
+    has_lines=False,
 )
-UNPAID_SALES = Check(
+UNPAID_SALES = SaleCheck(
     "unpaid_sales",
     "VENDA_SEM_PAGAMENTO",
     "REENVIAR_PAGTOS_VENDA",
     "Sale %1$s has no payments",
-    partial(_sales, is_live, "left_anti", PAYMENTS),
+    is_live,
+    PAYMENTS,
+    has_lines=False,
 )
-DELETED_RESIDUE = Check(
+DELETED_RESIDUE = SaleCheck(
     "deleted_residue",
     "LIXO_VENDA_ELIMINADA",
     "FORCAR_DELECAO",
     "Sale %1$s is cancelled but still has items",
-    partial(_sales, is_cancelled, "left_semi", ITEMS),
+    is_cancelled,
+    ITEMS,
+    has_lines=True,
 )
 
 SALE_CHECKS = (ORPHAN_ITEMS, EMPTY_SALES, UNPAID_SALES, DELETED_RESIDUE)
 CHECKS = (UNKNOWN_PRODUCTS, UNKNOWN_METHODS, *SALE_CHECKS)
 
 
+def _pointing(rows: DataFrame, column: str, *others: str) -> DataFrame:
+    return rows.selectExpr("tenant_id", "id AS subject_id", f"{column} AS target_id", *others)
+
+
+def _codes(check: Check) -> list[Column]:
+    return [F.lit(check.kind).alias("kind"), F.lit(check.action).alias("action")]
+
+
+def _dangling(model: Model, check: LinkCheck) -> DataFrame:
+    parents = _pointing(model[check.parent], "id").select(*_TARGET)
+    rows = _pointing(model[check.table], check.column)
+    return rows.join(parents, _TARGET, "left_anti").select("*", *_codes(check))
+
+
+def _faulty_sales(model: Model, checks: Sequence[SaleCheck]) -> DataFrame:
+    """All `checks` in one pass over the sales and over each table of lines."""
+    sales = _pointing(model[SALES], "id", "deleted")
+    for table in dict.fromkeys(check.table for check in checks):
+        # Reduced to one row per sale first, since Spark cannot split a hot key on this side.
+        named = _pointing(model[table], "sale_id").select(*_TARGET).distinct()
+        sales = sales.join(named.withColumn(table, F.lit(True)), _TARGET, "left")
+
+    def finding(check: SaleCheck) -> Column:
+        is_faulty = check.rule() & (F.isnotnull(check.table) == check.has_lines)
+        return F.when(is_faulty, F.struct(*_codes(check)))
+
+    found = F.inline(F.array_compact(F.array(*map(finding, checks))))
+    return sales.select(*_TARGET, "subject_id", found)
+
+
 def detect(model: Model, checks: Sequence[Check] = CHECKS) -> DataFrame:
-    """Everything that `checks` find in active stores, with its `kind` and `action`."""
-    found = union_all(
-        check.find(model).withColumns({"kind": F.lit(check.kind), "action": F.lit(check.action)})
-        for check in checks
-    )
-    return model.only_active(found)
+    """What `checks` find in active stores: the faulty `subject_id`, the `target_id` to act on."""
+    found = [_dangling(model, check) for check in checks if isinstance(check, LinkCheck)]
+    if of_sales := [check for check in checks if isinstance(check, SaleCheck)]:
+        found.append(_faulty_sales(model, of_sales))
+    return model.only_active(union_all(found))
 
 
 def describe(found: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.schema import COLUMNS, REMOVED_ROWS, STORE_TABLES
+from tillbook.operators.frames import union_all
+from tillbook.schema import COLUMNS, LOOKUP_TABLES, REMOVED_ROWS, ROW_KEY, STORE_TABLES
 from tillbook.session import tune
 
 # A young installation may not have these yet. Any other missing table is a mistake.
@@ -51,7 +52,7 @@ class Model:
     @classmethod
     def of(cls, spark: SparkSession, tables: Mapping[str, DataFrame]) -> "Model":
         """A model of DataFrames from any source."""
-        return cls(tune(spark), lambda table, _: tables.get(table))
+        return cls(tune(spark), lambda *_: None).with_tables(tables)
 
     def __contains__(self, table: str) -> bool:
         return self._find(table, False) is not None
@@ -75,10 +76,20 @@ class Model:
         """This model with some tables replaced."""
 
         def find(table: str, whole: bool) -> DataFrame | None:
+            if table == "lookups" and tables.keys() & LOOKUP_TABLES:
+                return None
             return tables[table] if table in tables else self._find(table, whole)
 
         return Model(self.spark, find)
 
+    def row_keys(self) -> DataFrame:
+        """Table and key of every row of the store tables, reading a shared `lookups` only once."""
+        shared = LOOKUP_TABLES if "lookups" in self and LOOKUP_TABLES[0] in self else ()
+        parts = [self["lookups"].where(F.col("table_name").isin(*shared))] if shared else []
+        apart = (table for table in STORE_TABLES if table not in shared)
+        parts += [self[table].withColumn("table_name", F.lit(table)) for table in apart]
+        return union_all(part.select("table_name", *ROW_KEY) for part in parts)
+
     def active_stores(self) -> DataFrame:
         """The `tenant_id` of each store that is switched on."""
         return self["stores"].where("active").select("tenant_id")

@@ -22,8 +22,8 @@ def open_model(spark: SparkSession, *folders: str) -> Model:
     """The tables in `folders`; the first folder that has a table supplies it.
 
     A table is either one that a job wrote, or plain Parquet named `<table>.parquet`. The eight
-    small tables may also come together as `lookups.parquet`. Naming a job's output before its
-    input gives the model as that job left it.
+    small tables may also come together as `lookups.parquet`, which the model has only if all eight
+    do. Naming a job's output before its input gives the model as that job left it.
     """
     tune(spark)
     for folder in folders:
@@ -36,9 +36,14 @@ def open_model(spark: SparkSession, *folders: str) -> Model:
         reader = spark.read if whole else spark.read.schema(ddl(table))
         return reader.parquet(path) if exists(spark, path) else None
 
+    def has_own(folder: str, table: str) -> bool:
+        return exists(spark, f"{folder}/{table}") or exists(spark, f"{folder}/{table}.parquet")
+
     def find(table: str, whole: bool) -> DataFrame | None:
         for folder in folders:
             written = Warehouse(spark, folder)
+            if table == "lookups" and any(has_own(folder, small) for small in LOOKUP_TABLES):
+                return None
             if table in written:
                 return written.read(table)
             if (rows := parquet(folder, table, whole)) is not None:
