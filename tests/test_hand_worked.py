@@ -122,7 +122,7 @@ def test_kpis_of_all_periods(spark, shop):
     result = reports.kpis_all_periods(spark, shop)
 
     assert_rows(
-        result.select("tenant_id", "period", "sale_count", "revenue", "cogs", "max_sale", "min_sale"),
+        result.select(*"tenant_id period sale_count revenue cogs max_sale min_sale".split()),
         ("today", 1, 0, 0, 0, 0),
         ("yesterday", 0, 0, 0, 0, 0),
         ("last_7_days", 1, 8, 0, 8, 8),
@@ -149,7 +149,9 @@ def test_dashboard_calls(spark, shop):
 
 
 def test_portfolios(spark, shop):
-    assert_rows(reports.user_portfolio_kpis(spark, shop), (1, 2, 2, 100, 50, 1), (2, 1, 2, 100, 50, 1))
+    assert_rows(
+        reports.user_portfolio_kpis(spark, shop), (1, 2, 2, 100, 50, 1), (2, 1, 2, 100, 50, 1)
+    )
 
 
 def test_charts(spark, shop):
@@ -229,7 +231,8 @@ def test_a_difference_of_exactly_one_cent_is_tolerated(spark, folder_of):
 def test_a_payment_exactly_one_hour_later_is_real(spark, folder_of):
     later = START + timedelta(hours=1)
     alike = [("b", "5", START), ("a", "5.0", START), ("c", "5", later), ("d", "5.00", later + TICK)]
-    folder = folder_of(sale_payments=rows("id amount created_at", *alike, sale_id="A", method_id="1"))
+    payments = rows("id amount created_at", *alike, sale_id="A", method_id="1")
+    folder = folder_of(sale_payments=payments)
 
     assert_rows(audit.resent_payments(spark, folder), ("d", "A", 5, "a", later + TICK))
 
@@ -243,14 +246,18 @@ def test_high_water_marks(spark, folder_of):
     marks = audit.high_water_marks(spark, folder)
 
     assert_rows(
-        marks.where("row_count > 0"), (SALES, "9", 10, 3), ("sellers", "x", 0, 1), ("sections", "4", 4, 1)
+        marks.where("row_count > 0"),
+        (SALES, "9", 10, 3),
+        ("sellers", "x", 0, 1),
+        ("sections", "4", 4, 1),
     )
     assert bag(marks.where("row_count = 0"), "max_id", "max_numeric_id") == {("0", 0): 21}
 
 
 def test_restated_days(spark, folder_of):
     moved = {"id_original": "2", "sale_ts": "2026-02-28"}
-    unchanged, new = {"id_original": "1", "total": "1e3"}, {"id_original": "7", "sale_ts": "2026-03-16"}
+    unchanged = {"id_original": "1", "total": "1e3"}
+    new = {"id_original": "7", "sale_ts": "2026-03-16"}
     log = [upsert(1, SALES, moved, unchanged, new), delete(2, "6")]
 
     assert_rows(
@@ -284,7 +291,9 @@ def test_new_columns_and_price_versions(spark, folder_of):
     folder = folder_of(products=[{"id": "1", "price": "2"}], sync_batches=log * 2)
     second, third = (START + timedelta(minutes=number) for number in (2, 3))
 
-    assert_rows(ingest.schema_evolve(spark, folder), (PRODUCTS, "NCM", 1, 0), (PRODUCTS, "ncm", 2, 1))
+    assert_rows(
+        ingest.schema_evolve(spark, folder), (PRODUCTS, "NCM", 1, 0), (PRODUCTS, "ncm", 2, 1)
+    )
     assert_rows(
         ingest.product_price_history(spark, folder),
         ("1", 1, 2, START, second),
@@ -328,7 +337,9 @@ def test_a_delivery_at_the_very_moment_of_an_edit_clears_its_flag(spark, folder_
     )
 
     assert_rows(
-        extract.acknowledge_deliveries(spark, folder), (PRODUCTS, "01", "N", 1), (PRODUCTS, "02", "S", None)
+        extract.acknowledge_deliveries(spark, folder),
+        (PRODUCTS, "01", "N", 1),
+        (PRODUCTS, "02", "S", None),
     )
     assert flags_after(extract_jobs.acknowledge, spark, folder) == ["N", "S", None]
 
@@ -388,7 +399,7 @@ def test_best_sellers(spark, shop):
 
 def test_the_lift_of_a_basket(spark, folder_of):
     baskets = dict(enumerate(["aab"] * 5 + ["ac"] * 4 + ["d"] * 11))
-    lines = [(f"{n}-{at}", str(n), own) for n, held in baskets.items() for at, own in enumerate(held)]
+    lines = [(f"{n}-{at}", str(n), own) for n in baskets for at, own in enumerate(baskets[n])]
     folder = folder_of(
         sale_headers=[{"id": str(number)} for number in baskets],
         sale_items=rows("id sale_id product_id", *lines),

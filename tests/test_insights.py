@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support.building import OTHER_STORE, STORE, STORES, model_of, rows
 from tests.support.comparing import bag, by_key, run_sql
-from tillbook import Period, open_model
+from tillbook import open_model
 from tillbook.defaults import FORECAST_HISTORY, RISK_SCORED_FROM, TODAY
 from tillbook.insights import anomalies, assortment, baskets, estimates, matching
 from tillbook.insights.cancellations import cancellation_risk
@@ -340,8 +340,9 @@ def test_products_match_within_an_owner_unless_they_differ_or_are_ambiguous(spar
 def test_spellings_match_but_sizes_flavours_and_other_goods_do_not(spark):
     slogan = "OFERTA DA SEMANA! " * 2
     goods = [
-        ["Refrigerante Limão 2L", "REFRIG LIMAO 2L", "Refrigerante de limão 2 Lt", "LIMAO REF 2000ml"],
+        ["Refrigerante Limão 2L", "REFRIG LIMAO 2L", "Refrigerante de limão 2 Lt", "LIMAO REF 2l"],
         ["Refrigerante Limão 1L"],
+        ["Refrigerante Lima 2L"],
         ["Refrigerante Laranja 2L", "R. LARANJA 2 litros"],
         ["Queijo Muçarela", "Mussarela queijo", "QUEIJO MUZZARELLA"],
         [f"Arroz {slogan}1kg", "Arroz 1000 gr"],

@@ -89,7 +89,9 @@ def merge_records(
     return untouched.unionByName(merged)
 
 
-def _updated(rows: DataFrame, table: str, columns: Mapping[str, str], whole_rows: bool) -> DataFrame:
+def _updated(
+    rows: DataFrame, table: str, columns: Mapping[str, str], whole_rows: bool
+) -> DataFrame:
     """Apply to each row those entries of `_sent` that are newer than what it holds."""
     last = "_sent.last.batch_no"
     replaced_in = f"greatest(replaced_in, {last})" if whole_rows else "replaced_in"
@@ -103,7 +105,8 @@ def _updated(rows: DataFrame, table: str, columns: Mapping[str, str], whole_rows
         if whole_rows:
             set_later = f"field_batches[{field or sql_literal(column)}] >= {last}"
             kept = f"if(replaced_in >= {last} OR {set_later}, {kept}, NULL)"
-        sent = "_moment" if COLUMNS[table].get(column) == "timestamp_ntz" else f"_fresh[{field}].value"
+        is_moment = COLUMNS[table].get(column) == "timestamp_ntz"
+        sent = "_moment" if is_moment else f"_fresh[{field}].value"
         return f"if(_fresh[{field}] IS NULL, {kept}, {sent})" if field else kept
 
     own = {

@@ -72,13 +72,11 @@ def _in_seasons(days: DataFrame) -> DataFrame:
     store = Window.partitionBy("tenant_id")
     by_date = store.orderBy("sale_date")
     pause = F.datediff("sale_date", F.lag("sale_date").over(by_date))
-    length = F.col("season_days")
+    is_real = F.col("season_days") >= _MIN_SEASON_DAYS
     return (
         days.withColumn("season", F.count_if(pause > _LONG_PAUSE_DAYS).over(by_date))
         .withColumn("season_days", F.count("*").over(Window.partitionBy("tenant_id", "season")))
-        .withColumn(
-            "is_stray", (length < _MIN_SEASON_DAYS) & (F.max(length).over(store) >= _MIN_SEASON_DAYS)
-        )
+        .withColumn("is_stray", ~is_real & F.bool_or(is_real).over(store))
     )
 
 

@@ -114,7 +114,8 @@ def _parsed(model: Model) -> DataFrame:
 
     terms = F.filter("words", lambda word: ~is_size(word) & ~word.isin(*_CONNECTIVES))
     evidence = {
-        role: F.nullif(plain_capitals(squeeze_spaces(f"{role}_name")), F.lit("")) for role in _EVIDENCE
+        role: F.nullif(plain_capitals(squeeze_spaces(f"{role}_name")), F.lit(""))
+        for role in _EVIDENCE
     }
     return (
         named_products(model, _EVIDENCE)
@@ -209,7 +210,8 @@ def _expansions(names: DataFrame) -> DataFrame:
 
     def may_stand_for(term: Column, full: Column) -> Column:
         # Whole words mostly end in a vowel, so LIMA is not taken to be short for LIMAO.
-        looks_cut = F.length(full) - F.length(term) >= F.when(term.rlike("[AEIOU]$"), 5).otherwise(2)
+        fewest_dropped = F.when(term.rlike("[AEIOU]$"), 5).otherwise(2)
+        looks_cut = F.length(full) - F.length(term) >= fewest_dropped
         return (term == full) | F.array_contains("pointed", term) | (looks_cut & is_likely)
 
     links = stage(

@@ -308,9 +308,12 @@ merged_rows AS (
 ),
 merged_sales AS (
     SELECT tenant_id, id AS sale_id, fields['total'] AS total_text, fields['deleted'] AS deleted,
-           CASE WHEN fields['sale_ts']
-                     SIMILAR TO '\d{4}-\d\d-\d\d(T([01]\d|2[0-3]):\d\d(:\d\d(\.\d+)?)?)?'
-                THEN TRY_CAST(fields['sale_ts'] AS TIMESTAMP) END AS sale_ts,
+           CASE WHEN fields['sale_ts'] SIMILAR TO
+                     '(\d{4}-\d\d-\d\d|\d{8})(T([01]\d|2[0-3])(:?\d\d(:?\d\d([.,]\d+)?)?)?)?'
+                THEN try_strptime(left(translate(fields['sale_ts'], ',-:T', '.'), 21),
+                                  ['%Y%m%d', '%Y%m%d%H', '%Y%m%d%H%M', '%Y%m%d%H%M%S',
+                                   '%Y%m%d%H%M%S.%f'])
+           END AS sale_ts,
            sale_ts::DATE AS sale_date, TRY_CAST(total_text AS DECIMAL(18, 4)) AS total,
            coalesce(deleted, 'N') = 'N' AS is_live, coalesce(deleted, 'N') = 'S' AS is_cancelled,
            is_live AND coalesce(fields['normal'], 'S') <> 'N' AS in_kpis,
