@@ -216,7 +216,8 @@ def _slots(sources: DataFrame, recipe: Recipe) -> DataFrame:
         f"xxhash64(source_key, {recipe.seed}) AS seed",
         "bigint(round(target)) AS quota",
         f"(source_size + {length - 1}) DIV {length} AS blocks",
-        f"quota DIV source_size * blocks + (quota % source_size + {length - 1}) DIV {length} AS slots",
+        f"(quota % source_size + {length - 1}) DIV {length} AS last_pass_blocks",
+        "quota DIV source_size * blocks + last_pass_blocks AS slots",
     )
     shards = math.ceil((quotas.agg(F.sum("slots")).first()[0] or 1) / recipe.shard_blocks)
 
@@ -253,4 +254,6 @@ def _slots(sources: DataFrame, recipe: Recipe) -> DataFrame:
             block.alias("block"),
             F.least(still_due, F.lit(length)).cast("int").alias("n_words"),
         )
+        # Spark sizes these rows by the few sources that they grow from, and would broadcast them.
+        .hint("merge")
     )
