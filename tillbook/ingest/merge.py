@@ -6,15 +6,16 @@ records make no difference. Each row remembers which batch set which field, so a
 late or again, in a later run, never undoes a higher one.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import quoted, sql_literal
-from tillbook.functions.dates import iso_timestamp
+from tillbook.functions.dates import iso_text, iso_timestamp
 from tillbook.ingest.deletes import last_removals
-from tillbook.ingest.requests import KEY_FIELD, is_upsert, upserts_to
+from tillbook.ingest.requests import DELETE, KEY_FIELD, UPSERT, is_upsert, upserts_to
+from tillbook.operators.frames import union_all
 from tillbook.schema import COLUMNS, FIELDS, MERGE_COLUMNS, ROW_KEY, SALE_TABLES, TABLE_ROW_KEY
 from tillbook.session import stage
 
@@ -39,24 +40,40 @@ def of_table(rows: DataFrame, table: str) -> DataFrame:
 def net_records(changes: DataFrame, removed: DataFrame | None = None) -> DataFrame:
     """One row per upserted key: what its records since it was last `removed` come to.
 
-    `fields` maps each field to its last entry; `first` and `last` are the entries of the key's
-    first and last record. Fields are aggregated as rows, so there may be any number of them.
+    `fields` maps each field, declared or not, to its last value and that value's batch. `first`
+    and `last` are the key's first and last record. A record supersedes all earlier ones with the
+    same fields, so only one for each set of fields is ever gathered.
     """
     records = changes.where(is_upsert())
     if removed is not None:
         since_removal = "removed_in IS NULL OR batch_no > removed_in"
         records = records.join(removed, TABLE_ROW_KEY, "left").where(since_removal)
-    entry, of_key = "struct(batch_no, position, received_at, value)", f"field = '{KEY_FIELD}'"
+
+    def entries(record: str) -> str:
+        stamped = f"named_struct('value', v, 'batch_no', {record}.batch_no)"
+        return f"map_from_arrays({record}.names, transform({record}.sent, v -> {stamped}))"
+
+    overlaid = f"map_zip_with(so_far, {entries('r')}, (name, old, new) -> coalesce(new, old))"
+    arrival = "batch_no, position, received_at"
     return (
-        records.selectExpr("*", "explode(fields) AS (field, value)")
-        .groupBy(*TABLE_ROW_KEY, "field")
-        .agg(F.expr(f"min(if({of_key}, {entry}, NULL)) AS first"), F.expr(f"max({entry}) AS last"))
+        records.groupBy(*TABLE_ROW_KEY, F.map_keys("fields").alias("names"))
+        .agg(
+            F.expr(f"min(struct({arrival})) AS first"),
+            F.expr(f"max(struct({arrival}, map_values(fields) AS sent)) AS last"),
+        )
         .groupBy(*TABLE_ROW_KEY)
         .agg(
-            F.expr("map_from_entries(sort_array(collect_list(struct(field, last)))) AS fields"),
             F.expr("min(first) AS first"),
-            F.expr(f"max(last) FILTER (WHERE {of_key}) AS last"),
+            F.expr("sort_array(collect_list(struct(last.*, names))) AS latest"),
         )
+        .selectExpr(
+            *TABLE_ROW_KEY,
+            f"aggregate(slice(latest, 2, size(latest)), {entries('latest[0]')},"
+            f" (so_far, r) -> {overlaid}) AS fields",
+            "first",
+            "element_at(latest, -1) AS last",
+        )
+        .withColumn("last", F.col("last").dropFields("sent"))
     )
 
 
@@ -97,7 +114,7 @@ def _updated(
     replaced_in = f"greatest(replaced_in, {last})" if whole_rows else "replaced_in"
     is_fresh = "(e.batch_no <= greatest(field_batches[f], replaced_in)) IS NOT TRUE"
     if whole_rows:
-        is_fresh += f" AND e.batch_no = {last} AND e.position = _sent.last.position"
+        is_fresh += " AND array_contains(_sent.last.names, f)"
     fields = {column: sql_literal(field) for field, column in columns.items()}
 
     def value(column: str) -> str:
@@ -136,3 +153,37 @@ def apply_changes(stored: DataFrame, changes: DataFrame, table: str) -> DataFram
     removed = stage(last_removals({table: stored}, changes)) if table in SALE_TABLES else None
     records = stage(net_records(changes.where(upserts_to(table)), removed))
     return merge_records(stored, records, table, removed=removed)
+
+
+def sale_versions(
+    stored: DataFrame, history: DataFrame, changes: DataFrame, fields: Sequence[str]
+) -> DataFrame:
+    """Date and `fields` of each sale that `changes` name, before them (`sign` -1) and after (1).
+
+    Before them, the sale is as `history` left it. A side on which it does not exist has no row.
+    One aggregation gives both, since a field counts if it was last set after the last delete.
+    """
+    texts = {KEY_FIELD: "id", "sale_ts": iso_text("sale_ts"), **{name: name for name in fields}}
+    as_sent = F.map_from_arrays(F.lit(list(texts)), F.array(*texts.values())).alias("fields")
+    # A stored row goes in as a record without a batch, which sorts before all others.
+    past = union_all([stored.select(*ROW_KEY, F.lit(UPSERT).alias("op"), as_sent), history])
+    log = union_all([past.selectExpr("*", "false AS new"), changes.selectExpr("*", "true AS new")])
+
+    def side(sign: int, counted: str) -> str:
+        deleted_in = f"max(if({counted} AND op = '{DELETE}', batch_no, NULL))"
+
+        def value(name: str) -> str:
+            carried = f"{counted} AND op = '{UPSERT}' AND map_contains_key(fields, '{name}')"
+            last = f"max(if({carried}, struct(batch_no, position, fields['{name}'] AS sent), NULL))"
+            return f"if({deleted_in} IS NULL OR {last}.batch_no > {deleted_in}, {last}.sent, NULL)"
+
+        return f"struct({sign} AS sign, {', '.join(f'{value(name)} AS {name}' for name in texts)})"
+
+    sides = F.expr(f"if(bool_or(new), array({side(-1, 'NOT new')}, {side(1, 'true')}), NULL)")
+    return (
+        log.groupBy(*ROW_KEY)
+        .agg(sides.alias("sides"))
+        .select(*ROW_KEY, F.inline("sides"))
+        .dropna(subset=KEY_FIELD)
+        .withColumn("sale_ts", iso_timestamp("sale_ts"))
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.json_text import holds_string, sealed_records, unseal
+from tillbook.operators.frames import spread
 from tillbook.schema import COLUMNS, SALES, STORE_TABLES
 from tillbook.session import stage
 
@@ -164,7 +165,7 @@ def field_values(batches: DataFrame) -> DataFrame:
     upserts = batches.where(upserts_to(*STORE_TABLES))
     # Staged, the repeated numbers show how few they are, and only their bodies are shuffled.
     repeated = stage(upserts.groupBy("batch_no").count().where("count > 1"))
-    single, copies = (upserts.join(repeated, "batch_no", how) for how in ("left_anti", "left_semi"))
+    single, copies = (spread(upserts).join(repeated, "batch_no", how) for how in ("anti", "semi"))
     records = unpack_records(parse_requests(single.unionByName(copies.distinct())))
     return records.select("*", F.explode("fields").alias("field", "value")).select(
         "batch_no", "position", "field", "tenant_id", "table_name", "value"

@@ -12,12 +12,11 @@ from tillbook.extract.backlog import BATCH_SIZE
 from tillbook.extract.jobs import current_source, deliver_pending, outbox_of, write_flag
 from tillbook.functions.dates import Period
 from tillbook.ingest.jobs import load, waiting_changes
-from tillbook.ingest.merge import apply_changes
+from tillbook.ingest.merge import apply_changes, sale_versions
 from tillbook.ingest.requests import affects
 from tillbook.model import Model
 from tillbook.operators.frames import matching
-from tillbook.reports import daily
-from tillbook.reports.daily import DAILY_TOTALS, dated_sales
+from tillbook.reports.daily import COUNTED_FIELDS, DAILY_TOTALS, changed_days, daily_totals
 from tillbook.reports.kpis import store_kpis
 from tillbook.schema import NO, ROW_KEY, SALE_TABLES, SALES, STORE_TABLES
 from tillbook.session import concurrently, removes_its_stages, stage
@@ -53,16 +52,15 @@ def restate_days(model: Model, output: Warehouse, today: date) -> None:
 
     Restated are the days up to `today`, which owners have already seen, whose figures change.
     """
-    reported = output.publish(DAILY_TOTALS, daily.daily_totals(dated_sales(model, model[SALES])))
+    reported = output.publish(DAILY_TOTALS, daily_totals(model, model[SALES]))
     changes = waiting_changes(model, affects(SALES))
-    before = stage(matching(model[SALES], changes, ROW_KEY))
-    sides = (dated_sales(model, sales) for sales in (before, apply_changes(before, changes, SALES)))
-    revised = output.publish(DAILY_TOTALS, daily.revised_daily_totals(reported, *sides))
-    changed = daily.changed_days(reported, revised)
+    touched = matching(model[SALES], changes, ROW_KEY)
+    versions = sale_versions(touched, changes.limit(0), changes, COUNTED_FIELDS)
+    revised = output.publish(DAILY_TOTALS, daily_totals(model, versions, onto=reported))
+    changed = changed_days(reported, revised)
     output.write("restated_days", changed.where(F.col("sale_date") <= today))
 
 
-@removes_its_stages
 def preview_load(model: Model, output: Warehouse) -> None:
     """Write `load_preview`: the broken sales that the waiting requests would heal or bring in."""
     changes = waiting_changes(model, affects(*SALE_TABLES))

@@ -7,35 +7,25 @@ from tillbook.functions.measures import sum_or_zero
 from tillbook.model import Model
 from tillbook.operators.frames import union_all
 from tillbook.operators.sales import counted_sales, in_kpis
-from tillbook.schema import SALE_KEY
 
 DAILY_TOTALS = "daily_totals"
 DAY_KEY = ["tenant_id", "sale_date"]
+# Besides its date, these decide what a sale adds.
+COUNTED_FIELDS = ("total", "deleted", "normal")
 
 
-def dated_sales(model: Model, headers: DataFrame) -> DataFrame:
-    """What each of `headers` adds to the daily totals, if it counts and its store is active."""
-    sales = counted_sales(headers, in_kpis() & F.col("sale_ts").isNotNull())
-    return model.only_active(sales.select(*SALE_KEY, "sale_date", "total"))
+def daily_totals(model: Model, sales: DataFrame, onto: DataFrame | None = None) -> DataFrame:
+    """`sale_count` and exact `revenue` of the counted `sales`, per active store and day.
 
-
-def daily_totals(sales: DataFrame) -> DataFrame:
-    """`sale_count` and exact `revenue` of counted sales, per store and day."""
-    return sales.groupBy(*DAY_KEY).agg(
-        F.count("*").alias("sale_count"), sum_or_zero("total").alias("revenue")
-    )
-
-
-def revised_daily_totals(totals: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """`totals` with the `dated_sales` in `before` taken out, and those in `after` put in.
-
-    A day that is left without sales has no row.
+    They may be added `onto` earlier totals, with a `sign` of -1 on those to take out again. A day
+    that is left without sales has no row.
     """
-    taken_out = before.selectExpr(*DAY_KEY, "-1L AS sale_count", "-total AS revenue")
-    put_in = after.selectExpr(*DAY_KEY, "1L AS sale_count", "total AS revenue")
+    sign = "sign" if "sign" in sales.columns else "1"
+    counted = counted_sales(sales, in_kpis() & F.col("sale_ts").isNotNull())
+    added = counted.selectExpr(*DAY_KEY, f"{sign} AS sale_count", f"{sign} * total AS revenue")
     revenue = sum_or_zero("revenue").cast("decimal(28,4)")
-    return (
-        union_all([totals, taken_out, put_in])
+    return model.only_active(
+        (added if onto is None else union_all([onto, added]))
         .groupBy(*DAY_KEY)
         .agg(F.sum("sale_count").alias("sale_count"), revenue.alias("revenue"))
         .where("sale_count > 0")
