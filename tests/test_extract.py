@@ -65,6 +65,20 @@ def test_batches_are_small_complete_and_in_load_order(spark, output):
     assert sorted(written.collect()) == sorted(model["source_rows"].drop("pending").collect())
 
 
+def test_a_large_table_is_packed_in_lanes_that_keep_the_order_of_a_key(spark, output, monkeypatch):
+    monkeypatch.setattr("tillbook.extract.batches.LANE_ROWS", 10)
+    products = [source_row(n, PRODUCTS, id=n % 30, cost=Decimal(n)) for n in range(90)]
+    model = model_of(spark, source_rows=[*products, source_row(99, SALES, id=1, sale_ts=START)])
+
+    jobs.extract(model, output, CUTOFF, batch_size=4)
+
+    *of_products, (last_table, _) = sent_batches(output)
+    sent = [record for _, records in of_products for record in records]
+    assert last_table == SALES and len(sent) == 90
+    assert {r["id_original"]: r["cost"] for r in sent} == {str(n): f"{n + 60}.0" for n in range(30)}
+    assert len(by_key(jobs.outbox_of(output).delivered(), "batch_no", "op")) == len(of_products) + 1
+
+
 def test_reruns_send_what_is_unacknowledged_or_edited_and_nothing_else(spark, output):
     model, sendable = model_of(spark, source_rows=SOURCE), len(SOURCE) - len(HELD_BACK)
 

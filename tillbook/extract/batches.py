@@ -1,21 +1,21 @@
 """Packing source rows into the JSON batches that the server loads."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.extract.backlog import BATCH_SIZE
 from tillbook.extract.cleaning import clean_rows
 from tillbook.functions.columns import choose
 from tillbook.ingest.requests import KEY_FIELD, UPSERT
-from tillbook.operators.ordering import in_order, running_sum
 from tillbook.schema import FIELDS, STORE_TABLES
 from tillbook.session import stage
+from tillbook.sources.outbox import NUMBERS_PER_DELIVERY
 
 # A store's table is packed in lanes of about this many rows, each by one task.
 LANE_ROWS = 100_000
-# Any lane could get all rows, so more lanes would use up the batch numbers. They grow instead.
-_MAX_LANES = 4096
 
+_NUMBERS_PER_TABLE = NUMBERS_PER_DELIVERY // len(STORE_TABLES)
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _STORE_TABLE = ["tenant_id", "table_name"]
 
 
@@ -24,22 +24,25 @@ def pack_batches(source: DataFrame, stores: DataFrame, batch_size: int = BATCH_S
 
     Within a store, `batch_no` rises from lookups and products over sales to items and payments.
     Of two rows with one key, the one at the higher address is loaded last. `row_keys` tells which
-    source rows a batch holds. The numbers come from counts, so the records are shuffled only once.
+    source rows a batch holds. The records are shuffled once, and never sorted across tasks.
     """
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
+    senders = stores.where("active").selectExpr("tenant_id", "tax_id AS store_tax_id")
+    lanes = source.groupBy(*_STORE_TABLE).agg(F.ceil(F.count("*") / LANE_ROWS).alias("lanes"))
     lane = [*_STORE_TABLE, "lane"]
     place = F.row_number().over(Window.partitionBy(*lane).orderBy("row_key")) - 1
     return (
         clean_rows(source)
-        .join(_numbering(source, stores, batch_size), _STORE_TABLE)
-        .withColumn("lane", F.pmod(F.xxhash64(KEY_FIELD), "numbering.lanes"))
-        .select(*lane, "numbering.*", "row_key", _json_record().alias("record"))
-        .withColumn("place", place)
-        .groupBy(*lane, F.expr(f"first + place DIV {batch_size} * lanes + lane AS batch_no"))
+        .join(stage(lanes.join(senders, "tenant_id")), _STORE_TABLE)
+        .withColumn("lane", F.pmod(F.xxhash64(KEY_FIELD), "lanes"))
+        .select(*lane, "row_key", _json_record().alias("record"))
+        .withColumn("batch", F.floor(place / batch_size))
+        .groupBy(*lane, "batch")
         .agg(F.sort_array(F.collect_list(F.struct("row_key", "record"))).alias("rows"))
+        .sortWithinPartitions("batch")
         .select(
-            "batch_no",
+            _batch_number(source.sparkSession).alias("batch_no"),
             *_STORE_TABLE,
             F.lit(UPSERT).alias("op"),
             F.concat(F.lit("["), F.array_join("rows.record", ","), F.lit("]")).alias("body"),
@@ -48,16 +51,13 @@ def pack_batches(source: DataFrame, stores: DataFrame, batch_size: int = BATCH_S
     )
 
 
-def _numbering(source: DataFrame, stores: DataFrame, batch_size: int) -> DataFrame:
-    """For each active store's table: its lanes, and the first of enough batch numbers for them."""
-    senders = stores.where("active").selectExpr("tenant_id", "tax_id AS store_tax_id")
-    sizes = source.groupBy(*_STORE_TABLE).count().join(senders, "tenant_id")
-    lanes = f"least(ceil(count / {LANE_ROWS}), {_MAX_LANES}) AS lanes"
-    sizes = sizes.selectExpr("*", lanes, f"lanes * ceil(count / {batch_size}) AS room")
-    load_order = F.array_position(F.lit(list(STORE_TABLES)), F.col("table_name"))
-    ranged = in_order(sizes, [], ["tenant_id", load_order], end=running_sum("room"))
-    numbering = "struct(lanes, end - room + 1 AS first) AS numbering"
-    return stage(ranged.selectExpr(*_STORE_TABLE, "store_tax_id", numbering))
+def _batch_number(spark: SparkSession) -> Column:
+    """Each table has a range of numbers, in which the tasks of a shuffle take turns."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(tasks, int(spark.conf.get(_INITIAL_PARTITIONS, None) or 0))
+    table = F.array_position(F.lit(list(STORE_TABLES)), F.col("table_name")) - 1
+    row_in_task = F.monotonically_increasing_id() % 2**33
+    return table * _NUMBERS_PER_TABLE + row_in_task * tasks + F.spark_partition_id() + 1
 
 
 def _json_record() -> Column:

@@ -11,7 +11,7 @@ from tillbook.sources import folders
 _SCHEMA = f"{ddl('sync_batches')}, row_keys array<string>"
 _FINISHED = "_finished"
 # Each delivery numbers its batches in a range of its own, above those of all earlier ones.
-_NUMBERS_PER_DELIVERY = 10**13
+NUMBERS_PER_DELIVERY = 10**13
 
 
 @dataclass(frozen=True)
@@ -26,7 +26,7 @@ class Outbox:
         number = folders.next_number(self.spark, self.folder)
         path = f"{self.folder}/{folders.numbered_name(number)}"
         stamps = {
-            "batch_no": F.col("batch_no") + number * _NUMBERS_PER_DELIVERY,
+            "batch_no": F.col("batch_no") + number * NUMBERS_PER_DELIVERY,
             "received_at": F.localtimestamp(),
         }
         batches.withColumns(stamps).write.json(path)
