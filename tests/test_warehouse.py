@@ -149,6 +149,15 @@ def test_only_the_stages_of_a_block_are_removed_after_it(spark):
     assert not exists(spark, inside.inputFiles()[0])
 
 
+def test_a_block_can_hand_its_last_stage_on(spark):
+    with temporary_stages(spark):
+        with temporary_stages(spark, keep_last=True):
+            files = [stage(spark.range(1)).inputFiles()[0] for _ in range(2)]
+        assert [exists(spark, file) for file in files] == [False, True]
+
+    assert not exists(spark, files[1])
+
+
 def cluster_session(settings: dict):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=id)
     return SimpleNamespace(sparkContext=context, conf=settings)

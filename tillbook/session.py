@@ -99,14 +99,19 @@ def stage(rows: DataFrame, *partition_by: str, spark: SparkSession | None = None
 
 
 @contextmanager
-def temporary_stages(spark: SparkSession) -> Iterator[None]:
-    """On leaving the block, remove the scratch tables that `stage` made in it, and nothing else."""
+def temporary_stages(spark: SparkSession, keep_last: bool = False) -> Iterator[None]:
+    """On leaving the block, remove the scratch tables that `stage` made in it, and nothing else.
+
+    With `keep_last`, the last of them is the block's result, and passes to the enclosing block.
+    """
     made = []
     outer = _own_stages.set(made)
     try:
         yield
     finally:
         _own_stages.reset(outer)
+        if keep_last and made:
+            _own_stages.get([]).append(made.pop())
         for file_system, location in (locate(spark, path) for path in made):
             file_system.delete(location, True)
 
