@@ -33,6 +33,7 @@ from tillbook.llm.arrays import (
 )
 from tillbook.llm.tables import free_name, settle, text_key, utf8
 from tillbook.operators.frames import union_all
+from tillbook.session import temporary_stages
 
 PASSAGE_BYTES = 400
 PASSAGE_WORDS = 51
@@ -150,7 +151,8 @@ def _with_spans(documents: DataFrame, length: int, max_pieces: int, column: str)
     if length < 1:
         raise ValueError("length must be at least 1")
     key = free_name(documents, f"{column}_key")
-    repeats = _repeated_spans(documents, length, max_pieces).toDF(key, column)
+    with temporary_stages(documents.sparkSession, keep_last=True):
+        repeats = _repeated_spans(documents, length, max_pieces).toDF(key, column)
     return documents.withColumn(key, text_key()).join(repeats, key, "left").drop(key)
 
 
