@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.llm import decontamination, mixing, quality, repeats, simhash
 from tillbook.llm.queries import SOURCE_WEIGHTS, quality_network, read_table
 from tillbook.llm.tables import settle
-from tillbook.session import tune
+from tillbook.session import temporary_stages, tune
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,5 +65,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each result is written as Parquet and read by the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, step in STAGES:
-        docs = settle(step(spark, docs, sf_dir))
+        with temporary_stages(spark, keep_last=True):
+            docs = settle(step(spark, docs, sf_dir))
     return docs
