@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.corpus import sample_rows, table, with_clashing_columns, words_of
 from tests.support.comparing import bag
-from tillbook.llm import queries
+from tillbook.llm import mixing, queries
 from tillbook.llm.mixing import Recipe, cyclic_weights, mixed_blocks, permuted, words_taken
 
 DOCUMENT = "doc_id bigint, text string, source string"
@@ -27,6 +27,15 @@ def test_indexes_are_permuted(size):
     assert size < 16 or sorted(mapped(1)) != mapped(1) != mapped(2)
 
 
+def test_shards_are_even_vary_by_chance_and_add_up_exactly():
+    due = np.array([5000, 2000, 1000, 3, 0])
+
+    counts = mixing.shard_counts(due, 40, np.random.default_rng(0))
+
+    assert (counts.sum(axis=0) == due).all() and set(counts.sum(axis=1)) == {200, 201}
+    assert counts[:, 0].std() == pytest.approx((200 * 5 / 8 * 3 / 8) ** 0.5, rel=0.4)
+
+
 def test_weights_follow_code_points_with_null_last(spark):
     documents = table(spark, [(1, "", name) for name in (None, "é", "b", "", "B", "b")], DOCUMENT)
 
@@ -47,7 +56,8 @@ def test_excess_is_reshared_until_no_source_is_above_its_limit(spark):
     assert {row.source: row.taken for row in result} == expected
 
 
-def test_blocks_hold_the_words_that_are_reported_as_taken(spark):
+def test_blocks_hold_the_words_that_are_reported_as_taken(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_SHARDS_PER_LANE", 2)
     rows = [(n, numbered_words(n, n * 7 % 45), "abcc"[n % 4]) for n in range(120)]
     documents = table(spark, [*rows, (200, numbered_words(200, 3000), "c")], DOCUMENT)
     weights = table(spark, [("a", 5.0), ("b", 1.0), ("c", 2.0)], WEIGHT)

@@ -1,13 +1,13 @@
 """Mixing sources to target weights, as shards of fixed-length blocks of words.
 
-Each source's documents are laid end to end and cut into blocks. A multinomial draw deals the
-source's slots to the shards, a pseudorandom permutation maps each slot to a block, and a join by
-that index fetches it. Every pass over a source takes each block once, so no document is repeated
-more often than its source. Only the last step moves text.
+Each source's documents are laid end to end and cut into blocks. Each shard draws its source counts
+from a multinomial distribution, a pseudorandom permutation maps each of a source's slots to a
+block, and a join by that index fetches it. Every pass over a source takes each block once, so no
+document is repeated more often than its source. Only the last step moves text.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +21,7 @@ from tillbook.operators.frames import join_summary
 from tillbook.operators.ordering import in_order, row_number, running_sum
 
 _FEISTEL_ROUNDS = 6
+_SHARDS_PER_LANE = 64
 _TEXT_BYTES_AT_ONCE = 2**19
 
 
@@ -135,6 +136,22 @@ def permuted(indexes: np.ndarray, sizes: np.ndarray, seeds: np.ndarray) -> np.nd
     return values.astype(np.int64)
 
 
+def shard_counts(due: np.ndarray, shards: int, random: np.random.Generator) -> np.ndarray:
+    """By shard and source, the blocks that even shards take, adding up to what each is `due`.
+
+    Each shard draws from a multinomial by what is still due, so chance evens out by the last one.
+    Draws that a source can no longer serve are made again.
+    """
+    counts, due = np.zeros((shards, len(due)), np.int64), due.copy()
+    for shard, own in enumerate(counts):
+        size = due.sum() // (shards - shard)
+        while lacking := size - own.sum():
+            drawn = np.minimum(random.multinomial(lacking, due / due.sum()), due)
+            own += drawn
+            due -= drawn
+    return counts
+
+
 def _source_key() -> Column:
     """The source as a join key, which is never null."""
     marked = F.concat(F.lit("="), F.col("source").cast("string"))
@@ -219,17 +236,6 @@ def _slots(sources: DataFrame, recipe: Recipe) -> DataFrame:
         f"(quota % source_size + {length - 1}) DIV {length} AS last_pass_blocks",
         "quota DIV source_size * blocks + last_pass_blocks AS slots",
     )
-    shards = math.ceil((quotas.agg(F.sum("slots")).first()[0] or 1) / recipe.shard_blocks)
-
-    def draw_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for key, seed, slots in zip(batch["source_key"], *columns(batch, "seed", "slots")):
-                random = np.random.default_rng(int(seed) % 2**64)
-                counts = random.multinomial(slots, np.full(shards, 1 / shards))
-                shard, ends = np.flatnonzero(counts), np.cumsum(counts)
-                ranges = {"first": (ends - counts)[shard], "last": ends[shard] - 1}
-                keys = {"source_key": pa.repeat(key, len(shard)), "shard": shard}
-                yield pa.record_batch(keys | ranges)
 
     @F.arrow_udf("bigint")
     def permute(indexes: pa.Array, sizes: pa.Array, seeds: pa.Array) -> pa.Array:
@@ -242,9 +248,9 @@ def _slots(sources: DataFrame, recipe: Recipe) -> DataFrame:
     still_due = F.expr(f"least(source_size, quota - pass * source_size) - index * {length}")
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("seed", "slot"), "source_key", "slot")
     return (
-        quotas.mapInArrow(draw_counts, "source_key string, shard bigint, first bigint, last bigint")
-        .join(quotas, "source_key")
-        .repartition("shard")
+        _dealt_to_shards(quotas, recipe)
+        # A stated count keeps Spark from merging these few rows before they are multiplied.
+        .repartition(int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions")), "shard")
         .withColumn("slot", F.explode(F.sequence("first", "last")))
         .selectExpr("*", "slot DIV blocks AS pass", "slot % blocks AS index")
         .select(
@@ -257,3 +263,37 @@ def _slots(sources: DataFrame, recipe: Recipe) -> DataFrame:
         # Spark sizes these rows by the few sources that they grow from, and would broadcast them.
         .hint("merge")
     )
+
+
+def _dealt_to_shards(quotas: DataFrame, recipe: Recipe) -> DataFrame:
+    """Each quota once for every `shard` that draws on it, with the `first` and `last` slot taken.
+
+    A shard's draw depends on those before it, so shards are drawn in independent lanes, each with
+    an even part of every source's slots. A lane never has more rows than slots.
+    """
+    shards = math.ceil((quotas.agg(F.sum("slots")).first()[0] or 1) / recipe.shard_blocks)
+    lanes = math.ceil(shards / _SHARDS_PER_LANE)
+    per_lane, seed = math.ceil(shards / lanes), recipe.seed % 2**64
+
+    def draw_lane(parts: pa.Table) -> pa.Table:
+        parts = parts.sort_by("source_key")
+        lane, (starts, ends) = parts["lane"][0].as_py(), columns(parts, "start", "end")
+        counts = shard_counts(ends - starts, per_lane, np.random.default_rng([seed, lane]))
+        shard, source = np.nonzero(counts)
+        last = starts[source] + counts.cumsum(axis=0)[shard, source] - 1
+        dealt = {"shard": lane * per_lane + shard, "first": last - counts[shard, source] + 1}
+        return pa.table({"source_key": parts["source_key"].take(source), **dealt, "last": last})
+
+    return (
+        quotas.withColumn("parts", F.least("slots", F.lit(lanes)))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .selectExpr(
+            "source_key",
+            f"(pmod(seed, {lanes}) + part) % {lanes} AS lane",
+            "part * slots DIV parts AS start",
+            "(part + 1) * slots DIV parts AS end",
+        )
+        .groupBy("lane")
+        .applyInArrow(draw_lane, "source_key string, shard bigint, first bigint, last bigint")
+        .join(quotas, "source_key")
+    )
