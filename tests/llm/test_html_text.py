@@ -34,6 +34,8 @@ def test_layouts_that_the_tree_has_not_seen(spark):
         f"<body class='menu-open'><form><div class='has-ads'><main>{STORY}</main></div></form>",
         f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>{LINKS}</table>",
         f"<div role='main'>{STORY}<div class='ad-slot'>{CHATTER}</div>{LINKS}</div>{CHATTER}",
+        f"<form>{LINKS}<div id='content'>{STORY}</div><div class='footer'>{CHATTER}</div></form>",
+        "<article>{}</article>".format(STORY.replace("<h1>", "<h1 id='legal'><a href='/'>")),
         STORY,
     ]
 
@@ -49,6 +51,16 @@ def test_held_out_blocks_are_classified_well():
     assert right / len(labelled) >= 0.9
 
 
+def test_no_neighbours_make_furniture_content_or_an_articles_prose_boilerplate():
+    labelled = labelled_blocks()
+    tree = train_tree(labelled)
+
+    for features, _ in labelled:
+        assert not is_content(tree, features._replace(is_furniture=True))
+        assert not is_content(tree, features._replace(placement=-1))
+        assert is_content(tree, features._replace(is_furniture=False, placement=1, link_density=0))
+
+
 @pytest.mark.parametrize(
     ("markup", "blocks"),
     [

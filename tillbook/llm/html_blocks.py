@@ -109,7 +109,8 @@ def _inside(outer: Setting, tag: str, attributes: str) -> Setting:
     if attributes and tag not in ("html", "body"):
         for name, value in _ATTRIBUTE.findall(attributes):
             name = name.lower()
-            if name in ("class", "id", "role"):
+            # A heading's id only repeats its words.
+            if name in ("class", "role") or name == "id" and tag not in _HEADINGS:
                 words = _NAME_WORD.findall(_STATE_NAME.sub("", value.strip("\"'")))
                 names.update(map(str.lower, words))
             elif name == "hidden" or name == "style" and _INVISIBLE_STYLE.search(value):
@@ -173,7 +174,8 @@ class _Page:
         if words := "".join([text for text, _ in parts]).split():
             sizes = [len(text.strip()) for text, _ in parts]
             linked = sum(size for size, (_, setting) in zip(sizes, parts) if setting.link)
-            setting = parts[sizes.index(max(sizes))][1]
+            settings = (setting for size, (_, setting) in zip(sizes, parts) if size)
+            setting = min(settings, key=lambda own: own.apart or own.framing)
             self.blocks.append(Block(" ".join(words), len(words), linked / sum(sizes), setting))
 
 

@@ -100,6 +100,9 @@ def is_content(tree: Split | bool, features: Features) -> bool:
 
 def _features(blocks: list[Block]) -> list[Features]:
     furniture = [block.setting.apart or block.setting.framing for block in blocks]
+    if all(aside or block.link_density == 1 for block, aside in zip(blocks, furniture)):
+        # Nothing else is left, so what seemed to frame the content wraps the whole page.
+        furniture = [block.setting.apart or not block.setting.depth for block in blocks]
     others = (block for block, is_furniture in zip(blocks, furniture) if not is_furniture)
     marked = max((block.setting.depth for block in others if block.link_density < 1), default=0)
     padded = [_PAGE_EDGE, *blocks, _PAGE_EDGE]
