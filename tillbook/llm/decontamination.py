@@ -13,6 +13,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -92,11 +93,11 @@ def _normalized(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The words of all texts, each followed by one space, and the offsets between the texts."""
     data, offsets = flat_bytes(pc.utf8_lower(texts))
     ended = np.insert(data, offsets[1:], _SPACE).tobytes()
-    data, starts = np.frombuffer(ended.translate(_WORD_BYTES), np.uint8), offsets[:-1]
+    data = np.frombuffer(ended.translate(_WORD_BYTES), np.uint8)
     kept = data != _SPACE
     kept[1:] |= data[:-1] != _SPACE
-    lengths = np.add.reduceat(kept, starts + np.arange(len(starts)), dtype=np.int64)
-    return data[kept], np.append(0, np.cumsum(lengths))
+    bounds = pairwise((offsets + np.arange(len(offsets))).tolist())
+    return data[kept], np.cumsum([0, *(np.count_nonzero(kept[a:b]) for a, b in bounds)])
 
 
 def _edit_distances(matches: Iterable, length, ones) -> Iterator:

@@ -19,6 +19,7 @@ from tillbook.operators.ordering import top_k
 
 _FEWEST_DIMENSIONS, _MOST_DIMENSIONS = 8, 32
 _LEADERS_PER_PLACE = 8
+_MAX_TASKS = 2**16
 _EXACT_IN_DOUBLES = 2.0**52
 _LARGEST_SQUARED_NORM = 2.0**62
 _ROUNDING_MARGIN = 1e-9
@@ -52,7 +53,7 @@ def top_inner_products(
             rows.withColumn(own, F.pmod(F.hash("vec_id", "vector"), F.lit(blocks[own])))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
             # A stated count keeps Spark from merging tiles, which are small but slow, by size.
-            .repartition(math.prod(blocks.values()), *blocks)
+            .repartition(min(2 * math.prod(blocks.values()), _MAX_TASKS), *blocks)
             .groupBy(*blocks)
         )
 
