@@ -28,7 +28,8 @@ class Period(NamedTuple):
 
     def holds(self, moment: ColumnOrName) -> Column:
         """Spark unwraps the cast into a timestamp range, which reaches the Parquet scan."""
-        return as_column(moment).cast("date").between(self.start, self.end)
+        # Written as SQL, since a Python date before the year 1000 cannot be passed to Spark.
+        return as_column(moment).cast("date").between(*(F.expr(f"DATE '{day}'") for day in self))
 
 
 def iso_date(text: ColumnOrName) -> Column:

@@ -29,7 +29,7 @@ def with_merge_columns(rows: DataFrame, table: str) -> DataFrame:
 
 def _row_id(table: str) -> str:
     """The surrogate id is a hash of store, table and key, so retries and reruns all agree on it."""
-    return f"left(sha2(concat_ws('/', length(tenant_id), tenant_id, '{table}', id), 256), 32)"
+    return f"left(sha2(to_json(array(tenant_id, '{table}', id)), 256), 32)"
 
 
 def of_table(rows: DataFrame, table: str) -> DataFrame:
