@@ -120,9 +120,9 @@ def drop_repeated_passages(
 def shared_suffixes(data: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
     """The part of the suffix array whose suffixes share their first `length` bytes with another.
 
-    Suffixes start in buckets by their first q-gram. Each round sorts every bucket by the bucket
+    Suffixes start in buckets by their first q-gram. Each pass sorts every bucket by the bucket
     that the suffix a known depth further on points to. The pointers are then updated and serve
-    the next round, which thus looks twice as far. A suffix that is alone in its bucket, or that
+    the next pass, which thus looks twice as far. A suffix that is alone in its bucket, or that
     points to one which is, or that reaches the end of its text, needs no more sorting.
     """
     room = (np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))).astype(np.int32)
