@@ -53,7 +53,7 @@ def json_batch_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def schema_evolve(spark: SparkSession, folder: str) -> DataFrame:
     """The columns that each store's batches add to its tables."""
-    return run_to_scratch(jobs.widen_tables, spark, folder).read("added_columns")
+    return run_to_scratch(jobs.widen_tables, spark, folder).read("added_columns").drop("stored_as")
 
 
 def upsert_sale_items(spark: SparkSession, folder: str) -> DataFrame:
