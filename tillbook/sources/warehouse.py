@@ -12,7 +12,7 @@ rows. Nothing is ever overwritten or deleted.
 """
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 from urllib.parse import unquote
@@ -30,6 +30,7 @@ from tillbook.sources.layouts import PLAIN, Layout
 
 # The values of a layout's columns, or of the first of them, as text.
 Partition = tuple[str, ...]
+PartitionReader = Callable[[Collection[Partition]], DataFrame]
 
 _FINISHED = "_finished.json"
 _NAME_OF_EMPTY = "__HIVE_DEFAULT_PARTITION__"
@@ -84,11 +85,16 @@ class Warehouse:
 
     def read(self, table: str, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The whole table, or only some `partitions`, whose folders alone are opened."""
-        mark = self._finished(table)
-        names = mark.folders
         if partitions is not None:
-            names = [name for name in self._partitions(table, mark) if _is_in(name, partitions)]
-        return self._scan(table, mark, names)
+            return self.reader(table)(partitions)
+        mark = self._finished(table)
+        return self._scan(table, mark, mark.folders)
+
+    def reader(self, table: str) -> PartitionReader:
+        """Reads partitions of the table as it is now, without listing its folders again."""
+        mark = self._finished(table)
+        names = self._partitions(table, mark)
+        return lambda wanted: self._scan(table, mark, [n for n in names if _is_in(n, wanted)])
 
     def read_all(self, tables: Collection[str]) -> dict[str, DataFrame]:
         reads = (partial(self.read, table) for table in tables)
