@@ -115,3 +115,33 @@ def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
         hashes = scramble(hashes[:-step]) + hashes[step:]
         covered += step
     return scramble(hashes)
+
+
+class HashIndex:
+    """Distinct non-zero 64-bit keys, put in an `order` by hash slot to look many up at once.
+
+    Within a slot, earlier keys are found sooner.
+    """
+
+    def __init__(self, keys: np.ndarray):
+        self._bits = len(keys).bit_length() + 1
+        slots = self._slots(keys)
+        self.order = np.argsort(slots, kind="stable")
+        self._keys = np.append(keys[self.order], 0)
+        self._starts = np.bincount(slots + 1, minlength=2**self._bits + 1).cumsum(dtype=np.int32)
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * _GOLDEN_RATIO >> np.uint64(64 - self._bits)).view(np.int64)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each key in `order`, or -1."""
+        slots = self._slots(keys)
+        places = self._starts.take(slots)
+        looking = np.flatnonzero(self._keys.take(places) != keys)
+        while len(looking):
+            places[looking] += 1
+            absent = places[looking] >= self._starts[slots[looking] + 1]
+            places[looking[absent]] = -1
+            looking = looking[~absent]
+            looking = looking[self._keys[places[looking]] != keys[looking]]
+        return places

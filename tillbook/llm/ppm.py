@@ -14,13 +14,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import changes, columns, packed_grams, word_runs
+from tillbook.llm.arrays import HashIndex, changes, columns, packed_grams, word_runs
 from tillbook.llm.tables import settle, utf8
 from tillbook.operators.frames import join_summary, union_all
 
@@ -93,7 +92,8 @@ def score_texts(
         " rare: array<bigint>>"
     )
     def score_frequent(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index, costs = pd.Index(known_keys), np.append(known_costs, 0.0)
+        index = HashIndex(known_keys)
+        costs = np.append(known_costs[index.order], 0.0)
         for texts in batches:
             yield _partial_scores(texts, order, index, costs)
 
@@ -181,17 +181,17 @@ def _escaped_costs(unseen: DataFrame, entries: DataFrame, order: int) -> DataFra
 
 
 def _most_frequent(model: LanguageModel, most: int) -> list[np.ndarray]:
-    """The keys and costs of at most `most` words and longest edges, those of the highest counts."""
+    """The keys and costs of at most `most` words and longest edges, the most frequent first."""
     asked_for = (F.col("key") < 0) | (F.col("key") >= (model.order + 1) << _LENGTH_SHIFT)
     entries = model.entries.where(asked_for & F.col("count").isNotNull())
-    entries = entries.withColumn("band", F.floor(4 * F.log2("count")))
+    entries = entries.withColumn("band", (4 * F.log2("count")).cast("short"))
     lowest_band = math.inf
     for band, size in sorted(entries.groupBy("band").count().collect(), reverse=True):
         if (most := most - size) < 0:
             break
         lowest_band = band
-    chosen = entries.where(F.col("band") >= lowest_band).select("key", "cost")
-    return columns(chosen.toArrow(), "key", "cost")
+    chosen = entries.where(F.col("band") >= lowest_band).select("key", "cost", "band").toArrow()
+    return columns(chosen.sort_by([("band", "descending")]), "key", "cost")
 
 
 def _keys(text: bytes, order: int) -> Iterator[np.ndarray]:
@@ -231,12 +231,12 @@ def _added(*tables: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarr
     return keys[firsts], np.add.reduceat(counts[order], firsts)
 
 
-def _partial_scores(texts: pa.Array, order: int, index: pd.Index, costs: np.ndarray) -> pa.Array:
+def _partial_scores(texts: pa.Array, order: int, index: HashIndex, costs: np.ndarray) -> pa.Array:
     """Each text's sums over the keys in `index`, and the list of its other keys."""
     sizes, misses = np.zeros((2, 2, len(texts)), np.int64)
     sums, rare = np.zeros((2, len(texts))), [np.empty(0, np.int64)]
     for rows, starts, keys in _key_batches(texts, order):
-        found = index.get_indexer(keys)
+        found = index.find(keys)
         own = (keys[starts] < 0).astype(int), rows
         np.add.at(sizes, own, np.diff(starts, append=len(keys)))
         np.add.at(misses, own, np.add.reduceat(found < 0, starts, dtype=np.int64))
