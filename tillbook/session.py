@@ -16,6 +16,12 @@ from tillbook.sources.folders import locate
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
 _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:ReservedCodeCacheSize=512m",
+)
 _CONCURRENT_ACTIONS = 16
 
 _own_stages: ContextVar[list[str]] = ContextVar("own_stages")
@@ -30,8 +36,12 @@ def build_session(
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
-        # A stream runs the same few hundred stages in every increment.
+        # Tables and increments repeat the same few hundred stages, so let them share their code.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        # Jobs need throughput rather than short pauses. This holds if the session starts the JVM.
+        "spark.driver.defaultJavaOptions": " ".join(_JVM_OPTIONS),
     }
     builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})})
     return tune(builder.getOrCreate())
