@@ -13,6 +13,7 @@ from tillbook.extract import backlog, batches, comparison
 from tillbook.ingest.jobs import waiting_changes
 from tillbook.ingest.requests import is_upsert
 from tillbook.model import Model
+from tillbook.operators.frames import spread
 from tillbook.schema import NO, SALES, SOURCE_ROW_KEY, YES
 from tillbook.session import removes_its_stages
 from tillbook.sources.database import Connection, scan_pending
@@ -42,7 +43,7 @@ def deliver_pending(
     source: DataFrame, stores: DataFrame, outbox: Outbox, cutoff: date, batch_size: int
 ) -> DataFrame:
     """Write active stores' sendable rows as JSON batches; return the keys found in the files."""
-    packed = batches.pack_batches(backlog.sendable_rows(source, cutoff), stores, batch_size)
+    packed = batches.pack_batches(backlog.sendable_rows(spread(source), cutoff), stores, batch_size)
     return batches.batched_rows(outbox.deliver(packed))
 
 
