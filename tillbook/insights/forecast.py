@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import Period
 from tillbook.functions.measures import or_zero, ratio, steady_sum
 from tillbook.model import Model
-from tillbook.operators.sales import counted_sales, in_kpis
 from tillbook.reports.daily import DAY_KEY, daily_totals
 from tillbook.schema import SALES
 from tillbook.session import pin
@@ -34,8 +33,8 @@ def forecast_revenue(model: Model, history: Period, horizon_days: int = HORIZON_
     """
     last_day, day = history.end + timedelta(horizon_days), F.col("sale_date")
     known = day <= history.end
-    sales = counted_sales(model[SALES], in_kpis(), Period(history.start, last_day))
-    daily = pin(model.only_active(daily_totals(sales)))
+    sales = model[SALES].where(Period(history.start, last_day).holds("sale_ts"))
+    daily = pin(daily_totals(model, sales))
     calendar = (
         daily.where(known)
         .groupBy("tenant_id")
