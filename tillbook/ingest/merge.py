@@ -15,6 +15,7 @@ from tillbook.functions.columns import quoted, sql_literal
 from tillbook.functions.dates import iso_text, iso_timestamp
 from tillbook.ingest.deletes import last_removals
 from tillbook.ingest.requests import DELETE, KEY_FIELD, UPSERT, is_upsert, upserts_to
+from tillbook.ingest.widening import field_of
 from tillbook.operators.frames import union_all
 from tillbook.schema import COLUMNS, FIELDS, MERGE_COLUMNS, ROW_KEY, SALE_TABLES, TABLE_ROW_KEY
 from tillbook.session import stage
@@ -120,7 +121,7 @@ def _updated(
     def value(column: str) -> str:
         field, kept = fields.get(column), quoted(column)
         if whole_rows:
-            set_later = f"field_batches[{field or sql_literal(column)}] >= {last}"
+            set_later = f"field_batches[{sql_literal(field_of(column))}] >= {last}"
             kept = f"if(replaced_in >= {last} OR {set_later}, {kept}, NULL)"
         is_moment = COLUMNS[table].get(column) == "timestamp_ntz"
         sent = "_moment" if is_moment else f"_fresh[{field}].value"
