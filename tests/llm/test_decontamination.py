@@ -2,14 +2,16 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from tests.llm.corpus import prose, sample_rows, table, with_clashing_columns
-from tillbook.llm import queries
+from tillbook.llm import decontamination, queries
 from tillbook.llm.arrays import SPAN_BYTES
 from tillbook.llm.decontamination import drop_contaminated, with_benchmark_matches
+from tillbook.llm.tables import settle
 
 ITEM = "item_id bigint, text string"
 QUESTION = "Which of the seven lamps on the pier was lit last, and by whom?"
@@ -78,6 +80,22 @@ def test_odd_items_and_texts(spark):
     assert matches(spark, [], items) == []
 
 
+def test_a_benchmark_of_many_blocks_stages_matches_but_no_texts(spark, monkeypatch):
+    items = [(number, prose(number, 30)) for number in range(6)]
+    quoting = " ".join(text for _, text in items)
+    rows = [(1, quoting), (1, quoting), (1, prose(9, 30)), (None, quoting), (None, None)]
+    documents, staged = with_clashing_columns(table(spark, rows)), []
+    monkeypatch.setattr(decontamination, "settle", lambda own: staged.append(own) or settle(own))
+
+    found = with_benchmark_matches(documents, table(spark, items, ITEM), block_bytes=400)
+
+    assert found.columns == documents.columns
+    assert Counter((row.doc_id, len(row.matches)) for row in found.collect()) == Counter(
+        [(1, 6), (1, 6), (1, 0), (None, 6), (None, 0)]
+    )
+    assert staged and not any("string" in own.schema.simpleString() for own in staged)
+
+
 def test_clean_rows_stay_with_all_their_columns(spark):
     clean = [(None, prose(1, 40)), (2, None), (2, None)]
     documents = with_clashing_columns(table(spark, [*clean, (2, f"Quiz: {QUESTION}")]))

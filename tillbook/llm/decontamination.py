@@ -29,7 +29,8 @@ from tillbook.llm.arrays import (
     spans,
     window_hashes,
 )
-from tillbook.llm.tables import free_name, settle
+from tillbook.llm.tables import free_name, settle, text_key
+from tillbook.operators.frames import union_all
 
 _MATCHES = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32())]))
 _SPACE = ord(" ")
@@ -50,12 +51,12 @@ def with_benchmark_matches(
     """Set `column` to the `benchmark` items (item_id, text) that each row's `text` holds.
 
     A match is a struct of item_id and distance, the fewest edits that make the item a substring
-    of the text, if those are at most `error_rate` of its length. Matches are sorted. Null and
-    empty texts have none. Items shorter than `min_item_bytes` prove no leak and match nothing, and
-    repeated items count once. Every row stays, with all its other columns.
+    of the text, if those are at most `error_rate` of its length. Matches are sorted and distinct.
+    Null and empty texts have none. Items shorter than `min_item_bytes` prove no leak and match
+    nothing, and repeated items count once. Every row stays, with all its other columns.
 
-    The documents are never shuffled: the benchmark goes to them, in blocks of about `block_bytes`,
-    with one pass for each block.
+    The benchmark goes to the documents in blocks of about `block_bytes`, with one scan for each.
+    Only matches are kept between the scans, so a large benchmark makes no copies of the corpus.
     """
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and below 1")
@@ -76,10 +77,17 @@ def with_benchmark_matches(
 
         return find_items(text)
 
-    documents = documents.withColumn(column, matches_in(0))
-    for block in range(1, blocks):
-        documents = settle(documents).withColumn(column, F.concat(column, matches_in(block)))
-    return documents.withColumn(column, F.sort_array(column))
+    matches, key = matches_in(0), free_name(documents, f"{column}_key")
+    further = free_name(documents, f"{column}_further")
+    scans = [
+        settle(documents.select(text_key(), F.explode(matches_in(block))).toDF(key, further))
+        for block in range(1, blocks)
+    ]
+    if scans:
+        found = settle(union_all(scans).groupBy(key).agg(F.collect_set(further).alias(further)))
+        documents = documents.withColumn(key, text_key()).join(found, key, "left")
+        matches = F.concat(matches, F.coalesce(further, F.array()))
+    return documents.withColumn(column, F.sort_array(F.array_distinct(matches))).drop(key, further)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
