@@ -61,6 +61,36 @@ def test_a_very_long_frequent_url_is_mined_to_its_end(spark):
     ]
 
 
+def test_tokens_far_apart_in_long_urls_combine_as_in_short_ones(spark):
+    dice, words = random.Random(2), [f"w{number:02d}" for number in range(22)]
+    held = [set(dice.sample(words, 16)) for _ in range(300)]
+    bad = [own >= {"w00", "w11", "w21"} for own in held]
+    examples = [(f"x://{n}/{'/'.join(sorted(own))}", bad[n]) for n, own in enumerate(held)]
+
+    rules = mine_rules(table(spark, examples, EXAMPLE), min_confidence=0.95)
+
+    assert rules.select("tokens", "support").collect() == [
+        (["path:w00", "path:w11", "path:w21"], sum(bad))
+    ]
+
+
+def test_tokens_that_always_come_together_each_get_the_rule(spark):
+    stem = "/".join(f"w{number}" for number in range(5000))
+    examples = [
+        (f"x://{host}/{stem}/{end}?{number}", (host, end) == ("win.big", "prize"))
+        for host in ("win.big", "news")
+        for end in ("prize", "sport", "art")
+        for number in range(9)
+    ]
+
+    rules = mine_rules(table(spark, examples, EXAMPLE))
+
+    assert sorted(rules.select("tokens", "index_token").collect()) == [
+        (["host:big", "path:prize"], "path:prize"),
+        (["host:win", "path:prize"], "path:prize"),
+    ]
+
+
 def test_the_longest_stated_rule_decides_before_any_mined_one(spark, mined):
     rules = [("org", "/", "allow"), ("Example.org", "/es/", "block")]
     rules += [("win.test", "/prize/ok", "allow")]

@@ -14,7 +14,7 @@ from tillbook.operators.frames import join_summary
 
 _AFTER_SCHEME = r"(?s)://([^/?#]*)([^?#]*)([^#]*)"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-# FP-growth lists every subset of a frequent basket, so a long URL goes in as overlapping runs.
+# FP-growth lists every subset of a frequent basket, so a long URL goes in as several baskets.
 _BASKET_TOKENS = 12
 
 
@@ -51,48 +51,54 @@ def mine_rules(
     `min_urls` unwanted URLs and `min_support` of them all, and `min_confidence` of the URLs that
     it fits must be unwanted. A rule that only adds tokens to another is pruned. A repeated URL
     counts once, as unwanted if most of its labels say so; null URLs and labels teach nothing.
-    In a URL of over twelve tokens, a combination is proposed only if its tokens lie near each
-    other, but support and confidence are always counted on whole URLs.
+    Every such rule is found, however long the URLs are and wherever its tokens lie in them.
     """
     labelled = settle(
         examples.select(F.col("url").cast("string"), F.col("unwanted").cast("int"))
         .dropna()
         .groupBy("url")
         .agg((F.avg("unwanted") > 0.5).alias("unwanted"))
-        .select(url_tokens(F.col("url")).alias("held"), "unwanted")
+        .select(F.xxhash64("url").alias("key"), url_tokens(F.col("url")).alias("held"), "unwanted")
     )
-    runs = _runs(F.col("held"))
-    unwanted, baskets = labelled.where("unwanted").agg(F.count("*"), F.sum(F.size(runs))).first()
-    needed = max(min_urls, min_support * unwanted, 1)
-    if unwanted < needed:
-        no_rules = ("held AS tokens", "'' AS index_token", "0L AS support", "0D AS confidence")
-        return labelled.selectExpr(*no_rules).where(F.lit(False))
-
-    growth = FPGrowth(
-        minSupport=(needed - 0.5) / baskets,
-        numPartitions=examples.sparkSession.sparkContext.defaultParallelism,
+    needed = max(min_urls, min_support * labelled.where("unwanted").count(), 1)
+    support = F.count_if("unwanted")
+    evidence = support.alias("support"), (support / F.count("*")).alias("confidence")
+    is_frequent, is_confident = F.col("support") >= needed, F.col("confidence") >= min_confidence
+
+    # Tokens that occur in the very same URLs are twins, and one of them is mined for all.
+    postings = labelled.select("key", F.explode("held").alias("token"), "unwanted")
+    vocabulary = settle(
+        postings.groupBy("token")
+        .agg(F.count("*").alias("uses"), F.bit_xor("key").alias("urls"), *evidence)
+        .where(is_frequent)
+        .groupBy("uses", "urls", is_confident.alias("is_rule"))
+        .agg(F.min("token").alias("token"), F.collect_list("token").alias("twins"))
     )
-    frequent = growth.fit(labelled.where("unwanted").select(F.explode(runs).alias("items")))
-    proposed = frequent.freqItemsets.where(F.size("items") <= max_tokens)
-    uses = labelled.select(F.explode("held").alias("token")).groupBy("token").count()
-    members = proposed.selectExpr("sort_array(items) AS tokens", "explode(items) AS token")
+    # A token that is a rule by itself is part of no other, so it gets a basket of its own.
+    frequent_tokens = (
+        postings.where("unwanted")
+        .join(vocabulary, "token")
+        .groupBy("key", F.when(F.col("is_rule"), F.col("token")))
+        .agg(F.sort_array(F.collect_set("token")).alias("tokens"))
+    )
+    proposed = _frequent_combinations(frequent_tokens, needed, max_tokens)
+    rarest_first = F.sort_array(F.collect_list(F.struct("uses", "token", "twins")))
     indexed = settle(
-        join_summary(members, uses, ["token"])
+        proposed.withColumn("token", F.explode("tokens"))
+        .join(vocabulary, "token")
         .groupBy("tokens")
-        .agg(F.min(F.struct("count", "token"))["token"].alias("index_token"))
+        .agg(rarest_first[0]["token"].alias("index_token"), rarest_first["twins"].alias("twins"))
     )
     confident = settle(
-        _fitting(labelled, indexed)
+        _fitting(labelled, indexed.drop("twins"))
         .groupBy("tokens", "index_token")
-        .agg(
-            F.count_if("unwanted").alias("support"),
-            (F.count_if("unwanted") / F.count("*")).alias("confidence"),
-        )
-        .where((F.col("support") >= needed) & (F.col("confidence") >= min_confidence))
+        .agg(*evidence)
+        .where(is_frequent & is_confident)
     )
     covered = _fitting(confident.select(F.col("tokens").alias("held")), confident)
     redundant = covered.where("held != tokens").select(F.col("held").alias("tokens"))
-    return settle(confident.join(redundant, "tokens", "left_anti"))
+    shortest = confident.join(redundant, "tokens", "left_anti")
+    return settle(_for_all_twins(shortest.join(indexed.drop("index_token"), "tokens"), max_tokens))
 
 
 def judge_urls(pages: DataFrame, stated: DataFrame, mined: DataFrame) -> DataFrame:
@@ -128,17 +134,60 @@ def _part(url: Column, number: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _AFTER_SCHEME, number)
 
 
-def _runs(tokens: Column) -> Column:
-    """Runs of tokens that overlap by half and cover them all."""
-    step = _BASKET_TOKENS // 2
-    starts = F.sequence(F.lit(1), F.greatest(F.size(tokens) - step, F.lit(1)), F.lit(step))
-    return F.transform(starts, lambda start: F.slice(tokens, start, _BASKET_TOKENS))
+def _frequent_combinations(urls: DataFrame, needed: float, max_tokens: int) -> DataFrame:
+    """At least all sets of up to `max_tokens` that are among the `tokens` of `needed` URLs."""
+    baskets = settle(_baskets(urls, max_tokens))
+    if (count := baskets.count()) < needed:
+        return urls.select("tokens").where(F.lit(False))
+    growth = FPGrowth(
+        minSupport=(needed - 0.5) / count,
+        numPartitions=urls.sparkSession.sparkContext.defaultParallelism,
+    )
+    frequent = growth.fit(baskets).freqItemsets.where(F.size("items") <= max_tokens)
+    return frequent.select(F.sort_array("items").alias("tokens"))
+
+
+def _baskets(urls: DataFrame, max_tokens: int) -> DataFrame:
+    """Small baskets of `items`, such that any `max_tokens` of a URL's tokens share one.
+
+    The tokens are cut into runs, and a basket is a choice of `max_tokens` runs. A URL that has no
+    more runs than that is one basket.
+    """
+    width, run = max(_BASKET_TOKENS // max_tokens, 1), F.col("run")
+    runs = F.ceil(F.size("tokens") / width).cast("int")
+    urls = urls.selectExpr("tokens", "0 AS run", "CAST(array() AS ARRAY<STRING>) AS items")
+    for still_to_choose in reversed(range(max_tokens)):
+        choices = F.sequence(run + 1, F.greatest(run + 1, runs - still_to_choose))
+        chosen = F.concat("items", F.slice("tokens", (run - 1) * width + 1, width))
+        urls = urls.withColumn("run", F.explode(choices)).withColumn("items", chosen)
+    return urls.select("items")
+
+
+def _for_all_twins(rules: DataFrame, max_tokens: int) -> DataFrame:
+    """Each rule once for every choice among its `twins`, which are listed rarest first."""
+    choices = [f"choice_{place}" for place in range(max_tokens)]
+    for place, choice in enumerate(choices):
+        rules = rules.withColumn(choice, F.explode_outer(F.get("twins", place)))
+    tokens = F.sort_array(F.array_compact(F.array(*choices))).alias("tokens")
+    return rules.select(tokens, F.col(choices[0]).alias("index_token"), "support", "confidence")
 
 
 def _fitting(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Pair rows with the rules whose tokens are all `held`, looking each up by its rarest."""
-    postings = rows.withColumn("index_token", F.explode("held")).join(rules, "index_token")
-    return postings.where(F.forall("tokens", lambda token: F.array_contains("held", token)))
+
+    def fits(rule: Column) -> Column:
+        return F.forall(rule["tokens"], lambda token: F.array_contains("held", token))
+
+    # Only a hash goes into the lookup, or a long URL would be copied for each of its tokens.
+    hashed = rows.withColumn("held_hash", F.xxhash64("held"))
+    candidates = (
+        hashed.select("held_hash", F.explode("held").alias("index_token"))
+        .join(rules, "index_token")
+        .groupBy("held_hash")
+        .agg(F.collect_set(F.struct(*rules.columns)).alias("candidates"))
+    )
+    fitting = F.inline(F.filter("candidates", fits))
+    return join_summary(hashed, candidates, ["held_hash"]).select(*rows.columns, fitting)
 
 
 def _stated_verdicts(urls: DataFrame, stated: DataFrame) -> DataFrame:
