@@ -10,17 +10,23 @@ from tillbook.llm.vector_search import top_inner_products
 VECTOR = "vec_id bigint, vector array<bigint>"
 
 
+def score_of(left: list[int], right: list[int]) -> int:
+    return max(-(2**63), min(sum(a * b for a, b in zip(left, right)), 2**63 - 1))
+
+
 def brute_force(asked: list[tuple], stored: list[tuple], k: int) -> list[tuple]:
     found = []
     for query_id, query in asked:
         others = (row for row in stored if row[0] != query_id)
-        scored = sorted((-sum(a * b for a, b in zip(query, own)), vec_id) for vec_id, own in others)
+        scored = sorted((-score_of(query, own), vec_id) for vec_id, own in others)
         found += [(query_id, rank, id_, -score) for rank, (score, id_) in enumerate(scored[:k], 1)]
     return sorted(found)
 
 
 @pytest.mark.parametrize(
-    ("largest", "dimensions"), [(100, 70), (1, 17), (2**27, 40)], ids=["plain", "ties", "huge"]
+    ("largest", "dimensions"),
+    [(100, 70), (1, 17), (2**27, 40), (2**30, 40), (2**45, 40)],
+    ids=["plain", "ties", "huge", "near the largest long", "beyond it"],
 )
 def test_tiles_and_pruning_lose_nothing(spark, largest, dimensions):
     vectors = np.random.default_rng(1).integers(-largest, largest + 1, (300, dimensions))
@@ -46,8 +52,8 @@ def test_bounds_rule_out_most_candidates():
 
 
 def test_odd_rows_have_defined_results(spark):
-    usable = [(1, [1, 2, 3]), (2, [5]), (3, []), (4, [-1, -1, -1])]
-    unusable = [(None, [9, 9, 9]), (5, None), (6, [1, None]), (7, [2**40])]
+    usable = [(1, [1, 2, 3]), (2, [5]), (3, []), (4, [-1, -1, -1]), (7, [2**40])]
+    unusable = [(None, [9, 9, 9]), (5, None), (6, [1, None])]
     rows = with_clashing_columns(table(spark, [*usable, *usable, *unusable], VECTOR))
 
     assert sorted(top_inner_products(rows, rows, 5).collect()) == brute_force(usable, usable, 5)

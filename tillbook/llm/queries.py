@@ -54,7 +54,7 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     def quantized(component: Column) -> Column:
         scaled = component.cast("double") * 256
-        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled))
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
 
     vectors = read_table(spark, sf_dir, "embeddings").select(
         "vec_id", F.transform("embedding", quantized).alias("vector")

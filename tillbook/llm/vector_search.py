@@ -20,8 +20,8 @@ from tillbook.operators.ordering import top_k
 _FEWEST_DIMENSIONS, _MOST_DIMENSIONS = 8, 32
 _LEADERS_PER_PLACE = 8
 _MAX_TASKS = 2**16
-_EXACT_IN_DOUBLES = 2.0**52
-_LARGEST_SQUARED_NORM = 2.0**62
+_EXACT_IN_DOUBLES, _EXACT_IN_LONGS = 2.0**52, 2.0**62
+_LOWEST_SCORE, _HIGHEST_SCORE = -(2**63), 2**63 - 1
 _ROUNDING_MARGIN = 1e-9
 
 
@@ -37,8 +37,8 @@ def top_inner_products(
     Both tables have `vec_id` and `vector`, an array of integers; other columns are ignored. A
     query never finds its own id, and ties go to the smaller id. Rows that repeat exactly count
     once, queries that share an id share one list, and a short vector is continued with zeros. A
-    row takes no part if its id, its vector or a component is null, or if its norm is above 2**31,
-    beyond which scores need not fit a long.
+    row takes no part if its id, its vector or a component is null. Scores are exact for components
+    of any size, and one that does not fit a long counts as the nearest that does.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -71,8 +71,7 @@ def top_inner_products(
 
 def _usable(rows: DataFrame) -> DataFrame:
     rows = rows.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    usable = F.col("vec_id").isNotNull() & (squared_norm <= _LARGEST_SQUARED_NORM)
+    usable = F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull)
     return settle(rows.where(usable).distinct())
 
 
@@ -109,13 +108,17 @@ def _search(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     weight = np.abs(asked).sum(axis=1, dtype=float) * np.abs(stored).sum(axis=1, dtype=float)
     asked, stored = asked[np.argsort(-weight)], stored[np.argsort(-weight)]
     asked_norms, stored_norms = _remaining_norms(asked), _remaining_norms(stored)
-    if asked_norms.max(initial=0) * stored_norms.max(initial=0) < _EXACT_IN_DOUBLES:
+    largest_score = asked_norms.max(initial=0) * stored_norms.max(initial=0)
+    if largest_score < _EXACT_IN_DOUBLES:
         asked, stored = asked.astype(np.float64), stored.astype(np.float64)
+    elif largest_score >= _EXACT_IN_LONGS:
+        asked, stored = asked.astype(object), stored.astype(object)
 
     found = [np.empty((3, 0), np.int64)]
     for query_id, query, norms in zip(queries["vec_id"].to_numpy(), asked.T.copy(), asked_norms.T):
         alive, scores = _survivors(query, norms, stored, stored_norms, ids != query_id, k)
-        best = np.lexsort((ids[alive], -scores))[:k]
+        # The complement sorts downwards too, and unlike the negative it never overflows.
+        best = np.lexsort((ids[alive], ~scores))[:k]
         found.append(np.stack([np.full(len(best), query_id), ids[alive[best]], scores[best]]))
     return pa.table(list(np.concatenate(found, axis=1)), names=["query_id", "vec_id", "score"])
 
@@ -137,11 +140,13 @@ def _survivors(
         if (tried := min(np.count_nonzero(hopeful), _LEADERS_PER_PLACE * k)) > k:
             # The leaders so far are scored in full, and the k-th of them must be beaten.
             leaders = np.argpartition(np.where(hopeful, scores, -np.inf), -tried)[-tried:]
-            to_beat = np.sort(scores[leaders] + query @ stored[:, leaders])[-k]
-            hopeful = hopeful & (scores + remaining_norm * norms[0] >= to_beat - margin)
+            to_beat = min(np.sort(scores[leaders] + query @ stored[:, leaders])[-k], _HIGHEST_SCORE)
+            if to_beat > _LOWEST_SCORE:
+                hopeful = hopeful & (scores + remaining_norm * norms[0] >= to_beat - margin)
         # Copying the survivors together pays once they are a minority.
         if 4 * np.count_nonzero(hopeful) < len(hopeful):
             kept = np.flatnonzero(hopeful)
             alive, scores, hopeful = alive[kept], scores[kept], hopeful[kept]
             stored, norms = stored.take(kept, axis=1), norms.take(kept, axis=1)
-    return alive[hopeful], (scores + query @ stored)[hopeful].astype(np.int64)
+    scores = (scores + query @ stored)[hopeful].clip(_LOWEST_SCORE, _HIGHEST_SCORE)
+    return alive[hopeful], scores.astype(np.int64)
