@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.tables import settle
-from tillbook.operators.frames import join_summary
+from tillbook.operators.frames import join_summary, matching
 
 _AFTER_SCHEME = r"(?s)://([^/?#]*)([^?#]*)([^#]*)"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -95,8 +95,8 @@ def mine_rules(
         .agg(*evidence)
         .where(is_frequent & is_confident)
     )
-    covered = _fitting(confident.select(F.col("tokens").alias("held")), confident)
-    redundant = covered.where("held != tokens").select(F.col("held").alias("tokens"))
+    covered = _fitting(confident.selectExpr("tokens AS longer", "tokens AS held"), confident)
+    redundant = covered.where("longer != tokens").selectExpr("longer AS tokens")
     shortest = confident.join(redundant, "tokens", "left_anti")
     return settle(_for_all_twins(shortest.join(indexed.drop("index_token"), "tokens"), max_tokens))
 
@@ -112,15 +112,15 @@ def judge_urls(pages: DataFrame, stated: DataFrame, mined: DataFrame) -> DataFra
     """
     url = F.col("url")
     pages = pages.select("page_id", F.coalesce(url.cast("string"), F.lit("")).alias("url"))
-    urls = pages.select("url")
+    pages = pages.withColumn("key", F.unhex(F.sha1(url)))
     learned = (
-        _fitting(urls.withColumn("held", url_tokens(url)), mined)
-        .groupBy("url")
+        _fitting(pages.select("key", url_tokens(url).alias("held")), mined)
+        .groupBy("key")
         .agg(F.max(F.struct("confidence", "support", "tokens"))["tokens"].alias("mined_rule"))
     )
-    findings = _stated_verdicts(urls, stated).join(learned, "url", "full")
+    findings = _stated_verdicts(pages, stated).join(learned, "key", "full")
     by_method = F.when(F.col("mined_rule").isNull(), "allow").otherwise("block")
-    return join_summary(pages, findings, ["url"], "left").select(
+    return join_summary(pages, findings, ["key"], "left").select(
         "page_id",
         url_host(url).alias("host"),
         url_path(url).alias("path"),
@@ -173,25 +173,25 @@ def _for_all_twins(rules: DataFrame, max_tokens: int) -> DataFrame:
 
 
 def _fitting(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Pair rows with the rules whose tokens are all `held`, looking each up by its rarest."""
-
-    def fits(rule: Column) -> Column:
-        return F.forall(rule["tokens"], lambda token: F.array_contains("held", token))
+    """Pair rows with the rules whose tokens are all `held`, looking each up by its rarest.
 
-    # Only a hash goes into the lookup, or a long URL would be copied for each of its tokens.
-    hashed = rows.withColumn("held_hash", F.xxhash64("held"))
-    candidates = (
-        hashed.select("held_hash", F.explode("held").alias("index_token"))
+    Rows that agree in their other columns count as one. A row is copied for every token that it
+    looks up, so it first sheds those that are in no rule.
+    """
+    others = [name for name in rows.columns if name != "held"]
+    postings = rows.select(*others, F.explode("held").alias("token"))
+    return (
+        matching(postings, rules.select(F.explode("tokens").alias("token")), ["token"])
+        .groupBy(*others)
+        .agg(F.collect_set("token").alias("held"))
+        .withColumn("index_token", F.explode("held"))
         .join(rules, "index_token")
-        .groupBy("held_hash")
-        .agg(F.collect_set(F.struct(*rules.columns)).alias("candidates"))
+        .where(F.forall("tokens", lambda token: F.array_contains("held", token)))
     )
-    fitting = F.inline(F.filter("candidates", fits))
-    return join_summary(hashed, candidates, ["held_hash"]).select(*rows.columns, fitting)
 
 
 def _stated_verdicts(urls: DataFrame, stated: DataFrame) -> DataFrame:
-    """The longest stated rule of each URL that has one, found by the URL's parent domains."""
+    """By `key`, the longest stated rule of each URL that has one, found by its parent domains."""
     rules = settle(
         stated.where("host != '' AND verdict IS NOT NULL").select(
             F.translate("host", _UPPER, _UPPER.lower()).alias("domain"),
@@ -208,7 +208,7 @@ def _stated_verdicts(urls: DataFrame, stated: DataFrame) -> DataFrame:
         .withColumn("domain", F.explode(domains))
         .join(rules, "domain")
         .where(url_path(F.col("url")).startswith(F.col("prefix")))
-        .groupBy("url")
+        .groupBy("key")
         .agg(F.max(rank).alias("best"))
-        .select("url", "best.rule", "best.verdict")
+        .select("key", "best.rule", "best.verdict")
     )
