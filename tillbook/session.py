@@ -1,6 +1,7 @@
 """Session settings, the shared scratch folder, and running independent actions side by side."""
 
 import inspect
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -21,6 +22,8 @@ _JVM_OPTIONS = (
     "-XX:+UseParallelGC",
     "-XX:+UseTransparentHugePages",
     "-XX:ReservedCodeCacheSize=512m",
+    # Without its native library, Hadoop starts `chmod` for each local file and folder it makes.
+    *(["-Djdk.lang.Process.launchMechanism=VFORK"] if sys.platform == "linux" else []),
 )
 _CONCURRENT_ACTIONS = 16
 
