@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.building import STORES, frame, model_of, upsert
 from tests.support.comparing import bag, by_key
@@ -29,6 +30,15 @@ def rewrite(output, store: str, *rows, **shape) -> None:
     output.rewrite("figures", table(output.spark, *rows, **shape), keys)
 
 
+def test_a_derived_column_is_not_computed_before_the_shuffle(spark, output):
+    too_early = F.raise_error("tenant_id").cast("int")
+    rows = table(spark, ("a", 1), ("b", 2)).withColumn("twice", too_early)
+
+    output.write("figures", rows, BY_STORE, derived={"twice": F.col("value") * 2})
+
+    assert bag(output.read("figures")) == Counter([("a", 1, 2), ("b", 2, 4)])
+
+
 def test_store_ids_come_back_from_folder_names_unchanged(spark, output):
     stores = ["007", "7", "", "a/b=c", "100% [é]*"]
     output.write("figures", table(spark, *((store, 1) for store in stores)), BY_STORE)

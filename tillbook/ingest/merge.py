@@ -24,11 +24,11 @@ from tillbook.session import stage
 def with_merge_columns(rows: DataFrame, table: str) -> DataFrame:
     """Add those of the merge's own columns that no earlier merge left."""
     empty = {name: f"CAST(NULL AS {kind})" for name, kind in MERGE_COLUMNS.items()}
-    initial = (empty | {"row_id": _row_id(table)}).items()
+    initial = (empty | {"row_id": row_id_sql(table)}).items()
     return rows.selectExpr("*", *(f"{sql} AS {n}" for n, sql in initial if n not in rows.columns))
 
 
-def _row_id(table: str) -> str:
+def row_id_sql(table: str) -> str:
     """The surrogate id is a hash of store, table and key, so retries and reruns all agree on it."""
     return f"left(sha2(to_json(array(tenant_id, '{table}', id)), 256), 32)"
 
@@ -131,7 +131,7 @@ def _updated(
         **{name: name for name in ROW_KEY},
         "created_at": "coalesce(created_at, _sent.first.received_at)",
         "modified_at": f"if({last} <= batch_no, modified_at, _sent.last.received_at)",
-        "row_id": f"coalesce(row_id, {_row_id(table)})",
+        "row_id": f"coalesce(row_id, {row_id_sql(table)})",
         "batch_no": f"greatest(batch_no, {last})",
         "field_batches": "map_zip_with(coalesce(field_batches, map()), _fresh,"
         " (f, before, e) -> coalesce(e.batch_no, before))",

@@ -17,7 +17,7 @@ from dataclasses import asdict, dataclass, replace
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -100,9 +100,19 @@ class Warehouse:
         reads = (partial(self.read, table) for table in tables)
         return dict(zip(tables, concurrently(self.spark, reads)))
 
-    def write(self, table: str, rows: DataFrame, layout: Layout = PLAIN) -> None:
-        """Replace the whole table."""
-        own = self._write(table, rows, layout)
+    def write(
+        self,
+        table: str,
+        rows: DataFrame,
+        layout: Layout = PLAIN,
+        derived: Mapping[str, Column] | None = None,
+    ) -> None:
+        """Replace the whole table.
+
+        `derived` tells how some columns of `rows` follow from the others. They are then computed
+        after the rows are shuffled to their folders, instead of travelling with them.
+        """
+        own = self._write(table, rows, layout, derived)
         self._finish(table, rows, layout, [own], own)
 
     def write_all(self, tables: Mapping[str, DataFrame], layout: Layout = PLAIN) -> None:
@@ -171,12 +181,14 @@ class Warehouse:
             )
         )
 
-    def _write(self, table: str, rows: DataFrame, layout: Layout) -> str:
+    def _write(
+        self, table: str, rows: DataFrame, layout: Layout, derived: Mapping | None = None
+    ) -> str:
         name = folders.numbered_name(folders.next_number(self.spark, f"{self.folder}/{table}"))
         if layout:
             # Rebalancing gives a small folder one file, and spreads a large one over many tasks.
             placed = rows.withColumns({column: F.expr(sql) for column, sql in layout.items()})
-            rows = placed.hint("rebalance", *layout)
+            rows = placed.hint("rebalance", *layout).withColumns(dict(derived or {}))
         rows.write.partitionBy(*layout).parquet(f"{self.folder}/{table}/{name}")
         return name
 
