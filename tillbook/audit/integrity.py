@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import choose, each_of
 from tillbook.model import Model
-from tillbook.operators.frames import union_all
+from tillbook.operators.frames import matching, union_all
 from tillbook.operators.ordering import top_k
 from tillbook.operators.sales import is_cancelled, is_live
 from tillbook.schema import ITEMS, PAYMENTS, PRODUCTS, SALES
@@ -122,18 +122,21 @@ def _codes(check: Check) -> list[Column]:
     return [F.lit(check.kind).alias("kind"), F.lit(check.action).alias("action")]
 
 
-def _dangling(model: Model, check: LinkCheck) -> DataFrame:
+def _dangling(model: Model, check: LinkCheck, among: Model | None) -> DataFrame:
+    rows = _pointing((among or model)[check.table], check.column)
     parents = _pointing(model[check.parent], "id").select(*_TARGET)
-    rows = _pointing(model[check.table], check.column)
+    if among:
+        parents = matching(parents, rows, _TARGET)
     return rows.join(parents, _TARGET, "left_anti").select("*", *_codes(check))
 
 
-def _faulty_sales(model: Model, checks: Sequence[SaleCheck]) -> DataFrame:
+def _faulty_sales(model: Model, checks: Sequence[SaleCheck], among: Model | None) -> DataFrame:
     """All `checks` in one pass over the sales and over each table of lines."""
-    sales = _pointing(model[SALES], "id", "deleted")
+    sales = audited = _pointing((among or model)[SALES], "id", "deleted")
     for table in dict.fromkeys(check.table for check in checks):
+        lines = _pointing(model[table], "sale_id").select(*_TARGET)
         # Reduced to one row per sale first, since Spark cannot split a hot key on this side.
-        named = _pointing(model[table], "sale_id").select(*_TARGET).distinct()
+        named = (matching(lines, audited, _TARGET) if among else lines).distinct()
         sales = sales.join(named.withColumn(table, F.lit(True)), _TARGET, "left")
 
     def finding(check: SaleCheck) -> Column:
@@ -144,11 +147,15 @@ def _faulty_sales(model: Model, checks: Sequence[SaleCheck]) -> DataFrame:
     return sales.select(*_TARGET, "subject_id", found)
 
 
-def detect(model: Model, checks: Sequence[Check] = CHECKS) -> DataFrame:
-    """What `checks` find in active stores: the faulty `subject_id`, the `target_id` to act on."""
-    found = [_dangling(model, check) for check in checks if isinstance(check, LinkCheck)]
+def detect(model: Model, checks: Sequence[Check] = CHECKS, among: Model | None = None) -> DataFrame:
+    """What `checks` find in active stores: the faulty `subject_id`, the `target_id` to act on.
+
+    `among` may hold a few of the model's rows, to audit only those. The tables that they refer to
+    are then cut down to the rows in question before any shuffle.
+    """
+    found = [_dangling(model, check, among) for check in checks if isinstance(check, LinkCheck)]
     if of_sales := [check for check in checks if isinstance(check, SaleCheck)]:
-        found.append(_faulty_sales(model, of_sales))
+        found.append(_faulty_sales(model, of_sales, among))
     return model.only_active(union_all(found))
 
 
@@ -193,10 +200,17 @@ def summarize(model: Model, found: DataFrame, cap: int = DEFAULT_CAP) -> DataFra
 
 def compare_findings(before: Model, after: Model, checks: Sequence[Check] = CHECKS) -> DataFrame:
     """Per active store and kind: the findings `healed`, `introduced` and `remaining`."""
+    return count_outcomes(before, detect(before, checks), detect(after, checks), checks)
+
+
+def count_outcomes(
+    model: Model, before: DataFrame, after: DataFrame, checks: Sequence[Check] = CHECKS
+) -> DataFrame:
+    """`compare_findings` for two audits that have already been made."""
     key, outcomes = ["tenant_id", "kind"], ["healed", "introduced", "remaining"]
     sides = union_all(
-        detect(model, checks).withColumn("is_after", F.lit(is_after))
-        for model, is_after in ((before, False), (after, True))
+        found.withColumn("is_after", F.lit(is_after))
+        for found, is_after in ((before, False), (after, True))
     )
     was, still_is = F.col("was"), F.col("still_is")
     counts = (
@@ -206,5 +220,5 @@ def compare_findings(before: Model, after: Model, checks: Sequence[Check] = CHEC
         .agg(F.count_if(~still_is), F.count_if(~was), F.count_if(was & still_is))
         .toDF(*key, *outcomes)
     )
-    wanted = before.active_stores().withColumn("kind", each_of(check.kind for check in checks))
+    wanted = model.active_stores().withColumn("kind", each_of(check.kind for check in checks))
     return wanted.join(counts, key, "left").fillna(0, outcomes)

@@ -1,10 +1,11 @@
 """Jobs that audit the store tables and act on what they find."""
 
-from tillbook.audit import coverage, integrity, measures, money, repairs
+from tillbook.audit import coverage, healing, integrity, measures, money, repairs
 from tillbook.extract.jobs import current_source, write_flag
+from tillbook.ingest.deletes import remembering
 from tillbook.model import Model
 from tillbook.operators.sales import without_sales
-from tillbook.schema import YES
+from tillbook.schema import REMOVED_ROWS, STORE_TABLES, YES
 from tillbook.session import pin, removes_its_stages, stage
 from tillbook.sources.layouts import BY_STORE
 from tillbook.sources.warehouse import Warehouse
@@ -44,6 +45,24 @@ def purge_cancelled_sales(model: Model, output: Warehouse) -> None:
     output.write_all(without_sales(model, purged), BY_STORE)
 
 
+@removes_its_stages
+def repair(model: Model, output: Warehouse) -> None:
+    """Fetch lacking rows from the source and carry out forced deletes, until nothing changes.
+
+    Writes the twelve repaired tables, the added and removed rows as `repairs`, the `findings_left`
+    by a full audit of the written tables, and per store and check the `repair_outcomes`. All follow
+    from the input alone, so a rerun after a stop gives the same tables.
+    """
+    found = stage(integrity.detect(model))
+    made = healing.find_repairs(model, model["source_rows"], found)
+    repaired = made.applied_to(model)
+    output.write_all({"repairs": made.listing(), REMOVED_ROWS: remembering(model, made.removed)})
+    output.write_all({table: repaired.whole(table) for table in STORE_TABLES}, BY_STORE)
+    written = model.with_tables(output.read_all(STORE_TABLES))
+    left = output.publish("findings_left", integrity.findings(written))
+    output.write("repair_outcomes", integrity.count_outcomes(model, found, left))
+
+
 @removes_its_stages
 def type_measures(model: Model, output: Warehouse) -> None:
     """Write the tables with typed measures under `typed/`, `malformed_values` and their profile."""

@@ -57,6 +57,11 @@ def audit_resend_plan(spark: SparkSession, folder: str) -> DataFrame:
     return resends.withColumn("row_key", hex_text("row_key"))
 
 
+def audit_and_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store and check, the findings that repairing healed, brought in and left."""
+    return run_to_scratch(jobs.repair, spark, folder).read("repair_outcomes")
+
+
 def purge_cancelled_sales(spark: SparkSession, folder: str) -> DataFrame:
     """What the purge removed from and left in each active store's sales, items and payments."""
     purged = run_to_scratch(jobs.purge_cancelled_sales, spark, folder).read_all(SALE_TABLES)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.audit import integrity
+from tillbook.extract.cleaning import source_key
 from tillbook.functions.columns import choose, each_of
 from tillbook.functions.measures import measure, or_zero
 from tillbook.model import Model
@@ -42,6 +43,17 @@ def resend_plan(source: DataFrame, findings: DataFrame) -> DataFrame:
     return needed.select(*SOURCE_ROW_KEY, "action", "pending_before")
 
 
+def remedies(source: DataFrame, findings: DataFrame) -> DataFrame:
+    """The whole source rows that `findings` lack: a sale's lines, or any other row by its key."""
+    actions = {table: F.lit(check.action) for check, (table, _) in _REMEDIES.items()}
+    is_line = F.col("table_name").isin(ITEMS, PAYMENTS)
+    target = F.when(is_line, F.col("sale_id").cast("string")).otherwise(source_key())
+    offers = source.where(F.col("table_name").isin(*actions)).withColumns(
+        {"action": choose("table_name", actions), "target_id": target}
+    )
+    return matching(offers, findings, _NEED).select(*source.columns)
+
+
 def beyond_repair(source: DataFrame, findings: DataFrame) -> DataFrame:
     """The findings for which the store's database has no row either."""
     offered = _offers(source).select(*_NEED).distinct()

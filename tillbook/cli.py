@@ -38,6 +38,9 @@ def run_query(output: Warehouse, query: str, folder: str) -> None:
 
 JOBS: dict[str, Callable[..., None]] = {
     "import-database": extract.import_database,
+    "sync-databases": extract.sync_databases,
+    "verify-sync": extract.verify_sync,
+    "propagate-deletes": extract.propagate_deletes,
     "maintain-backlog": extract.maintain_backlog,
     "report-backlog": extract.report_backlog,
     "flag-changed-sales": extract.flag_changed_sales,
@@ -49,7 +52,9 @@ JOBS: dict[str, Callable[..., None]] = {
     "widen-tables": ingest.widen_tables,
     "delete-sales": ingest.delete_sales,
     "price-history": ingest.record_price_history,
+    "change-feed": ingest.publish_change_feed,
     "audit": audit.audit,
+    "repair": audit.repair,
     "plan-resends": audit.plan_resends,
     "purge-cancelled-sales": audit.purge_cancelled_sales,
     "type-measures": audit.type_measures,
@@ -62,6 +67,7 @@ JOBS: dict[str, Callable[..., None]] = {
     "typed-sales": reports.publish_typed_sales,
     "sold-items": reports.publish_sold_items,
     "analyst-tables": reports.publish_analyst_tables,
+    "historic-costs": reports.publish_historic_costs,
     "replay-directory": directory.replay,
     "register-stores": directory.register_stores,
     "set-store-status": directory.set_store_status,
@@ -73,6 +79,7 @@ JOBS: dict[str, Callable[..., None]] = {
     "sync-and-report": plans.sync_and_report,
     "restate-days": plans.restate_days,
     "preview-load": plans.preview_load,
+    "replay-server": plans.replay_server,
     "stream-load": streaming.load,
     "stream-daily-revenue": streaming.track_daily_revenue,
     "stream-top-products": streaming.track_top_products,
@@ -81,6 +88,7 @@ JOBS: dict[str, Callable[..., None]] = {
     "stream-agent-sessions": streaming.watch_agent_sessions,
     "estimates": insights.publish_estimates,
     "profile-customers": insights.profile_customers,
+    "retention": insights.publish_retention,
     "merge-customers": insights.merge_customers,
     "complete-catalogue": insights.complete_catalogue,
     "combine-owners": insights.combine_owners,
@@ -129,6 +137,9 @@ _OPTIONS = {
     "table": {"--table": {"required": True, "choices": STORE_TABLES}},
     "whole_rows": {"--whole-rows": {"action": "store_true", "help": "absent fields become null"}},
     "batch_size": {"--batch-size": {"type": positive_number, "help": "records per batch"}},
+    "ids_per_batch": {
+        "--ids-per-batch": {"type": positive_number, "help": "ids read and acknowledged together"}
+    },
     "cap": {"--cap": {"type": positive_number, "help": "findings per store and check"}},
     "limit": {"--limit": {"type": positive_number, "help": "rows per ranking"}},
     "types": {"--types": {"nargs": "+", "choices": KNOWN_TYPES}},

@@ -1,25 +1,46 @@
 """Jobs on the stores' source rows.
 
-Each writes its flags back to a copy, `source_rows` in `output`, and starts from the flags that
-earlier jobs left there. So they can follow one another, and a rerun sends nothing twice.
+Those that read `source_rows` write their flags back to a copy of that table in `output`, and start
+from the flags that earlier jobs left there. So they can follow one another, and a rerun sends
+nothing twice. `sync_databases` works on the stores' databases themselves.
 """
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.extract import backlog, batches, comparison
+from tillbook.extract.absences import deleted_at_source
+from tillbook.extract.stored_form import as_stored, put_rows, server_copies
+from tillbook.functions.dates import Period
+from tillbook.ingest.deletes import remembering, without_rows
 from tillbook.ingest.jobs import waiting_changes
+from tillbook.ingest.merge import of_table
 from tillbook.ingest.requests import is_upsert
 from tillbook.model import Model
-from tillbook.operators.frames import spread
-from tillbook.schema import NO, SALES, SOURCE_ROW_KEY, YES
-from tillbook.session import removes_its_stages
+from tillbook.operators.frames import spread, union_all
+from tillbook.schema import (
+    NO,
+    REMOVED_ROWS,
+    ROW_KEY,
+    SALE_TABLES,
+    SALES,
+    SOURCE_ROW_KEY,
+    STORE_TABLES,
+    TABLE_ROW_KEY,
+    YES,
+)
+from tillbook.session import removes_its_stages, stage
+from tillbook.sources import store_databases
 from tillbook.sources.database import Connection, scan_pending
+from tillbook.sources.layouts import BY_STORE
 from tillbook.sources.outbox import Outbox
 from tillbook.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 SOURCE_ROWS = "source_rows"
 
 
@@ -99,3 +120,76 @@ def import_database(output: Warehouse, connection: Connection) -> None:
         sorted(scan.failures.items()), "table_name string, error string"
     )
     output.write_all({SOURCE_ROWS: scan.rows, "unreadable_tables": failures})
+
+
+def _as_synced(model: Model, output: Warehouse) -> Model:
+    """The tables as earlier syncs to `output` left them."""
+    written = [table for table in (*STORE_TABLES, REMOVED_ROWS) if table in output]
+    return model.with_tables(output.read_all(written))
+
+
+def _databases(model: Model) -> DataFrame:
+    databases = model["store_databases"]
+    if twice := databases.groupBy("tenant_id").count().where("count > 1").first():
+        raise ValueError(f"The store {twice.tenant_id} has more than one database")
+    return databases
+
+
+@removes_its_stages
+def sync_databases(
+    model: Model,
+    output: Warehouse,
+    cutoff: date,
+    ids_per_batch: int = store_databases.IDS_PER_BATCH,
+) -> None:
+    """Merge the pending rows of each active store's own database, then clear their flags there.
+
+    The table `store_databases` gives one connection per store. Sales before `cutoff` and their
+    lines are not asked for. A store, table or batch that fails is listed in `sync_failures` and
+    stays pending, and the others go on. Each run builds on the tables that the last left in
+    `output`. After a stop, whatever was not acknowledged is sent again, which does no harm.
+    """
+    databases, current = model.only_active(_databases(model)), _as_synced(model, output)
+    fetched = store_databases.fetch(databases, store_databases.pending_since(cutoff), ids_per_batch)
+    # Some databases ignore trailing spaces when they compare text.
+    taken = fetched.rows.where(backlog.is_flagged())
+    sent = stage(as_stored(taken))
+
+    changed = {row.table_name for row in sent.select("table_name").distinct().collect()}
+    due = (table for table in STORE_TABLES if table in changed or table not in output)
+    output.write_all({table: put_rows(current.whole(table), sent, table) for table in due}, BY_STORE)
+    if changed and REMOVED_ROWS in current:
+        output.write(REMOVED_ROWS, current[REMOVED_ROWS].join(sent, TABLE_ROW_KEY, "left_anti"))
+
+    failures = union_all([fetched.failures, store_databases.clear_flags(databases, taken)])
+    if failed := output.publish("sync_failures", failures).count():
+        logger.warning("%d stores, tables or batches failed; see sync_failures", failed)
+
+
+@removes_its_stages
+def verify_sync(model: Model, output: Warehouse) -> None:
+    """Write `sync_state`: each row's flag in its store's database, and what the server has of it.
+
+    Inactive stores are read too. What could not be read is listed in `unverified`.
+    """
+    flags = store_databases.fetch(_databases(model), store_databases.all_flags())
+    current = _as_synced(model, output)
+    state = server_copies(flags.rows, {table: current[table] for table in STORE_TABLES})
+    output.write_all({"sync_state": state, "unverified": flags.failures})
+
+
+@removes_its_stages
+def propagate_deletes(model: Model, output: Warehouse, period: Period) -> None:
+    """Remove the period's sales, items and payments that their store's database no longer has.
+
+    `source_deletes` lists them with the reason, and the tables under `removed/` keep them whole.
+    The list comes from the input, which never changes, so a rerun after a stop finishes the job.
+    """
+    listed = deleted_at_source(model, model[SOURCE_ROWS], period)
+    removed, tables = output.publish("source_deletes", listed), {}
+    for table in SALE_TABLES:
+        reasons = of_table(removed, table).selectExpr(*ROW_KEY, "reason AS _reason")
+        tables[f"removed/{table}"] = model.whole(table).join(reasons, ROW_KEY)
+    output.write_all({**tables, REMOVED_ROWS: remembering(model, removed)})
+    kept = {table: without_rows(model.whole(table), removed, table) for table in SALE_TABLES}
+    output.write_all(kept, BY_STORE)

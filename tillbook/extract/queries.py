@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.defaults import SYNC_CUTOFF
+from tillbook.defaults import SOURCE_PERIOD, SYNC_CUTOFF
 from tillbook.extract import backlog, jobs
 from tillbook.extract.cleaning import clean_rows
 from tillbook.functions.text import hex_text
@@ -65,3 +65,9 @@ def acknowledge_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Each pending source row's new flag, and the batch that delivered it."""
     deliveries = run_to_scratch(jobs.acknowledge, spark, folder).read("deliveries")
     return deliveries.select(*_readable_key(), "pending", "batch_no")
+
+
+def propagate_source_deletes(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales, items and payments that were removed because their store no longer has them."""
+    output = run_to_scratch(jobs.propagate_deletes, spark, folder, SOURCE_PERIOD)
+    return output.read("source_deletes")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.ingest import jobs
 from tillbook.ingest import requests as sync
+from tillbook.ingest.change_feed import main_measure
 from tillbook.operators.frames import union_all
 from tillbook.running import run_to_scratch
 from tillbook.schema import FIELDS, ITEMS, MEASURES, PRODUCTS, ROW_KEY, SALE_TABLES, SALES
@@ -72,3 +73,18 @@ def patch_products(spark: SparkSession, folder: str) -> DataFrame:
 def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of each product's price."""
     return run_to_scratch(jobs.record_price_history, spark, folder).read("price_history")
+
+
+def row_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row that a request inserted, changed or removed, with its measure before and after."""
+    feed = run_to_scratch(jobs.publish_change_feed, spark, folder).read("row_changes")
+    return feed.select(
+        "batch_no",
+        "tenant_id",
+        "table_name",
+        "id",
+        "change",
+        F.array_join("changed_fields", ",").alias("changed_fields"),
+        main_measure("old_fields").alias("old_measure"),
+        main_measure("new_fields").alias("new_measure"),
+    )

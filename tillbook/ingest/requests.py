@@ -74,9 +74,15 @@ def screen_requests(batches: DataFrame, stores: DataFrame) -> DataFrame:
 
     `batches` may be a stream.
     """
+    senders = stores.select("tenant_id", F.lit(True).alias("is_known"), "active")
+    return with_status(parse_requests(batches).join(senders, "tenant_id", "left"))
+
+
+def with_status(requests: DataFrame) -> DataFrame:
+    """Screen parsed requests that already say whether their store `is_known` and `active`."""
     active = F.col("active").eqNullSafe(True)
     reason = (
-        F.when(F.col("store_id").isNull(), "unknown_store")
+        F.when(~F.col("is_known").eqNullSafe(True), "unknown_store")
         .when(~active, "inactive_store")
         .when(~is_upsert() & ~is_delete(), "unknown_op")
         .when(~affects(*STORE_TABLES), "unknown_table")
@@ -89,12 +95,7 @@ def screen_requests(batches: DataFrame, stores: DataFrame) -> DataFrame:
         .when(F.size("records") == 0, EMPTY)
         .otherwise(LOADED)
     )
-    return (
-        parse_requests(batches)
-        .join(stores.select("tenant_id", "store_id", "active"), "tenant_id", "left")
-        .withColumns({"status": status, "reason": reason})
-        .drop("store_id", "active")
-    )
+    return requests.withColumns({"status": status, "reason": reason}).drop("is_known", "active")
 
 
 def without_accepted_bodies(requests: DataFrame) -> DataFrame:

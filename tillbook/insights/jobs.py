@@ -12,6 +12,7 @@ from tillbook.insights import (
     forecast,
     linkage,
     matching,
+    retention,
     segments,
 )
 from tillbook.model import Model
@@ -76,3 +77,9 @@ def publish_outlook(model: Model, output: Warehouse, period: Period) -> None:
     output.write("revenue_forecast", forecast.forecast_revenue(model, period))
     next_day = period.end + timedelta(days=1)
     output.write("cancellation_risk", cancellations.cancellation_risk(model, next_day))
+
+
+@removes_its_stages
+def publish_retention(model: Model, output: Warehouse, today: date) -> None:
+    """Write `customer_retention`: each store's monthly cohorts, followed up to today."""
+    output.write("customer_retention", retention.cohort_months(model, today))

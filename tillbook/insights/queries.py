@@ -12,6 +12,7 @@ from tillbook.insights import (
     forecast,
     linkage,
     matching,
+    retention,
     segments,
 )
 from tillbook.reports.rankings import with_doubles
@@ -106,3 +107,8 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
 def unusual_store_days(spark: SparkSession, folder: str) -> DataFrame:
     """The days on which a store's revenue, cancellations, payment mix or date stand out."""
     return anomalies.unusual_days(open_model(spark, folder))
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """For each store's monthly cohorts, who bought, came back and stayed away in each month."""
+    return retention.cohort_months(open_model(spark, folder), TODAY)

@@ -77,6 +77,16 @@ def running_min(value: ColumnOrName) -> OrderedValue:
     )
 
 
+def running_max(value: ColumnOrName) -> OrderedValue:
+    """The greatest value up to and including this row."""
+    return OrderedValue(
+        lambda rows: F.max(value).over(_so_far(rows)),
+        F.max(value),
+        lambda maxima, ranges: F.max(maxima).over(_before(ranges)),
+        F.greatest,
+    )
+
+
 def overall(aggregate: Callable[[ColumnOrName], Column], value: ColumnOrName) -> OrderedValue:
     """`F.sum`, `F.min` or `F.max` over the row's whole group."""
     return OrderedValue(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import Period
 from tillbook.functions.measures import measure
 from tillbook.model import Model
+from tillbook.operators.frames import union_all
 from tillbook.schema import MEASURES, NO, ROW_KEY, SALE_KEY, SALE_TABLES, SALES, YES
 
 # The payment method under which change given back to the customer is booked.
@@ -85,3 +86,14 @@ def without_sales(model: Model, removed: DataFrame) -> dict[str, DataFrame]:
         return rows.join(removed.select(*SALE_KEY).toDF(*key), key, "left_anti").to(rows.schema)
 
     return {table: kept(table) for table in SALE_TABLES}
+
+
+def rows_of_sales(model: Model, sales: DataFrame) -> DataFrame:
+    """Table and key of the stored sales that `sales` names, and of their items and payments."""
+
+    def named(table: str) -> DataFrame:
+        key = ROW_KEY if table == SALES else SALE_KEY
+        rows = model[table].join(sales.select(*SALE_KEY).toDF(*key), key, "left_semi")
+        return rows.select(F.lit(table).alias("table_name"), *ROW_KEY)
+
+    return union_all(map(named, SALE_TABLES))

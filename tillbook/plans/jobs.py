@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 
 from tillbook.audit import integrity
 from tillbook.audit.jobs import audit
+from tillbook.directory import changes as directory
+from tillbook.directory import requests as admin
+from tillbook.directory import timeline
 from tillbook.extract.backlog import BATCH_SIZE
 from tillbook.extract.jobs import current_source, deliver_pending, outbox_of, write_flag
 from tillbook.functions.dates import Period
-from tillbook.ingest.jobs import load, waiting_changes
+from tillbook.ingest.jobs import load, load_screened, waiting_changes
 from tillbook.ingest.merge import apply_changes, sale_versions
-from tillbook.ingest.requests import affects
+from tillbook.ingest.requests import affects, parse_requests, with_status, without_accepted_bodies
 from tillbook.model import Model
-from tillbook.operators.frames import matching
+from tillbook.operators.frames import matching, spread
+from tillbook.plans.inventory import request_tally, table_inventory
 from tillbook.reports.daily import COUNTED_FIELDS, DAILY_TOTALS, changed_days, daily_totals
 from tillbook.reports.kpis import store_kpis
 from tillbook.schema import NO, ROW_KEY, SALE_TABLES, SALES, STORE_TABLES
@@ -73,3 +77,31 @@ def preview_load(model: Model, output: Warehouse) -> None:
     tables = concurrently(model.spark, (partial(merged, table) for table in SALE_TABLES))
     after = model.with_tables(dict(zip(SALE_TABLES, tables)))
     output.write("load_preview", integrity.compare_findings(model, after, integrity.SALE_CHECKS))
+
+
+@removes_its_stages
+def replay_server(model: Model, output: Warehouse) -> None:
+    """Replay both request logs, loading each sync request only if its store was active just then.
+
+    Writes all that `load` does, the final `stores` with their `status_changes`, the
+    `invalid_requests` of the administration, and an `inventory` of the written tables. A refused
+    request stays refused when its store is switched on later. A rerun gives the same tables.
+    """
+    valid = stage(admin.valid_requests(model["admin_requests"]))
+
+    def replay_directory() -> None:
+        stores = directory.register_stores(model.whole("stores"), model["user_stores"], valid)
+        stores = directory.switch_stores(stores, directory.status_switches(stores, valid))
+        output.write("stores", stores.select(*model.whole("stores").columns))
+        output.write("invalid_requests", admin.invalid_requests(model["admin_requests"]))
+
+    def replay_loads() -> None:
+        changes = output.publish("status_changes", timeline.status_changes(model["stores"], valid))
+        dated = timeline.with_sender_status(spread(model["sync_batches"]), model["stores"], changes)
+        requests = stage(without_accepted_bodies(with_status(parse_requests(dated))), "target")
+        load_screened(model, output, requests)
+        output.write("request_tally", request_tally(requests))
+
+    concurrently(model.spark, [replay_loads, replay_directory])
+    stores, tally = output.read_all(["stores", "request_tally"]).values()
+    output.write("inventory", table_inventory(stores, output.read_all(STORE_TABLES), tally))

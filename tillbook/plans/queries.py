@@ -25,3 +25,8 @@ def restated_days(spark: SparkSession, folder: str) -> DataFrame:
 def audit_after_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Per store and check, the findings that loading the waiting requests heals or brings in."""
     return run_to_scratch(jobs.preview_load, spark, folder).read("load_preview")
+
+
+def server_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store and table, the requests loaded and refused by its status then, and its rows."""
+    return run_to_scratch(jobs.replay_server, spark, folder).read("inventory")

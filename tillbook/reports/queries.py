@@ -179,3 +179,8 @@ def sale_tenders(spark: SparkSession, folder: str) -> DataFrame:
 def product_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     """Every product with its group, section, manufacturer, supplier and family."""
     return flat_tables.product_hierarchy(open_model(spark, folder))
+
+
+def point_in_time_costing(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store's daily cost of goods at today's costs and at those known on the day."""
+    return run_to_scratch(jobs.publish_historic_costs, spark, folder).read("cost_errors")

@@ -131,6 +131,13 @@ COLUMNS = {
         "id": "bigint",
         **{field: _source_type(field) for fields in FIELDS.values() for field in fields},
     },
+    # Each store's own database: the DB-API module to use, and the arguments of its `connect`.
+    "store_databases": {
+        "tenant_id": "string",
+        "driver": "string",
+        "address": "string",
+        "options": "map<string,string>",
+    },
     "sync_batches": {
         "batch_no": "bigint",
         "received_at": "timestamp_ntz",
