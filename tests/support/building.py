@@ -35,6 +35,7 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
     "decimal(18,4)": pa.decimal128(18, 4),
     "array<string>": pa.list_(pa.string()),
+    "map<string,string>": pa.map_(pa.string(), pa.string()),
 }
 
 

@@ -11,7 +11,7 @@ from tillbook.schema import SALE_CHILDREN, SALES, STORE_TABLES
 _NEVER_STORED = {"id_original", "id", "tenant_id", "table_name", "created_at", "modified_at"}
 
 
-def _in_order(log: Iterable[dict], number: str) -> list[dict]:
+def in_order(log: Iterable[dict], number: str) -> list[dict]:
     return [entry for _, entry in sorted({entry[number]: entry for entry in log}.items())]
 
 
@@ -30,31 +30,40 @@ def _moment(text: str | None) -> datetime | None:
         return None if moment.tzinfo else moment
 
 
-def load_one_by_one(given: dict[str, list[dict]]) -> dict[str, dict[tuple, dict]]:
-    """The twelve store tables after all sync requests, each by `(tenant_id, id)`."""
-    active = {store["tenant_id"] for store in given["stores"] if store["active"]}
-    tables = {
+def stored_tables(given: dict[str, list[dict]]) -> dict[str, dict[tuple, dict]]:
+    """A copy of the twelve store tables, each by `(tenant_id, id)`."""
+    return {
         table: {(row["tenant_id"], row["id"]): dict(row) for row in given[table]}
         for table in STORE_TABLES
     }
-    for request in _in_order(given["sync_batches"], "batch_no"):
-        tenant, table, content = request["tenant_id"], request["table_name"], _content(
-            request["body"]
-        )
-        if tenant not in active:
-            continue
-        if request["op"] == "delete" and isinstance(content, dict):
-            _delete(tables, tenant, content.get("id_original"))
-        elif request["op"] == "upsert" and table in tables and isinstance(content, list):
-            if all(isinstance(record, dict) for record in content):
-                for record in content:
-                    _upsert(tables[table], request, record)
+
+
+def load_one_by_one(given: dict[str, list[dict]]) -> dict[str, dict[tuple, dict]]:
+    """The `stored_tables` after all sync requests."""
+    active = {store["tenant_id"] for store in given["stores"] if store["active"]}
+    tables = stored_tables(given)
+    for request in in_order(given["sync_batches"], "batch_no"):
+        if request["tenant_id"] in active:
+            apply_request(tables, request)
     return tables
 
 
-def _delete(tables: dict, tenant: str, sale_id) -> None:
-    if type(sale_id) is not str:
-        return
+def apply_request(tables: dict, request: dict) -> str | None:
+    """Change `tables` by a request, and return the table it is meant for; None if malformed."""
+    table, content = request["table_name"], _content(request["body"])
+    if request["op"] == "delete" and isinstance(content, dict):
+        if type(content.get("id_original")) is str:
+            _delete(tables, request["tenant_id"], content["id_original"])
+            return SALES
+    elif request["op"] == "upsert" and table in tables and isinstance(content, list):
+        if all(isinstance(record, dict) for record in content):
+            for record in content:
+                _upsert(tables[table], request, record)
+            return table
+    return None
+
+
+def _delete(tables: dict, tenant: str, sale_id: str) -> None:
     tables[SALES].pop((tenant, sale_id), None)
     for table in SALE_CHILDREN:
         for key, row in list(tables[table].items()):
@@ -90,7 +99,7 @@ class Directory:
         self.users = {user["phone"]: user["name"] for user in given["app_users"]}
         self.links = {pair for pair in pairs if None not in pair}
         self.unmatched = set()
-        for request in _in_order(given["admin_requests"], "request_id"):
+        for request in in_order(given["admin_requests"], "request_id"):
             for tenant, outcome in self._apply(**request):
                 self.unmatched.add((request["request_id"], tenant, outcome))
 

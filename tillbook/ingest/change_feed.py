@@ -52,7 +52,7 @@ def row_changes(model: Model, changes: DataFrame) -> DataFrame:
         lambda name: ~F.col("old_fields")[name].eqNullSafe(F.col("new_fields")[name]),
     )
     return (
-        scanned.where(existed | exists)
+        scanned.where(F.isnotnull("batch_no") & (existed | exists))
         .select(
             *_EVENT,
             F.when(~existed, INSERT).when(~exists, DELETE).otherwise(UPDATE).alias("change"),
