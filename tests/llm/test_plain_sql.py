@@ -7,8 +7,15 @@ from tillbook.llm import queries
 from tillbook.plain_sql import plain_sql
 
 
-@pytest.mark.parametrize("query", [queries.nearest_embeddings, queries.archived_pages])
-def test_query_matches_plain_sql(spark, sample_data, query):
-    folder = str(sample_data / "sf0.1")
+@pytest.mark.parametrize(
+    ("query", "scale"),
+    [
+        (queries.nearest_embeddings, "sf0.1"),
+        (queries.archived_pages, "sf0.1"),
+        (queries.collocations, "sf0.01"),
+    ],
+)
+def test_query_matches_plain_sql(spark, sample_data, query, scale):
+    folder = str(sample_data / scale)
 
     assert_matches_sql(query(spark, folder).toArrow(), plain_sql(query), folder)

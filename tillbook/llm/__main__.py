@@ -17,6 +17,9 @@ _QUERIES = {
     "urls": queries.url_verdicts,
     "repeats": queries.repeated_passages,
     "language": queries.language_scores,
+    "conversations": queries.repaired_conversations,
+    "phrases": queries.collocations,
+    "toxicity": queries.toxicity_scores,
 }
 
 

@@ -42,6 +42,22 @@ def word_runs(text: bytes) -> Iterator[list[bytes]]:
         at = end
 
 
+def split_words(
+    data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, pa.DictionaryArray]:
+    """The runs of bytes `in_word` within the texts: each one's text, its start and its bytes."""
+    opens = in_word.copy()
+    opens[1:] &= ~in_word[:-1]
+    text_starts = offsets[offsets < len(data)]
+    opens[text_starts] = in_word[text_starts]
+    starts, letters = np.flatnonzero(opens), data[in_word]
+    bounds = np.append(np.flatnonzero(opens[in_word]), len(letters))
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(letters)]
+    words = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
+    texts = np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(starts, offsets)))
+    return texts, starts, words.dictionary_encode()
+
+
 def bounded_slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     """Cut items into slices whose sizes add up to at most `budget`; a larger item stands alone."""
     ends, first = np.cumsum(sizes), 0

@@ -4,13 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import (
+    conversations,
     decontamination,
     html_text,
     mixing,
+    phrases,
     ppm,
     quality,
     repeats,
     simhash,
+    toxicity,
     url_filter,
     vector_search,
     warc,
@@ -139,6 +142,24 @@ def language_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def repaired_conversations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every conversation with its faults, the cheapest edits that mend them, and the new rows."""
+    return conversations.repair_conversations(read_table(spark, sf_dir, "conversations"))
+
+
+def collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to four words that hold together best."""
+    return phrases.mine_phrases(read_table(spark, sf_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability of being toxic. A quarter of them is never learned from."""
+    documents, held_out = read_table(spark, sf_dir, "documents"), _held_out(folds=4, fold=2)
+    model = toxicity.train_model(documents, read_table(spark, sf_dir, "labels").where(~held_out))
+    scored = documents.select("doc_id", held_out, toxicity.toxicity_score(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.TOXIC_SCORE).cast("int"))
+
+
 def _held_out(folds: int, fold: int) -> Column:
     """Whether the checksum of the id as text puts a row in `fold`. A null id is in none."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
