@@ -2,9 +2,11 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 
 import pytest
 
+from tillbook import Warehouse
 from tillbook.sources import folders
 
 
@@ -22,3 +24,19 @@ def stop_before_finishing(folder: str) -> Iterator[None]:
         patch.setattr(folders, "create_text", create_or_stop)
         with pytest.raises(Exception, match="stopped by the test"):
             yield
+
+
+@contextmanager
+def stop_before_rewriting(table: str, time: int) -> Iterator[None]:
+    """A stream must fail just before it rewrites `table` for that `time`, counted from 1."""
+    rewrite, times = Warehouse.rewrite, count(1)
+
+    def rewrite_or_stop(warehouse: Warehouse, name: str, *args, **kwargs) -> None:
+        if name == table and next(times) == time:
+            raise RuntimeError("stopped by the test")
+        rewrite(warehouse, name, *args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Warehouse, "rewrite", rewrite_or_stop)
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from tests.support.building import STORES, frame, model_of, upsert
 from tests.support.comparing import bag, by_key
 from tests.support.stopping import stop_before_finishing
-from tillbook import open_model
+from tillbook import Warehouse, open_model
 from tillbook.ingest.jobs import answer_requests
 from tillbook.model import MissingTableError
 from tillbook.reports.jobs import publish_typed_sales
 from tillbook.schema import PRODUCTS
 from tillbook.session import concurrently, scratch_folder, shared_folder, stage, temporary_stages
+from tillbook.sources import warehouse
 from tillbook.sources.folders import exists, matching_paths
 from tillbook.sources.layouts import BY_STORE, PLAIN
 
@@ -75,7 +76,7 @@ def test_each_of_very_many_stores_has_its_own_folder(spark, output):
 
     publish_typed_sales(model_of(spark, stores=stores, sale_headers=sales), output)
 
-    (folder,) = output.paths("typed_sales")
+    folder = output.path("typed_sales")
     assert len(list(Path(folder).glob("tenant_id=*"))) == 1001
     assert bag(spark.read.parquet(f"{folder}/tenant_id=tenant_77"), "id") == {("77",): 1}
 
@@ -101,8 +102,8 @@ def test_rewrites_replace_remove_and_widen_and_leave_plain_parquet(spark, output
 
     expected = Counter([("a", 3, "new"), ("a", 4, None), ("c", 1, None), ("d", 5, None)])
     assert bag(output.read("figures")) == expected
-    plain = spark.read.options(basePath=f"{output.folder}/figures", mergeSchema=True)
-    assert bag(plain.parquet(*output.paths("figures")), "tenant_id", "value", "`a.b`") == expected
+    plain = spark.read.parquet(output.path("figures"), mergeSchema=True)
+    assert bag(plain, "tenant_id", "value", "`a.b`") == expected
 
 
 def test_a_rewrite_refuses_rows_that_would_replace_another_partition(spark, output):
@@ -114,13 +115,28 @@ def test_a_rewrite_refuses_rows_that_would_replace_another_partition(spark, outp
     assert by_key(output.read("figures"), "tenant_id", "value") == {"a": 1, "b": 1}
 
 
-def test_a_replayed_increment_counts_once(spark, output):
-    output.write("figures", table(spark, ("a", 0)))
-    for step in map(output.during, (0, 1, 1)):
-        rewrite(step, "a", ("a", step.read("figures").first().value + 1))
+def test_rows_that_are_appended_again_count_once(spark, output):
+    def append(*values: int) -> set:
+        rows = table(spark, *(("a", value) for value in values))
+        return set(by_key(output.append_new("figures", rows, ["value"], BY_STORE), "value"))
 
-    assert output.read("figures").collect() == [("a", 2)]
-    assert output.during(1).read("figures").collect() == [("a", 1)]
+    assert [append(1), append(1, 2), append(1, 2)] == [{1}, {2}, set()]
+    assert bag(output.read("figures")) == Counter([("a", 1), ("a", 2)])
+
+
+@pytest.mark.parametrize("reason", ["earlier run", "too many partitions"])
+def test_a_rewrite_that_cannot_be_in_place_leaves_every_file(spark, output, monkeypatch, reason):
+    output.write("figures", table(spark, ("a", 1), ("b", 1)), BY_STORE)
+    first = output.path("figures")
+    if reason == "earlier run":
+        output = Warehouse(spark, output.folder)
+    else:
+        monkeypatch.setattr(warehouse, "MAX_NAMED_PARTITIONS", 0)
+
+    rewrite(output, "a")
+
+    assert spark.read.parquet(first).count() == 2
+    assert bag(spark.read.parquet(output.path("figures")), "tenant_id") == {("b",): 1}
 
 
 def test_a_job_leaves_no_scratch_tables_behind(spark, output):

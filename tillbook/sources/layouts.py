@@ -1,18 +1,30 @@
 """The ways in which tables are cut into folders, the same at every size.
 
-A layout gives each partition column with the SQL that computes it from a row's key.
+A layout gives each partition column with the SQL that computes it from a row.
 """
 
 from collections.abc import Mapping
 
 Layout = Mapping[str, str]
 
+
+def _range_of(id_column: str) -> str:
+    """Stores number their rows in order, so most changes to a large one fall in its newest range."""
+    number = f"if(length({id_column}) < 16, try_cast({id_column} AS BIGINT), NULL)"
+    return f"coalesce({number} DIV 1000000, -1)"
+
+
 PLAIN: Layout = {}
 BY_STORE: Layout = {"tenant_id": "tenant_id"}
+BY_STORE_AND_ID: Layout = {**BY_STORE, "id_range": _range_of("id")}
+# A payment's own id is an address that has no order, but its sale's number has.
+BY_STORE_AND_SALE: Layout = {**BY_STORE, "id_range": _range_of("sale_id")}
+BY_BATCH: Layout = {"batch_range": "batch_no DIV 1000000"}
+
+
+def by_day(moment: str) -> Layout:
+    return {"day": f"date({moment})"}
+
 
-# Stores number their rows in order, so most changes to a large store fall in its newest range.
-BY_STORE_AND_ID: Layout = {
-    **BY_STORE,
-    "id_range": "if(length(id) < 16, zeroifnull(try_cast(id AS BIGINT)) DIV 1000000, 0)",
-}
-BY_BATCH: Layout = {"batch_range": "batch_no DIV 10000000"}
+def by_month(moment: str) -> Layout:
+    return {"month": f"trunc({moment}, 'month')"}

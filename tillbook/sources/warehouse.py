@@ -1,100 +1,83 @@
 """A folder of Parquet tables that jobs write to.
 
-Parquet cannot be changed in place, and a job may stop at any moment. So every write goes to a new
-numbered folder, and counts only once it is marked finished:
+A job may stop at any moment. So a table is written to a new numbered folder, and counts only once
+that is marked finished. The newest finished folder is the whole table, as plain Parquet:
 
     <folder>/<table>/write_no=000001/tenant_id=<store>/part-*.parquet
     <folder>/<table>/write_no=000001/_finished.json
 
-A write holds either the whole table or some of its partitions, each of them whole. In that case its
-mark lists where the other partitions lie. All files are plain Parquet that holds only the table's
-rows. Nothing is ever overwritten or deleted.
+What an earlier run wrote is never removed. It can be added to, but partitions are overwritten only
+in a folder that this run made.
 """
 
 import json
-from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
+from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tillbook.functions.columns import quoted
+from tillbook.functions.columns import quoted, sql_literal
 from tillbook.model import MissingTableError
 from tillbook.operators.frames import union_all
-from tillbook.session import concurrently, scratch_folder
+from tillbook.session import concurrently, scratch_folder, stage, temporary_stages
 from tillbook.sources import folders
 from tillbook.sources.layouts import PLAIN, Layout
 
-# The values of a layout's columns, or of the first of them, as text.
-Partition = tuple[str, ...]
-PartitionReader = Callable[[Collection[Partition]], DataFrame]
+MAX_NAMED_PARTITIONS = 200_000
+
+# The values of a layout's columns, or of the first of them, as text. None stands for all.
+Partitions = Collection[tuple[str, ...]] | None
 
 _FINISHED = "_finished.json"
 _NAME_OF_EMPTY = "__HIVE_DEFAULT_PARTITION__"
 
 
-@dataclass(frozen=True)
-class _Mark:
-    """What a finished write says of its table. `folders` are relative to the table's own."""
-
-    schema: dict
+class _Written(NamedTuple):
+    path: str
+    schema: StructType
     layout: Layout
-    folders: list[str]
-    increment: int | None
 
 
-def partitions_of(rows: DataFrame, layout: Layout) -> set[Partition]:
-    """The partitions that `rows` belong to: one entry per folder, however many rows there are."""
+def partitions_of(rows: DataFrame, layout: Layout) -> Partitions:
+    """The partitions that `rows` belong to, or None if they are too many to name in a filter."""
+    if not layout:
+        return None
     values = (f"coalesce(string({sql}), '') AS {name}" for name, sql in layout.items())
-    return set(map(tuple, rows.selectExpr(*values).distinct().collect())) if layout else {()}
+    found = rows.selectExpr(*values).distinct().take(MAX_NAMED_PARTITIONS + 1)
+    return set(map(tuple, found)) if len(found) <= MAX_NAMED_PARTITIONS else None
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Named tables under one folder. A table has one writer at a time."""
+    """Named tables under one folder, for one run. A table has one writer at a time."""
 
     spark: SparkSession
     folder: str
-    increment: int | None = None
+    _made: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse under the shared folder."""
         return cls(spark, scratch_folder(spark, "output"))
 
-    def during(self, increment: int | None) -> "Warehouse":
-        """The warehouse as a stream's increment sees it: with only earlier increments applied.
-
-        An increment that is replayed after a stop starts from the same tables as its first try.
-        None sees everything that has been written.
-        """
-        return replace(self, increment=increment)
-
     def __contains__(self, table: str) -> bool:
-        return self._mark(table) is not None
+        return self._newest(table) is not None
 
     def columns(self, table: str) -> list[str]:
-        return StructType.fromJson(self._finished(table).schema).names
+        return self._finished(table).schema.names
 
-    def paths(self, table: str) -> list[str]:
-        """The folders that hold the table's rows and nothing else, for any Parquet reader."""
-        return [f"{self.folder}/{table}/{name}" for name in self._finished(table).folders]
+    def path(self, table: str) -> str:
+        """The folder that holds the table's rows and nothing else, for any Parquet reader."""
+        return self._finished(table).path
 
-    def read(self, table: str, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The whole table, or only some `partitions`, whose folders alone are opened."""
-        if partitions is not None:
-            return self.reader(table)(partitions)
-        mark = self._finished(table)
-        return self._scan(table, mark, mark.folders)
-
-    def reader(self, table: str) -> PartitionReader:
-        """Reads partitions of the table as it is now, without listing its folders again."""
-        mark = self._finished(table)
-        names = self._partitions(table, mark)
-        return lambda wanted: self._scan(table, mark, [n for n in names if _is_in(n, wanted)])
+    def read(self, table: str, partitions: Partitions = None) -> DataFrame:
+        """The whole table, or only some `partitions`; Spark then opens no file of the others."""
+        return self._scan(self._finished(table), partitions)
 
     def read_all(self, tables: Collection[str]) -> dict[str, DataFrame]:
         reads = (partial(self.read, table) for table in tables)
@@ -112,8 +95,11 @@ class Warehouse:
         `derived` tells how some columns of `rows` follow from the others. They are then computed
         after the rows are shuffled to their folders, instead of travelling with them.
         """
-        own = self._write(table, rows, layout, derived)
-        self._finish(table, rows, layout, [own], own)
+        parent = f"{self.folder}/{table}"
+        path = f"{parent}/{folders.numbered_name(folders.next_number(self.spark, parent))}"
+        _writer(rows, layout, derived).parquet(path)
+        folders.create_text(self.spark, f"{path}/{_FINISHED}", _mark(rows, layout))
+        self._made.add(path)
 
     def write_all(self, tables: Mapping[str, DataFrame], layout: Layout = PLAIN) -> None:
         writes = (partial(self.write, table, rows, layout) for table, rows in tables.items())
@@ -124,82 +110,119 @@ class Warehouse:
         self.write(table, rows, layout)
         return self.read(table)
 
-    def rewrite(self, table: str, rows: DataFrame, keys: DataFrame, layout: Layout = PLAIN) -> None:
-        """Put `rows` in place of those that match a row of `keys`, which covers all of `rows`.
+    def append(self, table: str, rows: DataFrame, layout: Layout = PLAIN) -> None:
+        """Add `rows` in new files. After a stop, only some of them may have been added."""
+        if (written := self._newest(table)) is None:
+            self.write(table, rows, layout)
+        else:
+            own = rows.selectExpr(*map(quoted, written.schema.names))
+            _writer(own, written.layout).mode("append").parquet(written.path)
+
+    def append_new(
+        self, table: str, rows: DataFrame, key: Sequence[str], layout: Layout = PLAIN
+    ) -> DataFrame:
+        """Add and return the `rows` whose `key` the table lacks, so that a repeat adds nothing."""
+        if table in self:
+            present = self.read(table, partitions_of(rows, layout)).select(*key)
+            rows = rows.join(present, list(key), "left_anti").select(*rows.columns)
+        self.append(table, fresh := stage(rows), layout)
+        return fresh
+
+    def rewrite(
+        self,
+        table: str,
+        rows: DataFrame,
+        keys: DataFrame,
+        layout: Layout = PLAIN,
+        on: Sequence[str] | None = None,
+    ) -> None:
+        """Put `rows` in place of those that equal a row of `keys`, in all its columns or just `on`.
+
+        `keys` must fall in every partition that holds such a row, before or after. `rows` may bring
+        new columns, which are null in older rows. A table keeps the `layout` that it has.
 
-        The partitions that `keys` fall in are written anew, and no others are read or written.
-        `rows` may bring new columns, which are null in older rows. A table keeps the `layout`
-        that it was first written with.
+        If this run wrote the table, only those partitions are read and overwritten. That is not
+        atomic, so a job must write the table anew after a stop. Any other table is left as it is,
+        and a changed copy takes its place.
         """
-        if (mark := self._mark(table)) is None:
+        if (written := self._newest(table)) is None:
             self.write(table, rows, layout)
             return
-        if not (touched := partitions_of(keys, mark.layout)):
+        touched = partitions_of(keys, written.layout) if written.path in self._made else None
+        if touched == set():
             return
-        names = self._partitions(table, mark)
-        outdated = {name for name in names if _is_in(name, touched)}
-        earlier = self._scan(table, mark, outdated)
-        staying = earlier.join(keys, keys.columns, "left_anti")
+        earlier = self._scan(written, touched)
+        staying = earlier.join(keys, list(on or keys.columns), "left_anti")
         rows = union_all([staying.selectExpr(*map(quoted, earlier.columns)), rows])
-
-        own = self._write(table, rows, mark.layout)
-        written = self._partitions(table, replace(mark, folders=[own]))
-        if not all(_is_in(name, touched) for name in written):
-            raise ValueError(f"The keys do not cover all rows that were given for {table}")
-        self._finish(table, rows, mark.layout, sorted({*names, *written} - outdated), own)
-
-    def _mark(self, table: str) -> _Mark | None:
+        if touched is None:
+            self.write(table, rows, written.layout)
+        else:
+            with temporary_stages(self.spark):
+                self._overwrite_own(written, stage(rows), set(touched))
+
+    def _overwrite_own(self, own: _Written, rows: DataFrame, touched: set[tuple[str, ...]]) -> None:
+        filled = partitions_of(rows, own.layout)
+        if filled is None or not touched.issuperset(filled):
+            raise ValueError(f"The keys do not cover all rows that were given for {own.path}")
+        writer = _writer(rows, own.layout).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(own.path)
+        # A dynamic overwrite passes over the partitions that are left without rows.
+        if emptied := touched.difference(filled):
+            pattern = "/".join(f"{name}=*" for name in own.layout)
+            for name in folders.matching_paths(self.spark, own.path, pattern):
+                if _partition_named(name) in emptied:
+                    self._remove_own(own, name)
+        if rows.columns != own.schema.names:
+            self._remove_own(own, _FINISHED)
+            folders.create_text(self.spark, f"{own.path}/{_FINISHED}", _mark(rows, own.layout))
+
+    def _remove_own(self, own: _Written, name: str) -> None:
+        """Remove an entry of a folder that this run made."""
+        file_system, location = folders.locate(self.spark, f"{own.path}/{name}")
+        file_system.delete(location, True)
+
+    def _newest(self, table: str) -> _Written | None:
         parent = f"{self.folder}/{table}"
         for number in folders.numbered_folders(self.spark, parent):
-            path = f"{parent}/{folders.numbered_name(number)}/{_FINISHED}"
-            if folders.exists(self.spark, path):
-                mark = _Mark(**json.loads(folders.read_text(self.spark, path)))
-                if None in (self.increment, mark.increment) or mark.increment < self.increment:
-                    return mark
+            path = f"{parent}/{folders.numbered_name(number)}"
+            if folders.exists(self.spark, f"{path}/{_FINISHED}"):
+                mark = json.loads(folders.read_text(self.spark, f"{path}/{_FINISHED}"))
+                return _Written(path, StructType.fromJson(mark["schema"]), mark["layout"])
         return None
 
-    def _finished(self, table: str) -> _Mark:
-        if (mark := self._mark(table)) is None:
+    def _finished(self, table: str) -> _Written:
+        if (written := self._newest(table)) is None:
             raise MissingTableError(f"{self.folder} has no finished table {table!r}")
-        return mark
-
-    def _partitions(self, table: str, mark: _Mark) -> list[str]:
-        """The folder of each partition. A write of the whole table names only their parent."""
-        if not mark.layout or len(mark.folders) != 1 or "/" in mark.folders[0]:
-            return mark.folders
-        pattern = "/".join([*mark.folders, *(f"{name}=*" for name in mark.layout)])
-        return folders.matching_paths(self.spark, f"{self.folder}/{table}", pattern)
-
-    def _scan(self, table: str, mark: _Mark, names: Collection[str]) -> DataFrame:
-        schema, parent = StructType.fromJson(mark.schema), f"{self.folder}/{table}"
-        reader = self.spark.read.schema(schema).option("basePath", parent)
+        return written
+
+    def _scan(self, written: _Written, partitions: Partitions) -> DataFrame:
+        path, schema, layout = written
+        computed = (StructField(name, StringType()) for name in layout if name not in schema.names)
+        rows = self.spark.read.schema(StructType([*schema, *computed])).parquet(path)
         # A folder name cannot tell the empty id from null, and store ids are never null.
-        return reader.parquet(*(f"{parent}/{name}" for name in names)).selectExpr(
-            *(
-                f"coalesce({name}, '') AS {name}" if name in mark.layout else quoted(name)
-                for name in schema.names
-            )
-        )
-
-    def _write(
-        self, table: str, rows: DataFrame, layout: Layout, derived: Mapping | None = None
-    ) -> str:
-        name = folders.numbered_name(folders.next_number(self.spark, f"{self.folder}/{table}"))
-        if layout:
-            # Rebalancing gives a small folder one file, and spreads a large one over many tasks.
-            placed = rows.withColumns({column: F.expr(sql) for column, sql in layout.items()})
-            rows = placed.hint("rebalance", *layout).withColumns(dict(derived or {}))
-        rows.write.partitionBy(*layout).parquet(f"{self.folder}/{table}/{name}")
-        return name
-
-    def _finish(
-        self, table: str, rows: DataFrame, layout: Layout, names: list[str], own: str
-    ) -> None:
-        mark = json.dumps(asdict(_Mark(rows.schema.jsonValue(), layout, names, self.increment)))
-        folders.create_text(self.spark, f"{self.folder}/{table}/{own}/{_FINISHED}", mark)
+        values = {name: f"coalesce({name}, '')" for name in layout}
+        if partitions is not None:
+            named = list(values.values())[: max(map(len, partitions), default=0)]
+            wanted = ", ".join(sql_literal("/".join(partition)) for partition in partitions)
+            is_wanted = f"concat_ws('/', {', '.join(named)}) IN ({wanted})"
+            rows = rows.where(is_wanted if partitions else "false")
+        shown = (f"{values[n]} AS {n}" if n in layout else quoted(n) for n in schema.names)
+        return rows.selectExpr(*shown)
+
+
+def _writer(rows: DataFrame, layout: Layout, derived: Mapping | None = None) -> DataFrameWriter:
+    if layout:
+        # Rebalancing gives a small folder one file, and spreads a large one over many tasks.
+        placed = rows.withColumns({name: F.expr(f"string({sql})") for name, sql in layout.items()})
+        rows = placed.hint("rebalance", *layout).withColumns(dict(derived or {}))
+    return rows.write.partitionBy(*layout)
+
+
+def _mark(rows: DataFrame, layout: Layout) -> str:
+    """An empty table has no file to tell its columns, so the mark does."""
+    return json.dumps({"schema": rows.schema.jsonValue(), "layout": layout})
 
 
-def _is_in(folder: str, partitions: Collection[Partition]) -> bool:
-    names = (part.partition("=")[2] for part in folder.split("/")[1:])
-    values = tuple("" if name == _NAME_OF_EMPTY else unquote(name) for name in names)
-    return any(values[:length] in partitions for length in range(len(values) + 1))
+def _partition_named(folder: str) -> tuple[str, ...]:
+    names = (part.partition("=")[2] for part in folder.split("/"))
+    return tuple("" if name == _NAME_OF_EMPTY else unquote(name) for name in names)
