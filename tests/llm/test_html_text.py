@@ -51,14 +51,23 @@ def test_held_out_blocks_are_classified_well():
     assert right / len(labelled) >= 0.9
 
 
-def test_no_neighbours_make_furniture_content_or_an_articles_prose_boilerplate():
-    labelled = labelled_blocks()
-    tree = train_tree(labelled)
-
-    for features, _ in labelled:
-        assert not is_content(tree, features._replace(is_furniture=True))
-        assert not is_content(tree, features._replace(placement=-1))
-        assert is_content(tree, features._replace(is_furniture=False, placement=1, link_density=0))
+def test_no_class_name_and_no_teaser_rules_out_the_article(spark):
+    names = ("post comments-open", "story legal", "post topic-social-media")
+    wrapped = [f"<article class='{name}'>{STORY}</article>" for name in names]
+    wrapped += [f"<div class='{name}'>{STORY}</div>" for name in ("page ad-free", "modal-open")]
+    wrapped += [f"<div id=content>{STORY}</div><div><article>Read our other story too</article>"]
+    framed = [f"<nav>{LINKS}</nav>{page}<footer>{CHATTER}</footer>" for page in wrapped]
+
+    assert extracted(spark, *wrapped, *framed) == ["\n".join(BLOCKS)] * 12
+
+
+def test_plain_divs_are_cleaned_by_word_counts_and_link_densities_alone(spark):
+    link = "<a href=/a>Another page</a>"
+    stories = [[prose(n, 25 + n), prose(n + 50, 2 + n % 9), prose(n + 99, 40)] for n in range(20)]
+    framed = (["Sign in", f"{link} {link}", *own, link, "© Us", f"See {link}"] for own in stories)
+    pages = ("".join(f"<div>{block}</div>" for block in blocks) for blocks in framed)
+
+    assert extracted(spark, *pages) == list(map("\n".join, stories))
 
 
 @pytest.mark.parametrize(

@@ -3,6 +3,8 @@
 import re
 from collections import Counter
 from html import unescape
+from itertools import count
+from statistics import geometric_mean
 from typing import NamedTuple
 
 _MARKUP = re.compile(
@@ -40,30 +42,32 @@ _CLOSED_BY = {
     "p": _BLOCKS,
 }
 
-# Tags, and words in class, id and role, that name what stands around an article. Those of the
-# second kind are also given to wrappers of a whole page, so an article inside them overrules them.
-_APART_TAGS = {"nav", "aside", "footer", "menu", "dialog"}
-_APART_WORDS = set(
+# Tags, and words in class, id and role, that often name what stands around an article, or the
+# article itself. They only say how much a word inside weighs against one elsewhere on the page.
+_FURNITURE_TAGS = {"nav", "aside", "footer", "menu", "dialog"}
+_FRAME_TAGS = {"header", "form"}
+_FURNITURE_WORDS = set(
     """ad ads adsense advert adverts advertisement advertising sponsor sponsored promo comment
     comments reply replies respond disqus related recommended cookie cookies consent gdpr notice
     alert disclaimer newsletter subscribe signup login share sharing social breadcrumb breadcrumbs
     pagination pager footer foot copyright legal contentinfo complementary popup modal dialog
-    byline tags""".split()
-)
-_FRAME_TAGS = {"header", "form"}
-_FRAME_WORDS = set(
-    """header masthead banner topbar toolbar nav navbar navigation menu sidebar side aside widget
-    search""".split()
+    byline tags header masthead banner topbar toolbar nav navbar navigation menu sidebar side aside
+    widget search""".split()
 )
 _CONTENT_WORDS = {"main", "content", "article", "post", "entry", "story"}
+_FURNITURE_WEIGHT, _DOUBTFUL_WEIGHT, _CONTENT_WEIGHT, _ARTICLE_WEIGHT = 0.002, 0.05, 4.0, 8.0
 
 
 class Setting(NamedTuple):
-    """What the elements around a text say. `depth` is 2 in an article and 1 in other content."""
+    """What the elements around a text say.
 
-    depth: int = 0
-    apart: bool = False
-    framing: bool = False
+    Its words weigh `promise`, at least 1, times `trust`, at most 1. An element that changes either
+    begins a `region` of the page; those that are merely named as content share one.
+    """
+
+    promise: float = 1.0
+    trust: float = 1.0
+    region: int = 0
     heading: int = 0
     link: bool = False
     unseen: bool = False
@@ -103,39 +107,56 @@ def text_blocks(html: str) -> list[Block]:
     return page.blocks
 
 
-def _inside(outer: Setting, tag: str, attributes: str) -> Setting:
-    """The setting within an element."""
-    names, hidden = set(), False
+def _inside(outer: Setting, tag: str, attributes: str, number: int) -> Setting:
+    """The setting within an element, the page's `number`th."""
+    names, hidden = [], False
     if attributes and tag not in ("html", "body"):
         for name, value in _ATTRIBUTE.findall(attributes):
             name = name.lower()
             # A heading's id only repeats its words.
             if name in ("class", "role") or name == "id" and tag not in _HEADINGS:
-                words = _NAME_WORD.findall(_STATE_NAME.sub("", value.strip("\"'")))
-                names.update(map(str.lower, words))
+                for own in _STATE_NAME.sub("", value.strip("\"'")).split():
+                    names.append(set(map(str.lower, _NAME_WORD.findall(own))))
             elif name == "hidden" or name == "style" and _INVISIBLE_STYLE.search(value):
                 hidden = True
-    in_content = outer.depth > 0 and not outer.framing
-    is_own_header = in_content and (tag == "header" or "header" in names)
-    frames = (tag in _FRAME_TAGS or not names.isdisjoint(_FRAME_WORDS)) and not is_own_header
-    is_landmark = tag in ("article", "main")
-    is_content = tag == "main" or tag in _BLOCKS and not names.isdisjoint(_CONTENT_WORDS)
+    hints = _hints(tag, names, in_content=outer.promise > 1)
+    # Hints that contradict each other, as in <article class="legal">, cancel out.
+    trust = min(geometric_mean(hints), 1) if hints else 1
+    promise = max([outer.promise, *hints])
     return Setting(
-        max(outer.depth, 2 if tag == "article" else int(is_content)),
-        tag != "main" and (outer.apart or tag in _APART_TAGS or not names.isdisjoint(_APART_WORDS)),
-        not is_landmark and (outer.framing or frames),
+        promise,
+        outer.trust * trust,
+        number if trust < 1 or tag == "article" else outer.region,
         int(tag[1]) if tag in _HEADINGS else outer.heading,
         outer.link or tag == "a" and "href" in attributes.lower(),
         outer.unseen or hidden or tag in _UNSEEN,
     )
 
 
+def _hints(tag: str, names: list[set[str]], in_content: bool) -> list[float]:
+    """The weight that the tag and each of the element's names suggest, where they suggest any."""
+    own_header = {"header"} if in_content else set()
+    hints = []
+    if tag in ("article", "main"):
+        hints.append(_ARTICLE_WEIGHT if tag == "article" else _CONTENT_WEIGHT)
+    elif tag in _FURNITURE_TAGS:
+        hints.append(_FURNITURE_WEIGHT)
+    elif tag in _FRAME_TAGS and tag not in own_header:
+        hints.append(_DOUBTFUL_WEIGHT)
+    for words in names:
+        if (words - own_header) & _FURNITURE_WORDS:
+            hints.append(_DOUBTFUL_WEIGHT)
+        elif tag in _BLOCKS and words & _CONTENT_WORDS:
+            hints.append(_CONTENT_WEIGHT)
+    return hints
+
+
 class _Page:
     """The open elements, the block being read and the blocks so far."""
 
     def __init__(self):
         self.blocks: list[Block] = []
-        self.stack, self.open_tags = [("", Setting())], Counter()
+        self.stack, self.open_tags, self.numbers = [("", Setting())], Counter(), count(1)
         self.parts: list[tuple[str, Setting]] = []
 
     def add(self, text: str) -> None:
@@ -150,7 +171,8 @@ class _Page:
             return
         # Plain inline elements say nothing, and are often left open.
         if attributes or tag in _BLOCKS or tag in _UNSEEN or self.open_tags[tag]:
-            self.stack.append((tag, _inside(self.stack[-1][1], tag, attributes)))
+            setting = _inside(self.stack[-1][1], tag, attributes, next(self.numbers))
+            self.stack.append((tag, setting))
             self.open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -175,7 +197,7 @@ class _Page:
             sizes = [len(text.strip()) for text, _ in parts]
             linked = sum(size for size, (_, setting) in zip(sizes, parts) if setting.link)
             settings = (setting for size, (_, setting) in zip(sizes, parts) if size)
-            setting = min(settings, key=lambda own: own.apart or own.framing)
+            setting = max(settings, key=lambda own: own.trust)
             self.blocks.append(Block(" ".join(words), len(words), linked / sum(sizes), setting))
 
 

@@ -1,10 +1,13 @@
 """The main text of web pages: a decision tree tells article blocks from boilerplate.
 
 A block is described by its own and its neighbours' word counts and link densities (Kohlschuetter
-et al., "Boilerplate Detection using Shallow Text Features", 2010), and by what the elements around
-it are called. The tree is trained on a small table of labelled blocks.
+et al., "Boilerplate Detection using Shallow Text Features", 2010), and by how the words of its
+region count against those of the page's wordiest one. Tags and class names only weigh these counts,
+so no name can rule out the text that a page consists of. The tree is trained on a small table of
+labelled blocks.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from importlib import resources
 from typing import NamedTuple
@@ -21,23 +24,24 @@ CONTENT_MARK = "§"
 
 _PAGE_START = "<!DOCTYPE html>"
 _PAGE_EDGE = Block("", 0, 0.0, Setting())
+_HEADLINE_WEIGHT = 2
 
 
 class Features(NamedTuple):
     """A block as the tree sees it.
 
-    `is_furniture` is true in menus, footers, adverts and the like. `placement` is 1 inside what
-    the page marks as its content, -1 outside it, and 0 on a page that marks none.
+    `region_words` is the weighted number of unlinked words in its region, as a share of the most
+    that any region of the page has. `is_marked` is true inside an article or other named content.
     """
 
-    is_furniture: bool
-    placement: int
     link_density: float
     words: int
     previous_link_density: float
     previous_words: int
     next_link_density: float
     next_words: int
+    region_words: float
+    is_marked: bool
     is_heading: bool
 
 
@@ -98,27 +102,32 @@ def is_content(tree: Split | bool, features: Features) -> bool:
     return tree
 
 
+def _region_words(blocks: list[Block]) -> list[float]:
+    regions = [(block.setting.region, block.setting.promise) for block in blocks]
+    headed = {region for region, block in zip(regions, blocks) if block.setting.heading == 1}
+    words = Counter()
+    for region, (_, count, link_density, setting) in zip(regions, blocks):
+        weight = setting.promise * setting.trust * (_HEADLINE_WEIGHT if region in headed else 1)
+        words[region] += weight * count * (1 - link_density)
+    most = max(words.values(), default=0) or 1
+    return [words[region] / most for region in regions]
+
+
 def _features(blocks: list[Block]) -> list[Features]:
-    furniture = [block.setting.apart or block.setting.framing for block in blocks]
-    if all(aside or block.link_density == 1 for block, aside in zip(blocks, furniture)):
-        # Nothing else is left, so what seemed to frame the content wraps the whole page.
-        furniture = [block.setting.apart or not block.setting.depth for block in blocks]
-    others = (block for block, is_furniture in zip(blocks, furniture) if not is_furniture)
-    marked = max((block.setting.depth for block in others if block.link_density < 1), default=0)
     padded = [_PAGE_EDGE, *blocks, _PAGE_EDGE]
     return [
         Features(
-            is_furniture,
-            marked and (1 if block.setting.depth >= marked else -1),
             block.link_density,
             block.words,
             before.link_density,
             before.words,
             after.link_density,
             after.words,
+            share,
+            block.setting.promise > 1,
             block.setting.heading > 0,
         )
-        for is_furniture, before, block, after in zip(furniture, padded, blocks, padded[2:])
+        for share, before, block, after in zip(_region_words(blocks), padded, blocks, padded[2:])
     ]
 
 
