@@ -4,6 +4,9 @@ A text is covered by overlapping chunks. Learned filters slide over each chunk a
 a hidden layer describes the chunk, and the mean over all chunks gives one probability. Pooling by
 chunk lets the network see what a stretch of text lacks, such as variety, and the mean makes the
 score independent of the text's length.
+
+Training reads whole texts too, so it runs where they lie. In each stint, a few tasks take Adam steps
+on their own share of the examples, and only their weights come back to be averaged.
 """
 
 from collections.abc import Sequence
@@ -15,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import changes, expand, flat_bytes
-from tillbook.llm.tables import utf8
+from tillbook.llm.tables import settle, utf8
 from tillbook.operators.frames import matching
+from tillbook.session import temporary_stages
 
 CHUNK_BYTES = 128
 CHUNK_STRIDE = 120
@@ -25,7 +29,14 @@ ACCEPTED_SCORE = 0.7
 _FILTER_WIDTH, _FILTERS, _HIDDEN_UNITS = 3, 32, 16
 _PADDING = 0xFF  # No UTF-8 text holds this byte.
 _CHUNKS_IN_CACHE, _CHUNKS_AT_ONCE = 16, 1024
-_BATCH_ROWS, _LEARNING_RATE = 32, 0.02
+_SHARES, _STINTS, _BATCH_ROWS, _LEARNING_RATE = 4, 4, 8, 0.02
+_SHAPES = (
+    (_FILTER_WIDTH, 256, _FILTERS),
+    (_FILTERS, _HIDDEN_UNITS),
+    (_HIDDEN_UNITS,),
+    (_HIDDEN_UNITS,),
+    (1,),
+)
 
 
 class ByteNetwork(NamedTuple):
@@ -39,43 +50,26 @@ class ByteNetwork(NamedTuple):
 
 
 def train_network(
-    documents: DataFrame,
-    labels: DataFrame,
-    max_rows: int = 4000,
-    chunks_per_row: int = 8,
-    steps: int = 400,
-    seed: int = 0,
+    documents: DataFrame, labels: DataFrame, max_rows: int = 4000, steps: int = 400, seed: int = 0
 ) -> ByteNetwork:
     """Fit a network to `labels` (doc_id, quality 0 or 1) of `documents` (doc_id, text).
 
-    It learns from at most `max_rows` labelled documents, chosen by a hash of the id, and from at
-    most `chunks_per_row` chunks spread evenly over each. Null ids and null labels teach nothing,
-    and several labels of one id are averaged. With nothing to learn from, the network accepts
-    every text. The same input gives the same weights, however it is partitioned.
+    It learns from every chunk of at most `max_rows` labelled documents, chosen by a hash of the id.
+    Batches grow if `steps` would not reach them all. Null ids and null labels teach nothing, and
+    several labels of one id are averaged. With nothing to learn from, the network accepts every
+    text. The same input gives the same weights, however it is partitioned.
     """
-
-    @F.arrow_udf("binary")
-    def spread_chunks(texts: pa.Array) -> pa.Array:
-        data, offsets = flat_bytes(texts)
-        owners, starts = _chunk_starts(offsets, chunks_per_row)
-        chunks = _chunks(data, starts, offsets[owners + 1])
-        by_text = np.split(chunks, np.flatnonzero(changes(owners))[1:])
-        return pa.array([own.tobytes() for own in by_text], pa.binary())
-
     lot = F.xxhash64("doc_id", F.lit(seed))
     known = labels.groupBy("doc_id").agg(F.avg("quality").alias("label")).dropna()
     chosen = matching(known, documents, ["doc_id"]).orderBy(lot).limit(max_rows)
-    sample = (
-        documents.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
-        .select(lot.alias("lot"), spread_chunks(utf8("text")).alias("chunks"), "label")
-        .distinct()
-        .orderBy("lot", "chunks")
-        .limit(max_rows)
-        .collect()
-    )
-    texts = [np.frombuffer(row.chunks, np.uint8).reshape(-1, CHUNK_BYTES) for row in sample]
-    return _fit(texts, np.array([row.label for row in sample], np.float32), steps, seed)
+    labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    distinct = labelled.select(lot.alias("lot"), utf8("text").alias("text"), "label").distinct()
+    weights = _initial_weights(seed)
+    with temporary_stages(documents.sparkSession):
+        examples = settle(distinct.withColumn("share", F.pmod("lot", F.lit(_SHARES)).cast("int")))
+        for stint in range(_STINTS):
+            weights = _after_stint(examples, weights, stint, steps, seed)
+    return _as_network(weights)
 
 
 def quality_score(network: ByteNetwork, text: str = "text") -> Column:
@@ -91,14 +85,14 @@ def quality_score(network: ByteNetwork, text: str = "text") -> Column:
 def keep_good_documents(
     documents: DataFrame, network: ByteNetwork, threshold: float = ACCEPTED_SCORE
 ) -> DataFrame:
-    """The rows, with all their columns, whose text scores `threshold` or more."""
+    """The rows, with all their columns, whose whole text scores `threshold` or more."""
     return documents.where(quality_score(network) >= threshold)
 
 
-def _chunk_starts(offsets: np.ndarray, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+def _chunk_starts(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The text and start of each chunk. Chunks lie evenly from a text's first byte to its last."""
     slack = np.maximum(np.diff(offsets) - CHUNK_BYTES, 0)
-    counts = np.clip(-(-slack // CHUNK_STRIDE) + 1, 1, most)
+    counts = -(-slack // CHUNK_STRIDE) + 1
     owners, numbers = expand(0, counts)
     return owners, offsets[owners] + numbers * slack[owners] // np.maximum(counts - 1, 1)[owners]
 
@@ -143,11 +137,18 @@ def _probabilities(network: ByteNetwork, data: np.ndarray, offsets: np.ndarray)
     return _judged(network, sums / np.bincount(owners)[:, None])
 
 
+def _peaks(filters: np.ndarray, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each filter's strongest response in each chunk, and the last position that gives it."""
+    responses = _responses(filters, chunks)
+    pooled, positions = responses.max(axis=0), np.arange(len(responses), dtype=np.uint8)
+    return pooled, ((responses == pooled).view(np.uint8) * positions[:, None, None]).max(axis=0)
+
+
 def _gradient(network: ByteNetwork, texts: Sequence[np.ndarray], labels: np.ndarray) -> ByteNetwork:
     """The gradient of the mean cross-entropy over `texts`, each given as its chunks."""
     chunks, counts = np.concatenate(texts), np.array([len(text) for text in texts])
-    responses = _responses(network.filters, chunks)
-    pooled = responses.max(axis=0)
+    groups = np.split(chunks, range(_CHUNKS_IN_CACHE, len(chunks), _CHUNKS_IN_CACHE))
+    pooled, peaks = map(np.concatenate, zip(*(_peaks(network.filters, own) for own in groups)))
     described = _described(network, pooled)
     means = np.add.reduceat(described, np.cumsum(counts) - counts) / counts[:, None]
 
@@ -155,32 +156,62 @@ def _gradient(network: ByteNetwork, texts: Sequence[np.ndarray], labels: np.ndar
     by_unit = np.repeat(errors / counts, counts)[:, None] * network.output * (1 - described**2)
     by_filter = np.einsum("ch,fh->cf", by_unit, network.hidden)
     # Max-pooling hands a filter's gradient only to the bytes under its strongest response.
-    peaks, filters = (responses == pooled).argmax(axis=0), np.zeros(network.filters.shape)
+    filters = np.zeros(network.filters.shape)
     for offset, table in enumerate(filters):
-        under = np.take_along_axis(chunks, peaks + offset, axis=1)
-        np.add.at(table, (under, np.arange(table.shape[1])), by_filter)
+        under = np.take_along_axis(chunks, peaks + offset, axis=1).astype(np.intp)
+        cells = under * table.shape[1] + np.arange(table.shape[1])
+        table.flat = np.bincount(cells.ravel(), by_filter.ravel(), table.size)
     hidden = np.einsum("cf,ch->fh", pooled, by_unit)
     return ByteNetwork(filters, hidden, by_unit.sum(axis=0), errors @ means, errors.sum()[None])
 
 
-def _fit(texts: Sequence[np.ndarray], labels: np.ndarray, steps: int, seed: int) -> ByteNetwork:
-    """Adam on small random batches, at a rate that falls to zero."""
-    random = np.random.default_rng(seed)
-    initial = (
-        random.normal(0, 0.1, (_FILTER_WIDTH, 256, _FILTERS)),
-        random.normal(0, _FILTERS**-0.5, (_FILTERS, _HIDDEN_UNITS)),
-        np.zeros(_HIDDEN_UNITS),
-        np.zeros(_HIDDEN_UNITS),
-        np.full(1, 2.0),
-    )
-    network = ByteNetwork(*(weights.astype(np.float32) for weights in initial))
-    moments = [(np.zeros_like(weights), np.zeros_like(weights)) for weights in network]
-    for step in range(1, steps + 1 if texts else 0):
-        batch = random.integers(len(texts), size=_BATCH_ROWS)
-        slopes = _gradient(network, [texts[row] for row in batch], labels[batch])
-        rate = _LEARNING_RATE * (1 - (step - 1) / steps)
-        for weights, slope, (mean, square) in zip(network, slopes, moments):
-            mean += 0.1 * (slope - mean)
-            square += 0.01 * (slope**2 - square)
-            weights -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
-    return network
+def _initial_weights(seed: int) -> np.ndarray:
+    random, weights = np.random.default_rng(seed), np.zeros(sum(map(np.prod, _SHAPES)), np.float32)
+    network = _as_network(weights)
+    network.filters[:] = random.normal(0, 0.1, network.filters.shape)
+    network.hidden[:] = random.normal(0, _FILTERS**-0.5, network.hidden.shape)
+    network.output_bias[:] = 2
+    return weights
+
+
+def _as_network(weights: np.ndarray) -> ByteNetwork:
+    """The layers as views of one flat array."""
+    layers = np.split(weights, np.cumsum([np.prod(shape) for shape in _SHAPES[:-1]]))
+    return ByteNetwork(*(layer.reshape(shape) for layer, shape in zip(layers, _SHAPES)))
+
+
+def _after_stint(
+    examples: DataFrame, weights: np.ndarray, stint: int, steps: int, seed: int
+) -> np.ndarray:
+    def descend(share: pa.Table) -> pa.Table:
+        reached = _descended(share, weights, stint, steps, seed).tobytes()
+        return pa.table({"share": share["share"][:1], "rows": [len(share)], "weights": [reached]})
+
+    shares = examples.repartitionById(_SHARES, "share").groupBy("share")
+    results = sorted(shares.applyInArrow(descend, "share int, rows long, weights binary").collect())
+    reached = [np.frombuffer(result.weights, np.float32) for result in results] or [weights]
+    return np.average(reached, 0, [result.rows for result in results] or None).astype(np.float32)
+
+
+def _descended(
+    share: pa.Table, weights: np.ndarray, stint: int, steps: int, seed: int
+) -> np.ndarray:
+    """One stint of Adam, going round the shuffled examples at a rate that falls to zero."""
+    share = share.sort_by([("lot", "ascending"), ("text", "ascending")])
+    data, offsets = flat_bytes(share["text"].cast(pa.large_binary()).combine_chunks())
+    owners, starts = _chunk_starts(offsets)
+    by_text = zip(np.split(starts, np.flatnonzero(changes(owners))[1:]), offsets[1:, None])
+    texts, labels = [_chunks(data, *own) for own in by_text], share["label"].to_numpy()
+
+    random, laps = np.random.default_rng(seed), -(-steps * _BATCH_ROWS // len(texts))
+    order = np.concatenate([random.permutation(len(texts)) for _ in range(laps)])
+    batches = np.array_split(order[: max(steps * _BATCH_ROWS, len(texts))], steps)
+    weights, (mean, square) = weights.copy(), np.zeros((2, len(weights)))
+    for taken, step in enumerate(np.array_split(np.arange(steps), _STINTS)[stint], 1):
+        rows = batches[step]
+        slopes = _gradient(_as_network(weights), [texts[row] for row in rows], labels[rows])
+        slope, rate = np.concatenate(slopes, axis=None), _LEARNING_RATE * (1 - step / steps)
+        mean += 0.1 * (slope - mean)
+        square += 0.01 * (slope**2 - square)
+        weights -= rate * mean / (1 - 0.9**taken) / (np.sqrt(square / (1 - 0.99**taken)) + 1e-6)
+    return weights
