@@ -75,12 +75,22 @@ def test_an_item_is_found_anywhere_in_a_very_long_text_but_not_across_texts(spar
 def test_odd_items_and_texts(spark):
     items = [(1, None), (2, ""), (3, "?!"), (4, "the"), (None, QUESTION), *[(5, QUESTION)] * 2]
 
-    assert matches(spark, [None, "", " ", QUESTION], items) == [[], [], [], [(None, 0), (5, 0)]]
+    found = matches(spark, [None, "", " ", QUESTION], items)
+
+    assert found == [[], [], [], [(None, 0), (4, 0), (5, 0)]]
     assert matches(spark, [QUESTION], []) == [[]]
     assert matches(spark, [], items) == []
 
 
-def test_a_benchmark_of_many_blocks_stages_matches_but_no_texts(spark, monkeypatch):
+def test_a_short_item_matches_exactly_and_as_whole_words(spark):
+    texts = ["Who wrote Emma?", "Say: who wrote EMMA", "Who wrote Emmanuel?", "Who wrote Gemma?"]
+    items = [(1, "Who wrote Emma?"), (2, "ho wrote")]
+
+    assert matches(spark, texts, items) == [[(1, 0)], [(1, 0)], [], []]
+    assert matches(spark, texts[:1], items, min_item_bytes=16) == [[]]
+
+
+def test_a_benchmark_of_many_blocks_costs_one_pass_and_no_shuffle(spark, monkeypatch, capsys):
     items = [(number, prose(number, 30)) for number in range(6)]
     quoting = " ".join(text for _, text in items)
     rows = [(1, quoting), (1, quoting), (1, prose(9, 30)), (None, quoting), (None, None)]
@@ -93,7 +103,10 @@ def test_a_benchmark_of_many_blocks_stages_matches_but_no_texts(spark, monkeypat
     assert Counter((row.doc_id, len(row.matches)) for row in found.collect()) == Counter(
         [(1, 6), (1, 6), (1, 0), (None, 6), (None, 0)]
     )
-    assert staged and not any("string" in own.schema.simpleString() for own in staged)
+    assert [own.columns for own in staged] == [["item_id", "text"]]
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
 def test_clean_rows_stay_with_all_their_columns(spark):

@@ -9,16 +9,17 @@ Texts are compared as UTF-8 bytes in lower case, with every run of ASCII punctua
 space as one space.
 """
 
-import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import reduce
-from itertools import pairwise
+from functools import partial, reduce
+from itertools import chain, pairwise
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import (
@@ -29,13 +30,13 @@ from tillbook.llm.arrays import (
     spans,
     window_hashes,
 )
-from tillbook.llm.tables import free_name, settle, text_key
-from tillbook.operators.frames import union_all
+from tillbook.llm.files import locate
+from tillbook.llm.tables import free_name, settle
 
 _MATCHES = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32())]))
 _SPACE = ord(" ")
 _WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else _SPACE for b in range(256))
-_GROUP_PIECES, _GROUP_BYTES = 3, 64
+_SHORT_ITEM_BYTES, _GROUP_PIECES, _GROUP_BYTES = 16, 3, 64
 _FILTER_SHIFT = np.uint64(64 - 20)
 _TEXT_BYTES_AT_ONCE, _HITS_AT_ONCE = 2**21, 2**13
 
@@ -44,7 +45,7 @@ def with_benchmark_matches(
     documents: DataFrame,
     benchmark: DataFrame,
     error_rate: float = 0.1,
-    min_item_bytes: int = 16,
+    min_item_bytes: int = 1,
     block_bytes: int = 2**22,
     column: str = "matches",
 ) -> DataFrame:
@@ -52,42 +53,36 @@ def with_benchmark_matches(
 
     A match is a struct of item_id and distance, the fewest edits that make the item a substring
     of the text, if those are at most `error_rate` of its length. Matches are sorted and distinct.
-    Null and empty texts have none. Items shorter than `min_item_bytes` prove no leak and match
-    nothing, and repeated items count once. Every row stays, with all its other columns.
+    An item of under 16 bytes would match by chance that way, so it must occur exactly and as whole
+    words. Items without a word, or shorter than `min_item_bytes`, match nothing, and repeated
+    items count once. Null and empty texts have no matches, and texts of any length are searched
+    whole. Every row stays, with all its other columns, and an empty table stays empty.
 
-    The benchmark goes to the documents in blocks of about `block_bytes`, with one scan for each.
-    Only matches are kept between the scans, so a large benchmark makes no copies of the corpus.
+    The documents are scanned once and never shuffled. A benchmark of up to `block_bytes` travels
+    with the tasks. A larger one is staged in blocks of that size, which each task reads in turn.
     """
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and below 1")
     text = F.make_valid_utf8(F.col("text").cast("string"))
-    items = benchmark.select(F.col("item_id").cast("bigint"), text.alias("text")).distinct()
-    total_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0]
-    blocks = math.ceil((total_bytes or 1) / block_bytes)
-
-    def matches_in(block: int) -> Column:
-        own = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block
-        rows = items.where(own & (F.col("text") != "")).toArrow()
-        index = _PieceIndex(rows, error_rate, max(min_item_bytes, 1))
-
-        @F.arrow_udf("array<struct<item_id: bigint, distance: int>>")
-        def find_items(texts: pa.Array) -> pa.Array:
-            parts = bounded_slices(np.diff(flat_bytes(texts)[1]), _TEXT_BYTES_AT_ONCE)
-            return pa.array([own for part in parts for own in index.search(texts[part])], _MATCHES)
-
-        return find_items(text)
-
-    matches, key = matches_in(0), free_name(documents, f"{column}_key")
-    further = free_name(documents, f"{column}_further")
-    scans = [
-        settle(documents.select(text_key(), F.explode(matches_in(block))).toDF(key, further))
-        for block in range(1, blocks)
-    ]
-    if scans:
-        found = settle(union_all(scans).groupBy(key).agg(F.collect_set(further).alias(further)))
-        documents = documents.withColumn(key, text_key()).join(found, key, "left")
-        matches = F.concat(matches, F.coalesce(further, F.array()))
-    return documents.withColumn(column, F.sort_array(F.array_distinct(matches))).drop(key, further)
+    items = benchmark.select(F.col("item_id").cast("bigint"), text.alias("text"))
+    items = items.where("text != ''").distinct()
+    total_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    indexed = partial(_PieceIndex, error_rate=error_rate, min_bytes=max(min_item_bytes, 1))
+    if total_bytes <= block_bytes:
+        sent, staged = [indexed(items.toArrow())], []
+    else:
+        sent, staged = [], settle(items.repartition(-(-total_bytes // block_bytes))).inputFiles()
+
+    @F.arrow_udf("array<struct<item_id: bigint, distance: int>>")
+    def find_items(texts: pa.Array) -> pa.Array:
+        found = [[] for _ in range(len(texts))]
+        for index in chain(sent, map(indexed, filter(len, map(_read_block, staged)))):
+            for part in bounded_slices(np.diff(flat_bytes(texts)[1]), _TEXT_BYTES_AT_ONCE):
+                for matches, more in zip(found[part], index.search(texts[part])):
+                    matches += more
+        return pa.array(found, _MATCHES)
+
+    return documents.withColumn(column, F.sort_array(F.array_distinct(find_items(text))))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
@@ -97,6 +92,12 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **settings) ->
     return searched.where(F.size(matches) == 0).drop(matches)
 
 
+def _read_block(uri: str) -> pa.Table:
+    file_system, path = locate(unquote(uri))
+    with file_system.open_input_file(path) as file:
+        return pq.ParquetFile(file).read(use_threads=False)
+
+
 def _normalized(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The words of all texts, each followed by one space, and the offsets between the texts."""
     data, offsets = flat_bytes(pc.utf8_lower(texts))
@@ -143,6 +144,12 @@ def _least_distance(item: bytes, text: np.ndarray, starts: Iterable[int], errors
     return least
 
 
+def _stands_alone(item: bytes, text: np.ndarray, start: int) -> bool:
+    """Whether the item lies at `start`, as whole words."""
+    is_there = text[start : start + len(item) + 1].tobytes() == item + b" "
+    return is_there and (start == 0 or text[start - 1] == _SPACE)
+
+
 class _PieceIndex:
     """The pieces of a block of items by their hash, and the groups of pieces to verify first."""
 
@@ -151,6 +158,7 @@ class _PieceIndex:
         self.data, self.offsets = _normalized(items["text"].combine_chunks())
         self.lengths = np.maximum(np.diff(self.offsets) - 1, 0)
         self.errors = (self.lengths * error_rate).astype(np.int64)
+        self.errors[self.lengths < _SHORT_ITEM_BYTES] = 0
         pieces = np.where(self.lengths >= min_bytes, self.errors + 1, 0)
 
         def piece_start(item: np.ndarray, number: np.ndarray) -> np.ndarray:
@@ -202,7 +210,10 @@ class _PieceIndex:
             pattern = self.data[self.offsets[item] :][: self.lengths[item]].tobytes()
             errors = int(self.errors[item])
             text = data[offsets[row] : offsets[row + 1]]
-            if (distance := _least_distance(pattern, text, starts, errors)) <= errors:
+            if len(pattern) < _SHORT_ITEM_BYTES:
+                if any(_stands_alone(pattern, text, start) for start in starts):
+                    found[row].append((self.ids[item], 0))
+            elif (distance := _least_distance(pattern, text, starts, errors)) <= errors:
                 found[row].append((self.ids[item], distance))
         return found
 
