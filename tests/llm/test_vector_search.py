@@ -1,5 +1,7 @@
 """Exact top-k search, against comparing every query with every candidate."""
 
+from fractions import Fraction
+
 import numpy as np
 import pytest
 
@@ -10,16 +12,17 @@ from tillbook.llm.vector_search import top_inner_products
 VECTOR = "vec_id bigint, vector array<bigint>"
 
 
-def score_of(left: list[int], right: list[int]) -> int:
-    return max(-(2**63), min(sum(a * b for a, b in zip(left, right)), 2**63 - 1))
+def nearest_long(score: int) -> int:
+    return max(-(2**63), min(score, 2**63 - 1))
 
 
 def brute_force(asked: list[tuple], stored: list[tuple], k: int) -> list[tuple]:
     found = []
     for query_id, query in asked:
         others = (row for row in stored if row[0] != query_id)
-        scored = sorted((-score_of(query, own), vec_id) for vec_id, own in others)
-        found += [(query_id, rank, id_, -score) for rank, (score, id_) in enumerate(scored[:k], 1)]
+        scored = sorted((-sum(a * b for a, b in zip(query, own)), id_) for id_, own in others)
+        for rank, (score, vec_id) in enumerate(scored[:k], 1):
+            found.append((query_id, rank, vec_id, nearest_long(-score)))
     return sorted(found)
 
 
@@ -73,3 +76,14 @@ def test_the_query_rounds_down_and_skips_components_that_are_not_finite(spark, t
     embeddings.write.parquet(str(tmp_path / "embeddings.parquet"))
 
     assert queries.nearest_embeddings(spark, str(tmp_path)).collect() == [(0, 1, 1, 255 * 128)]
+
+
+@pytest.mark.parametrize("huge", [1e17, 1e307])
+def test_huge_finite_components_take_part_and_rank_exactly(spark, huge):
+    rows = list(enumerate([[1.0, 0], [0.25, 1], [0.5, huge], [-huge, 0], [-huge / 2, 0]]))
+    vectors = table(spark, rows, "vec_id bigint, vector array<double>")
+
+    found = top_inner_products(vectors, vectors, 5, scale=256)
+
+    exact = [(vec_id, [int(Fraction(x) * 256) for x in vector]) for vec_id, vector in rows]
+    assert sorted(found.collect()) == brute_force(exact, exact, 5)

@@ -26,7 +26,7 @@ def digest_of(payload: bytes) -> str:
 
 def archived(spark, folder, rows, min_revisit_bytes=0, **settings):
     pages = with_clashing_columns(table(spark, rows, PAGE))
-    chunks = warc.chunk_records(warc.page_records(pages, min_revisit_bytes), chunk_bytes=1000)
+    chunks = warc.page_chunks(pages, min_revisit_bytes, chunk_bytes=1000)
     return warc.write_archives(chunks, str(folder), **settings)
 
 
@@ -106,10 +106,18 @@ def test_foreign_archives_are_read_and_copied_but_cut_ones_raise(spark, tmp_path
 
 
 def test_a_lost_or_altered_chunk_is_never_written(spark, tmp_path):
-    chunks = warc.chunk_records(warc.page_records(table(spark, [(1, "u", "abcdef")], PAGE)), 2)
+    chunks = warc.page_chunks(table(spark, [(1, "u", "abcdef")], PAGE), chunk_bytes=2)
 
     with pytest.raises(Exception, match="missing or out of order"):
         warc.write_archives(chunks.where("chunk_no != 1"), str(tmp_path))
     with pytest.raises(Exception, match="stated digest"):
         warc.write_archives(chunks.withColumn("data", F.lit(b"xx")), str(tmp_path))
     assert not list(tmp_path.glob("*.warc.gz"))
+
+
+def test_no_whole_payload_crosses_a_shuffle_or_a_sort(spark, capsys):
+    warc.page_chunks(table(spark, [(1, "u", "abcdef"), (2, "u", "g")], PAGE)).explain("formatted")
+
+    steps = re.findall(r"\(\d+\) (?:\w*Exchange|Sort)\b.*\nInput.*", capsys.readouterr().out)
+    assert any("data#" in step for step in steps)
+    assert not any(re.search("(payload|html)#", step) for step in steps)

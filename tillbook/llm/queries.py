@@ -54,15 +54,8 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every fiftieth id, the five other vectors with the highest inner product in 256ths."""
-
-    def quantized(component: Column) -> Column:
-        scaled = component.cast("double") * 256
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
-
-    vectors = read_table(spark, sf_dir, "embeddings").select(
-        "vec_id", F.transform("embedding", quantized).alias("vector")
-    )
-    return vector_search.top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+    vectors = read_table(spark, sf_dir, "embeddings").selectExpr("vec_id", "embedding AS vector")
+    return vector_search.top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, 5, scale=256)
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -86,7 +79,7 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all pages to WARC archives, each payload once, and index what is read back."""
-    chunks = warc.chunk_records(warc.page_records(read_table(spark, sf_dir, "pages")))
+    chunks = warc.page_chunks(read_table(spark, sf_dir, "pages"))
     archives = warc.write_archives(chunks, scratch_folder(spark, "archives"))
     return warc.record_index(warc.read_chunks(archives, keep_data=False))
 

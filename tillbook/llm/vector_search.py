@@ -7,6 +7,8 @@ et al., "Efficient k-NN Search on Vertically Decomposed Data", 2002).
 """
 
 import math
+from collections.abc import Iterator
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +22,11 @@ from tillbook.operators.ordering import top_k
 _FEWEST_DIMENSIONS, _MOST_DIMENSIONS = 8, 32
 _LEADERS_PER_PLACE = 8
 _MAX_TASKS = 2**16
-_EXACT_IN_DOUBLES, _EXACT_IN_LONGS = 2.0**52, 2.0**62
+_EXACT_IN_DOUBLES, _EXACT_IN_LONGS, _BOUNDED_IN_DOUBLES = 2.0**52, 2.0**62, 2.0**480
 _LOWEST_SCORE, _HIGHEST_SCORE = -(2**63), 2**63 - 1
 _ROUNDING_MARGIN = 1e-9
+# Enough for the product of two scaled doubles, summed over any number of dimensions.
+_EXCESS_BYTES = 288
 
 
 def top_inner_products(
@@ -31,18 +35,20 @@ def top_inner_products(
     k: int,
     query_block_rows: int = 4096,
     candidate_block_rows: int = 8192,
+    scale: int | None = None,
 ) -> DataFrame:
     """Each query's `k` best candidates: query_id, rank (from 1), vec_id and score.
 
-    Both tables have `vec_id` and `vector`, an array of integers; other columns are ignored. A
-    query never finds its own id, and ties go to the smaller id. Rows that repeat exactly count
-    once, queries that share an id share one list, and a short vector is continued with zeros. A
-    row takes no part if its id, its vector or a component is null. Scores are exact for components
-    of any size, and one that does not fit a long counts as the nearest that does.
+    Both tables have `vec_id` and `vector`, an array of integers; other columns are ignored. With a
+    `scale`, vectors hold real numbers instead, and x counts as floor(scale * x). A query never
+    finds its own id, and ties go to the smaller id. Rows that repeat exactly count once, queries
+    that share an id share one list, and a short vector is continued with zeros. A row takes no part
+    if its id or vector is null, or a component is null or not finite. An empty side gives no rows.
+    Ranks are exact for components of any size; a score beyond a long is shown as the nearest one.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries, candidates = _usable(queries), _usable(candidates)
+    queries, candidates = _usable(queries, scale), _usable(candidates, scale)
     blocks = {
         "query_block": math.ceil(queries.count() / query_block_rows) or 1,
         "candidate_block": math.ceil(candidates.count() / candidate_block_rows) or 1,
@@ -58,30 +64,38 @@ def top_inner_products(
         )
 
     def search_tile(own_queries: pa.Table, own_candidates: pa.Table) -> pa.Table:
-        return _search(own_queries, own_candidates, k)
+        return _search(own_queries, own_candidates, k, scale)
 
     found = (
         tiled(queries, "query_block", "candidate_block")
         .cogroup(tiled(candidates, "candidate_block", "query_block"))
-        .applyInArrow(search_tile, "query_id bigint, vec_id bigint, score bigint")
+        .applyInArrow(search_tile, "query_id bigint, vec_id bigint, score bigint, excess binary")
     )
-    best = top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k)
+    best = top_k(found, ["query_id"], [F.desc("score"), F.desc("excess"), "vec_id"], k)
     return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
 
-def _usable(rows: DataFrame) -> DataFrame:
-    rows = rows.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-    usable = F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull)
-    return settle(rows.where(usable).distinct())
+def _usable(rows: DataFrame, scale: int | None) -> DataFrame:
+    kind = "array<bigint>" if scale is None else "array<double>"
+    rows = rows.select(F.col("vec_id").cast("bigint"), F.col("vector").cast(kind))
+    is_finite = F.forall("vector", lambda x: F.abs(x.cast("double")) < math.inf)
+    return settle(rows.where(F.col("vec_id").isNotNull() & is_finite).distinct())
 
 
-def _by_dimension(rows: pa.Table) -> np.ndarray:
+def _by_dimension(rows: pa.Table, scale: int | None) -> np.ndarray:
     """The vectors in vertical layout: one row for each dimension, one column for each vector."""
     vectors = rows["vector"].combine_chunks()
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((lengths.max(initial=0), len(lengths)), np.int64)
+    lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
+    if scale is not None:
+        is_huge = np.abs(values) >= _EXACT_IN_LONGS / scale
+        huge = [math.floor(Fraction(value) * scale) for value in values[is_huge].tolist()]
+        values = np.floor(np.where(is_huge, 0, values) * scale).astype(np.int64)
+        if huge:
+            values = values.astype(object)
+            values[is_huge] = np.array(huge, object)
+    matrix = np.zeros((lengths.max(initial=0), len(lengths)), values.dtype)
     owners, dimensions = expand(0, lengths)
-    matrix[dimensions, owners] = vectors.flatten().to_numpy()
+    matrix[dimensions, owners] = values
     return matrix
 
 
@@ -96,31 +110,51 @@ def _block_starts(dimensions: int) -> np.ndarray:
 
 def _remaining_norms(matrix: np.ndarray) -> np.ndarray:
     """For each block of dimensions, every vector's norm over that block and all later ones."""
-    mass = np.square(matrix, dtype=np.float64)
+    mass = np.square(matrix.astype(np.float64))
     return np.sqrt(np.cumsum(mass[::-1], axis=0)[::-1][_block_starts(len(matrix))])
 
 
-def _search(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    ids = candidates["vec_id"].to_numpy()
-    asked, stored = _by_dimension(queries), _by_dimension(candidates)
-    asked, stored = asked[: len(stored)], stored[: len(asked)]
+def _search(queries: pa.Table, candidates: pa.Table, k: int, scale: int | None) -> pa.Table:
+    ids, query_ids = candidates["vec_id"].to_numpy(), queries["vec_id"].to_pylist()
+    asked, stored = _by_dimension(queries, scale), _by_dimension(candidates, scale)
+    hopeful = (ids != query_id for query_id in query_ids)
+    searched, found = _pruned(asked[: len(stored)], stored[: len(asked)], hopeful, k), []
+    for query_id, (alive, scores) in zip(query_ids, searched):
+        # The complement sorts downwards too, and unlike the negative it never overflows.
+        best = np.lexsort((ids[alive], ~scores))[:k]
+        for vec_id, score in zip(ids[alive[best]].tolist(), scores[best].tolist()):
+            shown = max(_LOWEST_SCORE, min(score, _HIGHEST_SCORE))
+            found.append((query_id, vec_id, shown, _sortable(score - shown)))
+    numbers = [(name, pa.int64()) for name in ("query_id", "vec_id", "score")]
+    return pa.Table.from_struct_array(pa.array(found, pa.struct([*numbers, ("excess", "binary")])))
+
+
+def _sortable(excess: int) -> bytes:
+    """Bytes that sort as the integers do. The usual 0 takes only one."""
+    middle = 1 << 8 * _EXCESS_BYTES - 1
+    return (middle + excess).to_bytes(_EXCESS_BYTES, "big") if excess else b"\x80"
+
+
+def _pruned(
+    asked: np.ndarray, stored: np.ndarray, hopeful: Iterator[np.ndarray], k: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each query, the candidates that may be among its best `k`, with their exact scores."""
+    extremes = (extreme(initial=0) for own in (asked, stored) for extreme in (own.min, own.max))
+    if max(abs(int(value)) for value in extremes) >= _BOUNDED_IN_DOUBLES:
+        # No double holds these norms, so nothing can be ruled out.
+        yield from ((np.flatnonzero(own), q @ stored[:, own]) for q, own in zip(asked.T, hopeful))
+        return
     # The dimensions that weigh most come first, so that the bounds tighten early.
-    weight = np.abs(asked).sum(axis=1, dtype=float) * np.abs(stored).sum(axis=1, dtype=float)
+    weight = np.abs(asked.astype(float)).sum(axis=1) * np.abs(stored.astype(float)).sum(axis=1)
     asked, stored = asked[np.argsort(-weight)], stored[np.argsort(-weight)]
     asked_norms, stored_norms = _remaining_norms(asked), _remaining_norms(stored)
-    largest_score = asked_norms.max(initial=0) * stored_norms.max(initial=0)
+    largest_score = max(asked_norms.max(initial=0), 1) * max(stored_norms.max(initial=0), 1)
     if largest_score < _EXACT_IN_DOUBLES:
         asked, stored = asked.astype(np.float64), stored.astype(np.float64)
     elif largest_score >= _EXACT_IN_LONGS:
         asked, stored = asked.astype(object), stored.astype(object)
-
-    found = [np.empty((3, 0), np.int64)]
-    for query_id, query, norms in zip(queries["vec_id"].to_numpy(), asked.T.copy(), asked_norms.T):
-        alive, scores = _survivors(query, norms, stored, stored_norms, ids != query_id, k)
-        # The complement sorts downwards too, and unlike the negative it never overflows.
-        best = np.lexsort((ids[alive], ~scores))[:k]
-        found.append(np.stack([np.full(len(best), query_id), ids[alive[best]], scores[best]]))
-    return pa.table(list(np.concatenate(found, axis=1)), names=["query_id", "vec_id", "score"])
+    for query, norms, own in zip(asked.T.copy(), asked_norms.T, hopeful):
+        yield _survivors(query, norms, stored, stored_norms, own, k)
 
 
 def _survivors(
@@ -140,13 +174,12 @@ def _survivors(
         if (tried := min(np.count_nonzero(hopeful), _LEADERS_PER_PLACE * k)) > k:
             # The leaders so far are scored in full, and the k-th of them must be beaten.
             leaders = np.argpartition(np.where(hopeful, scores, -np.inf), -tried)[-tried:]
-            to_beat = min(np.sort(scores[leaders] + query @ stored[:, leaders])[-k], _HIGHEST_SCORE)
-            if to_beat > _LOWEST_SCORE:
-                hopeful = hopeful & (scores + remaining_norm * norms[0] >= to_beat - margin)
+            to_beat = np.sort(scores[leaders] + query @ stored[:, leaders])[-k]
+            hopeful = hopeful & (scores + remaining_norm * norms[0] >= to_beat - margin)
         # Copying the survivors together pays once they are a minority.
         if 4 * np.count_nonzero(hopeful) < len(hopeful):
             kept = np.flatnonzero(hopeful)
             alive, scores, hopeful = alive[kept], scores[kept], hopeful[kept]
             stored, norms = stored.take(kept, axis=1), norms.take(kept, axis=1)
-    scores = (scores + query @ stored)[hopeful].clip(_LOWEST_SCORE, _HIGHEST_SCORE)
-    return alive[hopeful], scores.astype(np.int64)
+    scores = (scores + query @ stored)[hopeful]
+    return alive[hopeful], scores if scores.dtype == object else scores.astype(np.int64)

@@ -15,13 +15,12 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from itertools import chain
-from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.llm.files import locate
 from tillbook.llm.tables import settle, utf8
 from tillbook.operators.frames import union_all, with_group_summary
 
@@ -45,16 +44,22 @@ _READ_COLUMNS = {
 }
 
 
-def page_records(
-    pages: DataFrame, min_revisit_bytes: int = 0, captured_at: str = "1970-01-01T00:00:00Z"
+def page_chunks(
+    pages: DataFrame,
+    min_revisit_bytes: int = 0,
+    chunk_bytes: int = CHUNK_BYTES,
+    captured_at: str = "1970-01-01T00:00:00Z",
 ) -> DataFrame:
-    """One record for each row of `pages` (page_id, url, html), the html in UTF-8 as its payload.
+    """The chunks of one record for each row of `pages` (page_id, url, html), the html in UTF-8.
 
-    Returns record_id, warc_head, http_head and payload. Among equal payloads of at least
-    `min_revisit_bytes`, the row with the largest page_id is the response and the others revisit
-    it. Smaller payloads are all responses. Null ids rank lowest, and exactly one of several
-    repeated rows is the response. A null html is empty, a null url is `about:blank`, and line
-    ends in a url are escaped. Other columns are ignored.
+    Among equal payloads of at least `min_revisit_bytes`, the row with the largest page_id is the
+    response and the others revisit it. Smaller payloads are all responses. Null ids rank lowest,
+    and exactly one of several repeated rows is the response. A null html is empty, a null url is
+    `about:blank`, and line ends in a url are escaped. Other columns are ignored, and an empty
+    table gives no rows.
+
+    Responses are chosen on digests alone. Payloads are cut into rows of at most `chunk_bytes` as
+    they are scanned, so however long they are, no whole one is shuffled, sorted or joined.
     """
     payload, url = utf8("html"), F.coalesce(F.col("url").cast("string"), F.lit("about:blank"))
     escaped = F.replace(F.replace(url, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
@@ -72,12 +77,7 @@ def page_records(
     ranked = settle(with_group_summary(named, ["digest"], original))
     is_revisit = F.expr(f"size >= {min_revisit_bytes} AND record_id != original.record_id")
 
-    # Each task drops its own copies of a payload before the one shuffle that payloads cross.
-    copy = F.row_number().over(Window.partitionBy("digest").orderBy("digest"))
-    payloads = captures.select("digest", "payload", copy.alias("copy")).where("copy = 1")
-    responses = ranked.where(~is_revisit).join(payloads, "digest")
-    records = union_all([responses, ranked.where(is_revisit).withColumn("payload", F.lit(b""))])
-
+    stored_bytes = F.when(is_revisit, 0).otherwise(F.col("size"))
     http_head = _head(
         "HTTP/1.1 200 OK",
         {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.col("size")},
@@ -93,33 +93,41 @@ def page_records(
         "WARC-Refers-To": F.when(is_revisit, F.col("original.record_id")),
         "WARC-Refers-To-Target-URI": F.when(is_revisit, F.col("original.url")),
         "Content-Type": F.lit("application/http; msgtype=response"),
-        "Content-Length": F.octet_length(http_head).cast("bigint") + F.octet_length("payload"),
+        "Content-Length": F.octet_length(http_head).cast("bigint") + stored_bytes,
     }
-    return records.select(
+    heads = ranked.select(
+        "digest",
         "record_id",
         _head("WARC/1.1", fields).alias("warc_head"),
         http_head.cast("binary").alias("http_head"),
-        "payload",
+        is_revisit.alias("is_revisit"),
     )
+    responses = heads.where("NOT is_revisit").join(_payload_chunks(captures, chunk_bytes), "digest")
+    no_data = {"chunk_no": F.lit(0), "is_last": F.lit(True), "data": F.lit(b"")}
+    revisits = heads.where("is_revisit").withColumns(no_data)
+    ordered = responses.sortWithinPartitions("record_id", "chunk_no")
+    return union_all([ordered, revisits]).select(*_CHUNK_COLUMNS)
 
 
-def chunk_records(records: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """Cut each record's payload into rows of at most `chunk_bytes`; an empty one gives one row."""
-    last = F.expr(f"int(greatest(octet_length(payload) - 1, 0) DIV {chunk_bytes})")
+def _payload_chunks(captures: DataFrame, chunk_bytes: int) -> DataFrame:
+    """The chunks of one copy of each payload, by its digest. An empty payload gives one row."""
+    last = F.expr(f"int(greatest(size - 1, 0) DIV {chunk_bytes})")
     start = F.col("chunk_no") * chunk_bytes + 1
-    return (
-        records.withColumn("last", last)
+    chunks = (
+        captures.withColumns({"last": last, "copy": F.monotonically_increasing_id()})
         .withColumn("chunk_no", F.explode(F.sequence(F.lit(0), "last")))
-        .withColumn("is_last", F.col("chunk_no") == F.col("last"))
         .withColumn("data", F.substring("payload", start, chunk_bytes))
-        .select(*_CHUNK_COLUMNS)
+        .selectExpr("digest", "copy", "chunk_no", "chunk_no = last AS is_last", "data")
     )
+    # All chunks of the first copy tie for first place. Each task drops its own later copies.
+    place = F.rank().over(Window.partitionBy("digest").orderBy("copy"))
+    return chunks.withColumn("copy", place).where("copy = 1").drop("copy")
 
 
 def write_archives(chunks: DataFrame, folder: str, file_bytes: int = 2**30) -> DataFrame:
     """Write a chunk table into `folder`, and return the list of archives: path, records and bytes.
 
-    A record's chunks must follow each other in one partition, as `chunk_records` and `read_chunks`
+    A record's chunks must follow each other in one partition, as `page_chunks` and `read_chunks`
     leave them. Their order, length and digest are checked on the way. A new file begins after
     `file_bytes`. Only the listed files count, since a task that is lost may leave others behind.
     """
@@ -217,12 +225,6 @@ def _base32(sha1: Column) -> Column:
     return F.translate(F.concat(*groups), *_BASE32_DIGITS)
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    if not urlsplit(path).scheme:
-        return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@"))
-
-
 def _field(head: str, name: str) -> str:
     found = re.search(rf"\n{name}:([^\r\n]*)", head, re.IGNORECASE)
     return found[1].strip() if found else ""
@@ -230,7 +232,7 @@ def _field(head: str, name: str) -> str:
 
 def _write_file(path: str, chunks: Iterator[tuple], file_bytes: int) -> tuple[int, int]:
     """Write records until the file is full. It gets its name only once it is complete."""
-    file_system, location = _locate(path)
+    file_system, location = locate(path)
     file_system.create_dir(location.rpartition("/")[0])
     records = size = 0
     with file_system.open_output_stream(f"{location}.open", None, _BATCH_BYTES) as file:
@@ -277,7 +279,7 @@ def _read_head(stream: io.BufferedReader, room: int) -> bytes:
 
 
 def _read_file(path: str, chunk_bytes: int) -> Iterator[tuple]:
-    file_system, location = _locate(path)
+    file_system, location = locate(path)
     with io.BufferedReader(file_system.open_input_stream(location), 2**20) as stream:
         while ahead := stream.read(1):
             if ahead in b"\r\n":
