@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillbook.llm import pair_tiles
 from tillbook.llm.arrays import changes, flat_bytes, split_words
 from tillbook.llm.pair_tiles import RankSequence, by_rank, packed, unpacked
-from tillbook.llm.tables import settle, utf8
+from tillbook.llm.tables import settle, small_batches, utf8
 from tillbook.operators.frames import join_summary, union_all
 from tillbook.operators.ordering import in_order, overall, row_number, running_sum, top_k
 from tillbook.session import temporary_stages
@@ -47,7 +47,7 @@ class Sizes(NamedTuple):
     to `dense_cells` are addressed directly. At most `shared_ranks` go to every task.
     """
 
-    chunk_bytes: int = 2**22
+    chunk_bytes: int = 2**21
     tile_pairs: int = 2**20
     dense_cells: int = pair_tiles.DENSE_CELLS
     shared_ranks: int = 2**19
@@ -85,7 +85,8 @@ def mine_phrases(
     """
     if max_words < 2 or min_count < 1:
         raise ValueError("max_words must be at least 2 and min_count at least 1")
-    with temporary_stages(documents.sparkSession, keep_last=True):
+    spark = documents.sparkSession
+    with temporary_stages(spark, keep_last=True), small_batches(spark):
         chunks = _word_chunks(documents, sizes.chunk_bytes)
         counted = chunks.select(F.inline("words")).groupBy("lang", "word")
         words = settle(counted.agg(F.sum("count").alias("count")))
@@ -112,9 +113,10 @@ def _word_chunks(documents: DataFrame, chunk_bytes: int) -> DataFrame:
         for batch in batches:
             (data, offsets), at = flat_bytes(batch["text"]), 0
             languages = batch["lang"].dictionary_encode()
+            even_bytes = -(-len(data) // max(round(len(data) / chunk_bytes), 1))
             while at < len(data):
                 # A chunk ends with a text or a piece, so no phrase lies in two.
-                reach = min(at + chunk_bytes, len(data))
+                reach = min(at + even_bytes, len(data))
                 end = int(offsets[np.searchsorted(offsets, reach)])
                 end = found.end() if (found := _PIECE_END.search(data.data, reach, end)) else end
                 yield _chunk_of(data[at:end], np.clip(offsets, at, end) - at, languages)
@@ -122,7 +124,8 @@ def _word_chunks(documents: DataFrame, chunk_bytes: int) -> DataFrame:
 
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE))
     schema = "words array<struct<lang: string, word: binary, count: int>>, codes binary"
-    chunks = documents.select(lang, utf8("text")).toDF("lang", "text").mapInArrow(read_words, schema)
+    texts = documents.select(lang.alias("lang"), utf8("text").alias("text"))
+    chunks = texts.mapInArrow(read_words, schema)
     # The numbers hold because they are written down.
     return settle(chunks.withColumn("chunk", F.monotonically_increasing_id()))
 
@@ -210,7 +213,8 @@ def _recoded(chunks: DataFrame, entries_of: _Entries, ranking: _Ranking) -> Data
                 found.append(chunk["joined"].values.flatten())
             ranks, codes = map(packed, by_rank(entries, *map(np.concatenate, zip(*found))))
             if codes:
-                yield pa.record_batch({"chunk": [chunk["chunk"]], "ranks": [ranks], "codes": [codes]})
+                row = {"chunk": chunk["chunk"], "ranks": ranks, "codes": codes}
+                yield pa.RecordBatch.from_pylist([row])
 
     if len(ranking.shared) < ranking.edges[-1] - 1:
         schema = ranking.items.selectExpr(*keys, "0 AS entry", "0L AS chunk").schema.toNullable()

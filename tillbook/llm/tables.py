@@ -1,6 +1,9 @@
 """Column and table helpers that the corpus operators share."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.session import stage
@@ -8,6 +11,7 @@ from tillbook.session import stage
 WORD = r"[^\x20\x09-\x0D]+"
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def utf8(column: str) -> Column:
@@ -45,10 +49,24 @@ def settle(rows: DataFrame) -> DataFrame:
     Spark otherwise keeps those until a garbage collection, so the disk that a job of several
     steps needs would be the sum of its shuffles instead of the largest.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
         return stage(rows)
+
+
+def small_batches(spark: SparkSession, size: int = 2**22) -> AbstractContextManager[None]:
+    """Within the block, hand Python about `size` bytes at a time.
+
+    A batch lies outside the heap in the JVM, and again in the worker, so wide rows at Spark's
+    default take hundreds of megabytes per core.
+    """
+    return _setting(spark, _BATCH_BYTES, str(size))
+
+
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        spark.conf.set(key, before)
