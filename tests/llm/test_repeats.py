@@ -30,6 +30,20 @@ def brute_force(texts: list[str | None], length: int) -> list[tuple[list, bytes]
     return results
 
 
+def passages_of(texts: list[str | None], words: int) -> list[list[tuple]]:
+    """Each text's maximal runs under the shortest strings of that many `words` that occur twice."""
+    encoded, results = [(text or "").encode() for text in texts], []
+    pattern = re.compile(rb"(?=(\S(?:\s+\S+){%d}\s+\S))" % (words - 2))
+    seen = Counter(found[1] for own in encoded for found in pattern.finditer(own))
+    for own in encoded:
+        covered = bytearray(len(own))
+        for found in pattern.finditer(own):
+            if seen[found[1]] > 1:
+                covered[slice(*found.span(1))] = b"\1" * len(found[1])
+        results.append([run.span() for run in re.finditer(b"\1+", covered)])
+    return results
+
+
 def cut(spark, texts: list[str | None], *arguments) -> list[tuple[list, bytes]]:
     rows = with_repeats_cut(table(spark, enumerate(texts)), *arguments).select("doc_id", "cut.*")
     return [(list(map(tuple, spans)), bytes(kept)) for _, spans, kept in sorted(rows.collect())]
@@ -57,7 +71,9 @@ def test_the_query_equals_brute_force(spark, sample_data):
     result = queries.repeated_passages(spark, str(folder)).collect()
 
     sizes = [len(text.encode()) for text in texts]
-    assert sorted(result) == [
+    covered = [sum(stop - start for start, stop in own) for own in passages_of(texts, 51)]
+    assert [row[5:] for row in sorted(result)] == [(size, size > 0) for size in covered]
+    assert [row[:5] for row in sorted(result)] == [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, size, (spans, kept) in zip(ids, sizes, brute_force(texts, 400))
     ]
@@ -74,6 +90,18 @@ def test_crowded_buckets_periodic_text_and_edges_are_exact(spark, length, max_pi
     assert cut(spark, texts, length, max_pieces) == brute_force(texts, length)
 
 
+def test_passages_of_words_are_exact_in_crowded_buckets_and_at_edges(spark):
+    dice, passage = random.Random(1), prose(0, 25)
+    texts = [prose(10 + n, n % 9) + passage[dice.randrange(60) :] + prose(n, 4) for n in range(60)]
+    texts += [None, "", " ", "x " * 7, "y " * 8]
+    texts += ["a b c d e f g", "za b c d e f gz", "b\tc d e f g h"]
+
+    found = with_repeats_cut(table(spark, enumerate(texts)), max_pieces=2, passage_words=7)
+
+    passages = sorted(found.select("doc_id", "cut.passages").collect())
+    assert [list(map(tuple, own)) for _, own in passages] == passages_of(texts, 7)
+
+
 def test_a_very_long_text_repeats_its_own_start(spark):
     text = prose(1, 40_000)
     texts = [text + text[:70_000], "a" * 300_000]
@@ -97,11 +125,12 @@ def test_cut_texts_stay_valid_and_keep_their_columns(spark):
 def test_a_short_passage_is_cut_once_it_has_over_fifty_words(spark):
     fifty = " ".join(f"a{number:03d}" for number in range(50))
     longer = " ".join(f"b{number:03d}" for number in range(51))
-    texts = [f"{edge}{passage}{edge}" for passage in (fifty, longer) for edge in "<>"]
+    tiny = " ".join(f"{number:02d}" for number in range(60))
+    texts = [f"{edge}{passage}{edge}" for passage in (fifty, longer, tiny) for edge in "<>"]
 
     kept = drop_repeated_passages(table(spark, enumerate(texts)))
 
-    assert sorted(kept.collect()) == list(enumerate([*texts[:2], "<<", ">>"]))
+    assert sorted(kept.collect()) == list(enumerate([*texts[:2], "<<", ">>", "<<", ">>"]))
 
 
 def test_an_empty_table_stays_empty(spark):

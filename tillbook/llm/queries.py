@@ -113,15 +113,22 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What each document loses with every 400-byte string that occurs twice, and what is left."""
+    """What each document loses with every 400-byte string that occurs twice, and what is left.
+
+    Most passages of just over 50 words are shorter than that. So `n_passage_bytes` also counts the
+    bytes that lie in any repeated string of over 50 words.
+    """
     documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     size = F.octet_length(utf8("text")).cast("bigint")
-    return repeats.with_repeats_cut(documents).select(
+    in_passages = F.expr("aggregate(cut.passages, 0L, (sum, run) -> sum + run.stop - run.start)")
+    return repeats.with_repeats_cut(documents, passage_words=repeats.PASSAGE_WORDS).select(
         "doc_id",
         size.alias("n_bytes"),
         (size - F.octet_length("cut.kept")).alias("n_removed"),
         F.size("cut.spans").cast("bigint").alias("n_spans"),
         F.sha2("cut.kept", 256).alias("kept_sha256"),
+        in_passages.alias("n_passage_bytes"),
+        (in_passages > 0).alias("has_repeated_passage"),
     )
 
 

@@ -10,11 +10,12 @@ the same anchor, and neighbouring windows mostly do, so they travel together as
 3. Tasks sort the suffixes of whole buckets by bucket-pointer refinement (Schuermann and Stoye, "An
    incomplex algorithm for fast suffix array construction", 2007). Copies of a piece go in once.
 
-Hashes only decide where a window is sorted. Whether it repeats is decided on its bytes.
+Hashes only decide where a window is sorted. Whether it repeats is decided on its bytes. A window
+is measured in bytes or in words; the steps are the same for both kinds of `units`.
 """
 
+import re
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import (
+    bounded_slices,
     changes,
     columns,
     expand,
@@ -32,6 +34,7 @@ from tillbook.llm.arrays import (
     window_hashes,
 )
 from tillbook.llm.tables import free_name, settle, text_key, utf8
+from tillbook.llm.units import Extent, of_bytes, of_words
 from tillbook.operators.frames import union_all
 from tillbook.session import temporary_stages
 
@@ -41,9 +44,11 @@ PASSAGE_WORDS = 51
 _MAX_PIECES = 2048
 _FIRST_DEPTH = 8
 _NARROWING = 16
-_SORTED_BYTES, _CUT_BYTES = 2**16, 2**22
+_SORTED_UNITS, _CUT_BYTES = 2**16, 2**22
 _PLACE = "id bigint, digest bigint, start int, anchor bigint"
 _PIECES = f"{_PLACE}, piece binary"
+_SPANS = "array<struct<start: int, stop: int>>"
+_LETTERS = re.compile(rb"[0-9A-Za-z\x80-\xff]*")
 
 
 def with_repeats_cut(
@@ -51,6 +56,7 @@ def with_repeats_cut(
     length: int = PASSAGE_BYTES,
     max_pieces: int = _MAX_PIECES,
     column: str = "cut",
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Set `column` to what is left of each `text` without the strings that occur twice.
 
@@ -59,47 +65,55 @@ def with_repeats_cut(
     copy of a passage stays, and repeated rows repeat each other. Strings never cross texts.
 
     The struct holds `spans`, the maximal removed runs as (start, stop) byte offsets, and `kept`,
-    the other bytes. Every row stays with all its other columns; `doc_id` may be null or repeat.
-    A bucket of more than about `max_pieces` pieces is split, which does not change the result.
+    the other bytes. With `passage_words`, it also holds `passages`: the runs that repeated strings
+    of that many words cover, however few bytes they have. Those are only reported.
+
+    Every row stays with all its other columns; `doc_id` may be null or repeat. Texts of any length
+    are searched whole, and an empty table stays empty. A bucket of more than about `max_pieces`
+    pieces is split, which does not change the result.
     """
 
     def cut_text(text: pa.Scalar, found: pa.Scalar) -> tuple[list, bytes | None]:
         runs = _maximal_runs(found)
         return runs, b"".join(_outside(text.as_py(), runs)) if runs else None
 
-    @F.arrow_udf("struct<spans: array<struct<start: int, stop: int>>, kept: binary>")
+    @F.arrow_udf(f"struct<spans: {_SPANS}, kept: binary>")
     def cut_spans(texts: pa.Array, found: pa.Array) -> pa.Array:
         kind = pa.struct([("spans", found.type), ("kept", texts.type)])
         return pa.array(list(map(cut_text, texts, found)), kind)
 
-    found = free_name(documents, f"{column}_spans")
+    @F.arrow_udf(_SPANS)
+    def merged(found: pa.Array) -> pa.Array:
+        return pa.array(list(map(_maximal_runs, found)), found.type)
+
+    found, extents = free_name(documents, f"{column}_spans"), {"bytes": of_bytes(length)}
     # Only the texts that lose something are handed to Python.
-    touched, text = F.col(found).isNotNull(), utf8("text")
-    cut = cut_spans(F.when(touched, text), found)
+    touched, text = F.col(found)["bytes"].isNotNull(), utf8("text")
+    cut = cut_spans(F.when(touched, text), F.col(found)["bytes"])
     cut = F.when(touched, cut).otherwise(cut.withField("kept", text))
-    return _with_spans(documents, length, max_pieces, found).withColumn(column, cut).drop(found)
+    if passage_words is not None:
+        extents["words"] = of_words(passage_words)
+        cut = cut.withField("passages", merged(F.col(found)["words"]))
+    return _with_spans(documents, extents, max_pieces, found).withColumn(column, cut).drop(found)
 
 
 def drop_repeated_passages(
-    documents: DataFrame,
-    min_bytes: int = PASSAGE_BYTES,
-    min_words: int = PASSAGE_WORDS,
-    length: int = PASSAGE_BYTES // 2,
+    documents: DataFrame, min_bytes: int = PASSAGE_BYTES, min_words: int = PASSAGE_WORDS
 ) -> DataFrame:
-    """The rows with every repeated passage of `min_bytes` or of `min_words` cut from their `text`.
+    """The rows with every repeated string of `min_bytes` or of `min_words` cut from their `text`.
 
-    A passage is a span that `with_repeats_cut` finds at this `length`. A character that it splits
-    goes with it. A row is dropped if cutting leaves only white space. Rows that lose nothing stay
-    as they are, null and empty texts too, and so do all other columns.
+    Both rules are exact, in texts of any length. A character that a cut splits goes with it, and
+    so do the letters of a word that begins or ends a string of `min_words`. A row is dropped if
+    cutting leaves only white space. Rows that lose nothing stay as they are, null and empty texts
+    too, and so do all other columns. An empty table stays empty.
     """
 
-    def is_passage(span: bytes) -> bool:
-        return len(span) >= min_bytes or len(span.split()) >= min_words
-
     def remainder(text: bytes | None, found: pa.Scalar) -> str | None:
-        runs = [run for run in _maximal_runs(found) if is_passage(text[slice(*run)])]
+        if text is None:
+            return None
+        runs = _maximal_runs(found["bytes"]) + _to_whole_words(text, _maximal_runs(found["words"]))
         # Each part is decoded alone, so that halves of two characters never form a third.
-        return text and "".join(part.decode(errors="ignore") for part in _outside(text, runs))
+        return "".join(part.decode(errors="ignore") for part in _outside(text, runs))
 
     @F.arrow_udf("string")
     def remainders(texts: pa.Array, found: pa.Array) -> pa.Array:
@@ -109,8 +123,9 @@ def drop_repeated_passages(
     touched = F.col(found).isNotNull()
     # Marked so that the filter on its result is not pushed below it, which would run it twice.
     cut = remainders.asNondeterministic()(F.when(touched, utf8("text")), found)
+    extents = {"bytes": of_bytes(min_bytes), "words": of_words(min_words)}
     return (
-        _with_spans(documents, length, _MAX_PIECES, found)
+        _with_spans(documents, extents, _MAX_PIECES, found)
         .withColumn("text", F.coalesce(cut, "text"))
         .where(~touched | F.col("text").rlike(r"\S"))
         .drop(found)
@@ -118,7 +133,7 @@ def drop_repeated_passages(
 
 
 def shared_suffixes(data: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
-    """The part of the suffix array whose suffixes share their first `length` bytes with another.
+    """The part of the suffix array whose suffixes share their first `length` items with another.
 
     Suffixes start in buckets by their first q-gram. Each pass sorts every bucket by the bucket
     that the suffix a known depth further on points to. The pointers are then updated and serve
@@ -126,9 +141,9 @@ def shared_suffixes(data: np.ndarray, offsets: np.ndarray, length: int) -> np.nd
     points to one which is, or that reaches the end of its text, needs no more sorting.
     """
     room = (np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))).astype(np.int32)
-    depth = min(length, _FIRST_DEPTH)
+    depth = min(length, _FIRST_DEPTH) if data.itemsize == 1 else 1
     suffixes = np.flatnonzero(room >= depth)
-    keys = packed_grams(data, depth)[suffixes]
+    keys = (packed_grams(data, depth) if depth > 1 else data)[suffixes]
     order = np.argsort(keys)
     while True:
         opens = changes(keys[order])
@@ -146,35 +161,41 @@ def shared_suffixes(data: np.ndarray, offsets: np.ndarray, length: int) -> np.nd
         order = np.argsort(keys, kind="stable")
 
 
-def _with_spans(documents: DataFrame, length: int, max_pieces: int, column: str) -> DataFrame:
-    """Add each text's repeated spans as `column`, null if it has none."""
-    if length < 1:
-        raise ValueError("length must be at least 1")
+def _with_spans(
+    documents: DataFrame, extents: dict[str, Extent], max_pieces: int, column: str
+) -> DataFrame:
+    """Add each text's repeated spans as `column`, with a field per extent. Without any, null."""
+    spark, found = documents.sparkSession, []
+    with temporary_stages(spark, keep_last=True):
+        for name, extent in extents.items():
+            with temporary_stages(spark, keep_last=True):
+                found.append(_repeated_spans(documents, extent, max_pieces).toDF("key", name))
+        by_extent = F.struct(*(F.any_value(name, True).alias(name) for name in extents))
+        repeats = settle(union_all(found).groupBy("key").agg(by_extent.alias("spans")))
     key = free_name(documents, f"{column}_key")
-    with temporary_stages(documents.sparkSession, keep_last=True):
-        repeats = _repeated_spans(documents, length, max_pieces).toDF(key, column)
-    return documents.withColumn(key, text_key()).join(repeats, key, "left").drop(key)
+    keyed = documents.withColumn(key, text_key())
+    return keyed.join(repeats.toDF(key, column), key, "left").drop(key)
 
 
-def _repeated_spans(documents: DataFrame, length: int, max_pieces: int) -> DataFrame:
+def _repeated_spans(documents: DataFrame, extent: Extent, max_pieces: int) -> DataFrame:
     """The key of each text that repeats something, with spans that may overlap."""
     texts = documents.select(text_key().alias("key"), utf8("text").alias("text"))
-    width = max(1, length * 2 // 3)
+    width = max(1, extent.length * 2 // 3)
 
     def cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_portions(batches):
             runs = pa.RecordBatch.from_struct_array(batch["runs"].flatten())
-            rows = batch["runs"].value_parent_indices().to_numpy()
-            yield from _pieces(batch, rows, *columns(runs, "start", "windows", "anchor"), length)
+            rows = np.repeat(np.arange(len(batch)), batch["runs"].value_lengths())
+            yield from _pieces(batch, rows, *columns(runs, "start", "windows", "anchor"), extent)
 
     def sort_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, "anchor", _SORTED_BYTES // length):
-            yield _repeats_in(batch, length)
+        for batch in whole_groups(batches, "anchor", _SORTED_UNITS // extent.length):
+            yield _repeats_in(batch, extent)
 
-    suspects = texts.join(_suspect_runs(texts, length, width), "key")
+    suspects = texts.join(_suspect_runs(texts, extent, width), "key")
     whole_texts = suspects.select("key.*", F.lit(0).alias("start"), "text", "runs")
     pieces = settle(whole_texts.mapInArrow(cut_pieces, _PIECES))
-    pieces = _in_small_buckets(pieces, length, width, max_pieces)
+    pieces = _in_small_buckets(pieces, extent, width, max_pieces)
     piece_id = F.xxhash64("piece").alias("piece_id")
     repeats = settle(
         pieces.groupBy("anchor", "piece")
@@ -193,12 +214,12 @@ def _repeated_spans(documents: DataFrame, length: int, max_pieces: int) -> DataF
     )
 
 
-def _suspect_runs(texts: DataFrame, length: int, width: int) -> DataFrame:
+def _suspect_runs(texts: DataFrame, extent: Extent, width: int) -> DataFrame:
     """For each text, its runs of windows whose anchor occurs again somewhere."""
 
     def anchor_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, starts, windows, anchors, tied = _runs(batch["text"], length, width)
+        for batch in _in_portions(batches):
+            rows, starts, windows, anchors, tied = _runs(batch["text"], extent, width)
             _, first, kind, counts = np.unique(anchors, True, True, True)
             yield pa.record_batch(
                 _places(batch, rows, starts, anchors)
@@ -223,7 +244,7 @@ def _suspect_runs(texts: DataFrame, length: int, width: int) -> DataFrame:
     )
 
 
-def _in_small_buckets(pieces: DataFrame, length: int, width: int, max_pieces: int) -> DataFrame:
+def _in_small_buckets(pieces: DataFrame, extent: Extent, width: int, max_pieces: int) -> DataFrame:
     """The same windows, with those of crowded anchors dealt anew by longer q-grams."""
     if width == 1:
         return pieces
@@ -234,23 +255,24 @@ def _in_small_buckets(pieces: DataFrame, length: int, width: int, max_pieces: in
     narrower = max(1, width // _NARROWING)
 
     def recut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            *runs, _ = _runs(batch["text"], length, narrower)
-            yield from _pieces(batch, *runs, length)
+        for batch in _in_portions(batches):
+            *runs, _ = _runs(batch["text"], extent, narrower)
+            yield from _pieces(batch, *runs, extent)
 
     as_texts = pieces.join(crowded, "anchor", "left_semi").withColumnRenamed("piece", "text")
     recut = settle(as_texts.mapInArrow(recut_pieces, _PIECES))
     calm = pieces.join(crowded, "anchor", "left_anti")
-    return union_all([calm, _in_small_buckets(recut, length, narrower, max_pieces)])
+    return union_all([calm, _in_small_buckets(recut, extent, narrower, max_pieces)])
 
 
-def _runs(texts: pa.Array, length: int, width: int) -> list[np.ndarray]:
+def _runs(texts: pa.Array, extent: Extent, width: int) -> list[np.ndarray]:
     """The runs of windows that share an anchor, a window having `width` q-grams to choose from.
 
     Returns each run's text, its start there, its number of windows, its anchor, and whether the
     anchor comes again within the run, as it does in periodic text.
     """
-    data, offsets = flat_bytes(texts)
+    units, length = extent.units(texts), extent.length
+    data, offsets = units.sketch(), units.offsets
     edges = np.union1d(offsets, offsets - length + 1)
     found = [(*[np.empty(0, np.int64)] * 3, np.empty(0, bool))]
     for at, span in spans(data, length):
@@ -283,40 +305,50 @@ def _pieces(
     starts: np.ndarray,
     windows: np.ndarray,
     anchors: np.ndarray,
-    length: int,
+    extent: Extent,
 ) -> Iterator[pa.RecordBatch]:
     """The text under each run, in pieces of at most `length` windows and in the text's order."""
-    data, offsets = flat_bytes(batch["text"])
+    units, length = extent.units(batch["text"]), extent.length
     order = np.lexsort((starts, rows))
     run, number = expand(0, -(-windows[order] // length))
     run, skipped = order[run], number * length
-    rows, starts, anchors = rows[run], starts[run] + skipped, anchors[run]
-    firsts = offsets[rows] + starts
-    ends = firsts + np.minimum(windows[run] - skipped, length) + length - 1
-    starts, text = starts + batch["start"].to_numpy()[rows], memoryview(data)
-    for at in range(0, len(run), step := _CUT_BYTES // length + 1):
-        own = slice(at, at + step)
+    rows, anchors = rows[run], anchors[run]
+    firsts = units.offsets[rows] + starts[run] + skipped
+    sizes = np.minimum(windows[run] - skipped, length) + length - 1
+    firsts, ends = units.byte_range(firsts, firsts + sizes)
+    starts = firsts - flat_bytes(batch["text"])[1][rows] + batch["start"].to_numpy()[rows]
+    text = memoryview(units.data)
+    for own in bounded_slices(ends - firsts, _CUT_BYTES):
         cut = [bytes(text[a:b]) for a, b in zip(firsts[own].tolist(), ends[own].tolist())]
         places = _places(batch, rows[own], starts[own], anchors[own])
         yield pa.record_batch(places | {"piece": pa.array(cut, pa.binary())})
 
 
-def _repeats_in(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
+def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches with a few megabytes of `text` each."""
+    for batch in batches:
+        sizes = np.diff(flat_bytes(batch["text"])[1])
+        yield from (batch[rows] for rows in bounded_slices(sizes, _CUT_BYTES))
+
+
+def _repeats_in(batch: pa.RecordBatch, extent: Extent) -> pa.RecordBatch:
     """The byte ranges of the pieces of whole buckets that runs of repeated windows cover."""
-    data, offsets = flat_bytes(batch["piece"])
-    repeated = np.zeros(len(data), bool)
-    repeated[shared_suffixes(data, offsets, length)] = True
+    units, length = extent.units(batch["piece"]), extent.length
+    offsets, repeated = units.offsets, np.zeros(units.offsets[-1], bool)
+    repeated[shared_suffixes(units.symbols(), offsets, length)] = True
     pieces, places = expand(offsets[:-1], np.diff(offsets) - length + 1)
     twice = repeated[places] | (batch["copies"].to_numpy() > 1)[pieces]
     pieces, places = pieces[twice], places[twice]
     opens = changes(pieces) | changes(places - np.arange(len(places)))
     own = pieces[opens]
+    first, end = units.byte_range(places[opens], places[np.roll(opens, -1)] + length)
+    piece_starts = flat_bytes(batch["piece"])[1][own]
     return pa.record_batch(
         {
             "anchor": batch["anchor"].take(own),
             "piece_id": batch["piece_id"].take(own),
-            "first": (places[opens] - offsets[own]).astype(np.int32),
-            "end": (places[np.roll(opens, -1)] - offsets[own] + length).astype(np.int32),
+            "first": (first - piece_starts).astype(np.int32),
+            "end": (end - piece_starts).astype(np.int32),
         }
     )
 
@@ -330,6 +362,18 @@ def _maximal_runs(found: pa.Scalar) -> list[tuple[int, int]]:
     return list(zip(starts[opens].tolist(), stops[np.roll(opens, -1)].tolist()))
 
 
+def _to_whole_words(text: bytes, runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    backwards, size = text[::-1], len(text)
+    return [
+        (size - _LETTERS.match(backwards, size - start).end(), _LETTERS.match(text, stop).end())
+        for start, stop in runs
+    ]
+
+
 def _outside(text: bytes, runs: list[tuple[int, int]]) -> Iterator[bytes]:
-    bounds = [0, *chain.from_iterable(runs), len(text)]
-    return (text[first:end] for first, end in zip(bounds[::2], bounds[1::2]))
+    """The parts of `text` that none of the `runs` cover, which may overlap."""
+    at = 0
+    for start, stop in sorted(runs):
+        yield text[at:start]
+        at = max(at, stop)
+    yield text[at:]
