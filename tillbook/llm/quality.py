@@ -5,8 +5,8 @@ a hidden layer describes the chunk, and the mean over all chunks gives one proba
 chunk lets the network see what a stretch of text lacks, such as variety, and the mean makes the
 score independent of the text's length.
 
-Training reads whole texts too, so it runs where they lie. In each stint, a few tasks take Adam steps
-on their own share of the examples, and only their weights come back to be averaged.
+Training reads whole texts too, so it runs where they lie. In each stint, a few tasks take Adam
+steps on their own share of the examples, and only their weights come back to be averaged.
 """
 
 from collections.abc import Sequence

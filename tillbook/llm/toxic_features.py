@@ -91,7 +91,8 @@ def in_portions(texts: pa.Array) -> Iterator[tuple[slice, Words]]:
         bare = pc.utf8_lower(pc.utf8_trim(spellings, _OUTER_MARKS))
         plain = pc.if_else(pc.utf8_is_lower(bare), _undisguised(bare), bare)
         is_disguised = np.asarray(pc.not_equal(plain, bare))
-        yield rows, Words(owners, np.asarray(words.indices, np.intp), spellings, plain, is_disguised)
+        numbers = np.asarray(words.indices, np.intp)
+        yield rows, Words(owners, numbers, spellings, plain, is_disguised)
 
 
 def dense_features(texts: pa.Array, lexicon: Lexicon, views: np.ndarray) -> np.ndarray:
