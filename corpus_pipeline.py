@@ -1,8 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the
-last return the columns of `docs`, extra ones included. Any column may be null, rows may repeat, and
-an empty table gives an empty table.
+last return the columns of `docs`, extra ones included. Any column may be null, rows may repeat,
+texts of any length are processed whole, and an empty table gives an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession

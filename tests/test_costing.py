@@ -19,7 +19,8 @@ def march(day: int, hour: int = 0) -> datetime:
 
 
 def new_cost(number: int, product: str, cost: str | None, day: int) -> dict:
-    return upsert(number, PRODUCTS, {"id_original": product, "cost": cost}, received_at=march(day, 23))
+    record = {"id_original": product, "cost": cost}
+    return upsert(number, PRODUCTS, record, received_at=march(day, 23))
 
 
 def test_each_line_gets_the_cost_known_at_the_end_of_its_day(spark, output):
@@ -61,7 +62,8 @@ def test_each_line_gets_the_cost_known_at_the_end_of_its_day(spark, output):
         "unknown": [None] * 4,
     }
     assert [costs[f"{name} 16"][1] for name in names] == [2, 3, 7, 6, None, None]
-    errors = by_key(output.read("cost_errors"), "sale_date", "revenue", "cogs_current", "profit_error")
+    figures = ("revenue", "cogs_current", "profit_error")
+    errors = by_key(output.read("cost_errors"), "sale_date", *figures)
     assert errors[date(2026, 3, 16)] == (0, 36, -10) and errors[date(2026, 3, 19)] == (0, 36, 0)
 
 
@@ -105,7 +107,7 @@ def test_the_as_of_join_equals_a_search_of_all_versions(spark, monkeypatch, wind
 
     def search(key, moment):
         known = (version for version in versions if None not in (*version, moment))
-        return max((value for k, since, value in known if k == key and since <= moment), default=None)
+        return max((v for k, since, v in known if k == key and since <= moment), default=None)
 
     assert by_key(joined, "n", "value") == {n: search(key, moment) for n, key, moment in asked}
 

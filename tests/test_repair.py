@@ -104,7 +104,8 @@ def test_absence_removes_only_where_the_source_has_the_table(spark, output, tmp_
     def everywhere(own: list[dict]) -> list[dict]:
         return own + [{**row, "tenant_id": s} for row in own for s in (OTHER_STORE, CLOSED_STORE)]
 
-    sales = rows("id sale_ts", ("1", START), ("2", START), ("3", datetime(2026, 2, 28)), ("4", None))
+    sales = rows("id sale_ts", ("1", START), ("2", START), ("3", datetime(2026, 2, 28)))
+    sales += rows("id sale_ts", ("4", None))
     items = rows("id sale_id", *((f"{n}", s) for n, s in enumerate("1 1 2 2 3 9".split(), 11)))
     kept_there = source(sale_headers=rows("id", (1,), (1,)), sale_items=rows("id", (11,), (13,)))
     model = model_of(

@@ -62,7 +62,7 @@ def test_only_the_net_effect_of_a_request_is_a_change(spark, output):
         sale_payments=rows("id sale_id amount", ("a", "1", "5.0")),
         sync_batches=[
             upsert(1, SALES, {"id_original": "1", "sale_ts": "2026-03-16", "note": "undeclared"}),
-            upsert(2, SALES, {"id_original": "1", "total": "6"}, {"id_original": "1", "total": "5"}),
+            upsert(2, SALES, *({"id_original": "1", "total": total} for total in ("6", "5"))),
             upsert(3, SALES, {"id_original": "1", "total": "5.0", "deleted": ""}),
             *[delete(4, "1")] * 2,
             delete(5, "1"),
@@ -105,7 +105,8 @@ def test_a_stopped_replay_loads_by_the_status_at_each_moment(spark, output):
 
     tables, tally, directory = stored_tables(given), Counter(), cache(lambda t: stores_at(given, t))
     for request in in_order(given["sync_batches"], "batch_no"):
-        is_active = bool(directory(request["received_at"]).get(request["tenant_id"], {}).get("active"))
+        sender = directory(request["received_at"]).get(request["tenant_id"], {})
+        is_active = bool(sender.get("active"))
         elsewhere = {table: {} for table in tables}
         target = apply_request(tables if is_active else elsewhere, request)
         tally[request["tenant_id"], target, is_active] += 1
@@ -125,8 +126,9 @@ def test_a_stopped_replay_loads_by_the_status_at_each_moment(spark, output):
     )
     paid = output.read(PAYMENTS).groupBy("tenant_id").agg(F.sum(measure("amount")).alias("paid"))
     sums = by_key(inventory.where(F.col("table_name") == PAYMENTS), "tenant_id", "measure_sum")
-    assert sums == {store: float(by_key(paid, "tenant_id", "paid").get(store) or 0) for store in sums}
-    assert output.read("receipts").count() == len({row["batch_no"] for row in given["sync_batches"]})
+    exact = by_key(paid, "tenant_id", "paid")
+    assert sums == {store: float(exact.get(store) or 0) for store in sums}
+    assert output.read("receipts").count() == sum(tally.values())
 
 
 def test_a_status_follows_request_ids_among_the_requests_received_so_far(spark):

@@ -42,7 +42,8 @@ class Repairs(NamedTuple):
         """The `model` with these repairs made, and all its other rows and columns unchanged."""
 
         def repaired(table: str) -> DataFrame:
-            return without_rows(put_rows(model.whole(table), self.added, table), self.removed, table)
+            completed = put_rows(model.whole(table), self.added, table)
+            return without_rows(completed, self.removed, table)
 
         return model.with_tables({table: repaired(table) for table in _REPAIRED_TABLES})
 

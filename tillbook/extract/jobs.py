@@ -157,7 +157,8 @@ def sync_databases(
 
     changed = {row.table_name for row in sent.select("table_name").distinct().collect()}
     due = (table for table in STORE_TABLES if table in changed or table not in output)
-    output.write_all({table: put_rows(current.whole(table), sent, table) for table in due}, BY_STORE)
+    merged = {table: put_rows(current.whole(table), sent, table) for table in due}
+    output.write_all(merged, BY_STORE)
     if changed and REMOVED_ROWS in current:
         output.write(REMOVED_ROWS, current[REMOVED_ROWS].join(sent, TABLE_ROW_KEY, "left_anti"))
 

@@ -15,7 +15,7 @@ _KEY = ["tenant_id", "table_name"]
 
 
 def request_tally(requests: DataFrame) -> DataFrame:
-    """The well-formed screened requests that were `loaded` and `refused`; deletes count as sales."""
+    """How many well-formed requests were `loaded` and `refused`; deletes count as sales."""
     outcome = (F.col("target").alias("table_name"), is_accepted().alias("is_loaded"))
     distinct = requests.dropna(subset="target").select("batch_no", "tenant_id", *outcome).distinct()
     return distinct.groupBy(*_KEY).agg(
@@ -26,7 +26,7 @@ def request_tally(requests: DataFrame) -> DataFrame:
 def table_inventory(
     stores: DataFrame, tables: Mapping[str, DataFrame], tally: DataFrame
 ) -> DataFrame:
-    """For every store and table: its `request_tally`, its rows and the sum of their main measure."""
+    """Per store and table: its `request_tally`, its rows and the sum of their main measure."""
 
     def measured(table: str) -> DataFrame:
         main = (measure(field).alias("measure") for field in MEASURES.get(table, ())[:1])

@@ -1,7 +1,7 @@
 """Sold lines at the product cost that was known on their day.
 
 The KPIs value every line at today's cost, so each change of a cost rewrites the profit of all past
-days. The request log still has the earlier costs, and these functions show what difference it makes.
+days. The request log still has the earlier costs, and these functions show the difference.
 """
 
 from functools import partial

@@ -9,7 +9,7 @@ Layout = Mapping[str, str]
 
 
 def _range_of(id_column: str) -> str:
-    """Stores number their rows in order, so most changes to a large one fall in its newest range."""
+    """Stores number their rows in order, so most changes fall in the newest range."""
     number = f"if(length({id_column}) < 16, try_cast({id_column} AS BIGINT), NULL)"
     return f"coalesce({number} DIV 1000000, -1)"
 

@@ -157,7 +157,7 @@ def _visit(
 def _visit_stores(
     purpose: str, step: _Step, schema: pa.Schema, work: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Connect once to each store. A driver that is not installed is no store's fault, and raises."""
+    """Connect once to each store. A missing database driver is no store's fault, and raises."""
     rows = (row for part in work for row in part.to_pylist())
     stores = groupby(rows, itemgetter("tenant_id", "driver", "address", "options"))
     for (store, driver_name, address, options), own in stores:
