@@ -91,6 +91,15 @@ def test_odd_rows_each_keep_their_row(spark):
     assert bag(result, "doc_id", "size", "taken") == expected
 
 
+def test_repeated_rows_each_go_into_the_blocks(spark):
+    rows = [*[(1, "a b", "x")] * 2, (1, "c", "x"), *[(None, "d", "x")] * 3, (2, None, "x")]
+
+    blocks = mixed_blocks(table(spark, rows, DOCUMENT), table(spark, [("x", 1.0)], WEIGHT))
+
+    words = " ".join(block.text for block in blocks.collect()).split()
+    assert Counter(words) == Counter("aabbcddd")
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     nothing = table(spark, [], DOCUMENT)
 
@@ -108,3 +117,10 @@ def test_the_query_meets_every_target(spark, sample_data):
     sources = result.groupby("source").agg({"taken": "sum", "target": "max"})
     assert (abs(sources["taken"] - sources["target"]) <= 0.5).all()
     assert sources["target"].sum() == pytest.approx(result["size"].sum())
+    sizes = result.groupby("source")["size"].sum().to_numpy()
+    weights, targets = np.resize([5, 2, 1], len(sizes)), np.zeros(len(sizes))
+    for _ in sizes:
+        growing = weights * (targets < 3 * sizes)
+        share = (sizes.sum() - targets.sum()) * growing / growing.sum()
+        targets = np.minimum(targets + share, 3 * sizes)
+    assert sources["target"].to_numpy() == pytest.approx(targets)

@@ -134,6 +134,16 @@ def test_the_query_judges_every_page_without_python(spark, sample_data, capsys):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", capsys.readouterr().out)
     judged = result.collect()
     assert sorted(row.page_id for row in judged) == sorted(urls)
+    stated = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block"}
+    stated |= {"com/fr/": "allow", "com/de/": "block"}
+    for row in judged:
+        host, path = re.search("://([^/?#]*)([^?#]*)", urls[row.page_id]).groups()
+        labels = host.lower().split(".")
+        places = [".".join(labels[at:]) + path for at in range(len(labels))]
+        fitting = (rule for rule in stated for place in places if place.startswith(rule))
+        rule = max(fitting, key=len, default=None)
+        assert (row.host, row.path, row.rule) == (host.lower(), path, rule)
+        assert row.verdict == stated.get(rule, "block" if row.mined_rule else "allow")
     assert {row.page_id for row in judged if row.rule and row.verdict == "block"} == {
         page for page, url in urls.items() if re.search(r"example\.org/(es/|en/1)|\.com/de/", url)
     }

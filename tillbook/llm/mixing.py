@@ -57,7 +57,8 @@ def words_taken(documents: DataFrame, weights: DataFrame, recipe: Recipe = Recip
     """What the blocks of `mixed_blocks` take from each row, without moving any text.
 
     Returns doc_id, size (its words), source_size, target (its source's), taken (repeats counted)
-    and source. A source's words taken add up to its target, rounded to a whole word.
+    and source. A source's words taken add up to its target, rounded to a whole word. Texts of any
+    length count whole, and an empty table gives no rows.
     """
     layout, slots = _plan(_sized(documents), weights, recipe)
     block_start = F.col("block") * recipe.block_words
@@ -83,7 +84,8 @@ def mixed_blocks(documents: DataFrame, weights: DataFrame, recipe: Recipe = Reci
     words joined by spaces. Only the block that ends a source, and the one that completes its
     target, can be short. Null and empty texts have no words. Null is a source like any other, and
     one without a positive weight gives nothing; several weights of a source add up. Rows with null
-    or repeated ids each count, and other columns are ignored. Reruns give the same blocks.
+    or repeated ids each count, and other columns are ignored. Reruns give the same blocks. A very
+    long text fills as many blocks as it needs, and an empty table gives none.
     """
     sized = _sized(documents, F.col("text").cast("string"))
     layout, slots = _plan(sized, weights, recipe)

@@ -44,7 +44,7 @@ def near_duplicate_classes(
     Fingerprints within `max_distance` bits are linked, and component_id is the smallest doc_id
     that links reach. Texts without words share the fingerprint zero, which links like any other.
     Repeated rows each get their row. A null id is the component_id only of a class without any
-    other id. Other columns are ignored.
+    other id. Other columns are ignored, and an empty table gives no rows.
     """
     classes = _classes(documents, shingle_words, max_distance)
     component_id = F.when(~F.col("first.lacks_id"), F.col("first.key.id"))

@@ -109,6 +109,7 @@ def judge_urls(pages: DataFrame, stated: DataFrame, mined: DataFrame) -> DataFra
     verdict is `block` if the URL holds all tokens of a rule in `mined`, and otherwise `allow`.
     `mined_rule` gives the most confident such rule. A URL that is null or lacks `://` has an empty
     host and path and is allowed. Each row is judged, whatever its id; other columns are ignored.
+    An empty table gives no rows.
     """
     url = F.col("url")
     pages = pages.select("page_id", F.coalesce(url.cast("string"), F.lit("")).alias("url"))
