@@ -85,10 +85,30 @@ def test_tokens_that_always_come_together_each_get_the_rule(spark):
 
     rules = mine_rules(table(spark, examples, EXAMPLE))
 
-    assert sorted(rules.select("tokens", "index_token").collect()) == [
-        (["host:big", "path:prize"], "path:prize"),
-        (["host:win", "path:prize"], "path:prize"),
+    assert rules.select("twins", "index_token").collect() == [
+        ([["host:big", "host:win"], ["path:prize"]], "path:prize")
     ]
+    urls = ["x://big/prize", "x://win/prize", "x://win.big/sport", "x://news/prize"]
+    judged = judge_urls(table(spark, list(enumerate(urls)), PAGE), table(spark, [], STATED), rules)
+    assert {row.page_id for row in judged.where("verdict = 'block'").collect()} == {0, 1}
+
+
+@pytest.mark.parametrize(("long", "short"), [(2, 6), (5, 3), (8, 0)])
+def test_urls_of_400_frequent_tokens_share_a_rule_with_short_ones(spark, long, short):
+    dice, rule = random.Random(3), ["a", "m", "z"]
+    fillers = [[f"w{url}x{number}" for number in range(400)] for url in range(long)]
+    held = [(own + rule, True) for own in fillers] + [(rule, True)] * short
+    held += [(list(pair), False) for pair in combinations(rule, 2)] * 9
+    # Short URLs of both kinds make every filler frequent, but no rule and nobody's twin.
+    words = [word for own in fillers for word in own]
+    for unwanted in [True] * 7 + [False] * 3:
+        dice.shuffle(words)
+        held += [(words[at : at + 4], unwanted) for at in range(0, len(words), 4)]
+    examples = [(f"x://{n}/{'/'.join(own)}", unwanted) for n, (own, unwanted) in enumerate(held)]
+
+    rules = mine_rules(table(spark, examples, EXAMPLE), min_support=0)
+
+    assert rules.select("tokens", "support").collect() == [(["path:a", "path:m", "path:z"], 8)]
 
 
 def test_the_longest_stated_rule_decides_before_any_mined_one(spark, mined):

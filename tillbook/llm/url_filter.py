@@ -3,18 +3,24 @@
 FP-growth proposes the token combinations that are frequent among unwanted URLs. Those that are
 confident enough over all labelled URLs become rules, and an inverted index matches them. Everything
 here is a DataFrame operation; no Python runs on the executors.
+
+Tokens that occur in the very same labelled URLs are twins. The least of them stands for all, in the
+mining, in the rules and in the index.
 """
 
+import math
+from collections.abc import Callable
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.tables import settle
-from tillbook.operators.frames import join_summary, matching
+from tillbook.operators.frames import join_summary, matching, union_all
 
 _AFTER_SCHEME = r"(?s)://([^/?#]*)([^?#]*)([^#]*)"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-# FP-growth lists every subset of a frequent basket, so a long URL goes in as several baskets.
+# FP-growth lists every subset of a frequent basket, so longer URLs are mined level by level.
 _BASKET_TOKENS = 12
 
 
@@ -47,10 +53,11 @@ def mine_rules(
 ) -> DataFrame:
     """Learn from `examples` (url, unwanted) which combinations of up to `max_tokens` to block.
 
-    Returns tokens, index_token (the rarest of them), support and confidence. A rule must fit
-    `min_urls` unwanted URLs and `min_support` of them all, and `min_confidence` of the URLs that
-    it fits must be unwanted. A rule that only adds tokens to another is pruned. A repeated URL
-    counts once, as unwanted if most of its labels say so; null URLs and labels teach nothing.
+    Returns tokens, twins (for each token, all that it stands for), index_token (the rarest token),
+    support and confidence. A rule must fit `min_urls` unwanted URLs and `min_support` of them all,
+    and `min_confidence` of the URLs that it fits must be unwanted. A rule that only adds tokens to
+    another is pruned. A repeated URL counts once, as unwanted if most of its labels say so; null
+    URLs and labels teach nothing, and an empty table gives no rules.
     Every such rule is found, however long the URLs are and wherever its tokens lie in them.
     """
     labelled = settle(
@@ -60,45 +67,38 @@ def mine_rules(
         .agg((F.avg("unwanted") > 0.5).alias("unwanted"))
         .select(F.xxhash64("url").alias("key"), url_tokens(F.col("url")).alias("held"), "unwanted")
     )
-    needed = max(min_urls, min_support * labelled.where("unwanted").count(), 1)
+    needed = math.ceil(max(min_urls, min_support * labelled.where("unwanted").count(), 1))
     support = F.count_if("unwanted")
     evidence = support.alias("support"), (support / F.count("*")).alias("confidence")
     is_frequent, is_confident = F.col("support") >= needed, F.col("confidence") >= min_confidence
 
-    # Tokens that occur in the very same URLs are twins, and one of them is mined for all.
     postings = labelled.select("key", F.explode("held").alias("token"), "unwanted")
     vocabulary = settle(
         postings.groupBy("token")
         .agg(F.count("*").alias("uses"), F.bit_xor("key").alias("urls"), *evidence)
         .where(is_frequent)
         .groupBy("uses", "urls", is_confident.alias("is_rule"))
-        .agg(F.min("token").alias("token"), F.collect_list("token").alias("twins"))
-    )
-    # A token that is a rule by itself is part of no other, so it gets a basket of its own.
-    frequent_tokens = (
-        postings.where("unwanted")
-        .join(vocabulary, "token")
-        .groupBy("key", F.when(F.col("is_rule"), F.col("token")))
-        .agg(F.sort_array(F.collect_set("token")).alias("tokens"))
-    )
-    proposed = _frequent_combinations(frequent_tokens, needed, max_tokens)
-    rarest_first = F.sort_array(F.collect_list(F.struct("uses", "token", "twins")))
-    indexed = settle(
-        proposed.withColumn("token", F.explode("tokens"))
-        .join(vocabulary, "token")
-        .groupBy("tokens")
-        .agg(rarest_first[0]["token"].alias("index_token"), rarest_first["twins"].alias("twins"))
-    )
-    confident = settle(
-        _fitting(labelled, indexed.drop("twins"))
-        .groupBy("tokens", "index_token")
-        .agg(*evidence)
-        .where(is_frequent & is_confident)
+        .agg(F.min("token").alias("token"), F.sort_array(F.collect_list("token")).alias("twins"))
     )
+
+    def rules_among(proposed: DataFrame) -> DataFrame:
+        rarest = F.min(F.struct("uses", "token"))["token"].alias("index_token")
+        indexed = settle(_members(proposed, vocabulary).groupBy("tokens").agg(rarest))
+        counted = _fitting(labelled, indexed).groupBy("tokens", "index_token").agg(*evidence)
+        return settle(counted.where(is_frequent & is_confident))
+
+    # A token that is a rule by itself is part of no other.
+    extensible = matching(postings.where("unwanted"), vocabulary.where("NOT is_rule"), ["token"])
+    baskets = settle(extensible.groupBy("key").agg(F.collect_set("token").alias("items")))
+    singles = vocabulary.where("is_rule").select(F.array("token").alias("tokens"))
+    combined = _combinations(baskets, needed, max_tokens, rules_among)
+    confident = rules_among(union_all([singles, *combined]))
+
     covered = _fitting(confident.selectExpr("tokens AS longer", "tokens AS held"), confident)
     redundant = covered.where("longer != tokens").selectExpr("longer AS tokens")
+    twins = F.sort_array(F.collect_list(F.struct("token", "twins")))["twins"].alias("twins")
     shortest = confident.join(redundant, "tokens", "left_anti")
-    return settle(_for_all_twins(shortest.join(indexed.drop("index_token"), "tokens"), max_tokens))
+    return settle(_members(shortest, vocabulary).groupBy(*shortest.columns).agg(twins))
 
 
 def judge_urls(pages: DataFrame, stated: DataFrame, mined: DataFrame) -> DataFrame:
@@ -106,10 +106,10 @@ def judge_urls(pages: DataFrame, stated: DataFrame, mined: DataFrame) -> DataFra
 
     A `stated` rule (host, path, verdict) fits its host and all subdomains, if the URL's path
     starts with its own. The longest that fits decides, and `block` wins a tie. Without one, the
-    verdict is `block` if the URL holds all tokens of a rule in `mined`, and otherwise `allow`.
-    `mined_rule` gives the most confident such rule. A URL that is null or lacks `://` has an empty
-    host and path and is allowed. Each row is judged, whatever its id; other columns are ignored.
-    An empty table gives no rows.
+    verdict is `block` if the URL holds each token of a rule in `mined` or a twin of it, and
+    otherwise `allow`. `mined_rule` gives the `tokens` of the most confident such rule. A URL that
+    is null or lacks `://` has an empty host and path and is allowed. Each row is judged, whatever
+    its id or length; other columns are ignored. An empty table gives no rows.
     """
     url = F.col("url")
     pages = pages.select("page_id", F.coalesce(url.cast("string"), F.lit("")).alias("url"))
@@ -135,58 +135,88 @@ def _part(url: Column, number: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _AFTER_SCHEME, number)
 
 
-def _frequent_combinations(urls: DataFrame, needed: float, max_tokens: int) -> DataFrame:
-    """At least all sets of up to `max_tokens` that are among the `tokens` of `needed` URLs."""
-    baskets = settle(_baskets(urls, max_tokens))
-    if (count := baskets.count()) < needed:
-        return urls.select("tokens").where(F.lit(False))
-    growth = FPGrowth(
-        minSupport=(needed - 0.5) / count,
-        numPartitions=urls.sparkSession.sparkContext.defaultParallelism,
-    )
-    frequent = growth.fit(baskets).freqItemsets.where(F.size("items") <= max_tokens)
-    return frequent.select(F.sort_array("items").alias("tokens"))
+def _members(sets: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """A row for each of a set's `tokens`, with what the vocabulary knows of it."""
+    return sets.withColumn("token", F.explode("tokens")).join(vocabulary, "token")
 
 
-def _baskets(urls: DataFrame, max_tokens: int) -> DataFrame:
-    """Small baskets of `items`, such that any `max_tokens` of a URL's tokens share one.
+def _combinations(
+    baskets: DataFrame, needed: int, max_tokens: int, rules_among: Callable[[DataFrame], DataFrame]
+) -> list[DataFrame]:
+    """Tables of `tokens` that hold every shortest rule of two or more, and other sets too.
 
-    The tokens are cut into runs, and a basket is a choice of `max_tokens` runs. A URL that has no
-    more runs than that is one basket.
+    Each URL is one basket. The `needed` support is shared out between the short and the long ones,
+    so that a set that has it reaches one of the two shares. A few long URLs cannot reach theirs,
+    and need no mining at all.
     """
-    width, run = max(_BASKET_TOKENS // max_tokens, 1), F.col("run")
-    runs = F.ceil(F.size("tokens") / width).cast("int")
-    urls = urls.selectExpr("tokens", "0 AS run", "CAST(array() AS ARRAY<STRING>) AS items")
-    for still_to_choose in reversed(range(max_tokens)):
-        choices = F.sequence(run + 1, F.greatest(run + 1, runs - still_to_choose))
-        chosen = F.concat("items", F.slice("tokens", (run - 1) * width + 1, width))
-        urls = urls.withColumn("run", F.explode(choices)).withColumn("items", chosen)
-    return urls.select("items")
+    is_long = F.size("items") > _BASKET_TOKENS
+    short, long = baskets.agg(F.count_if(~is_long), F.count_if(is_long)).first()
+    of_short = max(needed - long, math.ceil(needed / 2))
+    of_long = needed - min(of_short - 1, short)
+    proposed = []
+    if short >= of_short:
+        growth = FPGrowth(
+            minSupport=(of_short - 0.5) / short,
+            numPartitions=baskets.sparkSession.sparkContext.defaultParallelism,
+        )
+        frequent = growth.fit(baskets.where(~is_long)).freqItemsets
+        fitting = frequent.where(F.size("items").between(2, max_tokens))
+        proposed.append(fitting.select(F.sort_array("items").alias("tokens")))
+    if long >= of_long:
+        proposed += _by_levels(baskets.where(is_long), of_long, max_tokens, rules_among)
+    return proposed
+
 
+def _by_levels(
+    baskets: DataFrame, needed: int, max_tokens: int, rules_among: Callable[[DataFrame], DataFrame]
+) -> list[DataFrame]:
+    """For each size from two, the sets in `needed` baskets that extend two sets which are no rules.
 
-def _for_all_twins(rules: DataFrame, max_tokens: int) -> DataFrame:
-    """Each rule once for every choice among its `twins`, which are listed rarest first."""
-    choices = [f"choice_{place}" for place in range(max_tokens)]
-    for place, choice in enumerate(choices):
-        rules = rules.withColumn(choice, F.explode_outer(F.get("twins", place)))
-    tokens = F.sort_array(F.array_compact(F.array(*choices))).alias("tokens")
-    return rules.select(tokens, F.col(choices[0]).alias("index_token"), "support", "confidence")
+    A basket grows a set only from two of its frequent ones that differ in their last token. So
+    beyond pairs, the work follows what is frequent and not the length of the basket.
+    """
+    levels = []
+    branches = baskets.select("key", F.array().cast("array<string>").alias("stem"), "items")
+    for size in range(2, max_tokens + 1):
+        grown = (
+            branches.withColumn("items", F.sort_array("items"))
+            .select("*", F.posexplode("items").alias("place", "item"))
+            .withColumn("next", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))))
+            .select("key", F.concat("stem", F.array("item", "next")).alias("tokens"))
+        )
+        frequent = grown.groupBy("tokens").count().where(F.col("count") >= needed)
+        levels.append(level := settle(frequent.select("tokens")))
+        if size == max_tokens or level.isEmpty():
+            break
+        extensible = level.join(rules_among(level), "tokens", "left_anti")
+        branches = settle(
+            matching(grown, extensible, ["tokens"])
+            .groupBy("key", F.slice("tokens", 1, size - 1).alias("stem"))
+            .agg(F.collect_list(F.element_at("tokens", size)).alias("items"))
+        )
+    return levels
 
 
 def _fitting(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Pair rows with the rules whose tokens are all `held`, looking each up by its rarest.
 
-    Rows that agree in their other columns count as one. A row is copied for every token that it
-    looks up, so it first sheds those that are in no rule.
+    If the rules list `twins`, these count for their token. Rows that agree in their other columns
+    count as one. A row is copied for every token that it looks up, so it first sheds those that are
+    in no rule.
     """
+    if "twins" in rules.columns:
+        classes = rules.select(F.inline(F.arrays_zip("tokens", "twins"))).distinct()
+        spellings = classes.select(F.explode("twins").alias("twin"), F.col("tokens").alias("token"))
+    else:
+        tokens = rules.select(F.explode("tokens").alias("token")).distinct()
+        spellings = tokens.withColumn("twin", F.col("token"))
     others = [name for name in rows.columns if name != "held"]
-    postings = rows.select(*others, F.explode("held").alias("token"))
     return (
-        matching(postings, rules.select(F.explode("tokens").alias("token")), ["token"])
+        join_summary(rows.select(*others, F.explode("held").alias("twin")), spellings, ["twin"])
         .groupBy(*others)
         .agg(F.collect_set("token").alias("held"))
         .withColumn("index_token", F.explode("held"))
-        .join(rules, "index_token")
+        .join(rules.drop("twins"), "index_token")
         .where(F.forall("tokens", lambda token: F.array_contains("held", token)))
     )
 
