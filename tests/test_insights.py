@@ -351,6 +351,13 @@ def test_spellings_match_but_sizes_flavours_and_other_goods_do_not(spark):
         ["Salsicha 1kg"],
         ["Maçã"],
         ["Massa"],
+        ["Pescada 1kg", "PESKADA 1 KG"],
+        ["PESADA 1 KG"],
+        ["Carne picada"],
+        ["Carne pisada"],
+        ["Açúcar", "ACUCAR", "Assucar"],
+        ["Roça"],
+        ["Rosa"],
     ]
     # With lookups: a shared group bears an abbreviation out, and differing groups speak against it.
     grouped = [("DETERG", "1"), ("Detergente", "1"), ("Cha verde", "2"), ("Charuto verde", "3")]

@@ -31,8 +31,19 @@ _UNITS = {
 }
 _THOUSANDFOLD = {"L": "ML", "KG": "G"}
 _CONNECTIVES = ("DE", "DA", "DO", "DAS", "DOS")
+# A C with a cedilla sounds like an S, so this letter holds its place while accents are removed.
+_SOFT_C = "\N{GREEK CAPITAL LETTER SIGMA}"
+_CEDILLA = "[Çç]|[Cc]\N{COMBINING CEDILLA}"
 # Letters that sound alike inside a Portuguese word. Words of fewer letters differ too little.
-_ALIKE = (("PH", "F"), ("CH", "X"), ("Y", "I"), ("W", "V"), ("G(?=[EI])", "J"), ("QU|[CKZ]", "S"))
+_ALIKE = (
+    ("PH", "F"),
+    ("CH", "X"),
+    ("Y", "I"),
+    ("W", "V"),
+    ("G(?=[EI])", "J"),
+    (f"C(?=[EI])|{_SOFT_C}|Z", "S"),
+    ("QU(?=[EI])|[CQ]", "K"),
+)
 _MIN_RESPELLED = 6
 _MIN_ABBREVIATION = 3
 
@@ -59,14 +70,16 @@ def match_products(model: Model) -> DataFrame:
         .agg(
             F.min(F.array_join("words", " ")).alias("written"),
             F.max("pointed").alias("pointed"),
+            F.max("spoken").alias("spoken"),
             *(F.min(role).alias(role) for role in _EVIDENCE),
         )
+        .withColumn("sound", _sound(F.coalesce("spoken", "terms")))
     )
     resolved = join_summary(names, _expansions(names), _NAME_KEY, "left").select(
         *_NAME_KEY,
         "written",
         F.col("full").isNotNull().alias("was_abbreviated"),
-        F.coalesce("full", _sound("terms")).alias("sound"),
+        F.coalesce("full", "sound").alias("sound"),
     )
     matched = stage(join_summary(products, resolved, _NAME_KEY, "left"))
     key = ["owner_id", "sizes", "sound"]
@@ -104,7 +117,10 @@ def owner_ranking(
 
 
 def _parsed(model: Model) -> DataFrame:
-    """Products with their `words`, and those sorted into `sizes` and `terms`, some `pointed`."""
+    """Products with their `words`, and those sorted into `sizes` and `terms`, some `pointed`.
+
+    A name that has a cedilla also gets its terms as `spoken`, which tell it from a hard C.
+    """
 
     def is_size(word: Column) -> Column:
         return word.rlike("^[0-9]")
@@ -112,7 +128,10 @@ def _parsed(model: Model) -> DataFrame:
     def bare(words: Column) -> Column:
         return F.sort_array(F.transform(words, lambda word: F.rtrim(word, F.lit("."))))
 
-    terms = F.filter("words", lambda word: ~is_size(word) & ~word.isin(*_CONNECTIVES))
+    def terms(words: Column) -> Column:
+        return bare(F.filter(words, lambda word: ~is_size(word) & ~word.isin(*_CONNECTIVES)))
+
+    softened = F.nullif(F.regexp_replace("product_name", _CEDILLA, _SOFT_C), F.col("product_name"))
     evidence = {
         role: F.nullif(plain_capitals(squeeze_spaces(f"{role}_name")), F.lit(""))
         for role in _EVIDENCE
@@ -120,7 +139,7 @@ def _parsed(model: Model) -> DataFrame:
     return (
         named_products(model, _EVIDENCE)
         .join(model.only_active(store_owners(model)), "tenant_id")
-        .withColumn("words", _words("product_name"))
+        .withColumns({"words": _words("product_name"), "softened": softened})
         .select(
             "owner_id",
             *PRODUCT_KEY,
@@ -129,7 +148,8 @@ def _parsed(model: Model) -> DataFrame:
             F.when(
                 F.size("words") > 0, F.sort_array(F.transform(F.filter("words", is_size), _amount))
             ).alias("sizes"),
-            bare(terms).alias("terms"),
+            terms(F.col("words")).alias("terms"),
+            terms(_words("softened")).alias("spoken"),
             bare(F.filter("words", lambda word: word.endswith("."))).alias("pointed"),
             *(name.alias(role) for role, name in evidence.items()),
         )
@@ -162,15 +182,16 @@ def _amount(size: Column) -> Column:
     return F.coalesce(F.concat(amount.cast("string"), F.coalesce(smaller, unit)), size)
 
 
-def _sound(terms: str) -> Column:
-    """Terms with the letters that sound alike made one, so that MUCARELA equals MUSSARELA."""
+def _sound(terms: Column) -> Column:
+    """Terms with the letters that sound alike made one, so that MUÇARELA equals MUSSARELA."""
 
     def folded(term: Column) -> Column:
         rest = F.substr(term, F.lit(2))
         for letters, sound in (*_ALIKE, (r"(.)\1++", "$1")):
             rest = F.regexp_replace(rest, letters, sound)
         is_long = F.length(term) >= _MIN_RESPELLED
-        return F.when(is_long, F.lower(F.concat(F.left(term, F.lit(1)), rest))).otherwise(term)
+        respelled = F.lower(F.concat(F.left(term, F.lit(1)), rest))
+        return F.when(is_long, respelled).otherwise(F.translate(term, _SOFT_C, "C"))
 
     return F.sort_array(F.transform(terms, folded))
 
@@ -199,7 +220,7 @@ def _expansions(names: DataFrame) -> DataFrame:
             "owner_id",
             "sizes",
             F.zip_with("terms", "lengths", F.left).alias("terms"),
-            F.struct("terms", *_EVIDENCE).alias("longer"),
+            F.struct("terms", "sound", *_EVIDENCE).alias("longer"),
         )
         .where("terms != longer.terms")
     )
@@ -217,12 +238,12 @@ def _expansions(names: DataFrame) -> DataFrame:
     links = stage(
         names.join(offers, _NAME_KEY)
         .where(F.array_min(F.zip_with("terms", "longer.terms", may_stand_for)))
-        .select(*_NAME_KEY, F.col("longer.terms").alias("longer"))
+        .select(*_NAME_KEY, F.col("longer.terms").alias("longer"), "longer.sound")
     )
     abbreviated = links.selectExpr("owner_id", "sizes", "terms AS longer").distinct()
     return (
         links.join(abbreviated, abbreviated.columns, "left_anti")
         .groupBy(*_NAME_KEY)
-        .agg(F.min(_sound("longer")).alias("full"), F.max(_sound("longer")).alias("rival"))
+        .agg(F.min("sound").alias("full"), F.max("sound").alias("rival"))
         .where("full = rival")
     )
