@@ -86,6 +86,7 @@ JOBS: dict[str, Callable[..., None]] = {
     "stream-incomplete-sales": streaming.watch_incomplete_sales,
     "stream-sync-activity": streaming.watch_sync_activity,
     "stream-agent-sessions": streaming.watch_agent_sessions,
+    "compact-logs": streaming.compact_logs,
     "estimates": insights.publish_estimates,
     "profile-customers": insights.profile_customers,
     "retention": insights.publish_retention,

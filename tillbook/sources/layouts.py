@@ -7,11 +7,16 @@ from collections.abc import Mapping
 
 Layout = Mapping[str, str]
 
+_HASH_RANGES = 16
+
 
 def _range_of(id_column: str) -> str:
-    """Stores number their rows in order, so most changes fall in the newest range."""
+    """Stores number their rows in order, so most changes fall in the newest range.
+
+    Ids that are no numbers, like the addresses of payments, are hashed to ranges below zero.
+    """
     number = f"if(length({id_column}) < 16, try_cast({id_column} AS BIGINT), NULL)"
-    return f"coalesce({number} DIV 1000000, -1)"
+    return f"coalesce({number} DIV 1000000, -1 - pmod(xxhash64({id_column}), {_HASH_RANGES}))"
 
 
 PLAIN: Layout = {}

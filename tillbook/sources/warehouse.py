@@ -128,6 +128,13 @@ class Warehouse:
         self.append(table, fresh := stage(rows), layout)
         return fresh
 
+    def compact(self, table: str, key: Sequence[str] | None = None) -> None:
+        """Write the table anew in few files, and with one row for each `key` if that is given."""
+        written = self._finished(table)
+        rows = self._scan(written, None)
+        rows = rows.dropDuplicates(list(key)) if key else rows
+        self.write(table, rows if written.layout else rows.hint("rebalance"), written.layout)
+
     def rewrite(
         self,
         table: str,

@@ -57,6 +57,12 @@ def first_arrivals(batches: DataFrame) -> DataFrame:
     )
 
 
+def earliest_arrivals(arrivals: DataFrame) -> DataFrame:
+    """Combine the rows that `first_arrivals` gave for one sale at different times."""
+    firsts = (F.min(name).alias(name) for name in _ARRIVALS.values())
+    return arrivals.groupBy(*SALE_KEY).agg(*firsts)
+
+
 def watch_list(
     arrivals: DataFrame, stored_sales: DataFrame, slow: timedelta = SLOW_SALE
 ) -> DataFrame:
