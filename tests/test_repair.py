@@ -12,7 +12,7 @@ from tests.support.comparing import assert_same_tables, bag, by_key
 from tests.support.replaying import METHODS, repair_by_full_audits
 from tests.support.stopping import stop_before_finishing
 from tillbook import Period, Warehouse
-from tillbook.audit.jobs import repair
+from tillbook.audit.jobs import purge_cancelled_sales, repair
 from tillbook.audit.queries import audit_and_repair
 from tillbook.extract.jobs import propagate_deletes
 from tillbook.ingest.jobs import delete_sales, load
@@ -153,3 +153,14 @@ def test_a_stale_copy_revives_no_removed_sale_but_a_newer_request_does(spark, ou
 
     assert bag(output.read(SALES), "id", "sale_ts") == {("3", None): 1}
     assert output.read(ITEMS).isEmpty()
+
+
+def test_a_stale_copy_revives_no_purged_sale(spark, output):
+    sale, item = {"id_original": "1", "deleted": "S"}, {"id_original": "7", "sale_id": "1"}
+    model = model_of(spark, sync_batches=[upsert(1, SALES, sale), upsert(2, ITEMS, item)])
+    load(model, output)
+
+    for job in (purge_cancelled_sales, load):
+        job(model.with_tables(output.read_all(CHANGED)), output)
+
+    assert output.read(SALES).isEmpty() and output.read(ITEMS).isEmpty()

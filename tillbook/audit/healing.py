@@ -6,6 +6,7 @@ and a finding that found no remedy never will, so every audit but the first look
 alone. An id is added at most once and never after its removal, which ends the loop without a cap.
 """
 
+from collections.abc import Callable
 from functools import partial
 from itertools import count
 from typing import NamedTuple
@@ -28,6 +29,9 @@ REMOVED = "removed"
 
 _REPAIRED_TABLES = (*SALE_TABLES, PRODUCTS, "payment_methods")
 
+# Gives, for some findings, source rows that include all that would repair them.
+Source = Callable[[DataFrame], DataFrame]
+
 
 class Repairs(NamedTuple):
     """The rows to add, as from `as_stored`, and the keys to remove, each with its `pass_no`.
@@ -55,17 +59,17 @@ class Repairs(NamedTuple):
         )
 
 
-def find_repairs(model: Model, source: DataFrame, found: DataFrame) -> Repairs:
+def find_repairs(model: Model, source: Source, found: DataFrame) -> Repairs:
     """All repairs that follow from `found`, the staged findings of a full audit of `model`.
 
     Cancelled sales that have items go, with their items and payments. Whatever else is lacking
-    comes from the `source` rows, unless its table holds that id or held it, in this run or by the
+    comes from the `source`, unless its table holds that id or held it, in this run or by the
     model's `removed_rows`. The repairs of one pass are all decided before any is made.
     """
     held, made = [model.row_keys(), model[REMOVED_ROWS]], []
     current = model
     for number in count(1):
-        own = (_lacking(source, found, held), _residue(current, found))
+        own = (_lacking(source(found), found, held), _residue(current, found))
         numbered = (partial(stage, rows.withColumn("pass_no", F.lit(number))) for rows in own)
         made.append(latest := Repairs(*concurrently(model.spark, numbered)))
         so_far = Repairs(*map(union_all, zip(*made)))

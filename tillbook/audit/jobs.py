@@ -1,12 +1,16 @@
 """Jobs that audit the store tables and act on what they find."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from tillbook.audit import coverage, healing, integrity, measures, money, repairs
-from tillbook.extract.jobs import current_source, write_flag
+from tillbook.extract.jobs import current_source, databases_of, report_failures, write_flag
 from tillbook.ingest.deletes import remembering
 from tillbook.model import Model
-from tillbook.operators.sales import without_sales
-from tillbook.schema import REMOVED_ROWS, STORE_TABLES, YES
+from tillbook.operators.sales import rows_of_sales, without_sales
+from tillbook.schema import REMOVED_ROWS, SOURCE_ROW_KEY, STORE_TABLES, YES
 from tillbook.session import pin, removes_its_stages, stage
+from tillbook.sources import store_databases
 from tillbook.sources.layouts import BY_STORE
 from tillbook.sources.warehouse import Warehouse
 
@@ -34,14 +38,34 @@ def plan_resends(model: Model, output: Warehouse) -> None:
     write_flag(output, source, output.read("resends"), YES)
 
 
+@removes_its_stages
+def request_resends(
+    model: Model, output: Warehouse, ids_per_batch: int = store_databases.IDS_PER_BATCH
+) -> None:
+    """Flag, in the stores' own databases, the rows that would repair a finding.
+
+    They are listed as `resends`, and the next sync brings those that pass its cutoff.
+    `resend_failures` lists the stores, tables and batches that could not be read or flagged.
+    """
+    databases = databases_of(model)
+    found = stage(integrity.detect(model, repairs.RESENDABLE_CHECKS))
+    fetched = store_databases.look_up(databases, repairs.wanted_keys(found), ids_per_batch)
+    resends = output.publish("resends", repairs.resend_plan(fetched.rows, found))
+    needed = fetched.rows.join(resends, SOURCE_ROW_KEY, "left_semi")
+    refused = store_databases.set_flags(databases, needed, F.lit(YES))
+    report_failures(output, "resend_failures", fetched.failures, refused)
+
+
 @removes_its_stages
 def purge_cancelled_sales(model: Model, output: Warehouse) -> None:
     """Remove cancelled sales that still have items, with their lines, and list `purged_sales`.
 
     The list comes from the input, which never changes, so a rerun after a stop completes the purge.
+    The rows are added to `removed_rows`, so that loading an older request later revives none.
     """
     residue = integrity.detect(model, [integrity.DELETED_RESIDUE])
     purged = output.publish("purged_sales", residue.selectExpr("tenant_id", "target_id AS sale_id"))
+    output.write(REMOVED_ROWS, remembering(model, stage(rows_of_sales(model, purged))))
     output.write_all(without_sales(model, purged), BY_STORE)
 
 
@@ -53,8 +77,32 @@ def repair(model: Model, output: Warehouse) -> None:
     by a full audit of the written tables, and per store and check the `repair_outcomes`. All follow
     from the input alone, so a rerun after a stop gives the same tables.
     """
+    _repair(model, output, lambda _found: model["source_rows"])
+
+
+@removes_its_stages
+def repair_from_databases(
+    model: Model, output: Warehouse, ids_per_batch: int = store_databases.IDS_PER_BATCH
+) -> None:
+    """Do what `repair` does, asking the stores' own databases in each pass for just what it lacks.
+
+    Nothing changes in them. A store, table or batch that cannot be read is listed in
+    `repair_failures`, and its findings are left for a later run on the written tables.
+    """
+    databases, failures = databases_of(model), []
+
+    def ask(found: DataFrame) -> DataFrame:
+        fetched = store_databases.look_up(databases, repairs.wanted_keys(found), ids_per_batch)
+        failures.append(fetched.failures)
+        return fetched.rows
+
+    _repair(model, output, ask)
+    report_failures(output, "repair_failures", *failures)
+
+
+def _repair(model: Model, output: Warehouse, source: healing.Source) -> None:
     found = stage(integrity.detect(model))
-    made = healing.find_repairs(model, model["source_rows"], found)
+    made = healing.find_repairs(model, source, found)
     repaired = made.applied_to(model)
     output.write_all({"repairs": made.listing(), REMOVED_ROWS: remembering(model, made.removed)})
     output.write_all({table: repaired.whole(table) for table in STORE_TABLES}, BY_STORE)

@@ -54,6 +54,21 @@ def remedies(source: DataFrame, findings: DataFrame) -> DataFrame:
     return matching(offers, findings, _NEED).select(*source.columns)
 
 
+def wanted_keys(findings: DataFrame) -> DataFrame:
+    """What to look up in the stores' databases to get all `remedies` of `findings`.
+
+    A row without an id is known by its address, so the few such rows are always asked for.
+    """
+    tables = {check.action: F.lit(table) for check, (table, _) in _REMEDIES.items()}
+    keys = F.array(F.col("target_id").try_cast("bigint"), F.lit(None))
+    return (
+        findings.where(F.col("action").isin(*tables) & F.isnotnull("target_id"))
+        .withColumn("table_name", choose("action", tables))
+        .select("tenant_id", "table_name", F.explode(keys).alias("key"))
+        .where(F.isnotnull("key") | ~F.col("table_name").isin(ITEMS, PAYMENTS))
+    )
+
+
 def beyond_repair(source: DataFrame, findings: DataFrame) -> DataFrame:
     """The findings for which the store's database has no row either."""
     offered = _offers(source).select(*_NEED).distinct()

@@ -40,6 +40,8 @@ JOBS: dict[str, Callable[..., None]] = {
     "import-database": extract.import_database,
     "sync-databases": extract.sync_databases,
     "verify-sync": extract.verify_sync,
+    "maintain-databases": extract.maintain_databases,
+    "follow-database-deletes": extract.follow_database_deletes,
     "propagate-deletes": extract.propagate_deletes,
     "maintain-backlog": extract.maintain_backlog,
     "report-backlog": extract.report_backlog,
@@ -55,7 +57,9 @@ JOBS: dict[str, Callable[..., None]] = {
     "change-feed": ingest.publish_change_feed,
     "audit": audit.audit,
     "repair": audit.repair,
+    "repair-from-databases": audit.repair_from_databases,
     "plan-resends": audit.plan_resends,
+    "request-resends": audit.request_resends,
     "purge-cancelled-sales": audit.purge_cancelled_sales,
     "type-measures": audit.type_measures,
     "reconcile": audit.reconcile,

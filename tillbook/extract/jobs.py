@@ -2,7 +2,7 @@
 
 Those that read `source_rows` write their flags back to a copy of that table in `output`, and start
 from the flags that earlier jobs left there. So they can follow one another, and a rerun sends
-nothing twice. `sync_databases` works on the stores' databases themselves.
+nothing twice. Those that read `store_databases` work on the stores' databases themselves.
 """
 
 import logging
@@ -128,11 +128,37 @@ def _as_synced(model: Model, output: Warehouse) -> Model:
     return model.with_tables(output.read_all(written))
 
 
-def _databases(model: Model) -> DataFrame:
-    databases = model["store_databases"]
-    if twice := databases.groupBy("tenant_id").count().where("count > 1").first():
-        raise ValueError(f"The store {twice.tenant_id} has more than one database")
-    return databases
+def databases_of(model: Model) -> DataFrame:
+    return store_databases.one_per_store(model["store_databases"])
+
+
+def report_failures(output: Warehouse, table: str, *failures: DataFrame) -> None:
+    """List in `table` what could not be done in the stores' databases, and warn if anything."""
+    if failed := output.publish(table, union_all(failures).distinct()).count():
+        logger.warning("%d stores, tables or batches failed; see %s", failed, table)
+
+
+@removes_its_stages
+def maintain_databases(
+    model: Model,
+    output: Warehouse,
+    cutoff: date,
+    ids_per_batch: int = store_databases.IDS_PER_BATCH,
+) -> None:
+    """In each store's own database, expire pending rows before the cutoff and flag unflagged ones.
+
+    Only the keys of those rows are read. Their new flags are decided once, before any is set, so a
+    retried task cannot expire a row that it has just flagged. `flag_changes` lists what was asked
+    for, and `maintenance_failures` the stores, tables and batches that stay as they were.
+    """
+    databases = databases_of(model)
+    fetched = store_databases.fetch(databases, store_databases.stale_flags(cutoff), ids_per_batch)
+    stale = fetched.rows.where(F.isnull("pending") | backlog.is_flagged())
+    flag = F.when(F.isnull("pending"), YES).otherwise(NO)
+    flags = F.col("pending").alias("pending_before"), flag.alias("pending")
+    output.write("flag_changes", stale.select(*SOURCE_ROW_KEY, "batch", *flags))
+    refused = store_databases.set_flags(databases, stale, flag)
+    report_failures(output, "maintenance_failures", fetched.failures, refused)
 
 
 @removes_its_stages
@@ -149,7 +175,7 @@ def sync_databases(
     stays pending, and the others go on. Each run builds on the tables that the last left in
     `output`. After a stop, whatever was not acknowledged is sent again, which does no harm.
     """
-    databases, current = model.only_active(_databases(model)), _as_synced(model, output)
+    databases, current = model.only_active(databases_of(model)), _as_synced(model, output)
     fetched = store_databases.fetch(databases, store_databases.pending_since(cutoff), ids_per_batch)
     # Some databases ignore trailing spaces when they compare text.
     taken = fetched.rows.where(backlog.is_flagged())
@@ -162,9 +188,8 @@ def sync_databases(
     if changed and REMOVED_ROWS in current:
         output.write(REMOVED_ROWS, current[REMOVED_ROWS].join(sent, TABLE_ROW_KEY, "left_anti"))
 
-    failures = union_all([fetched.failures, store_databases.clear_flags(databases, taken)])
-    if failed := output.publish("sync_failures", failures).count():
-        logger.warning("%d stores, tables or batches failed; see sync_failures", failed)
+    refused = store_databases.clear_flags(databases, taken)
+    report_failures(output, "sync_failures", fetched.failures, refused)
 
 
 @removes_its_stages
@@ -173,7 +198,7 @@ def verify_sync(model: Model, output: Warehouse) -> None:
 
     Inactive stores are read too. What could not be read is listed in `unverified`.
     """
-    flags = store_databases.fetch(_databases(model), store_databases.all_flags())
+    flags = store_databases.fetch(databases_of(model), store_databases.all_flags())
     current = _as_synced(model, output)
     state = server_copies(flags.rows, {table: current[table] for table in STORE_TABLES})
     output.write_all({"sync_state": state, "unverified": flags.failures})
@@ -194,3 +219,21 @@ def propagate_deletes(model: Model, output: Warehouse, period: Period) -> None:
     output.write_all({**tables, REMOVED_ROWS: remembering(model, removed)})
     kept = {table: without_rows(model.whole(table), removed, table) for table in SALE_TABLES}
     output.write_all(kept, BY_STORE)
+
+
+@removes_its_stages
+def follow_database_deletes(
+    model: Model,
+    output: Warehouse,
+    period: Period,
+    ids_per_batch: int = store_databases.IDS_PER_BATCH,
+) -> None:
+    """Do what `propagate_deletes` does, by the keys that the stores' own databases hold right now.
+
+    A row is not gone just because it could not be read. So a table of which any batch fails is no
+    evidence, and nor is any table of a store whose connection fails. Those are listed as `unchecked`.
+    """
+    databases = model.only_active(databases_of(model))
+    keys = store_databases.fetch(databases, store_databases.all_flags(SALE_TABLES), ids_per_batch)
+    propagate_deletes(model.with_tables({SOURCE_ROWS: keys.of_whole_tables()}), output, period)
+    report_failures(output, "unchecked", keys.failures)

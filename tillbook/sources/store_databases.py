@@ -1,4 +1,4 @@
-"""Reading each store's own database, and clearing its pending flags, from Spark tasks.
+"""Reading each store's own database, and setting its pending flags, from Spark tasks.
 
 Spark's JDBC source takes one connection per scan and cannot update rows. Here the connections are
 a table, `store_databases`, and tasks open them through any DB-API driver. So a hundred thousand
@@ -10,7 +10,7 @@ are shared among the tasks, and each succeeds or fails as a whole without holdin
 
 import importlib
 import sys
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import closing, suppress
 from datetime import date
 from functools import partial
@@ -20,7 +20,7 @@ from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -38,6 +38,8 @@ IDS_PER_BATCH = 50_000
 BATCH_KEY = ["tenant_id", "table_name", "batch"]
 
 _ROWS_PER_CALL = 5_000
+# Some databases refuse an IN list of more values than this.
+_KEYS_PER_QUERY = 1_000
 _OUTCOME = {
     "tenant_id": "string",
     "table_name": "string",
@@ -45,13 +47,13 @@ _OUTCOME = {
     "failed_to": "string",
     "error": "string",
 }
-# How each DB-API parameter style writes two positional parameters.
+# How each DB-API parameter style writes three positional parameters.
 _PLACEHOLDERS = {
-    "qmark": ("?", "?"),
-    "numeric": (":1", ":2"),
-    "named": (":1", ":2"),
-    "format": ("%s", "%s"),
-    "pyformat": ("%s", "%s"),
+    "qmark": ("?", "?", "?"),
+    "numeric": (":1", ":2", ":3"),
+    "named": (":1", ":2", ":3"),
+    "format": ("%s", "%s", "%s"),
+    "pyformat": ("%s", "%s", "%s"),
 }
 
 
@@ -73,33 +75,58 @@ class Fetched(NamedTuple):
     rows: DataFrame
     failures: DataFrame
 
+    def of_whole_tables(self) -> DataFrame:
+        """The rows of those tables of which nothing failed. Only there does absence mean a thing."""
+        failed = self.failures.selectExpr("tenant_id AS _store", "table_name AS _table").distinct()
+        concerned = F.expr("tenant_id = _store AND (_table IS NULL OR table_name = _table)")
+        return self.rows.join(failed, concerned, "left_anti")
+
 
 class _Database(NamedTuple):
     connection: Any
-    placeholders: tuple[str, str]
+    placeholders: tuple[str, str, str]
 
 
 _Step = Callable[[_Database, str, Iterator[dict]], Iterator[Mapping[str, list]]]
 
 
+def one_per_store(databases: DataFrame) -> DataFrame:
+    """The `databases`, once it is certain that no store has two."""
+    if twice := databases.groupBy("tenant_id").count().where("count > 1").first():
+        raise ValueError(f"The store {twice.tenant_id} has more than one database")
+    return databases
+
+
 def pending_since(cutoff: date) -> dict[str, Selection]:
     """Flagged rows with their listed columns; of sales and their lines, those from `cutoff` on."""
     flagged, recent = f"PENDING = '{YES}'", f"SALE_TS >= '{cutoff.isoformat()}'"
     of_recent_sale = f"SALE_ID IN (SELECT ID FROM {SALES.upper()} WHERE {recent})"
     conditions = {SALES: f"{flagged} AND {recent}"}
     conditions |= dict.fromkeys(SALE_CHILDREN, f"{flagged} AND {of_recent_sale}")
+    return {name: Selection(_listed(name), conditions.get(name, flagged)) for name in STORE_TABLES}
+
+
+def stale_flags(cutoff: date) -> dict[str, Selection]:
+    """The keys of the rows that never had a flag, and of the pending ones that `cutoff` holds back.
+
+    Those are the sales dated before it, and the items and payments without a sale since.
+    """
+    day = f"'{cutoff.isoformat()}'"
+    recent_sales = f"SELECT ID FROM {SALES.upper()} WHERE SALE_TS >= {day} AND ID IS NOT NULL"
+    held = {SALES: f"SALE_TS < {day}"}
+    held |= dict.fromkeys(SALE_CHILDREN, f"SALE_ID IS NULL OR SALE_ID NOT IN ({recent_sales})")
+    columns = {"row_key": "ROW_KEY", "pending": "PENDING", "version": "CHANGED_AT"}
 
-    def listed(table: str) -> dict[str, str]:
-        columns = source_columns(table) | {"version": "CHANGED_AT"}
-        return {ours: theirs for ours, theirs in columns.items() if ours != "tenant_id"}
+    def stale(table: str) -> str:
+        return f"(PENDING IS NULL OR PENDING = '{YES}' AND ({held.get(table, '1 = 0')}))"
 
-    return {name: Selection(listed(name), conditions.get(name, flagged)) for name in STORE_TABLES}
+    return {table: Selection(columns, stale(table)) for table in STORE_TABLES}
 
 
-def all_flags() -> dict[str, Selection]:
-    """The keys and the flag of every row."""
+def all_flags(tables: Collection[str] = STORE_TABLES) -> dict[str, Selection]:
+    """The keys and the flag of every row of `tables`."""
     columns = {name: name.upper() for name in ("row_key", "id", "pending")}
-    return dict.fromkeys(STORE_TABLES, Selection(columns, "1 = 1"))
+    return dict.fromkeys(tables, Selection(columns, "1 = 1"))
 
 
 def fetch(
@@ -111,20 +138,47 @@ def fetch(
     )
     bounds = {"low": "bigint", "high": "bigint"}
     planned = _visit(databases, tables, "list", partial(_plan, wanted, ids_per_batch), bounds)
-    columns = COLUMNS["source_rows"] | {"version": "string"}
-    read = _visit(databases, _succeeded(planned), "read", partial(_read, wanted), columns)
-    failures = stage(union_all([_failures(planned), _failures(read)]).distinct())
-    return Fetched(_succeeded(read).join(failures, BATCH_KEY, "left_anti"), failures)
+    return _fetched(databases, _succeeded(planned), partial(_read, wanted), _failures(planned))
 
 
-def clear_flags(databases: DataFrame, rows: DataFrame) -> DataFrame:
-    """Mark fetched `rows` as sent, in one transaction per batch, and return the failures.
+def look_up(databases: DataFrame, keys: DataFrame, ids_per_batch: int = IDS_PER_BATCH) -> Fetched:
+    """Read now the rows that `keys` (tenant_id, table_name, key) name, whatever their flags.
+
+    A key is the number of their sale for items and payments, and otherwise a row's own id. Null
+    asks for the rows that have none. The keys travel to the databases, so no other row leaves them,
+    and a sale's lines share a batch, so they come all together or not at all.
+    """
+    batch = f"coalesce(int(pmod(key DIV {ids_per_batch:d}, {2**31})), -1) AS batch"
+    asked = keys.selectExpr("tenant_id", "table_name", batch, "key").distinct()
+    return _fetched(databases, asked, _read_by_key)
+
+
+def set_flags(
+    databases: DataFrame, rows: DataFrame, flag: Column, purpose: str = "flag"
+) -> DataFrame:
+    """Give fetched `rows` this `flag`, in one transaction per batch, and return the failures.
 
     A row that was edited since it was read keeps its flag. Doing it twice changes nothing more,
     so Spark may retry any task.
     """
-    keys = rows.select(*BATCH_KEY, "row_key", "version")
-    return _failures(_visit(databases, keys, "acknowledge", _acknowledge, {})).distinct()
+    keys = rows.select(*BATCH_KEY, flag.alias("flag"), "row_key", "version")
+    return _failures(_visit(databases, keys, purpose, _update_flags, {})).distinct()
+
+
+def clear_flags(databases: DataFrame, rows: DataFrame) -> DataFrame:
+    """Mark fetched `rows` as sent, as `set_flags` does, and return the failures."""
+    return set_flags(databases, rows, F.lit(NO), "acknowledge")
+
+
+def _listed(table: str) -> dict[str, str]:
+    columns = source_columns(table) | {"version": "CHANGED_AT"}
+    return {ours: theirs for ours, theirs in columns.items() if ours != "tenant_id"}
+
+
+def _fetched(databases: DataFrame, work: DataFrame, step: _Step, *failed: DataFrame) -> Fetched:
+    read = _visit(databases, work, "read", step, COLUMNS["source_rows"] | {"version": "string"})
+    failures = stage(union_all([*failed, _failures(read)]).distinct())
+    return Fetched(_succeeded(read).join(failures, BATCH_KEY, "left_anti"), failures)
 
 
 def _succeeded(outcomes: DataFrame) -> DataFrame:
@@ -242,10 +296,20 @@ def _read(
         yield dict(zip(columns, values))
 
 
-def _acknowledge(database: _Database, table: str, rows: Iterator[dict]) -> Iterator[dict]:
-    unchanged = "ROW_KEY = {} AND CHANGED_AT = {}".format(*database.placeholders)
-    update = f"UPDATE {table.upper()} SET PENDING = '{NO}' WHERE {unchanged}"
-    keys = map(itemgetter("row_key", "version"), rows)
+def _read_by_key(database: _Database, table: str, asked: Iterator[dict]) -> Iterator[dict]:
+    columns, column = _listed(table), "SALE_ID" if table in SALE_CHILDREN else "ID"
+    select = f"SELECT {', '.join(columns.values())} FROM {table.upper()} WHERE {column}"
+    keys = map(itemgetter("key"), asked)
+    while some := list(islice(keys, _KEYS_PER_QUERY)):
+        among = "IS NULL" if some == [None] else f"IN ({', '.join(f'{key:d}' for key in some)})"
+        for values in _answer(database, f"{select} {among}"):
+            yield dict(zip(columns, values))
+
+
+def _update_flags(database: _Database, table: str, rows: Iterator[dict]) -> Iterator[dict]:
+    change = "PENDING = {} WHERE ROW_KEY = {} AND CHANGED_AT = {}".format(*database.placeholders)
+    update = f"UPDATE {table.upper()} SET {change}"
+    keys = map(itemgetter("flag", "row_key", "version"), rows)
     with closing(database.connection.cursor()) as cursor:
         while some := list(islice(keys, _ROWS_PER_CALL)):
             cursor.executemany(update, some)
