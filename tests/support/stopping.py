@@ -29,7 +29,7 @@ def stop_before_finishing(folder: str) -> Iterator[None]:
 @contextmanager
 def stop_before_rewriting(table: str, time: int) -> Iterator[None]:
     """A stream must fail just before it rewrites `table` for that `time`, counted from 1."""
-    rewrite, times = Warehouse.rewrite, count(1)
+    rewrite, times = Warehouse.revise, count(1)
 
     def rewrite_or_stop(warehouse: Warehouse, name: str, *args, **kwargs) -> None:
         if name == table and next(times) == time:
@@ -37,6 +37,6 @@ def stop_before_rewriting(table: str, time: int) -> Iterator[None]:
         rewrite(warehouse, name, *args, **kwargs)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Warehouse, "rewrite", rewrite_or_stop)
+        patch.setattr(Warehouse, "revise", rewrite_or_stop)
         with pytest.raises(Exception, match="stopped by the test"):
             yield

@@ -11,7 +11,7 @@ in a folder that this run made.
 """
 
 import json
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple
@@ -95,16 +95,18 @@ class Warehouse:
         `derived` tells how some columns of `rows` follow from the others. They are then computed
         after the rows are shuffled to their folders, instead of travelling with them.
         """
-        parent = f"{self.folder}/{table}"
-        path = f"{parent}/{folders.numbered_name(folders.next_number(self.spark, parent))}"
-        _writer(rows, layout, derived).parquet(path)
-        folders.create_text(self.spark, f"{path}/{_FINISHED}", _mark(rows, layout))
-        self._made.add(path)
+        self._finish(self._draft(table, rows, layout, derived))
 
     def write_all(self, tables: Mapping[str, DataFrame], layout: Layout = PLAIN) -> None:
         writes = (partial(self.write, table, rows, layout) for table, rows in tables.items())
         concurrently(self.spark, writes)
 
+    def write_after(self, tables: Mapping[str, DataFrame], *actions: Callable[[], None]) -> None:
+        """Run `actions` and write `tables` meanwhile. They count only once all have succeeded."""
+        drafts = [partial(self._draft, table, rows, PLAIN) for table, rows in tables.items()]
+        for draft in concurrently(self.spark, [*actions, *drafts])[len(actions) :]:
+            self._finish(draft)
+
     def publish(self, table: str, rows: DataFrame, layout: Layout = PLAIN) -> DataFrame:
         """Replace the whole table, and return it as read back."""
         self.write(table, rows, layout)
@@ -145,28 +147,51 @@ class Warehouse:
     ) -> None:
         """Put `rows` in place of those that equal a row of `keys`, in all its columns or just `on`.
 
-        `keys` must fall in every partition that holds such a row, before or after. `rows` may bring
-        new columns, which are null in older rows. A table keeps the `layout` that it has.
+        `keys` must fall in every partition that holds such a row, before or after; see `revise`.
+        `rows` may bring new columns, which are null in older rows. A table keeps its `layout`.
+        """
+
+        def replaced(earlier: DataFrame) -> DataFrame:
+            staying = earlier.join(keys, list(on or keys.columns), "left_anti")
+            return union_all([staying.selectExpr(*map(quoted, earlier.columns)), rows])
+
+        if table in self:
+            self.revise(table, keys, replaced)
+        else:
+            self.write(table, rows, layout)
+
+    def revise(self, table: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the partitions that `keys` fall in by what `change` makes of their rows.
 
         If this run wrote the table, only those partitions are read and overwritten. That is not
-        atomic, so a job must write the table anew after a stop. Any other table is left as it is,
-        and a changed copy takes its place.
+        atomic, so a job must write the table anew after a stop. Any other table is left as it is;
+        `change` then gets all its rows, and the result takes its place as a copy.
         """
-        if (written := self._newest(table)) is None:
-            self.write(table, rows, layout)
-            return
+        written = self._finished(table)
         touched = partitions_of(keys, written.layout) if written.path in self._made else None
         if touched == set():
             return
-        earlier = self._scan(written, touched)
-        staying = earlier.join(keys, list(on or keys.columns), "left_anti")
-        rows = union_all([staying.selectExpr(*map(quoted, earlier.columns)), rows])
+        rows = change(self._scan(written, touched))
         if touched is None:
             self.write(table, rows, written.layout)
         else:
             with temporary_stages(self.spark):
                 self._overwrite_own(written, stage(rows), set(touched))
 
+    def _draft(
+        self, table: str, rows: DataFrame, layout: Layout, derived: Mapping | None = None
+    ) -> _Written:
+        parent = f"{self.folder}/{table}"
+        path = f"{parent}/{folders.numbered_name(folders.next_number(self.spark, parent))}"
+        _writer(rows, layout, derived).parquet(path)
+        return _Written(path, rows.schema, layout)
+
+    def _finish(self, draft: _Written) -> None:
+        """An empty table has no file to tell its columns, so the mark does."""
+        mark = {"schema": draft.schema.jsonValue(), "layout": draft.layout}
+        folders.create_text(self.spark, f"{draft.path}/{_FINISHED}", json.dumps(mark))
+        self._made.add(draft.path)
+
     def _overwrite_own(self, own: _Written, rows: DataFrame, touched: set[tuple[str, ...]]) -> None:
         filled = partitions_of(rows, own.layout)
         if filled is None or not touched.issuperset(filled):
@@ -181,7 +206,7 @@ class Warehouse:
                     self._remove_own(own, name)
         if rows.columns != own.schema.names:
             self._remove_own(own, _FINISHED)
-            folders.create_text(self.spark, f"{own.path}/{_FINISHED}", _mark(rows, own.layout))
+            self._finish(own._replace(schema=rows.schema))
 
     def _remove_own(self, own: _Written, name: str) -> None:
         """Remove an entry of a folder that this run made."""
@@ -225,11 +250,6 @@ def _writer(rows: DataFrame, layout: Layout, derived: Mapping | None = None) ->
     return rows.write.partitionBy(*layout)
 
 
-def _mark(rows: DataFrame, layout: Layout) -> str:
-    """An empty table has no file to tell its columns, so the mark does."""
-    return json.dumps({"schema": rows.schema.jsonValue(), "layout": layout})
-
-
 def _partition_named(folder: str) -> tuple[str, ...]:
     names = (part.partition("=")[2] for part in folder.split("/"))
     return tuple("" if name == _NAME_OF_EMPTY else unquote(name) for name in names)
