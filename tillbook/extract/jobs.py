@@ -231,7 +231,7 @@ def follow_database_deletes(
     """Do what `propagate_deletes` does, by the keys that the stores' own databases hold right now.
 
     A row is not gone just because it could not be read. So a table of which any batch fails is no
-    evidence, and nor is any table of a store whose connection fails. Those are listed as `unchecked`.
+    evidence, nor is any table of a store whose connection fails. Those are listed as `unchecked`.
     """
     databases = model.only_active(databases_of(model))
     keys = store_databases.fetch(databases, store_databases.all_flags(SALE_TABLES), ids_per_batch)

@@ -76,7 +76,7 @@ class Fetched(NamedTuple):
     failures: DataFrame
 
     def of_whole_tables(self) -> DataFrame:
-        """The rows of those tables of which nothing failed. Only there does absence mean a thing."""
+        """The rows of the tables of which nothing failed. Only there is absence evidence."""
         failed = self.failures.selectExpr("tenant_id AS _store", "table_name AS _table").distinct()
         concerned = F.expr("tenant_id = _store AND (_table IS NULL OR table_name = _table)")
         return self.rows.join(failed, concerned, "left_anti")
