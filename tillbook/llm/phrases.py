@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillbook.llm import pair_tiles
 from tillbook.llm.arrays import changes, flat_bytes, split_words
 from tillbook.llm.pair_tiles import RankSequence, by_rank, packed, unpacked
-from tillbook.llm.tables import settle, small_batches, utf8
+from tillbook.llm.tables import settle, settle_wide, small_batches, utf8
 from tillbook.operators.frames import join_summary, union_all
 from tillbook.operators.ordering import in_order, overall, row_number, running_sum, top_k
 from tillbook.session import temporary_stages
@@ -89,7 +89,7 @@ def mine_phrases(
     with temporary_stages(spark, keep_last=True), small_batches(spark):
         chunks = _word_chunks(documents, sizes.chunk_bytes)
         counted = chunks.select(F.inline("words")).groupBy("lang", "word")
-        words = settle(counted.agg(F.sum("count").alias("count")))
+        words = settle_wide(counted.agg(F.sum("count").alias("count")))
         frequent, entries, levels = words.where(F.col("count") >= min_count), _word_entries, []
         for _ in range(1, max_words):
             ranking = _ranked(frequent, sizes)
@@ -127,7 +127,7 @@ def _word_chunks(documents: DataFrame, chunk_bytes: int) -> DataFrame:
     texts = documents.select(lang.alias("lang"), utf8("text").alias("text"))
     chunks = texts.mapInArrow(read_words, schema)
     # The numbers hold because they are written down.
-    return settle(chunks.withColumn("chunk", F.monotonically_increasing_id()))
+    return settle_wide(chunks.withColumn("chunk", F.monotonically_increasing_id()))
 
 
 def _chunk_of(data: np.ndarray, offsets: np.ndarray, languages: pa.Array) -> pa.RecordBatch:
@@ -218,14 +218,14 @@ def _recoded(chunks: DataFrame, entries_of: _Entries, ranking: _Ranking) -> Data
 
     if len(ranking.shared) < ranking.edges[-1] - 1:
         schema = ranking.items.selectExpr(*keys, "0 AS entry", "0L AS chunk").schema.toNullable()
-        joined = settle(
+        joined = settle_wide(
             chunks.mapInArrow(ask, schema)
             .join(ranking.items.where("NOT is_shared"), keys)
             .groupBy("chunk")
             .agg(F.collect_list(F.struct("entry", "rank")).alias("joined"))
         )
         chunks = chunks.join(joined, "chunk", "left")
-    recoded = settle(chunks.mapInArrow(recode, "chunk bigint, ranks binary, codes binary"))
+    recoded = settle_wide(chunks.mapInArrow(recode, "chunk bigint, ranks binary, codes binary"))
     shared.destroy()
     return recoded
 
@@ -239,7 +239,7 @@ def _frequent_pairs(
     add_up = partial(
         pair_tiles.frequent_pairs, edges=edges, min_count=min_count, dense_cells=dense_cells
     )
-    return settle(
+    return settle_wide(
         chunks.mapInArrow(to_tiles, pair_tiles.FRAGMENTS)
         .repartition("tile")
         .sortWithinPartitions("tile")

@@ -1,6 +1,6 @@
 """Column and table helpers that the corpus operators share."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,6 +12,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ROWS_PER_READ = "spark.sql.parquet.columnarReaderBatchSize"
+_ROWS_BEFORE_SIZE_CHECK = "parquet.page.size.row.check.min"
+_ROW_GROUP_BYTES = "parquet.block.size"
 
 
 def utf8(column: str) -> Column:
@@ -49,7 +52,7 @@ def settle(rows: DataFrame) -> DataFrame:
     Spark otherwise keeps those until a garbage collection, so the disk that a job of several
     steps needs would be the sum of its shuffles instead of the largest.
     """
-    with _setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
+    with _settings(rows.sparkSession, {_RELEASE_SHUFFLES: "true"}):
         return stage(rows)
 
 
@@ -59,14 +62,30 @@ def small_batches(spark: SparkSession, size: int = 2**22) -> AbstractContextMana
     A batch lies outside the heap in the JVM, and again in the worker, so wide rows at Spark's
     default take hundreds of megabytes per core.
     """
-    return _setting(spark, _BATCH_BYTES, str(size))
+    return _settings(spark, {_BATCH_BYTES: size})
+
+
+def settle_wide(rows: DataFrame) -> DataFrame:
+    """`settle` for a step that reads or writes rows of about a megabyte.
+
+    Parquet counts in rows: by default it gathers a hundred before it first looks at a page's size,
+    and Spark reads thousands at once. A task would then hold all of its rows, several times over.
+    """
+    few_rows = {_ROWS_PER_READ: 8, _ROWS_BEFORE_SIZE_CHECK: 1, _ROW_GROUP_BYTES: 2**24}
+    with _settings(rows.sparkSession, few_rows):
+        return settle(rows)
 
 
 @contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
+def _settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, str(value))
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
