@@ -195,12 +195,3 @@ def test_a_cluster_keeps_scratch_data_only_in_its_shared_folder():
     assert scratch_folder(configured, "stage").startswith("hdfs:///shared/tillbook/")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster_session({}))
-
-
-def test_tables_written_beside_an_action_count_only_if_it_succeeds(spark, output):
-    with pytest.raises(ZeroDivisionError):
-        output.write_after({"answers": spark.range(2)}, lambda: 1 / 0)
-    assert "answers" not in output
-
-    output.write_after({"answers": spark.range(3)}, lambda: None)
-    assert output.read("answers").count() == 3

@@ -101,12 +101,6 @@ class Warehouse:
         writes = (partial(self.write, table, rows, layout) for table, rows in tables.items())
         concurrently(self.spark, writes)
 
-    def write_after(self, tables: Mapping[str, DataFrame], *actions: Callable[[], None]) -> None:
-        """Run `actions` and write `tables` meanwhile. They count only once all have succeeded."""
-        drafts = [partial(self._draft, table, rows, PLAIN) for table, rows in tables.items()]
-        for draft in concurrently(self.spark, [*actions, *drafts])[len(actions) :]:
-            self._finish(draft)
-
     def publish(self, table: str, rows: DataFrame, layout: Layout = PLAIN) -> DataFrame:
         """Replace the whole table, and return it as read back."""
         self.write(table, rows, layout)
