@@ -16,7 +16,14 @@ from tillbook.ingest.jobs import answer_requests
 from tillbook.model import MissingTableError
 from tillbook.reports.jobs import publish_typed_sales
 from tillbook.schema import PRODUCTS
-from tillbook.session import concurrently, scratch_folder, shared_folder, stage, temporary_stages
+from tillbook.session import (
+    concurrently,
+    scratch_folder,
+    shared_folder,
+    stage,
+    temporary_stages,
+    tune,
+)
 from tillbook.sources import warehouse
 from tillbook.sources.folders import exists, matching_paths
 from tillbook.sources.layouts import BY_STORE, PLAIN
@@ -81,6 +88,33 @@ def test_each_of_very_many_stores_has_its_own_folder(spark, output):
     assert bag(spark.read.parquet(f"{folder}/tenant_id=tenant_77"), "id") == {("77",): 1}
 
 
+def test_a_store_costs_one_file_and_no_listing_task_of_its_own(spark, output, settings):
+    settings({"spark.sql.sources.parallelPartitionDiscovery.threshold": "32"})
+    context, count = tune(spark).sparkContext, 100 + 4 * spark.sparkContext.defaultParallelism
+    output.write("figures", table(spark, *((str(n), n) for n in range(count))), BY_STORE)
+
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    output.read("figures")
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+    tracker = context.statusTracker()
+    (job,) = map(tracker.getJobInfo, tracker.getJobIdsForGroup("listing"))
+    assert sum(tracker.getStageInfo(number).numTasks for number in job.stageIds) < count / 2
+    assert len(list(Path(output.path("figures")).glob("tenant_id=*/*"))) == count
+
+
+def test_a_damaged_value_in_a_store_folder_is_noticed(spark, output):
+    output.write("figures", table(spark, ("a", 0x12345678)), BY_STORE)
+    (path,) = Path(output.folder).rglob("*.parquet")
+    column, content = pq.read_metadata(path).row_group(0).column(0), bytearray(path.read_bytes())
+    # Damage made up for the test: one bit of the only value.
+    content[column.data_page_offset + column.total_compressed_size - 1] ^= 1
+    path.write_bytes(content)
+
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        output.read("figures").collect()
+
+
 def test_an_unfinished_write_is_never_read(spark, output):
     output.write("figures", table(spark, ("a", 1)))
     with stop_before_finishing("figures"):

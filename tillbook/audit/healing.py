@@ -21,14 +21,12 @@ from tillbook.ingest.deletes import without_rows
 from tillbook.model import Model
 from tillbook.operators.frames import union_all
 from tillbook.operators.sales import rows_of_sales
-from tillbook.schema import PRODUCTS, REMOVED_ROWS, SALE_TABLES, TABLE_ROW_KEY
+from tillbook.schema import REMOVED_ROWS, TABLE_ROW_KEY
 from tillbook.session import concurrently, stage
 
 ADDED = "added"
 REMOVED = "removed"
 
-_REPAIRED_TABLES = (*SALE_TABLES, PRODUCTS, "payment_methods")
-
 # Gives, for some findings, source rows that include all that would repair them.
 Source = Callable[[DataFrame], DataFrame]
 
@@ -49,7 +47,7 @@ class Repairs(NamedTuple):
             completed = put_rows(model.whole(table), self.added, table)
             return without_rows(completed, self.removed, table)
 
-        return model.with_tables({table: repaired(table) for table in _REPAIRED_TABLES})
+        return model.with_tables({table: repaired(table) for table in integrity.AUDITED_TABLES})
 
     def listing(self) -> DataFrame:
         """Table, key and `pass_no` of every row, and whether its `change` adds or removes it."""

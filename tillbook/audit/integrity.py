@@ -112,6 +112,7 @@ DELETED_RESIDUE = SaleCheck(
 
 SALE_CHECKS = (ORPHAN_ITEMS, EMPTY_SALES, UNPAID_SALES, DELETED_RESIDUE)
 CHECKS = (UNKNOWN_PRODUCTS, UNKNOWN_METHODS, *SALE_CHECKS)
+AUDITED_TABLES = (SALES, ITEMS, PAYMENTS, PRODUCTS, "payment_methods")
 
 
 def _pointing(rows: DataFrame, column: str, *others: str) -> DataFrame:

@@ -106,7 +106,7 @@ def _repair(model: Model, output: Warehouse, source: healing.Source) -> None:
     repaired = made.applied_to(model)
     output.write_all({"repairs": made.listing(), REMOVED_ROWS: remembering(model, made.removed)})
     output.write_all({table: repaired.whole(table) for table in STORE_TABLES}, BY_STORE)
-    written = model.with_tables(output.read_all(STORE_TABLES))
+    written = model.with_tables(output.read_all(integrity.AUDITED_TABLES))
     left = output.publish("findings_left", integrity.findings(written))
     output.write("repair_outcomes", integrity.count_outcomes(model, found, left))
 
