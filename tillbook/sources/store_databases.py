@@ -5,7 +5,8 @@ a table, `store_databases`, and tasks open them through any DB-API driver. So a
 stores take the same three passes as one: plan the batches, read them, and acknowledge them.
 
 A batch is the wanted rows of one store and table within one range of ids. A large store's batches
-are shared among the tasks, and each succeeds or fails as a whole without holding up another.
+are shared among the tasks, and each succeeds or fails as a whole without holding up another. The
+databases should index ID and SALE_ID, or each batch scans its whole table.
 """
 
 import importlib
@@ -100,9 +101,8 @@ def one_per_store(databases: DataFrame) -> DataFrame:
 def pending_since(cutoff: date) -> dict[str, Selection]:
     """Flagged rows with their listed columns; of sales and their lines, those from `cutoff` on."""
     flagged, recent = f"PENDING = '{YES}'", f"SALE_TS >= '{cutoff.isoformat()}'"
-    of_recent_sale = f"SALE_ID IN (SELECT ID FROM {SALES.upper()} WHERE {recent})"
     conditions = {SALES: f"{flagged} AND {recent}"}
-    conditions |= dict.fromkeys(SALE_CHILDREN, f"{flagged} AND {of_recent_sale}")
+    conditions |= {line: f"{flagged} AND {_has_sale_since(line, cutoff)}" for line in SALE_CHILDREN}
     return {name: Selection(_listed(name), conditions.get(name, flagged)) for name in STORE_TABLES}
 
 
@@ -111,10 +111,8 @@ def stale_flags(cutoff: date) -> dict[str, Selection]:
 
     Those are the sales dated before it, and the items and payments without a sale since.
     """
-    day = f"'{cutoff.isoformat()}'"
-    recent_sales = f"SELECT ID FROM {SALES.upper()} WHERE SALE_TS >= {day} AND ID IS NOT NULL"
-    held = {SALES: f"SALE_TS < {day}"}
-    held |= dict.fromkeys(SALE_CHILDREN, f"SALE_ID IS NULL OR SALE_ID NOT IN ({recent_sales})")
+    held = {SALES: f"SALE_TS < '{cutoff.isoformat()}'"}
+    held |= {line: f"NOT {_has_sale_since(line, cutoff)}" for line in SALE_CHILDREN}
     columns = {"row_key": "ROW_KEY", "pending": "PENDING", "version": "CHANGED_AT"}
 
     def stale(table: str) -> str:
@@ -170,6 +168,12 @@ def clear_flags(databases: DataFrame, rows: DataFrame) -> DataFrame:
     return set_flags(databases, rows, F.lit(NO), "acknowledge")
 
 
+def _has_sale_since(table: str, cutoff: date) -> str:
+    """Each line looks up its own sale. A list of all recent ones would be made anew per batch."""
+    own = f"SALE.ID = {table.upper()}.SALE_ID AND SALE.SALE_TS >= '{cutoff.isoformat()}'"
+    return f"EXISTS (SELECT 1 FROM {SALES.upper()} SALE WHERE {own})"
+
+
 def _listed(table: str) -> dict[str, str]:
     columns = source_columns(table) | {"version": "CHANGED_AT"}
     return {ours: theirs for ours, theirs in columns.items() if ours != "tenant_id"}
