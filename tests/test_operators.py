@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support.comparing import bag, by_key
 from tillbook import open_model
 from tillbook.defaults import REPORT_PERIOD
-from tillbook.operators import ordering, sales
+from tillbook.operators import frames, ordering, sales
 from tillbook.operators.components import tied_together
 from tillbook.operators.periods import TiledPeriods
 from tillbook.schema import ITEMS, SALES
@@ -122,3 +122,16 @@ def test_every_day_of_a_period_is_counted_once(spark):
 
     expected = [(*period, sum(period[1] <= day <= period[2] for day in days)) for period in periods]
     assert bag(counts) == Counter(row for row in expected if row[0] == "a" and row[-1])
+
+
+@pytest.mark.parametrize(("words", "most"), [(frames.MAX_SIEVE_WORDS, 2_000), (20, 9_000)])
+def test_sifting_loses_no_row_and_no_match(spark, settings, monkeypatch, words, most):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(frames, "MAX_SIEVE_WORDS", words)
+    rows = spark.range(10_000).selectExpr("string(nullif(id, 1)) AS key")
+    keys = rows.where("key LIKE '%0'")
+
+    near, far = map(bag, frames.sift(rows, keys))
+
+    assert near + far == bag(rows)
+    assert bag(keys) <= near and near.total() < most

@@ -10,7 +10,7 @@ from tillbook.functions.columns import quoted
 from tillbook.functions.measures import measure
 from tillbook.functions.text import hex_text
 from tillbook.ingest.merge import of_table, row_id_sql
-from tillbook.operators.frames import union_all
+from tillbook.operators.frames import sift, union_all
 from tillbook.schema import FIELDS, ITEMS, MEASURES, ROW_KEY, TABLE_ROW_KEY
 
 _ALL_FIELDS = tuple(dict.fromkeys(field for fields in FIELDS.values() for field in fields))
@@ -35,11 +35,12 @@ def put_rows(stored: DataFrame, rows: DataFrame, table: str) -> DataFrame:
 
     All declared fields are replaced, and other columns stay. Time stamps follow the source's
     `changed_at` and not the clock, so putting the same rows again changes nothing.
-    Stage `rows`: where they are few, no stored row is shuffled.
+    Stage `rows`. However many they are, few other stored rows are shuffled.
     """
     sent = of_table(rows, table).select(*ROW_KEY, F.struct("changed_at", *FIELDS[table]))
     sent = sent.toDF(*ROW_KEY, "_sent")
-    untouched, touched = (stored.join(sent, ROW_KEY, how) for how in ("left_anti", "left_semi"))
+    near, far = sift(stored, sent.select(*ROW_KEY))
+    untouched, touched = (near.join(sent, ROW_KEY, how) for how in ("left_anti", "left_semi"))
     values = {
         **{field: f"_sent.{field}" for field in FIELDS[table]},
         "created_at": "coalesce(created_at, _sent.changed_at)",
@@ -47,7 +48,8 @@ def put_rows(stored: DataFrame, rows: DataFrame, table: str) -> DataFrame:
         "row_id": f"coalesce(row_id, {row_id_sql(table)})",
     }
     columns = (f"{values.get(name, quoted(name))} AS {quoted(name)}" for name in stored.columns)
-    return sent.join(touched, ROW_KEY, "left").selectExpr(*columns).unionByName(untouched)
+    merged = sent.join(touched, ROW_KEY, "left").selectExpr(*columns)
+    return merged.unionByName(untouched).unionByName(far)
 
 
 def server_copies(source: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
