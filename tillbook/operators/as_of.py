@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.frames import matching, union_all
+from tillbook.operators.frames import matching, sift, union_all
 from tillbook.operators.ordering import in_order, running_max
 from tillbook.session import stage
 
@@ -21,8 +21,8 @@ def as_of(
 
     The rows only tell at which distinct moments each key is asked about. Those are scanned in order
     together with the versions, and the answers go back by an equi-join. Keys without versions are
-    left out from the start, so where versions are rare the answers are few and no row is shuffled.
-    `rows` is read twice, so stage it if it is costly.
+    left out from the start, and hardly any row that gets no answer is shuffled.
+    `rows` is read several times, so stage it if it is costly.
     """
     place = [*keys, moment]
     versions = stage(versions.dropna(subset=place).groupBy(*place).agg(F.max(value).alias(value)))
@@ -33,5 +33,6 @@ def as_of(
         .agg(F.max(value).alias("_version"), F.bool_or("_asked").alias("_asked"))
     )
     scanned = in_order(timeline, keys, [moment], **{value: running_max("_version")})
-    answers = scanned.where(F.col("_asked") & F.isnotnull(value)).select(*place, value)
-    return rows.join(stage(answers), place, "left")
+    answers = stage(scanned.where(F.col("_asked") & F.isnotnull(value)).select(*place, value))
+    near, far = sift(rows, answers.select(*place))
+    return union_all([near.join(answers, place, "left"), far])
