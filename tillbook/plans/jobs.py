@@ -39,7 +39,8 @@ def sync_and_report(
     source, outbox = current_source(model, output), outbox_of(output)
     sent = deliver_pending(source, model["stores"], outbox, cutoff, batch_size)
     load(model.with_tables({"sync_batches": outbox.delivered()}), output)
-    merged = model.with_tables(output.read_all(STORE_TABLES))
+    # Opening a table lists every store's folder, and the KPIs need no others either.
+    merged = model.with_tables(output.read_all(integrity.AUDITED_TABLES))
     concurrently(
         model.spark,
         [
