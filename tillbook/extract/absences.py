@@ -28,6 +28,11 @@ def deleted_at_source(model: Model, source: DataFrame, period: Period) -> DataFr
     none is left an orphan. `period` must lie within the dates that the stores still keep.
     """
     sales = model.only_active(counted_sales(model[SALES], F.lit(True), period))
+    # A store that was not read loses nothing, so none of its rows needs to be compared.
+    read = stage(source.select("tenant_id").distinct())
+    sales = sales.join(read, "tenant_id", "left_semi")
+    lines = {table: model[table].join(read, "tenant_id", "left_semi") for table in SALE_CHILDREN}
+    model = model.with_tables(lines)
     sales = sales.select(*SALE_KEY, F.col("sale_id").alias("id"), "sale_date", "total")
     sales = stage(_with_gone(sales, source, SALES).withColumn("sale_is_gone", F.col("is_gone")))
     checked = {SALES: sales} | {

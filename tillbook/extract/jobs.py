@@ -20,7 +20,7 @@ from tillbook.ingest.jobs import waiting_changes
 from tillbook.ingest.merge import of_table
 from tillbook.ingest.requests import is_upsert
 from tillbook.model import Model
-from tillbook.operators.frames import spread, union_all
+from tillbook.operators.frames import sift, spread, union_all
 from tillbook.schema import (
     NO,
     REMOVED_ROWS,
@@ -215,7 +215,8 @@ def propagate_deletes(model: Model, output: Warehouse, period: Period) -> None:
     removed, tables = output.publish("source_deletes", listed), {}
     for table in SALE_TABLES:
         reasons = of_table(removed, table).selectExpr(*ROW_KEY, "reason AS _reason")
-        tables[f"removed/{table}"] = model.whole(table).join(reasons, ROW_KEY)
+        near, _ = sift(model.whole(table), reasons.select(*ROW_KEY))
+        tables[f"removed/{table}"] = near.join(reasons, ROW_KEY)
     output.write_all({**tables, REMOVED_ROWS: remembering(model, removed)})
     kept = {table: without_rows(model.whole(table), removed, table) for table in SALE_TABLES}
     output.write_all(kept, BY_STORE)
