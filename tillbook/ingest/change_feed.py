@@ -15,7 +15,7 @@ from tillbook.ingest.deletes import all_removals
 from tillbook.ingest.merge import of_table
 from tillbook.ingest.requests import is_delete, is_upsert
 from tillbook.model import Model
-from tillbook.operators.frames import join_summary, union_all
+from tillbook.operators.frames import join_summary, sift, union_all
 from tillbook.operators.ordering import in_order, previous
 from tillbook.schema import COLUMNS, FIELDS, MEASURES, ROW_KEY, SALE_CHILDREN, TABLE_ROW_KEY
 from tillbook.session import stage
@@ -38,7 +38,7 @@ def row_changes(model: Model, changes: DataFrame) -> DataFrame:
     """
     requested = stage(union_all([_upserts(changes), _removals(model, changes)]))
     touched = stage(requested.select(*TABLE_ROW_KEY).distinct())
-    stored = union_all(_stored(model, table) for table in FIELDS)
+    stored, _ = sift(union_all(_stored(model, table) for table in FIELDS), touched)
     events = union_all([requested, stage(stored.join(touched, TABLE_ROW_KEY, "left_semi"))])
     earlier = {f"old_{name}": previous(name) for name in ("exists", *_SLOTS)}
     # A stored row has no batch, so it comes first.
@@ -108,19 +108,23 @@ def _stored(model: Model, table: str) -> DataFrame:
 def _upserts(changes: DataFrame) -> DataFrame:
     """One event per request and row, however often the request names the row or is repeated."""
 
-    def last_setting(number: int) -> Column:
+    def sent_setting(number: int) -> Column:
         name = F.get("names", number)
         text = F.col("fields")[name]
         if any(own[number:][:1] == ("sale_ts",) for own in FIELDS.values()):
             text = F.when(name == "sale_ts", iso_text(iso_timestamp(text))).otherwise(text)
-        is_carried = F.array_contains(F.map_keys("fields"), name)
-        return F.max_by(_setting(text), F.when(is_carried, F.col("position")))
+        return F.when(F.array_contains(F.map_keys("fields"), name), _setting(text))
+
+    def last_setting(slot: str) -> Column:
+        return F.max_by(slot, F.when(F.isnotnull(slot), F.col("position"))).alias(slot)
 
     return (
         changes.where(is_upsert())
         .withColumn("names", _field_names())
+        # The aggregation sorts its input, so the values are taken out of their maps first.
+        .withColumns({slot: sent_setting(number) for number, slot in enumerate(_SLOTS)})
         .groupBy(*_EVENT)
-        .agg(*(last_setting(number).alias(slot) for number, slot in enumerate(_SLOTS)))
+        .agg(*map(last_setting, _SLOTS))
         .withColumn("exists", F.lit(True))
     )
 
