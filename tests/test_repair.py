@@ -12,11 +12,13 @@ from tests.support.comparing import assert_same_tables, bag, by_key
 from tests.support.replaying import METHODS, repair_by_full_audits
 from tests.support.stopping import stop_before_finishing
 from tillbook import Period, Warehouse
+from tillbook.audit import healing, integrity
 from tillbook.audit.jobs import purge_cancelled_sales, repair
 from tillbook.audit.queries import audit_and_repair
 from tillbook.extract.jobs import propagate_deletes
 from tillbook.ingest.jobs import delete_sales, load
 from tillbook.schema import ITEMS, LOOKUP_TABLES, PAYMENTS, PRODUCTS, SALE_TABLES, SALES
+from tillbook.session import stage
 
 MARCH = Period(date(2026, 3, 1), date(2026, 3, 31))
 CHANGED = [*SALE_TABLES, "removed_rows"]
@@ -53,6 +55,25 @@ def test_a_stopped_repair_ends_in_the_tables_of_full_audits(spark, output, seed)
     assert any(way == "healed" for *_, way in counts)
 
 
+def test_a_repaired_table_reads_its_stored_rows_once(spark, settings, tmp_path, capsys):
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    items, path = rows("id product_id", ("1", "5"), ("2", "6")), str(tmp_path / "stored.parquet")
+    offered = source(products=rows("id name", (5, "Milk"), (6, "Rice")))
+    model = model_of(
+        spark, sale_items=items, products=rows("id name", ("5", "Tea")), source_rows=offered
+    )
+    model[PRODUCTS].write.parquet(path)
+    model = model.with_tables({PRODUCTS: spark.read.parquet(path)})
+    found = stage(integrity.detect(model))
+
+    made = healing.find_repairs(model, lambda _found: model["source_rows"], found)
+
+    products = made.applied_to(model)[PRODUCTS]
+    products.explain()
+    assert capsys.readouterr().out.count("stored.parquet") == 1
+    assert by_key(products, "id", "name") == {"5": "Tea", "6": "Rice"}
+
+
 def test_the_sample_stores_are_repaired_as_by_full_audits(spark, sample_data):
     folder = sample_data / "sf0.01"
     names = ("stores", "source_rows", "lookups", PRODUCTS, *SALE_TABLES)

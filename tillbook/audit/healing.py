@@ -44,7 +44,9 @@ class Repairs(NamedTuple):
         """The `model` with these repairs made, and all its other rows and columns unchanged."""
 
         def repaired(table: str) -> DataFrame:
-            completed = put_rows(model.whole(table), self.added, table)
+            stored = model.whole(table)
+            # Only ids that a table lacks are added, so no stored row needs comparing with them.
+            completed = stored.unionByName(put_rows(stored.limit(0), self.added, table))
             return without_rows(completed, self.removed, table)
 
         return model.with_tables({table: repaired(table) for table in integrity.AUDITED_TABLES})
