@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.ingest import requests as sync
+from tillbook.operators.frames import union_all
 from tillbook.schema import ITEMS, PAYMENTS, SALE_KEY, SALE_TABLES, SALES
+from tillbook.session import stage
 
 SESSION_GAP = timedelta(minutes=30)
 SLOW_SALE = timedelta(minutes=10)
@@ -111,3 +113,22 @@ def fuse_sessions(spans: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
         )
         .select("tenant_id", "first_at", "last_at", "request_count", "silent_since")
     )
+
+
+def revised_sessions(
+    sessions: DataFrame, new: DataFrame, gap: timedelta = SESSION_GAP
+) -> tuple[DataFrame, DataFrame]:
+    """The `sessions` that the staged `new` bursts may change, and those that take their place.
+
+    A session that ended over `gap` before its store's first new burst stays as it is. Of those,
+    only the last end is needed, so a store's past is neither shuffled nor sorted again.
+    """
+    starts = stage(new.groupBy("tenant_id").agg(F.min("first_at").alias("_since")))
+    own = sessions.join(starts, "tenant_id")
+    is_settled = F.col("_since") > F.col("last_at") + F.lit(gap)
+    unsettled = own.where(~is_settled).drop("_since")
+    ends = own.where(is_settled).groupBy("tenant_id").agg(F.max("last_at").alias("last_at"))
+    # A span without requests tells the next session since when its store was silent.
+    marks = ends.selectExpr("*", "last_at AS first_at", "0L AS request_count")
+    fused = fuse_sessions(union_all([new, unsettled, marks]), gap)
+    return unsettled, fused.where("request_count > 0")
