@@ -12,6 +12,7 @@ from tillbook.operators import ordering
 from tillbook.operators.as_of import as_of
 from tillbook.reports.jobs import publish_historic_costs
 from tillbook.schema import ITEMS, PRODUCTS, SALES
+from tillbook.session import stage
 
 
 def march(day: int, hour: int = 0) -> datetime:
@@ -119,3 +120,16 @@ def test_the_as_of_join_is_an_equi_join_without_a_window_over_the_rows(spark, ca
 
     plan = capsys.readouterr().out
     assert not any(step in plan for step in ("NestedLoop", "Cartesian", "Window"))
+
+
+def test_the_as_of_join_asks_about_no_moment_before_all_versions(spark, monkeypatch):
+    asked = spark.range(1000).select(F.lit("hot").alias("key"), F.col("id").alias("moment"))
+    versions, sizes = asked.where("moment = 990").withColumn("value", F.lit(1)), []
+    monkeypatch.setattr(
+        "tillbook.operators.as_of.stage", lambda kept: sizes.append(kept.count()) or stage(kept)
+    )
+
+    joined = as_of(asked, versions, ["key"], "moment", "value")
+
+    assert max(sizes) == 10
+    assert bag(joined, "value") == {(None,): 990, (1,): 10}

@@ -20,13 +20,15 @@ def as_of(
     value is null before the first version, and where the row's key or moment is null.
 
     The rows only tell at which distinct moments each key is asked about. Those are scanned in order
-    together with the versions, and the answers go back by an equi-join. Keys without versions are
-    left out from the start, and hardly any row that gets no answer is shuffled.
-    `rows` is read several times, so stage it if it is costly.
+    together with the versions, and the answers go back by an equi-join. Keys without versions and
+    moments before all versions are left out from the start, and hardly any row that gets no answer
+    is shuffled. `rows` is read several times, so stage it if it is costly.
     """
     place = [*keys, moment]
     versions = stage(versions.dropna(subset=place).groupBy(*place).agg(F.max(value).alias(value)))
-    asked = matching(rows.select(*place).dropna(), versions, keys).withColumn("_asked", F.lit(True))
+    is_late_enough = F.col(moment) >= versions.agg(F.min(moment)).scalar()
+    places, _ = sift(rows.select(*place).dropna().where(is_late_enough), versions.select(*keys))
+    asked = matching(places, versions, keys).withColumn("_asked", F.lit(True))
     timeline = stage(
         union_all([versions, asked])
         .groupBy(*place)
