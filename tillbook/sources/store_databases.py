@@ -6,7 +6,8 @@ stores take the same three passes as one: plan the batches, read them, and ackno
 
 A batch is the wanted rows of one store and table within one range of ids. A large store's batches
 are shared among the tasks, and each succeeds or fails as a whole without holding up another. The
-databases should index ID and SALE_ID, or each batch scans its whole table.
+databases should index ID and SALE_ID, or each batch scans its whole table. One that takes a single
+writer at a time needs a `timeout` among its options, long enough for the tasks to wait their turn.
 """
 
 import importlib
@@ -15,7 +16,7 @@ from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import closing, suppress
 from datetime import date
 from functools import partial
-from itertools import groupby, islice
+from itertools import dropwhile, groupby, islice
 from operator import itemgetter
 from typing import Any, NamedTuple
 
@@ -29,7 +30,7 @@ from pyspark.sql.types import StructType
 from tillbook.functions.columns import each_of
 from tillbook.operators.frames import union_all
 from tillbook.schema import COLUMNS, NO, PAYMENTS, SALE_CHILDREN, SALES, STORE_TABLES, YES
-from tillbook.session import stage
+from tillbook.session import small_tasks, stage
 from tillbook.sources.database import source_columns
 
 # Task code travels with its job, so executors need the database driver but not this package.
@@ -39,6 +40,7 @@ IDS_PER_BATCH = 50_000
 BATCH_KEY = ["tenant_id", "table_name", "batch"]
 
 _ROWS_PER_CALL = 5_000
+_ROWS_PER_TASK = 200_000
 # Some databases refuse an IN list of more values than this.
 _KEYS_PER_QUERY = 1_000
 _OUTCOME = {
@@ -134,9 +136,11 @@ def fetch(
     tables = databases.select(
         "tenant_id", each_of(wanted).alias("table_name"), F.lit(None).cast("int").alias("batch")
     )
-    bounds = {"low": "bigint", "high": "bigint"}
+    bounds = {"low": "bigint", "high": "bigint", "size": "bigint"}
     planned = _visit(databases, tables, "list", partial(_plan, wanted, ids_per_batch), bounds)
-    return _fetched(databases, _succeeded(planned), partial(_read, wanted), _failures(planned))
+    batches = _succeeded(planned)
+    size = batches.agg(F.sum("size")).first()[0] or 0
+    return _fetched(databases, batches, size, partial(_read, wanted), _failures(planned))
 
 
 def look_up(databases: DataFrame, keys: DataFrame, ids_per_batch: int = IDS_PER_BATCH) -> Fetched:
@@ -148,7 +152,7 @@ def look_up(databases: DataFrame, keys: DataFrame, ids_per_batch: int = IDS_PER_
     """
     batch = f"coalesce(int(pmod(key DIV {ids_per_batch:d}, {2**31})), -1) AS batch"
     asked = keys.selectExpr("tenant_id", "table_name", batch, "key").distinct()
-    return _fetched(databases, asked, _read_by_key)
+    return _fetched(databases, asked, asked.count(), _read_by_key)
 
 
 def set_flags(
@@ -160,7 +164,7 @@ def set_flags(
     so Spark may retry any task.
     """
     keys = rows.select(*BATCH_KEY, flag.alias("flag"), "row_key", "version")
-    return _failures(_visit(databases, keys, purpose, _update_flags, {})).distinct()
+    return _failures(_visit(databases, keys, purpose, _update_flags, {}, keys.count())).distinct()
 
 
 def clear_flags(databases: DataFrame, rows: DataFrame) -> DataFrame:
@@ -179,8 +183,11 @@ def _listed(table: str) -> dict[str, str]:
     return {ours: theirs for ours, theirs in columns.items() if ours != "tenant_id"}
 
 
-def _fetched(databases: DataFrame, work: DataFrame, step: _Step, *failed: DataFrame) -> Fetched:
-    read = _visit(databases, work, "read", step, COLUMNS["source_rows"] | {"version": "string"})
+def _fetched(
+    databases: DataFrame, work: DataFrame, size: int, step: _Step, *failed: DataFrame
+) -> Fetched:
+    columns = COLUMNS["source_rows"] | {"version": "string"}
+    read = _visit(databases, work, "read", step, columns, size)
     failures = stage(union_all([*failed, _failures(read)]).distinct())
     return Fetched(_succeeded(read).join(failures, BATCH_KEY, "left_anti"), failures)
 
@@ -194,22 +201,33 @@ def _failures(outcomes: DataFrame) -> DataFrame:
 
 
 def _visit(
-    databases: DataFrame, work: DataFrame, purpose: str, step: _Step, columns: Mapping[str, str]
+    databases: DataFrame,
+    work: DataFrame,
+    purpose: str,
+    step: _Step,
+    columns: Mapping[str, str],
+    size: int = 0,
 ) -> DataFrame:
     """Run `step` on each batch of `work` in its store's database, and stage what it gives.
 
-    Addresses and logins are joined on the way to the tasks, so no staged table holds them.
+    The tasks grow in number with `size`, the rows that go to or come from the databases. A store's
+    address and login travel in rows of their own, ahead of its work, since joining them to the work
+    would gather a whole store in one task. No staged table holds them. `work` is read twice.
     """
     declared = (f"{name} {kind}" for name, kind in {**_OUTCOME, **columns}.items())
     schema = StructType.fromDDL(", ".join(declared))
+    spark = work.sparkSession
     # A stated count keeps Spark from merging tasks that have few bytes but wait on the network.
-    tasks = int(work.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return stage(
-        work.join(databases, "tenant_id")
-        .repartition(tasks, "tenant_id", "batch")
-        .sortWithinPartitions(*BATCH_KEY)
-        .mapInArrow(partial(_visit_stores, purpose, step, to_arrow_schema(schema)), schema)
-    )
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // _ROWS_PER_TASK + 1)
+    listed = databases.selectExpr("tenant_id", "struct(driver, address, options) AS database")
+    connections = work.select("tenant_id", "batch").distinct().join(listed, "tenant_id")
+    with small_tasks(spark):
+        return stage(
+            union_all([work, connections])
+            .repartition(tasks, "tenant_id", "batch")
+            .sortWithinPartitions("tenant_id", F.isnull("database"), "table_name", "batch")
+            .mapInArrow(partial(_visit_stores, purpose, step, to_arrow_schema(schema)), schema)
+        )
 
 
 def _visit_stores(
@@ -217,17 +235,19 @@ def _visit_stores(
 ) -> Iterator[pa.RecordBatch]:
     """Connect once to each store. A missing database driver is no store's fault, and raises."""
     rows = (row for part in work for row in part.to_pylist())
-    stores = groupby(rows, itemgetter("tenant_id", "driver", "address", "options"))
-    for (store, driver_name, address, options), own in stores:
-        driver = importlib.import_module(driver_name)
+    for store, own in groupby(rows, itemgetter("tenant_id")):
+        if (listed := next(own)["database"]) is None:
+            continue
+        asked = dropwhile(itemgetter("database"), own)
+        driver = importlib.import_module(listed["driver"])
         try:
-            connection = driver.connect(address, **dict(options or ()))
+            connection = driver.connect(listed["address"], **_arguments(listed["options"]))
         except (driver.Error, OSError) as error:
             yield _failure(schema, {"tenant_id": store}, "connect", error)
             continue
         database = _Database(connection, _PLACEHOLDERS[driver.paramstyle])
         try:
-            for values, batch in groupby(own, itemgetter(*BATCH_KEY)):
+            for values, batch in groupby(asked, itemgetter(*BATCH_KEY)):
                 key = dict(zip(BATCH_KEY, values))
                 try:
                     for found in step(database, key["table_name"], batch):
@@ -242,6 +262,14 @@ def _visit_stores(
                 connection.close()
 
 
+def _arguments(options: list[tuple[str, str]] | None) -> dict:
+    """Options are listed as text, but drivers take the seconds of a `timeout` only as a number."""
+    return {
+        name: int(value) if name == "timeout" and str(value).isdecimal() else value
+        for name, value in options or ()
+    }
+
+
 def _typed(schema: pa.Schema, key: Mapping, found: Mapping[str, list]) -> pa.RecordBatch:
     """Drivers differ in the Python types they give, so values pass through their text."""
     size = len(next(iter(found.values())))
@@ -277,14 +305,15 @@ def _answer(database: _Database, statement: str) -> Iterator[list[tuple]]:
 def _plan(
     wanted: Mapping[str, Selection], ids_per_batch: int, database: _Database, table: str, _
 ) -> Iterator[dict]:
-    """The bounds of each range of ids that has wanted rows. Rows without an id have null bounds."""
+    """Bounds and size of each range of ids with wanted rows. Rows without id have null bounds."""
     column, planned = _split_column(table), 0
-    for low, high in _answer(
+    for low, high, size in _answer(
         database,
-        f"SELECT MIN({column}), MAX({column}) FROM {table.upper()}"
+        f"SELECT MIN({column}), MAX({column}), COUNT(*) FROM {table.upper()}"
         f" WHERE {wanted[table].condition} GROUP BY {column} / {ids_per_batch:d} ORDER BY 1",
     ):
-        yield {"batch": range(planned, planned := planned + len(low)), "low": low, "high": high}
+        numbers = range(planned, planned := planned + len(low))
+        yield {"batch": numbers, "low": low, "high": high, "size": size}
 
 
 def _read(
